@@ -1,0 +1,25 @@
+"""Locating a value among sorted cut points."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quantile_cuts(value: str, size: int, accuracy: int) -> Column:
+    """An aggregate: the middles of ``size`` equal shares of the values, to 1/accuracy in rank."""
+    shares = ", ".join(f"{(place + 0.5) / size}d" for place in range(size))
+    return F.expr(f"percentile_approx({value}, array({shares}), {accuracy})")
+
+
+def count_below(cuts: str, value: str, max_size: int, *, or_equal: bool = False) -> Column:
+    """How many elements of the sorted array ``cuts`` lie below ``value``, by binary search."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(max_size, 1).bit_length())))
+    passed = f"get({cuts}, found + step - 1) {'<=' if or_equal else '<'} {value}"
+    return F.expr(f"aggregate(array({steps}), 0, (found, step) -> found + if({passed}, step, 0))")
+
+
+def slice_number(cuts: str, value: str, max_size: int) -> Column:
+    """A number that rises with ``value``: even between two cut points, odd exactly on one."""
+    return F.transform(
+        F.array(count_below(cuts, value, max_size)),
+        lambda below: 2 * below + F.when(F.get(cuts, below) == F.expr(value), 1).otherwise(0),
+    )[0]
