@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from portolan.discovery.discriminant import project
+from portolan.discovery.discriminant import Discriminants
 from portolan.discovery.labels import Labels
 from portolan.measures.periods import Periods
 from portolan.measures.proximity import MEASURES
 from portolan.measures.vectors import Neighbourhood
+from portolan.operators.sizing import broadcast_if_small
 
 FEATURES = (
     "rca",
@@ -33,7 +34,7 @@ FEATURE_SCHEMA = "origin bigint, cmd bigint, yr int, new_export int, " + ", ".jo
     f"{name} double" for name in FEATURES
 )
 
-# From the year of the labels that features are fitted on to the year their row is stored under.
+# From the year of the past labels to the year that a row is stored under.
 _STORED_AFTER = 3
 
 
@@ -44,7 +45,7 @@ def periods_for(stored_years: Sequence[int]) -> Periods:
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The feature rows that follow from one target's labels.
+    """The feature rows that follow from one target's stored labels.
 
     With ``fit_on_own_year``, labelled rows get discriminants fitted on their own labels. That leaks
     the answer into the features and only serves comparisons with studies that did so.
@@ -59,58 +60,65 @@ class FeatureSet:
         years = self.labels.years
         return range(years.start + _STORED_AFTER, years.stop + _STORED_AFTER)
 
-    def keys(self, flows: DataFrame) -> DataFrame:
-        """Key and label of every row of the complete table, at a fraction of its cost."""
-        periods = periods_for(self.stored_years)
-        rows = self._cases(self.stored_years).where("past_label = 0")
+    def keys(self, flows: DataFrame, stored_years: Sequence[int]) -> DataFrame:
+        """The keys of the `rows` of some years, at a fraction of their cost."""
+        periods = periods_for(stored_years)
+        rows = self.labels.long_form().where("new_export = 0")
+        rows = rows.selectExpr("origin", "cmd", f"yr + {_STORED_AFTER - 1} AS end_yr")
         for column in ("origin", "cmd"):
-            traded = periods.spread(periods.counted(flows).select("yr", column).distinct())
-            rows = rows.join(traded.drop("yr"), ["end_yr", column], "left_semi")
-        return rows.select(*FEATURE_KEY, "new_export")
+            traded = periods.unfold(periods.totals(flows, column))
+            rows = rows.join(traded, ["end_yr", column], "left_semi")
+        return rows.selectExpr("origin", "cmd", "end_yr + 1 AS yr")
 
     def rows(self, neighbourhood: Neighbourhood, stored_years: Sequence[int]) -> DataFrame:
-        """The rows of some stored years, given the neighbourhood of their `periods_for`."""
-        cmd_rate = "avg(past_label) OVER (PARTITION BY end_yr, cmd) AS cmd_average"
-        complete = (
-            neighbourhood.listed_origins()
-            .groupBy("end_yr", "origin")
-            .count()
-            .where(f"count = {len(MEASURES)}")
-        )
-        cases = (
-            self._cases(stored_years)
-            .selectExpr("end_yr", "origin", "cmd", "past_label", "new_export", cmd_rate)
-            .join(complete, ["end_yr", "origin"], "left_semi")
-        )
-        label = "past_label"
+        """The rows of some stored years, given a neighbourhood that covers their `periods_for`."""
+        profiles = neighbourhood.profiles
+        cases = self._cases(profiles.where(profiles.end_yr.isin(periods_for(stored_years).end_years)))
+        fit_cases = cases
         if self.fit_on_own_year:
-            label = "own_label"
-            cases = cases.where("past_label = 0 OR new_export IS NULL").selectExpr(
-                "*", f"coalesce(new_export, past_label) AS {label}"
-            )
+            own = f"if(end_yr < {self.stored_years.stop - 2}, c.new_export, c.past_label)"
+            relabelled = f"transform(cases, c -> (c.origin AS origin, {own} AS past_label)) AS cases"
+            fit_cases = cases.selectExpr("* EXCEPT (cases)", relabelled)
+        fitted = Discriminants.fit(fit_cases, neighbourhood.common().lineups, "past_label")
+        still_open = cases.selectExpr(
+            "* EXCEPT (cases)", "size(cases) AS labelled", "filter(cases, c -> c.past_label = 0) cases"
+        ).selectExpr("* EXCEPT (labelled)", "try_divide(labelled - size(cases), labelled) cmd_average")
         origin_rates = self.labels.rates("origin").selectExpr(
             "origin", f"yr + {_STORED_AFTER} AS yr", "rate AS origin_average"
         )
         return (
-            project(neighbourhood, cases, label)
-            .where("past_label = 0")
+            fitted.project(still_open)
             .selectExpr("*", "end_yr + 1 AS yr")
-            .join(origin_rates, ["origin", "yr"])
+            .join(broadcast_if_small(origin_rates), ["origin", "yr"])
             .select(*FEATURE_KEY, "new_export", *FEATURES)
         )
 
-    def _cases(self, stored_years: Sequence[int]) -> DataFrame:
-        """Each ``past_label`` with the label of the year after it, which is null after the last."""
-        next_label = f"""
-            CASE WHEN yr + 1 < {self.labels.years.stop}
-                 THEN int(discovered AND yr + 1 = last_yr) END AS new_export
+    def past_projections(self, neighbourhood: Neighbourhood) -> DataFrame:
+        """Per period and measure, the ``projection`` of every label that its direction is fitted on."""
+        cases = self._cases(neighbourhood.profiles)
+        return (
+            Discriminants.fit(cases, neighbourhood.lineups, "past_label")
+            .project(cases)
+            .unpivot(["end_yr", "origin", "cmd", "past_label"], MEASURES, "measure", "projection")
+            .join(neighbourhood.listed_origins(), ["end_yr", "measure", "origin"], "left_semi")
+            .withColumnRenamed("past_label", "new_export")
+        )
+
+    def _cases(self, profiles: DataFrame) -> DataFrame:
+        """Give each profile the pairs labelled in its period's first year, as ``cases``.
+
+        A case has that ``past_label`` and, as ``new_export``, the label of the year after, if any.
         """
-        cases = self.labels.by_year("past_label").selectExpr(
-            "origin",
-            "cmd",
-            "past_label",
-            next_label,
-            f"yr + {_STORED_AFTER - 1} AS end_yr",
-            f"yr + {_STORED_AFTER} AS yr",
+        past_yr = f"(end_yr - {_STORED_AFTER - 1})"
+        case = f"""
+            struct(p.origin AS origin,
+                   int(p.discovered AND p.last_yr = {past_yr}) AS past_label,
+                   CASE WHEN p.last_yr > {past_yr}
+                        THEN int(p.discovered AND p.last_yr = {past_yr} + 1) END AS new_export)
+        """
+        labelled = f"filter(coalesce(pairs, array()), p -> p.last_yr >= {past_yr})"
+        return (
+            profiles.join(self.labels.by_product(), "cmd", "left")
+            .sortWithinPartitions("end_yr")
+            .selectExpr(*profiles.columns, f"transform({labelled}, p -> {case}) AS cases")
         )
-        return cases.where(cases.yr.isin(list(stored_years)))

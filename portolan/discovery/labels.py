@@ -58,6 +58,11 @@ class Labels:
         """`by_year` without the outcome's own two columns."""
         return self.by_year(name).drop("last_yr", "discovered")
 
+    def by_product(self) -> DataFrame:
+        """Per product, the outcomes of its ``pairs``: at most one for each country."""
+        pairs = F.expr("collect_list(struct(origin, last_yr, discovered)) AS pairs")
+        return self.outcomes.groupBy("cmd").agg(pairs)
+
     def rates(self, *group: str) -> DataFrame:
         """Per group and ``yr``: ``candidates``, ``discoveries`` and their ratio ``rate``."""
         tallies = self.outcomes.groupBy(*group, "last_yr", "discovered").count()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import Periods
+from portolan.measures.periods import Periods, PeriodTrade
 from portolan.operators.sizing import repeat_along
 
 # A single shipment must be worth more than this to count; less is a sample or a rounding error.
@@ -24,7 +24,7 @@ def shipments(flows: DataFrame) -> DataFrame:
 
 def advantages(flows: DataFrame, years: range) -> DataFrame:
     """The origins, products and years (``yr``) with a revealed comparative advantage."""
-    yearly = revealed_advantage(flows, Periods.rolling(years, length=1))
+    yearly = revealed_advantage(PeriodTrade(flows, Periods.rolling(years, length=1)))
     return yearly.where("has_advantage").selectExpr("origin", "cmd", "end_yr AS yr")
 
 

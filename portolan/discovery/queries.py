@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
 from portolan.discovery import panels
-from portolan.discovery.discriminant import project
+from portolan.discovery.features import FeatureSet
 from portolan.discovery.labels import (
     NEW_ADVANTAGE,
     NEW_EXPORT,
@@ -16,9 +16,9 @@ from portolan.discovery.labels import (
     label_panel,
     target_labels,
 )
-from portolan.measures.periods import Periods, year_span
-from portolan.measures.proximity import MEASURES
+from portolan.measures.periods import Periods, PeriodTrade, year_span
 from portolan.measures.vectors import Neighbourhood
+from portolan.operators.together import run_together
 
 
 def export_presence_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +90,12 @@ def discriminant_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest neighbour vectors, projected on the direction that tells discoveries apart."""
     data = Dataset(spark, data_dir)
     years = year_span(data.flows)
-    labels = labels_of(data, years)
-    cases = (
-        labels.long_form()
-        .where(f"yr = {labels.years.stop - 1}")
-        .selectExpr("origin", "cmd", "new_export", f"{years.stop - 1} AS end_yr")
-    )
-    neighbourhood = Neighbourhood.of(data.flows, data.countries, Periods.latest(years))
-    return (
-        project(neighbourhood, cases, "new_export")
-        .unpivot(["origin", "cmd", "new_export"], list(MEASURES), "measure", "projection")
-        .join(neighbourhood.listed_origins(), ["measure", "origin"], "left_semi")
+    labels, neighbourhood = run_together(
+        spark,
+        lambda: labels_of(data, years).stored(),
+        lambda: Neighbourhood.of(PeriodTrade(data.flows, Periods.latest(years)), data.countries),
     )
+    return FeatureSet(labels).past_projections(neighbourhood).drop("end_yr")
 
 
 def labels_of(

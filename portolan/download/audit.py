@@ -10,7 +10,8 @@ from portolan.operators.ordering import cut_points, with_position
 from portolan.sources.records import FIELD_NAMES
 from portolan.sources.scratch import materialize
 
-FILE_SUFFIX = ".tsv"
+# The log and the responses name a file without its suffix.
+LANDED_NAME = "concat(file_name, '.tsv') AS file_name"
 RESERVED_CHAPTER = "77"
 
 _FILE_NAME = (
@@ -51,9 +52,7 @@ def file_catalog(reports: DataFrame, download: Download = Download()) -> DataFra
 
 def manifest(calls: DataFrame, reports: DataFrame) -> DataFrame:
     """Per file, the rows that the log promises against those that landed. Works on streams too."""
-    logged = calls.selectExpr(
-        f"concat(file_name, '{FILE_SUFFIX}') AS file_name", "true AS is_call", "row_count"
-    )
+    logged = calls.selectExpr(LANDED_NAME, "true AS is_call", "row_count")
     landed = reports.selectExpr("file_name", "false AS is_call", "fetched_at")
     status = """
         CASE WHEN calls = 0 THEN 'not_logged'

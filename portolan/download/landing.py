@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.download.audit import LANDED_NAME
 from portolan.functions.requests import requested_codes
+from portolan.operators.sizing import task_count
+from portolan.operators.together import run_together
 from portolan.sources.folders import Folder, complete_batches, new_batch
-from portolan.sources.payloads import explode_records, payload_records
-from portolan.sources.records import FIELD_NAMES, FIELDS, RECORD_SCHEMA
-from portolan.sources.scratch import materialize
+from portolan.sources.payloads import payload_records, record_count
+from portolan.sources.records import FIELDS, RECORD_SCHEMA
+from portolan.sources.stored import read_batches
 from portolan.sources.tables import no_rows
 from portolan.sources.tsv import tsv_reader, tsv_writer
 
@@ -32,41 +35,44 @@ class LandingArea:
 
     def log(self) -> DataFrame:
         """One row per landed response, failures included."""
-        paths = [f"{batch.path}/log" for batch in complete_batches(self.folder)]
-        if not paths:
-            return no_rows(self.folder.spark, LOG_SCHEMA)
-        return self.folder.spark.read.schema(LOG_SCHEMA).parquet(*paths)
+        return read_batches(self.folder, "log", LOG_SCHEMA)
+
+    def landing_folders(self) -> list[Folder]:
+        """Each batch's trade files, oldest first, as the load of text files takes them."""
+        return [batch / "files" for batch in complete_batches(self.folder)]
 
     def records(self) -> DataFrame:
-        """All landed records: the 35 fields and their ``file_name``."""
+        """All landed records: the 35 fields and the ``file_name`` of their file."""
         spark = self.folder.spark
         header = ", ".join(f"{field.source_name} {field.data_type}" for field in FIELDS)
         reader = tsv_reader(spark, f"{header}, file_name string")
-        batches = (reader.load(f"{batch.path}/records") for batch in complete_batches(self.folder))
+        batches = (reader.load(folder.path) for folder in self.landing_folders())
         return reduce(DataFrame.union, batches, no_rows(spark, f"{RECORD_SCHEMA}, file_name string"))
 
     def land(self, responses: DataFrame) -> None:
         """Add the records and a log row of every response that is not in the log yet."""
         fresh = responses.join(self.log(), "response_id", "left_anti")
-        # Gathering a file's answers keeps its parts few; a hot file is still split over tasks.
-        answers = materialize(
-            fresh.hint("rebalance", "file_name")
-            .withColumn("records", payload_records("payload"))
-            .drop("payload")
-        )
-        records = explode_records(answers.select("file_name", "records")).select(
-            "file_name", *FIELD_NAMES
+        # Ranges keep a file's records in the order of arrival, yet split a hot file over tasks.
+        order = ["file_name", "response_id"]
+        records = (
+            fresh.selectExpr(LANDED_NAME, "response_id", "payload")
+            .repartitionByRange(task_count(fresh), *order)
+            .sortWithinPartitions(order)
+            .select("file_name", F.inline(payload_records("payload")))
+            .toDF("file_name", *(field.source_name for field in FIELDS))
         )
-        log = answers.withColumn("codes", requested_codes("api_string")).select(
+        log = fresh.withColumn("codes", requested_codes("api_string")).select(
             "response_id",
             "file_name",
             "api_string",
             F.expr("element_at(codes, 1) AS first_code"),
             F.expr("element_at(codes, -1) AS last_code"),
             F.expr("fetched_at AS time_stamp"),
-            F.expr("bigint(size(records)) AS row_count"),
+            record_count("payload").alias("row_count"),
         )
         with new_batch(self.folder) as batch:
-            named = records.toDF("file_name", *(field.source_name for field in FIELDS))
-            tsv_writer(named).partitionBy("file_name").save(f"{batch.path}/records")
-            log.write.parquet(f"{batch.path}/log")
+            run_together(
+                self.folder.spark,
+                lambda: tsv_writer(records).partitionBy("file_name").save(f"{batch.path}/files"),
+                lambda: log.write.parquet(f"{batch.path}/log"),
+            )

@@ -7,7 +7,7 @@ from portolan.download import audit, planning
 from portolan.download.landing import LandingArea
 from portolan.download.retry import DownloadArchive, retry_failed
 from portolan.sources.lines import parse_lines
-from portolan.sources.payloads import explode_records, payload_records
+from portolan.sources.payloads import explode_records
 from portolan.sources.records import FLOW_FIELDS
 from portolan.sources.scratch import scratch_folder
 
@@ -54,8 +54,8 @@ def download_resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the raw JSON responses as typed report rows."""
-    records = payload_records("payload", FLOW_FIELDS).alias("records")
-    return explode_records(Dataset(spark, data_dir).responses.select("response_id", records))
+    responses = Dataset(spark, data_dir).responses
+    return explode_records(responses.select("response_id", "payload"), FLOW_FIELDS)
 
 
 def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Filling the holes that failed requests left in a download."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.download.audit import FILE_SUFFIX, with_fingerprint
+from portolan.download.audit import LANDED_NAME, with_fingerprint
 from portolan.functions.hashing import FINGERPRINT
 from portolan.functions.stamps import format_stamp
-from portolan.operators.keys import keep_last
 from portolan.operators.ordering import cut_points, with_running_totals
-from portolan.sources.folders import Folder, complete_batches, new_batch
-from portolan.sources.payloads import explode_records, payload_records
+from portolan.operators.together import run_together
+from portolan.sources.folders import Folder, new_batch
+from portolan.sources.payloads import explode_records, record_count
 from portolan.sources.scratch import materialize
-from portolan.sources.tables import SCHEMAS, no_rows
+from portolan.sources.stored import read_batches
+from portolan.sources.tables import SCHEMAS, conform
 
 REQUEST_KEY = ("api_string", "hs_codes", "file_name")
 
@@ -26,24 +28,20 @@ class DownloadArchive:
 
     def reports(self) -> DataFrame:
         """All landed rows."""
-        return self._read("trade_reports")
+        return read_batches(self.folder, "trade_reports", SCHEMAS["trade_reports"])
 
     def calls(self) -> DataFrame:
         """The whole log."""
-        return self._read("api_calls")
+        return read_batches(self.folder, "api_calls", SCHEMAS["api_calls"])
 
     def add(self, reports: DataFrame, calls: DataFrame) -> None:
         """Store rows and their log entries: both or, if the run is stopped, neither."""
         with new_batch(self.folder) as batch:
-            for name, rows in {"trade_reports": reports, "api_calls": calls}.items():
-                declared = no_rows(self.folder.spark, SCHEMAS[name]).schema
-                rows.to(declared).write.parquet(f"{batch.path}/{name}")
-
-    def _read(self, name: str) -> DataFrame:
-        paths = [f"{batch.path}/{name}" for batch in complete_batches(self.folder)]
-        if not paths:
-            return no_rows(self.folder.spark, SCHEMAS[name])
-        return self.folder.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+            writes = (
+                partial(conform(rows, SCHEMAS[name]).write.parquet, f"{batch.path}/{name}")
+                for name, rows in {"trade_reports": reports, "api_calls": calls}.items()
+            )
+            run_together(self.folder.spark, *writes)
 
 
 def request_totals(calls: DataFrame) -> DataFrame:
@@ -68,64 +66,56 @@ def retry_failed(archive: DownloadArchive, responses: DataFrame) -> DataFrame:
     call then did land, and only its log entry is wrong. An 'appended' answer is logged, so its
     request no longer counts as failed. Requests without a useful answer remain as 'no_data'.
     """
-    reports, calls = archive.reports(), archive.calls()
-    failed = failed_only(request_totals(calls)).select(*REQUEST_KEY, "first_call_id")
-    answered = materialize(failed.join(_first_answers(responses, failed), "api_string", "left"))
+    failed = failed_only(request_totals(archive.calls())).select(*REQUEST_KEY, "first_call_id")
+    answered = materialize(failed.join(_first_answers(responses), "api_string", "left"))
     records = explode_records(
-        answered.selectExpr(
-            "first_call_id",
-            f"concat(file_name, '{FILE_SUFFIX}') AS file_name",
-            "fetched_at",
-            "records",
+        answered.selectExpr("first_call_id", LANDED_NAME, "response_id").join(
+            responses.select("response_id", "fetched_at", "payload"), "response_id"
         )
     )
+    records = materialize(with_fingerprint(records))
+    status = """
+        CASE WHEN response_id IS NULL THEN 'no_data'
+             WHEN landed THEN 'already_present'
+             ELSE 'appended' END AS status
+    """
+    judged = answered.join(_landed_requests(records, archive.reports()), "first_call_id", "left")
     verdicts = materialize(
-        answered.join(_landed_requests(records, reports), "first_call_id", "left").selectExpr(
-            *failed.columns,
-            "response_id",
-            "fetched_at",
-            """CASE WHEN response_id IS NULL THEN 'no_data'
-                    WHEN landed THEN 'already_present'
-                    ELSE 'appended' END AS status""",
-            "if(status = 'appended', answer_rows, 0) AS rows_added",
-        )
+        judged.selectExpr("*", status, "if(status = 'appended', answer_rows, 0) AS rows_added")
     )
     _append_answers(archive, verdicts.where("status = 'appended'"), records)
     return verdicts.select(*REQUEST_KEY, "status", "response_id", "rows_added")
 
 
-def _first_answers(responses: DataFrame, failed: DataFrame) -> DataFrame:
-    """Per address of a failed request, the earliest response that has records."""
-    parsed = materialize(
-        responses.join(failed, "api_string", "left_semi").select(
-            "api_string", "response_id", "fetched_at", payload_records("payload").alias("records")
-        )
-    )
-    useful = parsed.selectExpr("*", "bigint(size(records)) AS answer_rows").where("answer_rows > 0")
-    return keep_last(useful, ["api_string"], "-response_id")
+def _first_answers(responses: DataFrame) -> DataFrame:
+    """Per address, the earliest response that has records. The payloads are not shuffled."""
+    useful = "CASE WHEN answer_rows > 0 THEN response_id END"
+    taken = (f"min_by({name}, {useful}) {name}" for name in ("response_id", "fetched_at", "answer_rows"))
+    counted = responses.withColumn("answer_rows", record_count("payload"))
+    return counted.groupBy("api_string").agg(*map(F.expr, taken))
 
 
 def _landed_requests(records: DataFrame, reports: DataFrame) -> DataFrame:
     """The requests with a record that their file already holds."""
     prints = list(FINGERPRINT)
-    offered = with_fingerprint(records).select("first_call_id", *prints)
-    held = with_fingerprint(reports).select(prints).join(offered, prints, "left_semi").distinct()
-    landed = offered.join(held, prints, "left_semi").select("first_call_id").distinct()
+    held = with_fingerprint(reports).select(prints).join(records, prints, "left_semi").distinct()
+    landed = records.join(held, prints, "left_semi").select("first_call_id").distinct()
     return landed.withColumn("landed", F.lit(True))
 
 
 def _append_answers(archive: DownloadArchive, accepted: DataFrame, records: DataFrame) -> None:
     """Store the accepted answers and their log rows, numbered on from the highest stored ids."""
+    cuts, (next_report,), (next_call,) = run_together(
+        archive.folder.spark,
+        lambda: cut_points(accepted, ["status"], "first_call_id"),
+        archive.reports().selectExpr("coalesce(max(report_id) + 1, 0)").first,
+        archive.calls().selectExpr("coalesce(max(call_id) + 1, 0)").first,
+    )
     weights = {"calls": "1", "rows": "rows_added"}
-    cuts = cut_points(accepted, ["status"], "first_call_id")
     numbered = with_running_totals(accepted, ["status"], "first_call_id", weights, cuts)
-    next_report = archive.reports().selectExpr("coalesce(max(report_id) + 1, 0)").first()[0]
-    next_call = archive.calls().selectExpr("coalesce(max(call_id) + 1, 0)").first()[0]
     new_reports = records.join(numbered.select("first_call_id", "rows_before"), "first_call_id")
     new_calls = numbered.withColumn("time_stamp", format_stamp("fetched_at"))
     archive.add(
         new_reports.selectExpr("*", f"{next_report} + rows_before + record_no AS report_id"),
-        new_calls.selectExpr(
-            "*", f"{next_call} + calls_before AS call_id", "int(rows_added) AS row_count"
-        ),
+        new_calls.selectExpr("*", f"{next_call} + calls_before AS call_id", "rows_added row_count"),
     )

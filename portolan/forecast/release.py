@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portolan.discovery.labels import NEW_ADVANTAGE
 from portolan.functions.codes import map_code
 from portolan.model import training
-from portolan.model.classifier import train, with_folds
+from portolan.model.classifier import train_on_labelled
 from portolan.model.trees import Boosting
 from portolan.sources.folders import Folder, finish_replacing, replacing
 from portolan.sources.tables import SCHEMAS, no_rows
@@ -56,7 +56,7 @@ def score_candidates(
     """
     dated = training.with_year_range(rows)
     candidates = training.candidates(dated)
-    model = train(with_folds(training.labelled(dated)), settings=settings)
+    model = train_on_labelled(dated, settings)
     model = model.scaled_by(candidates) if scale_by_self else model
     return model.score(candidates).select("target_no", "origin", "cmd", "proba_pred")
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.matrices import apply_to_gram
+from portolan.operators.matrices import gram_parts, sum_matrices
 from portolan.operators.sizing import broadcast_if_small
 from portolan.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def complexity_scores(advantage: DataFrame, reflections: int = REFLECTIONS) -> D
     # The matrix counts the products that two countries share, each by 1 / its number of countries.
     vectors = holders.selectExpr("*", "array_repeat(1 / sqrt(size(members)), size(members)) values")
     columns = "code bigint, links bigint, complexity double"
-    countries = broadcast_if_small(apply_to_gram(vectors, ["end_yr"], reflect, columns))
+    parts = gram_parts(vectors.sortWithinPartitions("end_yr"), ["end_yr"])
+    countries = broadcast_if_small(sum_matrices(parts, ["end_yr"], reflect, columns))
     products = (
         holders.selectExpr("end_yr", "cmd", "explode(members) AS code")
         .join(countries, ["end_yr", "code"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from portolan.discovery.panels import MIN_SHIPMENT
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import Periods
+from portolan.measures.periods import Periods, PeriodTrade
 
 # 2^14 registers: a standard error below 1 % for 8 to 16 KB per sketch.
 SKETCH_BITS = 14
@@ -21,10 +21,10 @@ def incomes(indicators: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def diversification(flows: DataFrame, years: range) -> DataFrame:
+def diversification(flows: DataFrame) -> DataFrame:
     """Per origin and year, its products, its advantages and their Herfindahl ``concentration``."""
     return (
-        revealed_advantage(flows, Periods.rolling(years, length=1))
+        revealed_advantage(PeriodTrade.rolling(flows, length=1))
         .withColumnRenamed("end_yr", "yr")
         .groupBy("origin", "yr")
         .agg(
@@ -46,12 +46,13 @@ def market_reach(flows: DataFrame, periods: Periods) -> DataFrame:
     sketches = (f"hll_sketch_agg({item}, {SKETCH_BITS}) {name}" for name, item in counted.items())
     estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in counted)
     yearly = (
-        periods.counted(flows)
+        flows.where("trade_value > 0")
         .groupBy("yr", "origin")
         .agg(F.expr("count(*) AS flows"), *map(F.expr, sketches))
     )
     return (
-        periods.spread(yearly)
+        yearly.selectExpr("*", f"explode(sequence(yr, yr + {periods.length - 1})) AS end_yr")
+        .where(F.col("end_yr").isin(*periods.end_years))
         .groupBy("end_yr", "origin")
         .agg(F.expr("sum(flows) AS flows"), *map(F.expr, estimates))
     )

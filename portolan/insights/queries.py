@@ -21,7 +21,7 @@ INCOME_YR = 2015
 def complexity_reflections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The economic complexity of countries and products in every period."""
     flows = Dataset(spark, data_dir).flows
-    return complexity_scores(revealed_advantage(flows, Periods.rolling(year_span(flows))))
+    return complexity_scores(revealed_advantage(PeriodTrade.rolling(flows)))
 
 
 def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, the five in which the same countries have their advantage lately."""
     flows = Dataset(spark, data_dir).flows
-    advantage = revealed_advantage(flows, Periods.latest(year_span(flows)))
+    advantage = revealed_advantage(PeriodTrade.latest(flows))
     vectors = item_vectors(advantage, ["end_yr"], "origin", "cmd", "rca")
     similar = nearest_by_cosine(vectors.withColumnRenamed("cmd", "id"), SIMILAR_PRODUCTS)
     return similar.selectExpr("id AS cmd", "other_id AS other_cmd", "place", "similarity")
@@ -43,7 +43,7 @@ def export_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How diversified each country's exports are, year by year, beside its income per head."""
     data = Dataset(spark, data_dir)
     incomes = diversity.incomes(data.indicators, data.listed_countries)
-    exports = diversity.diversification(data.flows, year_span(data.flows))
+    exports = diversity.diversification(data.flows)
     return exports.join(incomes, ["origin", "yr"], "left")
 
 
@@ -53,7 +53,7 @@ def richer_peer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     flows, countries, years = data.flows, data.listed_countries, year_span(data.flows)
     incomes = diversity.incomes(data.indicators, countries).where(f"yr = {INCOME_YR}")
     panel = presence_panel(shipments(flows), countries, data.listed_products, years)
-    similarity = similarities(PeriodTrade.of(flows, Periods.latest(years)), ["rca"])
+    similarity = similarities(PeriodTrade(flows, Periods.latest(years)), ["rca"])
     return peers.peer_products(panel, peers.richer_peers(incomes), similarity)
 
 
@@ -62,7 +62,6 @@ def neighbour_discovery_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     years = year_span(data.flows)
     labels = labels_of(data, years)
-    periods = Periods([yr - 1 for yr in labels.years])
-    trade = PeriodTrade.of(data.flows, periods).stored("bilateral")
+    trade = PeriodTrade(data.flows, Periods([yr - 1 for yr in labels.years]))
     lists = neighbour_lists(proximities(trade, data.countries))
-    return peers.neighbour_lift(labels, lists, revealed_advantage(data.flows, periods))
+    return peers.neighbour_lift(labels, lists, revealed_advantage(trade))

@@ -5,40 +5,34 @@ world trade. From 1 upwards the country has an advantage.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from portolan.measures.periods import Periods, product_exports
+from portolan.measures.periods import PeriodTrade
 
 # Floating point decides clear cases; near 1 the two ratios are cross-multiplied in 38 digits.
 _HAS_ADVANTAGE = """
-    if(abs(rca - 1) > 1e-9, rca > 1, trade_value * world_total >= product_total * origin_total)
+    if(abs(rca - 1) > 1e-9, rca > 1,
+       trade_value * world_total >= cast(product_total AS decimal(19, 0)) * origin_total)
 """
 
 
-def origin_totals(flows: DataFrame, periods: Periods) -> DataFrame:
-    """Per period and origin, its ``origin_total`` and the ``world_total``, beyond 64 bits."""
-    yearly = periods.counted(flows).groupBy("yr", "origin").agg(F.expr("sum(trade_value) AS value"))
-    return (
-        periods.spread(yearly)
-        .repartition("end_yr")
-        .groupBy("end_yr", "origin")
-        .agg(F.expr("sum(cast(value AS decimal(19, 0))) AS origin_total"))
-        .selectExpr("*", "sum(origin_total) OVER (PARTITION BY end_yr) AS world_total")
+def origin_totals(trade: PeriodTrade) -> DataFrame:
+    """Per period and origin, its ``origin_total`` and the ``world_total``, which may pass 64 bits."""
+    world = "sum(cast(trade_value AS decimal(19, 0))) OVER (PARTITION BY end_yr)"
+    return trade.periods.unfold(trade.periods.totals(trade.flows, "origin")).selectExpr(
+        "end_yr", "origin", "trade_value AS origin_total", f"{world} AS world_total"
     )
 
 
-def revealed_advantage(flows: DataFrame, periods: Periods) -> DataFrame:
+def revealed_advantage(trade: PeriodTrade) -> DataFrame:
     """Per period, origin and exported product: its totals, ``rca`` and exact ``has_advantage``.
 
     A country may export any number of products, so its totals come from a small table that is
     joined in, not from a window over the country.
     """
-    totals = origin_totals(flows, periods).selectExpr(
-        "*", "double(world_total) / double(origin_total) AS world_per_origin"
-    )
+    totals = origin_totals(trade).selectExpr("*", "double(world_total) / origin_total AS smallness")
     return (
-        product_exports(flows, periods)
-        .join(totals, ["end_yr", "origin"])
-        .selectExpr("*", "trade_value / product_total * world_per_origin AS rca")
-        .selectExpr("* EXCEPT (world_per_origin)", f"{_HAS_ADVANTAGE} AS has_advantage")
+        trade.periods.unfold(trade.exports)
+        .join(totals, ["end_yr", "origin"], "left")
+        .selectExpr("*", "trade_value / product_total * smallness AS rca")
+        .selectExpr("* EXCEPT (smallness)", f"{_HAS_ADVANTAGE} AS has_advantage")
     )

@@ -1,18 +1,20 @@
 """Periods of consecutive years, and trade totals within them.
 
-Single years of trade data are noisy, so the measures pool several. All periods are computed in
-one plan, keyed by their last year ``end_yr``. Only flows of positive value count.
+Single years of trade data are noisy, so the measures pool several. Only flows of positive value
+count. Totals are kept *folded*: one row per key, with an array that has a value for each period.
+All periods thus take one aggregation, and a flow is never repeated for the periods that share it.
+`Periods.unfold` gives the usual row per period, keyed by its last year ``end_yr``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.together import run_together
+from portolan.operators.sizing import task_count
 from portolan.sources.scratch import materialize
 
 PERIOD_YEARS = 3
@@ -26,7 +28,7 @@ def year_span(flows: DataFrame) -> range:
 
 @dataclass(frozen=True)
 class Periods:
-    """Periods of ``length`` years each, which may overlap."""
+    """Periods of ``length`` years each, by ascending last year. They may overlap."""
 
     end_years: Sequence[int]
     length: int = PERIOD_YEARS
@@ -45,89 +47,110 @@ class Periods:
         """The last of the `rolling` periods."""
         return cls(years[length - 1 :][-1:], length)
 
-    @property
-    def years(self) -> list[int]:
-        """The years that belong to any of the periods."""
-        return sorted({end - back for end in self.end_years for back in range(self.length)})
-
-    @property
-    def overlap(self) -> bool:
-        """Whether some year belongs to more than one period."""
-        return len(self.years) < len(self.end_years) * self.length
-
-    def counted(self, flows: DataFrame) -> DataFrame:
-        """The flows that count in any of the periods."""
-        return flows.where(f"trade_value > 0 AND {_among('yr', self.years)}")
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row under the ``end_yr`` of every period that holds its ``yr``."""
-        ends = ", ".join(f"yr + {ahead}" for ahead in range(self.length))
-        spread = rows.selectExpr("*", f"explode(array({ends})) AS end_yr")
-        return spread.where(_among("end_yr", self.end_years))
-
-
-def period_totals(flows: DataFrame, periods: Periods, country: str, item: str) -> DataFrame:
-    """The summed ``trade_value`` and the ``largest_flow`` per period, country and item.
-
-    Where periods overlap, flows are summed by year before they are repeated. They are then
-    partitioned by item, so that the sums per period and all later work per item need no shuffle.
-    An item has at most one row per country and year, hence no partition is hot.
-    """
-    sums = F.expr("sum(trade_value) AS trade_value"), F.expr("max(largest_flow) AS largest_flow")
-    counted = periods.counted(flows).selectExpr("*", "trade_value AS largest_flow")
-    if periods.overlap:
-        counted = counted.groupBy("yr", country, item).agg(*sums).repartition(item)
-    return periods.spread(counted).groupBy("end_yr", country, item).agg(*sums)
+    def each(self, expression: str) -> str:
+        """An SQL array of the expression for every period's ``{index}`` and ``{years}`` filter."""
+        elements = (
+            expression.format(index=index, years=f"yr BETWEEN {end - self.length + 1} AND {end}")
+            for index, end in enumerate(self._ends)
+        )
+        return f"array({', '.join(elements)})"
+
+    def totals(self, flows: DataFrame, *key: str) -> DataFrame:
+        """Folded per key: the sum ``trade_value`` and the ``largest_flow``, null without flows."""
+        # Stating that keys are filled makes all uses of these totals one plan, and so one scan.
+        wanted = [f"{column} IS NOT NULL" for column in key] + [
+            f"yr BETWEEN {self._ends[0] - self.length + 1} AND {self._ends[-1]}",
+            "trade_value > 0",
+        ]
+        value = "CASE WHEN {years} THEN trade_value END"
+        return (
+            flows.where(" AND ".join(wanted))
+            .groupBy(*key)
+            .agg(
+                F.expr(f"{self.each(f'sum({value})')} AS trade_value"),
+                F.expr(f"{self.each(f'max({value})')} AS largest_flow"),
+            )
+        )
 
+    def unfold(self, folded: DataFrame, present: str = "trade_value") -> DataFrame:
+        """A row for each period in which ``present`` has a value, with the elements of all arrays."""
+        columns = (
+            f"{name}[period] AS {name}" if kind.startswith("array") else name
+            for name, kind in folded.dtypes
+        )
+        ends = ", ".join(map(str, self._ends))
+        return (
+            folded.selectExpr("*", f"posexplode(array({ends})) AS (period, end_yr)")
+            .selectExpr("end_yr", *columns)
+            .where(f"{present} IS NOT NULL")
+        )
 
-def product_exports(flows: DataFrame, periods: Periods) -> DataFrame:
-    """`period_totals` per origin and product, with the ``product_total`` of all origins."""
-    return period_totals(flows, periods, "origin", "cmd").selectExpr(
-        "*", "sum(trade_value) OVER (PARTITION BY end_yr, cmd) AS product_total"
-    )
+    @property
+    def _ends(self) -> Sequence[int]:
+        # Without periods, one that holds no calendar year gives empty results their column types.
+        return self.end_years or [0]
 
 
 @dataclass(frozen=True)
 class PeriodTrade:
-    """The three sets of totals that all proximity measures derive from."""
+    """The folded totals that all measures derive from."""
 
-    exports: DataFrame
-    imports: DataFrame
-    bilateral: DataFrame
+    flows: DataFrame
+    periods: Periods
+    stored_shares: DataFrame | None = None
 
     @classmethod
-    def of(cls, flows: DataFrame, periods: Periods) -> Self:
-        """Total the flows by exporter and product, importer and product, and country pair."""
-        return cls(
-            product_exports(flows, periods).drop("largest_flow"),
-            period_totals(flows, periods, "destination", "cmd").drop("largest_flow"),
-            period_totals(flows, periods, "destination", "origin").drop("largest_flow"),
-        )
+    def rolling(cls, flows: DataFrame, length: int = PERIOD_YEARS) -> Self:
+        """The trade of all periods within the flows' years."""
+        return cls(flows, Periods.rolling(year_span(flows), length))
 
-    def stored(self, *names: str) -> Self:
-        """Compute the named totals once, for plans that would otherwise scan the flows again."""
-        jobs = (partial(materialize, getattr(self, name)) for name in names)
-        return replace(self, **dict(zip(names, run_together(self.exports.sparkSession, *jobs))))
+    @classmethod
+    def latest(cls, flows: DataFrame) -> Self:
+        """The trade of the period that ends with the flows' last year."""
+        return cls(flows, Periods.latest(year_span(flows)))
 
-    @property
-    def exporters(self) -> DataFrame:
-        """The countries (``origin``) that export in each period."""
-        return self.bilateral.select("end_yr", "origin").distinct()
+    @cached_property
+    def exports(self) -> DataFrame:
+        """Totals per origin and product, with the ``product_total`` of all origins.
+
+        A product has at most one row per country here, so its window cannot be hot.
+        """
+        total = self.periods.each("sum(trade_value[{index}]) OVER (PARTITION BY cmd)")
+        exports = self.periods.totals(self.flows, "origin", "cmd")
+        by_product = exports.repartition(task_count(exports), "cmd")
+        return by_product.selectExpr("*", f"{total} AS product_total")
+
+    @cached_property
+    def market_shares(self) -> DataFrame:
+        """Each origin's ``share`` of a product's exports."""
+        if self.stored_shares is not None:
+            return self.stored_shares
+        shares = self.periods.each("trade_value[{index}] / product_total[{index}]")
+        return self.exports.selectExpr("origin", "cmd", f"{shares} AS share")
+
+    @cached_property
+    def imports(self) -> DataFrame:
+        """Totals per destination and product."""
+        return self.periods.totals(self.flows, "destination", "cmd").drop("largest_flow")
+
+    @cached_property
+    def bilateral(self) -> DataFrame:
+        """Totals per origin and destination."""
+        return self.periods.totals(self.flows, "origin", "destination").drop("largest_flow")
+
+    def with_stored_shares(self) -> Self:
+        """Compute the market shares once, for the several jobs that will read them."""
+        return replace(self, stored_shares=materialize(self.market_shares))
 
     def long_form(self) -> DataFrame:
-        """All totals in one table of ``grain``, ``country`` and ``item``."""
+        """All totals, unfolded, in one table of ``grain``, ``country`` and ``item``."""
         by_partner = """
             stack(2, 'exports_by_partner', origin, destination,
                      'imports_by_partner', destination, origin) AS (grain, country, item)
         """
-        exports = "'exports_by_product'", "origin", "cmd"
-        imports = "'imports_by_product'", "destination", "cmd"
-        return (
-            self.bilateral.selectExpr("end_yr", by_partner, "trade_value")
-            .union(self.exports.selectExpr("end_yr", *exports, "trade_value"))
-            .union(self.imports.selectExpr("end_yr", *imports, "trade_value"))
+        exports = self.periods.totals(self.flows, "origin", "cmd").drop("largest_flow")
+        return self.periods.unfold(
+            self.bilateral.selectExpr(by_partner, "trade_value")
+            .union(exports.selectExpr("'exports_by_product'", "*"))
+            .union(self.imports.selectExpr("'imports_by_product'", "*"))
         )
-
-
-def _among(column: str, years: Sequence[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, years))})" if years else "false"

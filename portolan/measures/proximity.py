@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.geo import great_circle_km
 from portolan.measures.periods import PeriodTrade
-from portolan.measures.shares import intensity
-from portolan.operators.matrices import apply_to_gram, item_vectors
+from portolan.operators.matrices import gram_parts, item_vectors, sum_matrices
 
 SIMILARITIES = ("rca", "imports", "export_destination", "import_origin")
 MEASURES = (*SIMILARITIES, "intensity", "distance")
@@ -28,68 +27,97 @@ _PAIR = ["end_yr", "origin", "destination"]
 
 def similarities(trade: PeriodTrade, measures: Sequence[str] = SIMILARITIES) -> DataFrame:
     """Per ``measure``, the cosine ``similarity`` of all country pairs; 0 for a self pair."""
-    vectors = reduce(DataFrame.unionByName, (_vectors(trade, measure) for measure in measures))
+    if not measures or set(measures) - set(SIMILARITIES):
+        raise ValueError(f"measures must be among {SIMILARITIES}, not {measures!r}")
+    parts = gram_parts(_vectors(trade, measures), ["measure"], ("end_yr", trade.periods.end_years))
     columns = "origin bigint, destination bigint, similarity double"
-    return apply_to_gram(vectors, ["end_yr", "measure"], _cosines, columns)
+    return sum_matrices(parts, ["end_yr", "measure"], _cosines, columns)
+
+
+def intensities(trade: PeriodTrade) -> DataFrame:
+    """The trade of two countries, both ways, relative to their trade with others; 0 if none.
+
+    Where the origin sells to the destination, the base is the origin's exports plus what the
+    destination exports to its own suppliers. Otherwise it is all one-way trade of the period. The
+    ``intensity`` is therefore not symmetric.
+    """
+    both_ways = """
+        stack(2, origin, destination, trade_value, 0L, destination, origin, 0L, trade_value)
+        AS (origin, partner, sold, bought)
+    """
+    countries = (
+        trade.periods.unfold(trade.bilateral)
+        .selectExpr("end_yr", both_ways)
+        .repartition(max(len(trade.periods.end_years), 1), "end_yr")
+        .groupBy("end_yr", "origin", "partner")
+        .agg(F.expr("sum(double(sold)) AS sold"), F.expr("sum(double(bought)) AS bought"))
+        .groupBy("end_yr", "origin")
+        .agg(
+            F.expr("map_from_entries(collect_list((partner, (sold, bought)))) AS partners"),
+            F.expr("sum(sold) AS exports"),
+            F.expr("sum(if(bought > 0, sold, 0)) AS to_suppliers"),
+            F.expr("sum(if(bought = 0, sold, 0)) AS to_others"),
+        )
+        .selectExpr("*", "sum(to_others) OVER (PARTITION BY end_yr) AS one_way")
+    )
+    base = "if(pair.sold > 0, exports + other.to_suppliers, one_way)"
+    return (
+        _with_other_countries(countries, "to_suppliers")
+        .selectExpr("*", "partners[destination] AS pair")
+        .selectExpr(*_PAIR, f"coalesce(try_divide(pair.sold + pair.bought, {base}), 0) AS intensity")
+    )
 
 
 def capital_distances(trade: PeriodTrade, countries: DataFrame) -> DataFrame:
     """The ``km`` between the capitals of a period's exporters; 40,000 without coordinates."""
-    capitals = countries.selectExpr("code AS origin", "latitude", "longitude")
-    places = trade.exporters.join(capitals, "origin")
-    return _country_pairs(places, "struct(origin AS code, latitude, longitude)").select(
-        "end_yr",
-        F.expr("origin.code AS origin"),
-        F.expr("destination.code AS destination"),
-        F.coalesce(great_circle_km("origin", "destination"), F.lit(UNKNOWN_KM)).alias("km"),
-    )
+    capitals = countries.selectExpr("code AS origin", "struct(latitude, longitude) AS capital")
+    exporters = trade.periods.unfold(trade.bilateral).select("end_yr", "origin").distinct()
+    km = F.coalesce(great_circle_km("capital", "other.capital"), F.lit(UNKNOWN_KM))
+    pairs = _with_other_countries(exporters.join(capitals, "origin"), "capital")
+    return pairs.select(*_PAIR, km.alias("km"))
 
 
 def proximities(trade: PeriodTrade, countries: DataFrame) -> DataFrame:
-    """The ``weight`` of every country pair under all six measures.
-
-    Most measures read ``trade.bilateral``, which should therefore be stored.
-    """
-    traders = trade.bilateral.selectExpr("end_yr", "explode(array(origin, destination)) AS code")
-    intensities = _country_pairs(traders, "code").join(intensity(trade), _PAIR, "left")
+    """The ``weight`` of every country pair under all six measures."""
     return (
         similarities(trade)
         .selectExpr("measure", *_PAIR, "similarity AS weight")
-        .union(intensities.selectExpr("'intensity'", *_PAIR, "coalesce(intensity, 0)"))
-        .union(capital_distances(trade, countries).selectExpr("'distance'", *_PAIR, "km"))
+        .union(intensities(trade).selectExpr("'intensity'", "*"))
+        .union(capital_distances(trade, countries).selectExpr("'distance'", "*"))
     )
 
 
-def _country_pairs(rows: DataFrame, country: str) -> DataFrame:
-    """The cells (``origin``, ``destination``) of each period's country-by-country matrix."""
-    return (
-        rows.groupBy("end_yr")
-        .agg(F.expr(f"collect_set({country}) AS countries"))
-        .selectExpr("*", "explode(countries) AS origin")
-        .selectExpr("end_yr", "origin", "explode(countries) AS destination")
-    )
+def _with_other_countries(countries: DataFrame, column: str) -> DataFrame:
+    """Each country's row of its period's matrix: every ``destination``, its column in ``other``."""
+    others = f"collect_list(struct(origin AS code, {column})) OVER (PARTITION BY end_yr) AS others"
+    cells = countries.selectExpr("*", others).selectExpr("*", "explode_outer(others) AS other")
+    return cells.selectExpr("*", "other.code AS destination")
 
 
-def _vectors(trade: PeriodTrade, measure: str) -> DataFrame:
-    """The countries' values under a similarity measure, item by item.
+def _vectors(trade: PeriodTrade, measures: Sequence[str]) -> DataFrame:
+    """The countries' folded values under the similarity measures, item by item.
 
     A cosine ignores the length of a country's vector. Raw values therefore stand in for shares,
-    and market shares for comparative advantage, which saves a join with country totals.
+    and market shares for comparative advantage, which saves a join with country totals. Under the
+    import measures, one more item of zeros brings in the countries that only export.
+    """
+    zeros = trade.periods.each("trade_value[{index}] * 0")
+    by_partner = f"""
+        stack(4, 'export_destination', origin, destination, trade_value,
+                 'import_origin', destination, origin, trade_value,
+                 'import_origin', origin, NULL, {zeros},
+                 'imports', origin, NULL, {zeros}) AS (measure, country, item, value)
     """
-    if measure not in SIMILARITIES:
-        raise ValueError(f"measure must be one of {SIMILARITIES}, not {measure!r}")
-    totals, country, item, value = {
-        "rca": (trade.exports, "origin", "cmd", "trade_value / product_total"),
-        "imports": (trade.imports, "destination", "cmd", "trade_value"),
-        "export_destination": (trade.bilateral, "origin", "destination", "trade_value"),
-        "import_origin": (trade.bilateral, "destination", "origin", "trade_value"),
-    }[measure]
-    vectors = item_vectors(totals, ["end_yr"], country, item, value).drop(item)
-    if country == "destination":
-        # One item of zeros brings in the countries that export but import nothing.
-        exporters = trade.exporters.groupBy("end_yr").agg(F.expr("collect_list(origin) AS members"))
-        vectors = vectors.union(exporters.selectExpr("*", "array_repeat(0d, size(members))"))
-    return vectors.withColumn("measure", F.lit(measure))
+    entries = []
+    if "rca" in measures:
+        entries.append(trade.market_shares.selectExpr("'rca'", "*"))
+    if "imports" in measures:
+        entries.append(trade.imports.selectExpr("'imports'", "*"))
+    if set(measures) != {"rca"}:
+        entries.append(trade.bilateral.selectExpr(by_partner).where(F.col("measure").isin(*measures)))
+    named = (rows.toDF("measure", "country", "item", "value") for rows in entries)
+    vectors = (item_vectors(rows, ["measure"], "country", "item", "value") for rows in named)
+    return reduce(DataFrame.union, vectors)
 
 
 def _cosines(countries: np.ndarray, inner_products: np.ndarray) -> dict[str, np.ndarray]:

@@ -18,8 +18,7 @@ def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rca_by_period(spark: SparkSession, data_dir: str, length: int = PERIOD_YEARS) -> DataFrame:
     """Every country's revealed comparative advantage in each product that it exports."""
-    flows = Dataset(spark, data_dir).flows
-    advantage = revealed_advantage(flows, Periods.rolling(year_span(flows), length))
+    advantage = revealed_advantage(PeriodTrade.rolling(Dataset(spark, data_dir).flows, length))
     return advantage.select("end_yr", "origin", "cmd", "trade_value", "rca")
 
 
@@ -40,7 +39,7 @@ def import_origin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bilateral trade intensity of every pair of countries that trade."""
-    return shares.intensity(_rolling_trade(spark, data_dir))
+    return proximity.intensities(_rolling_trade(spark, data_dir)).where("intensity > 0")
 
 
 def country_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +70,19 @@ def similarity_import_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """All countries by closeness to each country, under each of the six measures."""
-    trade = _rolling_trade(spark, data_dir).stored("bilateral")
+    trade = _rolling_trade(spark, data_dir)
     return neighbour_lists(proximity.proximities(trade, Dataset(spark, data_dir).countries))
 
 
 def rca_scaled_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's advantage ranked across all products, and scaled from 0 to 1."""
-    return ranks.all_ranks(_rolling_trade(spark, data_dir).stored("exports").exports)
+    trade = _rolling_trade(spark, data_dir).with_stored_shares()
+    return ranks.all_ranks(ranks.rank_profiles(trade))
 
 
 def approx_rca_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled ranks of each country's exports, estimated without sorting them."""
-    advantage = rca_by_period(spark, data_dir).drop("trade_value")
-    return ranks.estimated_ranks(materialize(advantage))
+    return ranks.estimated_ranks(materialize(rca_by_period(spark, data_dir).drop("trade_value")))
 
 
 def neighbour_rank_vectors(
@@ -92,12 +91,11 @@ def neighbour_rank_vectors(
     """Per country and product, its neighbours' ranks in one period, by default the latest."""
     data = Dataset(spark, data_dir)
     period = Periods.latest(year_span(data.flows)) if end_yr is None else Periods([end_yr])
-    return Neighbourhood.of(data.flows, data.countries, period).vectors().drop("end_yr")
+    return Neighbourhood.of(PeriodTrade(data.flows, period), data.countries).vectors().drop("end_yr")
 
 
 def _rolling_trade(spark: SparkSession, data_dir: str) -> PeriodTrade:
-    flows = Dataset(spark, data_dir).flows
-    return PeriodTrade.of(flows, Periods.rolling(year_span(flows)))
+    return PeriodTrade.rolling(Dataset(spark, data_dir).flows)
 
 
 def _similarity(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:

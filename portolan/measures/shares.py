@@ -8,15 +8,14 @@ from portolan.measures.periods import PeriodTrade
 
 def destination_shares(trade: PeriodTrade) -> DataFrame:
     """Each destination's ``share`` of an origin's exports."""
-    total = "sum(trade_value) OVER (PARTITION BY end_yr, origin)"
-    return trade.bilateral.selectExpr(
-        "end_yr", "origin", "destination", "trade_value", f"trade_value / {total} AS share"
-    )
+    share = "trade_value[{index}] / sum(trade_value[{index}]) OVER (PARTITION BY origin)"
+    shares = trade.bilateral.selectExpr("*", f"{trade.periods.each(share)} AS share")
+    return trade.periods.unfold(shares)
 
 
 def supplier_shares(trade: PeriodTrade) -> DataFrame:
     """Each ``partner``'s share of a ``country``'s imports; one row of nulls if it only exports."""
-    imports = trade.bilateral.withColumnRenamed("origin", "partner")
+    imports = trade.periods.unfold(trade.bilateral).withColumnRenamed("origin", "partner")
     return _import_shares(imports, "partner", _importers(trade))
 
 
@@ -29,31 +28,7 @@ def product_shares(trade: PeriodTrade, *, pool_non_exporters: bool = False) -> D
     if pool_non_exporters:
         pooled = "sum(imported) OVER (PARTITION BY end_yr, exports)"
         importers = importers.withColumn("imported", F.expr(f"if(exports, imported, {pooled})"))
-    return _import_shares(trade.imports, "cmd", importers)
-
-
-def intensity(trade: PeriodTrade) -> DataFrame:
-    """The trade between two countries, both ways, relative to the size of their trade with others.
-
-    Where the origin sells to the destination, the base is the origin's exports plus what the
-    destination exports to its own suppliers. Otherwise it is all one-way trade of the period. The
-    measure is therefore not symmetric.
-    """
-    both_ways = """
-        stack(2, origin, destination, trade_value, 0L, destination, origin, 0L, trade_value)
-        AS (origin, destination, sold, bought)
-    """
-    exports = "sum(double(sold)) OVER (PARTITION BY end_yr, origin)"
-    returned = "sum(double(if(sold > 0, bought, 0))) OVER (PARTITION BY end_yr, destination)"
-    one_way = "sum(double(if(bought = 0, sold, 0))) OVER (PARTITION BY end_yr)"
-    base = f"if(sold > 0, {exports} + {returned}, {one_way})"
-    return (
-        trade.bilateral.selectExpr("end_yr", both_ways)
-        .repartition("end_yr")
-        .groupBy("end_yr", "origin", "destination")
-        .agg(F.expr("sum(sold) AS sold"), F.expr("sum(bought) AS bought"))
-        .selectExpr("end_yr", "origin", "destination", f"(sold + bought) / {base} AS intensity")
-    )
+    return _import_shares(trade.periods.unfold(trade.imports), "cmd", importers)
 
 
 def _importers(trade: PeriodTrade) -> DataFrame:
@@ -63,7 +38,8 @@ def _importers(trade: PeriodTrade) -> DataFrame:
         AS (country, imported, exports)
     """
     return (
-        trade.bilateral.selectExpr("end_yr", roles)
+        trade.periods.unfold(trade.bilateral)
+        .selectExpr("end_yr", roles)
         .groupBy("end_yr", "country")
         .agg(F.expr("sum(imported) AS imported"), F.expr("bool_or(exports) AS exports"))
     )
@@ -72,7 +48,7 @@ def _importers(trade: PeriodTrade) -> DataFrame:
 def _import_shares(imports: DataFrame, item: str, importers: DataFrame) -> DataFrame:
     shares = (
         imports.withColumnRenamed("destination", "country")
-        .join(importers, ["end_yr", "country"])
+        .join(importers, ["end_yr", "country"], "left")
         .selectExpr("end_yr", "country", item, "trade_value / imported AS share")
     )
     export_only = importers.where("imported IS NULL").select("end_yr", "country")

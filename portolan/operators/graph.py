@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.matrices import keyed_batch
+from portolan.operators.batches import keyed_batch
 from portolan.sources.scratch import materialize
 
 TASK_NODES = 500

@@ -2,121 +2,111 @@
 
 Members (countries) are few and items (products) are many. Joining the table with itself on the
 item would write a row for every pair of members in every item. Instead each task multiplies the
-block of items it holds with its own transpose, and Spark adds up the small results.
+block of items it holds with its own transpose, and these small *parts* are added up. A part is one
+row: its sorted ``members`` and its ``cells``, row after row.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FAN_IN = 256
+from portolan.operators.batches import as_lists, flat_values, keyed_batch, row_of_elements, split_batch
+from portolan.operators.sizing import task_count
 
-MatrixFunction = Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]]
+FAN_IN = 128
+PART_SCHEMA = "members array<bigint>, cells array<double>"
 
-
-def flat_values(lists: pa.Array) -> np.ndarray:
-    """All elements of a column of arrays, row after row."""
-    return lists.flatten().to_numpy(zero_copy_only=False)
-
-
-def row_of_elements(lists: pa.Array) -> np.ndarray:
-    """For each element of `flat_values`, the row that it came from."""
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-
-
-def dense_block(
-    members: pa.Array, values: pa.Array, axis: np.ndarray, absent: float = 0.0
-) -> np.ndarray:
-    """Sparse rows as a matrix with one column per member of the sorted axis; others are ignored."""
-    named = flat_values(members)
-    on_axis = np.isin(named, axis)
-    block = np.full((len(members), len(axis)), absent, dtype=float)
-    cells = row_of_elements(members)[on_axis], np.searchsorted(axis, named[on_axis])
-    block[cells] = flat_values(values)[on_axis]
-    return block
-
-
-def split_batch(
-    batch: pa.RecordBatch, group: Sequence[str]
-) -> Iterator[tuple[dict[str, pa.Scalar], pa.RecordBatch]]:
-    """The rows of an Arrow batch by group, each with its group's column values."""
-    by_group = batch.select(list(group)).to_pandas().groupby(list(group), dropna=False)
-    for positions in by_group.indices.values():
-        rows = batch.take(positions)
-        yield {name: rows[name][0] for name in group}, rows
-
-
-def keyed_batch(key: Mapping[str, pa.Scalar], columns: Mapping) -> pa.RecordBatch:
-    """An Arrow batch of the given columns, with the key's values in front of every row."""
-    size = len(next(iter(columns.values())))
-    repeated = {name: pa.repeat(value, size) for name, value in key.items()}
-    return pa.RecordBatch.from_pydict({**repeated, **columns})
+MatrixFunction = Callable[[np.ndarray, np.ndarray], Mapping]
 
 
 def item_vectors(
     entries: DataFrame, group: Sequence[str], member: str, item: str, value: str
 ) -> DataFrame:
     """One row per group and item, with the parallel arrays ``members`` and ``values``."""
-    cells = f"collect_list(named_struct('member', {member}, 'value', double({value}))) AS cells"
     return (
-        entries.groupBy(*group, item)
-        .agg(F.expr(cells))
+        entries.repartition(task_count(entries), item)
+        .groupBy(*group, item)
+        .agg(F.expr(f"collect_list(struct({member} AS member, {value} AS value)) AS cells"))
         .selectExpr(*group, item, "cells.member AS members", "cells.value AS values")
     )
 
 
-def apply_to_gram(
-    vectors: DataFrame, group: Sequence[str], function: MatrixFunction, columns: str
+def as_part(members: np.ndarray, matrix: np.ndarray) -> dict[str, pa.Array]:
+    """A matrix as the columns of one part."""
+    return {"members": as_lists(members[None]), "cells": as_lists(matrix.reshape(1, -1))}
+
+
+def gram_parts(
+    vectors: DataFrame, group: Sequence[str], layers: tuple[str, Sequence[int]] = ("layer", [0])
 ) -> DataFrame:
-    """Turn each group's matrix of inner products between members into rows.
+    """Parts of the matrices of inner products between the members of `item_vectors`.
 
-    ``vectors`` come from `item_vectors`. ``function`` receives the group's sorted members and the
-    matrix, and returns arrays for the ``columns`` (DDL) that follow the group's own.
+    Values may be arrays, with a null where the member is absent. Each of their positions then has
+    its own matrix; ``layers`` names the column that tells them apart and gives its values.
     """
-    keys = vectors.select(*group).schema.toDDL()
+    layer, labels = layers
 
-    def block_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, rows in split_batch(batch, group):
-                axis = np.unique(flat_values(rows["members"]))
-                block = dense_block(rows["members"], rows["values"], axis)
-                first, second = np.triu_indices(len(axis))
-                dots = (block.T @ block)[first, second]
-                yield keyed_batch(key, {"a": axis[first], "b": axis[second], "dot": dots})
-
-    def finish(key: tuple, cells: pa.Table) -> pa.Table:
-        axis = np.unique(cells["a"])
-        first, second = np.searchsorted(axis, cells["a"]), np.searchsorted(axis, cells["b"])
-        matrix = np.zeros((len(axis), len(axis)))
-        matrix[first, second] = matrix[second, first] = cells["dot"].to_numpy()
-        return pa.table(keyed_batch(dict(zip(group, key)), function(axis, matrix)))
+                axis, column = np.unique(flat_values(rows["members"]), return_inverse=True)
+                item = row_of_elements(rows["members"])
+                layered = flat_values(rows["values"]).reshape(len(item), -1).T.astype(float, "C")
+                for label, values in zip(labels, layered):
+                    given = np.flatnonzero(~np.isnan(values))
+                    block = np.zeros((len(rows), len(axis)))
+                    block[item[given], column[given]] = values[given]
+                    used = np.flatnonzero(np.bincount(column[given]))
+                    part = as_part(axis[used], (block.T @ block)[np.ix_(used, used)])
+                    yield keyed_batch({**key, layer: pa.scalar(label, pa.int32())}, part)
+
+    schema = f"{vectors.select(*group).schema.toDDL()}, {layer} int, {PART_SCHEMA}"
+    return vectors.select(*group, "members", "values").mapInArrow(multiply, schema)
+
+
+def sum_matrices(
+    parts: DataFrame,
+    group: Sequence[str],
+    function: MatrixFunction,
+    columns: str,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """Add up each group's parts and turn the sum into rows.
 
-    return (
-        vectors.select(*group, "members", "values")
-        .sortWithinPartitions(*group)
-        .mapInArrow(block_products, f"{keys}, a bigint, b bigint, dot double")
-        .groupBy(*group, "a", "b")
-        .agg(F.expr("sum(dot) AS dot"))
-        .groupBy(*group)
-        .applyInArrow(finish, f"{keys}, {columns}")
-    )
+    ``function`` receives the group's sorted members and the matrix, and returns arrays for the
+    ``columns`` (DDL) that follow the group's own. Where there are many tasks, the parts are added
+    in a tree, so that no task has to read them all.
+    """
 
+    def summed(rows: DataFrame, key: list[str], finish: MatrixFunction, schema: str) -> DataFrame:
+        def add(values: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield keyed_batch(dict(zip(key, values)), finish(*_add_parts(batches)))
 
-def sum_arrays(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """Add up equally long arrays per group, in two levels so that no task meets all the parts."""
-    total = Summarizer.sum(F.col(column)).alias(column)
-    return (
-        rows.withColumn(column, array_to_vector(F.col(column)))
-        .withColumn("_branch", F.expr(f"spark_partition_id() div {FAN_IN}"))
-        .groupBy(*group, "_branch")
-        .agg(total)
-        .groupBy(*group)
-        .agg(total)
-        .withColumn(column, vector_to_array(F.col(column)))
-    )
+        return rows.groupBy(key).applyInArrow(add, f"{rows.select(key).schema.toDDL()}, {schema}")
+
+    branches = task_count(parts)
+    while (branches := math.ceil(branches / fan_in)) > 1:
+        branched = parts.withColumn("branch", F.expr(f"spark_partition_id() % {branches}"))
+        parts = summed(branched, [*group, "branch"], as_part, PART_SCHEMA)
+    return summed(parts, list(group), function, columns)
+
+
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    axis, total = np.zeros(0, np.int64), np.zeros((0, 0))
+
+    def cells_of(members: np.ndarray) -> tuple:
+        return np.ix_(*[axis.searchsorted(members)] * 2)
+
+    for batch in batches:
+        for members, cells in zip(batch["members"], batch["cells"]):
+            members, known, so_far = members.values.to_numpy(), axis, total
+            axis = np.union1d(known, members)
+            if len(axis) > len(known):
+                total = np.zeros((len(axis), len(axis)))
+                total[cells_of(known)] = so_far
+            total[cells_of(members)] += cells.values.to_numpy().reshape(len(members), len(members))
+    return axis, total

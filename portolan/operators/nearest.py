@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from portolan.operators.batches import as_lists, dense_block
 from portolan.operators.keys import draw
-from portolan.operators.matrices import dense_block
 from portolan.operators.sizing import axis_values, task_count
 from portolan.sources.scratch import materialize
 
@@ -141,11 +141,10 @@ def _with_cells(vectors: DataFrame, axis: np.ndarray, pivots: np.ndarray, count:
     def nearest_cells(members: pa.Array, values: pa.Array) -> pa.Array:
         block = dense_block(members, values, axis)
         cells = [
-            np.argpartition(-(part @ shared.value.T), count - 1, axis=1)[:, :count].ravel()
+            np.argpartition(-(part @ shared.value.T), count - 1, axis=1)[:, :count]
             for part in np.array_split(block, len(block) // 512 + 1)
         ]
-        offsets = np.arange(len(block) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
+        return as_lists(np.concatenate(cells).astype(np.int32))
 
     return vectors.withColumn("cells", nearest_cells("members", "values"))
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.functions.search import slice_number
+from portolan.operators.binning import with_bin
 from portolan.operators.sizing import array_literal
 from portolan.sources.scratch import materialize
 
@@ -55,11 +55,8 @@ def with_running_totals(
     if not cuts:
         return _window_totals(rows, group, key, weights, descending)
 
-    sliced = materialize(
-        rows.withColumn("_cuts", array_literal(cuts, rows.schema[key].dataType))
-        .withColumn("_slice", slice_number("_cuts", key, len(cuts)))
-        .drop("_cuts")
-    )
+    with_cuts = rows.withColumn("_cuts", array_literal(cuts, rows.schema[key].dataType))
+    sliced = materialize(with_bin(with_cuts, "_slice", "_cuts", key, len(cuts)).drop("_cuts"))
     slice_sums = sliced.groupBy(*group, "_slice").agg(
         *(F.expr(f"sum({weight}) AS _{name}") for name, weight in weights.items())
     )
@@ -100,10 +97,12 @@ def _window_totals(
     added = []
     for name, weight in weights.items():
         over = f"sum({weight}) OVER ({window} RANGE BETWEEN"
-        tied = f"{over} CURRENT ROW AND CURRENT ROW)"
+        so_far = f"{over} UNBOUNDED PRECEDING AND CURRENT ROW)"
+        weighed = f"{so_far} - {over} CURRENT ROW AND CURRENT ROW)"
+        before = f"rank() OVER ({window}) - 1L" if weight == "1" else weighed
         added += [
-            f"{over} UNBOUNDED PRECEDING AND CURRENT ROW) - {tied} AS {name}_before",
-            f"{tied} AS {name}_tied",
+            f"{before} AS {name}_before",
+            f"{so_far} - ({before}) AS {name}_tied",
             f"{over} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {name}_total",
         ]
     return rows.selectExpr("*", *added)

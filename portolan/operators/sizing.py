@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -28,11 +29,17 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def collect_small(rows: DataFrame, max_rows: int) -> pa.Table:
+    """Fetch a table that must be small by its nature; it is an error, never a cut, if it is not."""
+    found = rows.limit(max_rows + 1).toArrow()
+    if found.num_rows > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows of {', '.join(rows.columns)}")
+    return found
+
+
 def axis_values(rows: DataFrame, column: str, max_values: int = AXIS_VALUES) -> list:
     """The sorted distinct values of a column that does not grow with the data, such as years."""
-    found = rows.select(column).distinct().limit(max_values + 1).toArrow()
-    if found.num_rows > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
+    found = collect_small(rows.select(column).distinct(), max_values)
     return sorted(found.column(0).drop_null().to_pylist())
 
 

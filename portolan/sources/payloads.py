@@ -25,9 +25,13 @@ def payload_records(payload: str, fields: Sequence[Field] = FIELDS) -> Column:
     return F.expr(f"cast({records} AS array<struct<{typed}>>)")
 
 
-def explode_records(answers: DataFrame) -> DataFrame:
-    """One row per element of ``records``: the other columns, ``record_no`` and the fields."""
-    others = [name for name in answers.columns if name != "records"]
-    # An inner explode would push a filter below the parser and so parse every payload again.
-    numbered = answers.selectExpr(*others, "posexplode_outer(records) AS (record_no, record)")
-    return numbered.where("record_no IS NOT NULL").select(*others, "record_no", "record.*")
+def record_count(payload: str) -> Column:
+    """The number of `payload_records`, found without converting most of their fields."""
+    return F.size(payload_records(payload, FIELDS[:1])).cast("bigint")
+
+
+def explode_records(answers: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
+    """One row per record of ``payload``: the other columns, ``record_no`` and the fields."""
+    others = answers.drop("payload").columns
+    records = F.posexplode(payload_records("payload", fields)).alias("record_no", "record")
+    return answers.select(*others, records).select(*others, "record_no", "record.*")

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from portolan.operators.keys import unseen
 from portolan.operators.sizing import axis_values
-from portolan.sources.folders import Folder, finish_replacing, replacing, unique_name
-from portolan.sources.tables import no_rows
+from portolan.sources.folders import (
+    Folder,
+    complete_batches,
+    finish_replacing,
+    replacing,
+    unique_name,
+)
+from portolan.sources.tables import conform, no_rows
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with a unique ``key``, optionally split into folders by one key column.
+    """A table with a unique ``key``, optionally split into folders by one integer key column.
 
     Every row also carries the ``load_id`` of the write that stored it. A table has one writer at
     a time.
@@ -30,6 +36,11 @@ class StoredTable:
         finish_replacing(self.folder)
         return not self.folder.names()
 
+    def partition_values(self) -> list[int]:
+        """The sorted values that have a folder."""
+        names = [] if self.is_empty() else self.folder.names()
+        return sorted(int(name.removeprefix(f"{self.partition}=")) for name in names)
+
     def read_with_load_id(self) -> DataFrame:
         """All rows, each with the id of the write that stored it."""
         spark, schema = self.folder.spark, f"{self.schema}, load_id string"
@@ -43,10 +54,13 @@ class StoredTable:
         rows = self.read_with_load_id()
         return (rows if load_id is None else rows.where(rows.load_id == load_id)).drop("load_id")
 
-    def append(self, rows: DataFrame) -> str:
-        """Store rows that are known to be new, and return their load id."""
+    def append(self, rows: DataFrame, *, rebalance: bool = True) -> str:
+        """Store rows that are known to be new, and return their load id.
+
+        Rows that already come in tasks of a good size can do without the shuffle to ``rebalance``.
+        """
         load_id = unique_name()
-        self._write(self._stamped(rows, load_id), self.folder)
+        self._write(self._stamped(rows, load_id), self.folder, rebalance)
         return load_id
 
     def append_unseen(self, rows: DataFrame) -> str:
@@ -75,11 +89,18 @@ class StoredTable:
         return load_id
 
     def _stamped(self, rows: DataFrame, load_id: str) -> DataFrame:
-        declared = no_rows(self.folder.spark, self.schema).schema
-        return rows.to(declared).withColumn("load_id", F.lit(load_id))
+        return conform(rows, self.schema).withColumn("load_id", F.lit(load_id))
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
+    def _write(self, rows: DataFrame, folder: Folder, rebalance: bool = True) -> None:
         # Rebalancing gives few files for a thin partition and many tasks for a hot one.
         partition = [self.partition] if self.partition else []
-        writer = rows.hint("rebalance", *partition).write.partitionBy(*partition)
-        writer.mode("append").parquet(folder.path)
+        balanced = rows.hint("rebalance", *partition) if rebalance else rows
+        balanced.write.partitionBy(*partition).mode("append").parquet(folder.path)
+
+
+def read_batches(folder: Folder, name: str, schema: str) -> DataFrame:
+    """The Parquet table ``name`` of all complete batches of a folder, as one."""
+    paths = [f"{batch.path}/{name}" for batch in complete_batches(folder)]
+    if not paths:
+        return no_rows(folder.spark, schema)
+    return folder.spark.read.schema(schema).parquet(*paths)

@@ -59,6 +59,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a table that lives in the plan, so that reading it starts no Python worker."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of a schema, in its order and with its types."""
+    return rows.to(StructType.fromDDL(schema))

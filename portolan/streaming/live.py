@@ -13,7 +13,7 @@ from portolan.download import audit, retry
 from portolan.functions.hashing import FINGERPRINT
 from portolan.functions.stamps import stamp_hour
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import Periods, year_span
+from portolan.measures.periods import PeriodTrade
 from portolan.model.classifier import Classifier
 from portolan.model.training import CASE_KEY
 from portolan.sources.folders import Folder
@@ -65,7 +65,7 @@ def yearly_advantage(folder: Folder, flows: DataFrame) -> UpdatedTable:
     key = ["yr", "origin", "cmd"]
 
     def with_rca(totals: DataFrame) -> DataFrame:
-        advantage = revealed_advantage(totals, Periods.rolling(year_span(totals), length=1))
+        advantage = revealed_advantage(PeriodTrade.rolling(totals, length=1))
         return advantage.withColumnRenamed("end_yr", "yr").select(*key, "trade_value", "rca")
 
     totals = flows.where("trade_value > 0").groupBy(key).agg(F.expr("sum(trade_value) trade_value"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
-from portolan.model import training
-from portolan.model.classifier import train, with_folds
+from portolan.model.classifier import train_on_labelled
+from portolan.model.training import with_year_range
 from portolan.sources.scratch import scratch_folder, scratch_path
 from portolan.streaming import live
 from portolan.streaming.feeds import replay
@@ -55,8 +55,7 @@ def stream_export_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates, scored as they arrive by a classifier trained and saved beforehand."""
-    labelled = training.labelled(training.with_year_range(Dataset(spark, data_dir).training_rows))
     model_path = scratch_path(spark, "classifier")
-    train(with_folds(labelled)).save(model_path)
+    train_on_labelled(with_year_range(Dataset(spark, data_dir).training_rows)).save(model_path)
     rows = replay(spark, data_dir, "training_rows")
     return live.candidate_scores(scratch_folder(spark, "live"), rows, model_path).catch_up()

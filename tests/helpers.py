@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from portolan import definitions
+from portolan.discovery.features import FEATURES
+from portolan.sources.records import FIELD_NAMES
+from portolan.sources.scratch import materialize
 from portolan.sources.tables import SCHEMAS, local_rows
 
 
@@ -69,3 +74,42 @@ def _assert_column(name: str, actual: pa.Array, expected: pa.Array) -> None:
         np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-11, err_msg=name)
     else:
         np.testing.assert_array_equal(found, wanted, err_msg=name)
+
+
+def report(report_id: int, side: str, origin: int, destination: int, value: int, **other) -> dict:
+    """A usable annual report of an 'imports' or 'exports' file; ``other`` overrides its fields."""
+    reporter, partner = (destination, origin) if side == "imports" else (origin, destination)
+    return {
+        "report_id": report_id,
+        "file_name": f"annual_{side}_2011_2015_A_to_B_6dg.tsv",
+        "fetched_at": datetime(2017, 3, 1),
+        "rt_code": reporter,
+        "rt_iso": f"X{reporter:02}",
+        "pt_code": partner,
+        "pt_iso": f"X{partner:02}",
+        "cmd_code": "010101",
+        "yr": 2014,
+        "trade_value": value,
+    } | other
+
+
+def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The share of positive-negative pairs that the scores order rightly, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean(np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2)
+
+
+def trade_line(**values: object) -> str:
+    """A line of a trade file with the given fields; all others are empty."""
+    return "\t".join(str(values.get(name, "")) for name in FIELD_NAMES)
+
+
+def training_rows(spark: SparkSession) -> DataFrame:
+    """300 rows per target and year from 2001; rca foretells the label, and 2005 is unlabelled."""
+    random, rows = np.random.default_rng(8), []
+    for target_no, yr, cmd in product((1, 2), range(2001, 2006), range(300)):
+        features = dict(zip(FEATURES, random.normal(size=8).tolist())) | {"cmd_average": 0.1}
+        label = int(2 * features["rca"] + features["imports"] + random.logistic() > 2)
+        key = {"target_no": target_no, "origin": 842, "cmd": cmd, "yr": yr}
+        rows.append(key | features | {"new_export": label if yr < 2005 else None})
+    return materialize(table(spark, "training_rows", rows))
