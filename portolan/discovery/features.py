@@ -9,8 +9,10 @@ without a label: those to be predicted.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portolan.discovery.discriminant import Discriminants
 from portolan.discovery.labels import Labels
@@ -18,6 +20,7 @@ from portolan.measures.periods import Periods
 from portolan.measures.proximity import MEASURES
 from portolan.measures.vectors import Neighbourhood
 from portolan.operators.sizing import broadcast_if_small
+from portolan.operators.together import run_together
 
 FEATURES = (
     "rca",
@@ -72,53 +75,67 @@ class FeatureSet:
 
     def rows(self, neighbourhood: Neighbourhood, stored_years: Sequence[int]) -> DataFrame:
         """The rows of some stored years, given a neighbourhood that covers their `periods_for`."""
-        profiles = neighbourhood.profiles
-        cases = self._cases(profiles.where(profiles.end_yr.isin(periods_for(stored_years).end_years)))
+        wanted = F.col("end_yr").isin(periods_for(stored_years).end_years)
+        cases = self._cases(neighbourhood.profiles.where(wanted))
+        is_labelled = f"end_yr + 1 < {self.stored_years.stop - 1}"
         fit_cases = cases
         if self.fit_on_own_year:
-            own = f"if(end_yr < {self.stored_years.stop - 2}, c.new_export, c.past_label)"
-            relabelled = f"transform(cases, c -> (c.origin AS origin, {own} AS past_label)) AS cases"
-            fit_cases = cases.selectExpr("* EXCEPT (cases)", relabelled)
-        fitted = Discriminants.fit(fit_cases, neighbourhood.common().lineups, "past_label")
-        still_open = cases.selectExpr(
-            "* EXCEPT (cases)", "size(cases) AS labelled", "filter(cases, c -> c.past_label = 0) cases"
-        ).selectExpr("* EXCEPT (labelled)", "try_divide(labelled - size(cases), labelled) cmd_average")
+            own = {"negatives": "array_except(negatives, next_positives)", "positives": "next_positives"}
+            fit_cases = cases.withColumns(
+                {name: F.expr(f"if({is_labelled}, {value}, {name})") for name, value in own.items()}
+            )
         origin_rates = self.labels.rates("origin").selectExpr(
             "origin", f"yr + {_STORED_AFTER} AS yr", "rate AS origin_average"
         )
+        fitted, origin_rates = run_together(
+            cases.sparkSession,
+            partial(Discriminants.fit, fit_cases, neighbourhood.common().lineups),
+            partial(broadcast_if_small, origin_rates),
+        )
+        still_open = cases.selectExpr(
+            *neighbourhood.profiles.columns,
+            "negatives AS origins",
+            "next_positives",
+            "try_divide(size(positives), size(positives) + size(negatives)) AS cmd_average",
+        )
+        label = f"CASE WHEN {is_labelled} THEN int(array_contains(next_positives, origin)) END"
         return (
             fitted.project(still_open)
-            .selectExpr("*", "end_yr + 1 AS yr")
-            .join(broadcast_if_small(origin_rates), ["origin", "yr"])
+            .selectExpr("*", "end_yr + 1 AS yr", f"{label} AS new_export")
+            .join(origin_rates, ["origin", "yr"])
             .select(*FEATURE_KEY, "new_export", *FEATURES)
         )
 
     def past_projections(self, neighbourhood: Neighbourhood) -> DataFrame:
         """Per period and measure, the ``projection`` of every label that its direction is fitted on."""
         cases = self._cases(neighbourhood.profiles)
+        labelled = cases.selectExpr(
+            *neighbourhood.profiles.columns, "concat(negatives, positives) AS origins", "positives"
+        )
         return (
-            Discriminants.fit(cases, neighbourhood.lineups, "past_label")
-            .project(cases)
-            .unpivot(["end_yr", "origin", "cmd", "past_label"], MEASURES, "measure", "projection")
+            Discriminants.fit(cases, neighbourhood.lineups)
+            .project(labelled)
+            .selectExpr("*", "int(array_contains(positives, origin)) AS new_export")
+            .unpivot(["end_yr", "origin", "cmd", "new_export"], MEASURES, "measure", "projection")
             .join(neighbourhood.listed_origins(), ["end_yr", "measure", "origin"], "left_semi")
-            .withColumnRenamed("past_label", "new_export")
         )
 
     def _cases(self, profiles: DataFrame) -> DataFrame:
-        """Give each profile the pairs labelled in its period's first year, as ``cases``.
-
-        A case has that ``past_label`` and, as ``new_export``, the label of the year after, if any.
-        """
-        past_yr = f"(end_yr - {_STORED_AFTER - 1})"
-        case = f"""
-            struct(p.origin AS origin,
-                   int(p.discovered AND p.last_yr = {past_yr}) AS past_label,
-                   CASE WHEN p.last_yr > {past_yr}
-                        THEN int(p.discovered AND p.last_yr = {past_yr} + 1) END AS new_export)
+        """Give each profile the origins labelled 0 (``negatives``) and 1 (``positives``) in its
+        period's first year, and the ``next_positives`` of the year after.
         """
-        labelled = f"filter(coalesce(pairs, array()), p -> p.last_yr >= {past_yr})"
+
+        def discoverers(comparison: str) -> str:
+            return f"coalesce(filter(discoveries, one -> one.yr {comparison}).origin, array())"
+
         return (
             profiles.join(self.labels.by_product(), "cmd", "left")
             .sortWithinPartitions("end_yr")
-            .selectExpr(*profiles.columns, f"transform({labelled}, p -> {case}) AS cases")
+            .selectExpr("*", f"end_yr - {_STORED_AFTER - 1} AS past_yr", "past_yr + 1 AS next_yr")
+            .selectExpr(
+                *profiles.columns,
+                f"concat(coalesce(never, array()), {discoverers('> past_yr')}) AS negatives",
+                f"{discoverers('= past_yr')} AS positives",
+                f"{discoverers('= next_yr')} AS next_positives",
+            )
         )

@@ -59,9 +59,11 @@ class Labels:
         return self.by_year(name).drop("last_yr", "discovered")
 
     def by_product(self) -> DataFrame:
-        """Per product, the outcomes of its ``pairs``: at most one for each country."""
-        pairs = F.expr("collect_list(struct(origin, last_yr, discovered)) AS pairs")
-        return self.outcomes.groupBy("cmd").agg(pairs)
+        """Per product, the origins that ``never`` discovered it and the others' ``discoveries``."""
+        return self.outcomes.groupBy("cmd").agg(
+            F.expr("collect_list(origin) FILTER (WHERE NOT discovered) AS never"),
+            F.expr("collect_list((origin, last_yr AS yr)) FILTER (WHERE discovered) AS discoveries"),
+        )
 
     def rates(self, *group: str) -> DataFrame:
         """Per group and ``yr``: ``candidates``, ``discoveries`` and their ratio ``rate``."""

@@ -24,7 +24,7 @@ def incomes(indicators: DataFrame, countries: DataFrame) -> DataFrame:
 def diversification(flows: DataFrame) -> DataFrame:
     """Per origin and year, its products, its advantages and their Herfindahl ``concentration``."""
     return (
-        revealed_advantage(PeriodTrade.rolling(flows, length=1))
+        revealed_advantage(PeriodTrade.rolling(flows, length=1), largest_flow="max")
         .withColumnRenamed("end_yr", "yr")
         .groupBy("origin", "yr")
         .agg(

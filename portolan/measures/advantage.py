@@ -23,15 +23,15 @@ def origin_totals(trade: PeriodTrade) -> DataFrame:
     )
 
 
-def revealed_advantage(trade: PeriodTrade) -> DataFrame:
+def revealed_advantage(trade: PeriodTrade, **more: str) -> DataFrame:
     """Per period, origin and exported product: its totals, ``rca`` and exact ``has_advantage``.
 
     A country may export any number of products, so its totals come from a small table that is
-    joined in, not from a window over the country.
+    joined in, not from a window over the country. ``more`` is passed to `Periods.totals`.
     """
     totals = origin_totals(trade).selectExpr("*", "double(world_total) / origin_total AS smallness")
     return (
-        trade.periods.unfold(trade.exports)
+        trade.periods.unfold(trade.exports(**more))
         .join(totals, ["end_yr", "origin"], "left")
         .selectExpr("*", "trade_value / product_total * smallness AS rca")
         .selectExpr("* EXCEPT (smallness)", f"{_HAS_ADVANTAGE} AS has_advantage")

@@ -50,27 +50,26 @@ class Periods:
     def each(self, expression: str) -> str:
         """An SQL array of the expression for every period's ``{index}`` and ``{years}`` filter."""
         elements = (
-            expression.format(index=index, years=f"yr BETWEEN {end - self.length + 1} AND {end}")
+            expression.format(index=index, years=f"yr > {end - self.length} AND yr <= {end}")
             for index, end in enumerate(self._ends)
         )
         return f"array({', '.join(elements)})"
 
-    def totals(self, flows: DataFrame, *key: str) -> DataFrame:
-        """Folded per key: the sum ``trade_value`` and the ``largest_flow``, null without flows."""
+    def totals(self, flows: DataFrame, *key: str, **more: str) -> DataFrame:
+        """The folded sum ``trade_value`` per key, null in a period without flows.
+
+        ``more`` names other aggregates of the flows' values, such as ``largest="max"``.
+        """
         # Stating that keys are filled makes all uses of these totals one plan, and so one scan.
         wanted = [f"{column} IS NOT NULL" for column in key] + [
             f"yr BETWEEN {self._ends[0] - self.length + 1} AND {self._ends[-1]}",
             "trade_value > 0",
         ]
-        value = "CASE WHEN {years} THEN trade_value END"
-        return (
-            flows.where(" AND ".join(wanted))
-            .groupBy(*key)
-            .agg(
-                F.expr(f"{self.each(f'sum({value})')} AS trade_value"),
-                F.expr(f"{self.each(f'max({value})')} AS largest_flow"),
-            )
+        folded = (
+            F.expr(self.each(function + "(CASE WHEN {years} THEN trade_value END)") + f" AS {name}")
+            for name, function in {"trade_value": "sum", **more}.items()
         )
+        return flows.where(" AND ".join(wanted)).groupBy(*key).agg(*folded)
 
     def unfold(self, folded: DataFrame, present: str = "trade_value") -> DataFrame:
         """A row for each period in which ``present`` has a value, with the elements of all arrays."""
@@ -109,14 +108,13 @@ class PeriodTrade:
         """The trade of the period that ends with the flows' last year."""
         return cls(flows, Periods.latest(year_span(flows)))
 
-    @cached_property
-    def exports(self) -> DataFrame:
-        """Totals per origin and product, with the ``product_total`` of all origins.
+    def exports(self, **more: str) -> DataFrame:
+        """`Periods.totals` per origin and product, with the ``product_total`` of all origins.
 
         A product has at most one row per country here, so its window cannot be hot.
         """
         total = self.periods.each("sum(trade_value[{index}]) OVER (PARTITION BY cmd)")
-        exports = self.periods.totals(self.flows, "origin", "cmd")
+        exports = self.periods.totals(self.flows, "origin", "cmd", **more)
         by_product = exports.repartition(task_count(exports), "cmd")
         return by_product.selectExpr("*", f"{total} AS product_total")
 
@@ -126,17 +124,17 @@ class PeriodTrade:
         if self.stored_shares is not None:
             return self.stored_shares
         shares = self.periods.each("trade_value[{index}] / product_total[{index}]")
-        return self.exports.selectExpr("origin", "cmd", f"{shares} AS share")
+        return self.exports().selectExpr("origin", "cmd", f"{shares} AS share")
 
     @cached_property
     def imports(self) -> DataFrame:
         """Totals per destination and product."""
-        return self.periods.totals(self.flows, "destination", "cmd").drop("largest_flow")
+        return self.periods.totals(self.flows, "destination", "cmd")
 
     @cached_property
     def bilateral(self) -> DataFrame:
         """Totals per origin and destination."""
-        return self.periods.totals(self.flows, "origin", "destination").drop("largest_flow")
+        return self.periods.totals(self.flows, "origin", "destination")
 
     def with_stored_shares(self) -> Self:
         """Compute the market shares once, for the several jobs that will read them."""
@@ -148,7 +146,7 @@ class PeriodTrade:
             stack(2, 'exports_by_partner', origin, destination,
                      'imports_by_partner', destination, origin) AS (grain, country, item)
         """
-        exports = self.periods.totals(self.flows, "origin", "cmd").drop("largest_flow")
+        exports = self.periods.totals(self.flows, "origin", "cmd")
         return self.periods.unfold(
             self.bilateral.selectExpr(by_partner, "trade_value")
             .union(exports.selectExpr("'exports_by_product'", "*"))

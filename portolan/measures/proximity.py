@@ -11,25 +11,31 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.geo import great_circle_km
 from portolan.measures.periods import PeriodTrade
 from portolan.operators.matrices import gram_parts, item_vectors, sum_matrices
+from portolan.operators.sizing import task_count
 
 SIMILARITIES = ("rca", "imports", "export_destination", "import_origin")
 MEASURES = (*SIMILARITIES, "intensity", "distance")
 UNKNOWN_KM = 40_000.0
 
 _PAIR = ["end_yr", "origin", "destination"]
+_INTENSITY = """
+    coalesce(try_divide(partners[destination].sold + partners[destination].bought,
+                        if(partners[destination].sold > 0, exports + other.to_suppliers, one_way)), 0)
+"""
 
 
 def similarities(trade: PeriodTrade, measures: Sequence[str] = SIMILARITIES) -> DataFrame:
     """Per ``measure``, the cosine ``similarity`` of all country pairs; 0 for a self pair."""
     if not measures or set(measures) - set(SIMILARITIES):
         raise ValueError(f"measures must be among {SIMILARITIES}, not {measures!r}")
-    parts = gram_parts(_vectors(trade, measures), ["measure"], ("end_yr", trade.periods.end_years))
+    vectors = item_vectors(_entries(trade, measures), ["measure"], "country", "item", "value")
+    parts = gram_parts(vectors, ["measure"], ("end_yr", trade.periods.end_years))
     columns = "origin bigint, destination bigint, similarity double"
     return sum_matrices(parts, ["end_yr", "measure"], _cosines, columns)
 
@@ -41,16 +47,48 @@ def intensities(trade: PeriodTrade) -> DataFrame:
     destination exports to its own suppliers. Otherwise it is all one-way trade of the period. The
     ``intensity`` is therefore not symmetric.
     """
+    pairs = _with_other_countries(_traders(trade), "to_suppliers")
+    return pairs.selectExpr(*_PAIR, f"{_INTENSITY} AS intensity")
+
+
+def capital_distances(trade: PeriodTrade, countries: DataFrame) -> DataFrame:
+    """The ``km`` between the capitals of a period's exporters; 40,000 without coordinates."""
+    exporters = trade.periods.unfold(trade.periods.totals(trade.flows, "origin"))
+    pairs = _with_other_countries(exporters.join(_capitals(countries), "origin"), "capital")
+    return pairs.select(*_PAIR, _km().alias("km"))
+
+
+def proximities(trade: PeriodTrade, countries: DataFrame) -> DataFrame:
+    """The ``weight`` of every country pair under all six measures."""
+    traders = (
+        _traders(trade)
+        .join(_capitals(countries), "origin", "left")
+        .withColumn("capital", F.expr("CASE WHEN exports > 0 THEN capital END"))
+    )
+    pairwise = (
+        _with_other_countries(traders, "to_suppliers", "capital")
+        .withColumn("km", _km())
+        .selectExpr(*_PAIR, f"stack(2, 'intensity', {_INTENSITY}, 'distance', km) (measure, weight)")
+        .where("weight IS NOT NULL")
+    )
+    return pairwise.unionByName(similarities(trade).withColumnRenamed("similarity", "weight"))
+
+
+def _traders(trade: PeriodTrade) -> DataFrame:
+    """Per period and trading country, what it sold to and bought from each of its ``partners``."""
     both_ways = """
-        stack(2, origin, destination, trade_value, 0L, destination, origin, 0L, trade_value)
+        stack(2, origin, destination, trade_value, NULL, destination, origin, NULL, trade_value)
         AS (origin, partner, sold, bought)
     """
-    countries = (
-        trade.periods.unfold(trade.bilateral)
-        .selectExpr("end_yr", both_ways)
-        .repartition(max(len(trade.periods.end_years), 1), "end_yr")
-        .groupBy("end_yr", "origin", "partner")
-        .agg(F.expr("sum(double(sold)) AS sold"), F.expr("sum(double(bought)) AS bought"))
+    pairs = (
+        trade.bilateral.selectExpr(both_ways)
+        .repartition(task_count(trade.flows), "origin")
+        .groupBy("origin", "partner")
+        .agg(F.expr("max(sold) AS sold"), F.expr("max(bought) AS bought"))
+    )
+    return (
+        trade.periods.unfold(pairs, present="coalesce(sold, bought)")
+        .selectExpr("* EXCEPT (sold, bought)", "ifnull(sold, 0d) sold", "ifnull(bought, 0d) bought")
         .groupBy("end_yr", "origin")
         .agg(
             F.expr("map_from_entries(collect_list((partner, (sold, bought)))) AS partners"),
@@ -60,48 +98,35 @@ def intensities(trade: PeriodTrade) -> DataFrame:
         )
         .selectExpr("*", "sum(to_others) OVER (PARTITION BY end_yr) AS one_way")
     )
-    base = "if(pair.sold > 0, exports + other.to_suppliers, one_way)"
-    return (
-        _with_other_countries(countries, "to_suppliers")
-        .selectExpr("*", "partners[destination] AS pair")
-        .selectExpr(*_PAIR, f"coalesce(try_divide(pair.sold + pair.bought, {base}), 0) AS intensity")
-    )
 
 
-def capital_distances(trade: PeriodTrade, countries: DataFrame) -> DataFrame:
-    """The ``km`` between the capitals of a period's exporters; 40,000 without coordinates."""
-    capitals = countries.selectExpr("code AS origin", "struct(latitude, longitude) AS capital")
-    exporters = trade.periods.unfold(trade.bilateral).select("end_yr", "origin").distinct()
+def _capitals(countries: DataFrame) -> DataFrame:
+    return countries.selectExpr("code AS origin", "struct(latitude, longitude) AS capital")
+
+
+def _km() -> Column:
     km = F.coalesce(great_circle_km("capital", "other.capital"), F.lit(UNKNOWN_KM))
-    pairs = _with_other_countries(exporters.join(capitals, "origin"), "capital")
-    return pairs.select(*_PAIR, km.alias("km"))
+    return F.when(F.expr("capital IS NOT NULL AND other.capital IS NOT NULL"), km)
 
 
-def proximities(trade: PeriodTrade, countries: DataFrame) -> DataFrame:
-    """The ``weight`` of every country pair under all six measures."""
+def _with_other_countries(countries: DataFrame, *columns: str) -> DataFrame:
+    """Each country's row of its period's matrix: every ``destination``, its columns in ``other``."""
+    other = f"struct(origin AS code, {', '.join(columns)})"
     return (
-        similarities(trade)
-        .selectExpr("measure", *_PAIR, "similarity AS weight")
-        .union(intensities(trade).selectExpr("'intensity'", "*"))
-        .union(capital_distances(trade, countries).selectExpr("'distance'", "*"))
+        countries.selectExpr("*", f"collect_list({other}) OVER (PARTITION BY end_yr) AS others")
+        .selectExpr("*", "explode_outer(others) AS other")
+        .selectExpr("*", "other.code AS destination")
     )
 
 
-def _with_other_countries(countries: DataFrame, column: str) -> DataFrame:
-    """Each country's row of its period's matrix: every ``destination``, its column in ``other``."""
-    others = f"collect_list(struct(origin AS code, {column})) OVER (PARTITION BY end_yr) AS others"
-    cells = countries.selectExpr("*", others).selectExpr("*", "explode_outer(others) AS other")
-    return cells.selectExpr("*", "other.code AS destination")
-
-
-def _vectors(trade: PeriodTrade, measures: Sequence[str]) -> DataFrame:
-    """The countries' folded values under the similarity measures, item by item.
+def _entries(trade: PeriodTrade, measures: Sequence[str]) -> DataFrame:
+    """Under each similarity ``measure``, the folded ``value`` of a ``country`` for an ``item``.
 
     A cosine ignores the length of a country's vector. Raw values therefore stand in for shares,
     and market shares for comparative advantage, which saves a join with country totals. Under the
     import measures, one more item of zeros brings in the countries that only export.
     """
-    zeros = trade.periods.each("trade_value[{index}] * 0")
+    zeros = "transform(trade_value, value -> value * 0)"
     by_partner = f"""
         stack(4, 'export_destination', origin, destination, trade_value,
                  'import_origin', destination, origin, trade_value,
@@ -115,9 +140,7 @@ def _vectors(trade: PeriodTrade, measures: Sequence[str]) -> DataFrame:
         entries.append(trade.imports.selectExpr("'imports'", "*"))
     if set(measures) != {"rca"}:
         entries.append(trade.bilateral.selectExpr(by_partner).where(F.col("measure").isin(*measures)))
-    named = (rows.toDF("measure", "country", "item", "value") for rows in entries)
-    vectors = (item_vectors(rows, ["measure"], "country", "item", "value") for rows in named)
-    return reduce(DataFrame.union, vectors)
+    return reduce(DataFrame.union, entries).toDF("measure", "country", "item", "value")
 
 
 def _cosines(countries: np.ndarray, inner_products: np.ndarray) -> dict[str, np.ndarray]:
