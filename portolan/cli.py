@@ -64,6 +64,9 @@ OPTIONS = {
     "--seed": {"type": int, "default": 0},
     "--target": {"type": int, "choices": TARGETS, "action": "append", "help": "default: both"},
     "--years-per-pass": {"type": int, "help": "1 commits every year by itself"},
+    "--fit-on-own-year": {"action": "store_true", "help": "fit signals on a row's own labels"},
+    "--heaviest-first": {"action": "store_true", "help": "by distance, list the farthest first"},
+    "--scale-by-self": {"action": "store_true", "help": "standardize candidates by themselves"},
     "--leave-one-out": {"action": "store_true", "help": "train on later years too"},
     "--uncalibrated": {"action": "store_true"},
     "--link": {
@@ -79,6 +82,7 @@ OPTIONS = {
 }
 YEARS = ("--code-level", "--first-yr", "--last-yr")
 SCOPE = (*YEARS, "--drop-fuels", "--importer-only")
+VARIANTS = ("--fit-on-own-year", "--heaviest-first")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -177,12 +181,19 @@ def export_sample(spark: SparkSession, args: Arguments) -> None:
     export.export_sample(_store(spark, args).exports, reports, _scope(args), args.size, args.seed)
 
 
-@command("features", "--store", "--target", "--years-per-pass")
+@command("features", "--store", "--target", "--years-per-pass", *VARIANTS)
 def features(spark: SparkSession, args: Arguments) -> None:
     """Build, or finish building, the feature tables from the stored flows."""
     store = _store(spark, args)
     tables = store.flows.read(), store.countries.read(), store.products.read()
-    build_features(store, *tables, args.target or TARGETS, years_per_pass=args.years_per_pass)
+    build_features(
+        store,
+        *tables,
+        args.target or TARGETS,
+        years_per_pass=args.years_per_pass,
+        fit_on_own_year=args.fit_on_own_year,
+        heaviest_first=args.heaviest_first,
+    )
 
 
 @command("backtest", "--store", "--leave-one-out", "--uncalibrated", "--output")
@@ -200,12 +211,12 @@ def train(spark: SparkSession, args: Arguments) -> None:
     train_on_labelled(training.with_year_range(_store(spark, args).training_rows())).save(args.folder)
 
 
-@command("forecast", "--store", "--output")
+@command("forecast", "--store", "--scale-by-self", "--output")
 def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on the stored features, score the open candidates and publish them."""
     store = _store(spark, args)
-    dimensions = store.countries.read(), store.products.read()
-    return publish.forecast_and_publish(store.forecast, store.training_rows(), *dimensions)
+    tables = store.training_rows(), store.countries.read(), store.products.read()
+    return publish.forecast_and_publish(store.forecast, *tables, scale_by_self=args.scale_by_self)
 
 
 @command("networks", "--store", "--link")

@@ -11,7 +11,7 @@ from portolan.functions.codes import map_code
 from portolan.model import training
 from portolan.model.classifier import train_on_labelled
 from portolan.model.trees import Boosting
-from portolan.sources.folders import Folder, finish_replacing, replacing
+from portolan.sources.folders import Folder, current_paths, replacing
 from portolan.sources.tables import SCHEMAS, no_rows
 from portolan.sources.tsv import tsv_reader, tsv_writer
 
@@ -29,15 +29,12 @@ class ForecastFile:
 
     def is_empty(self) -> bool:
         """Whether nothing has been published yet."""
-        finish_replacing(self.folder)
-        return not self.folder.names()
+        return not current_paths(self.folder)
 
     def read(self) -> DataFrame:
         """The rows of all targets."""
-        if self.is_empty():
-            return no_rows(self.folder.spark, _SCHEMA)
-        paths = [f"{self.folder.path}/{name}" for name in self.folder.names()]
-        return tsv_reader(self.folder.spark, _SCHEMA).load(paths)
+        spark, paths = self.folder.spark, current_paths(self.folder)
+        return tsv_reader(spark, _SCHEMA).load(paths) if paths else no_rows(spark, _SCHEMA)
 
     def publish(self, rows: DataFrame, targets: Sequence[int]) -> None:
         """Make ``rows`` the whole forecast of these targets. Other targets' files are not touched."""

@@ -7,6 +7,7 @@ world trade. From 1 upwards the country has an advantage.
 from pyspark.sql import DataFrame
 
 from portolan.measures.periods import PeriodTrade
+from portolan.operators.sizing import axis_values
 
 # Floating point decides clear cases; near 1 the two ratios are cross-multiplied in 38 digits.
 _HAS_ADVANTAGE = """
@@ -36,3 +37,10 @@ def revealed_advantage(trade: PeriodTrade, **more: str) -> DataFrame:
         .selectExpr("*", "trade_value / product_total * smallness AS rca")
         .selectExpr("* EXCEPT (smallness)", f"{_HAS_ADVANTAGE} AS has_advantage")
     )
+
+
+def as_matrix(trade: PeriodTrade) -> DataFrame:
+    """Per period and product, a column ``rca_<origin>`` for each exporter; 0 if it has no part."""
+    origins = axis_values(origin_totals(trade), "origin")
+    matrix = revealed_advantage(trade).groupBy("end_yr", "cmd").pivot("origin", origins).max("rca")
+    return matrix.fillna(0.0).toDF("end_yr", "cmd", *(f"rca_{origin}" for origin in origins))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
 from portolan.measures import proximity, ranks, shares
-from portolan.measures.advantage import revealed_advantage
+from portolan.measures.advantage import as_matrix, revealed_advantage
 from portolan.measures.neighbours import neighbour_lists
 from portolan.measures.periods import PERIOD_YEARS, Periods, PeriodTrade, year_span
 from portolan.measures.vectors import Neighbourhood
@@ -22,6 +22,12 @@ def rca_by_period(spark: SparkSession, data_dir: str, length: int = PERIOD_YEARS
     return advantage.select("end_yr", "origin", "cmd", "trade_value", "rca")
 
 
+def advantage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest period's advantage as a matrix: a row per product, a column per exporter."""
+    trade = PeriodTrade.latest(Dataset(spark, data_dir).flows)
+    return as_matrix(trade).drop("end_yr")
+
+
 def export_destination_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's share of a country's exports."""
     return shares.destination_shares(_rolling_trade(spark, data_dir))
@@ -32,6 +38,11 @@ def import_product_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.product_shares(_rolling_trade(spark, data_dir))
 
 
+def pooled_import_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product shares of imports, with all countries that export nothing taken as one market."""
+    return shares.product_shares(_rolling_trade(spark, data_dir), pool_non_exporters=True)
+
+
 def import_origin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplying country's share of a country's imports."""
     return shares.supplier_shares(_rolling_trade(spark, data_dir))

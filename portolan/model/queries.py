@@ -35,6 +35,12 @@ def holdout_operating_points(
     return evaluation.operating_points(calibrated_scores(spark, data_dir), curve_path)
 
 
+def backtest_year_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that each year of the back-test trains and tests on, to compare other models on."""
+    splits = training.year_splits(_labelled(spark, data_dir))
+    return splits.select("target_no", "test_yr", "is_test", "origin", "cmd", "yr")
+
+
 def backtest_by_year(spark: SparkSession, data_dir: str, calibrate: bool = True) -> DataFrame:
     """Each year's metrics for a classifier trained on the earlier years only."""
     return evaluation.backtest(_labelled(spark, data_dir), calibrate=calibrate)

@@ -19,6 +19,11 @@ def network_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.links(_cells(Dataset(spark, data_dir)))
 
 
+def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and density of each network."""
+    return build.summary(_cells(Dataset(spark, data_dir)))
+
+
 def network_one_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under each country's normalised name, the countries directly connected to it."""
     data = Dataset(spark, data_dir)

@@ -38,9 +38,15 @@ def unknown_keys(rows: DataFrame, key: Sequence[str], known: DataFrame) -> DataF
     return key_counts(rows, key).join(known.toDF(*key), list(key), "left_anti")
 
 
-def draw(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
+def draw(
+    rows: DataFrame, key: Sequence[str], size: int, seed: int, population: int | None = None
+) -> DataFrame:
     """A uniform sample of exactly ``size`` rows, or all if there are fewer.
 
-    Rows are drawn by a hash of their unique key, so the order of the input does not matter.
+    Rows are drawn by a hash of their unique key, so the order of the input does not matter. Given
+    the ``population``, the number of rows, tasks pass on only hashes that stand a chance.
     """
-    return rows.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(size)
+    ticket = F.expr(f"shiftrightunsigned(xxhash64({seed}, {', '.join(key)}), 1)")
+    if population:
+        rows = rows.where(ticket <= (2 * size + 200) / population * 2.0**63)
+    return rows.orderBy(ticket, *key).limit(size)

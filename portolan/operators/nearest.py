@@ -99,9 +99,10 @@ def _cell_blocks(
     A crowded cell is cut into a grid of blocks in which each visitor meets each resident once.
     """
     findable = materialize(_without_surplus_twins(vectors, count))
-    drawn = draw(findable, ["id"], min(math.isqrt(size), MAX_PIVOTS), seed=0)
-    pivots = Vectors.of(drawn.toArrow(), axis).matrix
-    visits = _visits_needed(vectors, findable, axis, pivots, count, recall)
+    cells = min(math.isqrt(size), MAX_PIVOTS)
+    pivots = Vectors.of(draw(findable, ["id"], cells, 0, findable.count()).toArrow(), axis).matrix
+    trial = Vectors.of(draw(vectors, ["id"], TRIAL_VECTORS, 1, size).toArrow(), axis)
+    visits = _visits_needed(trial, findable, axis, pivots, count, recall)
     visitors = materialize(_with_cells(vectors, axis, pivots, visits)).selectExpr(
         *vectors.columns, "explode(cells) AS cell"
     )
@@ -150,15 +151,14 @@ def _with_cells(vectors: DataFrame, axis: np.ndarray, pivots: np.ndarray, count:
 
 
 def _visits_needed(
-    vectors: DataFrame,
+    trial: Vectors,
     findable: DataFrame,
     axis: np.ndarray,
     pivots: np.ndarray,
     count: int,
     recall: float,
 ) -> int:
-    """How many of its nearest cells hold ``recall`` of a sampled vector's true neighbours."""
-    trial = Vectors.of(draw(vectors, ["id"], TRIAL_VECTORS, seed=1).toArrow(), axis)
+    """How many of its nearest cells hold ``recall`` of a trial vector's true neighbours."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

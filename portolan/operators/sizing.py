@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from portolan.session import SHUFFLE_PARTITIONS, is_local
+
 BROADCAST_ROWS = 50_000
 AXIS_VALUES = 100_000
 
 
 def task_count(rows: DataFrame) -> int:
-    """The number of tasks for steps whose work is far larger than the bytes they read."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for steps whose work is far larger than the bytes they read.
+
+    Spark would merge such small partitions and leave cores idle. On a single machine, more tasks
+    than cores would only add overhead.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(tasks, spark.sparkContext.defaultParallelism) if is_local(spark) else tasks
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -1,10 +1,14 @@
-"""The Spark session that the command line jobs run in."""
+"""Starting a Spark session, and asking about or adjusting a running one."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,3 +25,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.appName("portolan").config(conf=conf).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks on this one machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of a running session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

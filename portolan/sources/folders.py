@@ -83,7 +83,7 @@ def replacing(folder: Folder, names: Sequence[str]) -> Iterator[Folder]:
     """A staging folder whose children take the place of ``folder``'s after the ``with`` block.
 
     A child listed in ``names`` that the block does not write becomes empty. If the block fails,
-    nothing changes; if the exchange itself is cut short, `finish_replacing` completes it.
+    nothing changes. If the exchange itself is cut short, the next one completes it.
     """
     with new_batch(folder / "_staged") as staged:
         yield staged
@@ -93,10 +93,24 @@ def replacing(folder: Folder, names: Sequence[str]) -> Iterator[Folder]:
 
 
 def finish_replacing(folder: Folder) -> None:
-    """Move completely staged children into place."""
+    """Move completely staged children into place. Only the folder's one writer may call this."""
     for staged in complete_batches(folder / "_staged"):
         history = folder / f"_replaced/{unique_name()}"
         for name in staged.names():
             if (folder / name).exists():
                 folder.move_child(name, history)
             staged.move_child(name, folder)
+
+
+def current_children(folder: Folder) -> dict[str, Folder]:
+    """For each child's name, the folder that holds it now: the staging one during an exchange.
+
+    Readers go by this, so that they see all of an exchange even if its writer was stopped half way.
+    """
+    holders = [folder, *complete_batches(folder / "_staged")]
+    return {name: holder for holder in holders for name in holder.names()}
+
+
+def current_paths(folder: Folder) -> list[str]:
+    """The paths of the `current_children`."""
+    return [f"{holder.path}/{name}" for name, holder in current_children(folder).items()]

@@ -1,10 +1,10 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portolan.session import is_local
 from portolan.sources.folders import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="portolan-"))
     return context.getCheckpointDir()

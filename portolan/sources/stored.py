@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from portolan.operators.sizing import axis_values
 from portolan.sources.folders import (
     Folder,
     complete_batches,
+    current_children,
     finish_replacing,
     replacing,
     unique_name,
@@ -33,21 +35,18 @@ class StoredTable:
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        finish_replacing(self.folder)
-        return not self.folder.names()
+        return not current_children(self.folder)
 
     def partition_values(self) -> list[int]:
         """The sorted values that have a folder."""
-        names = [] if self.is_empty() else self.folder.names()
+        names = current_children(self.folder)
         return sorted(int(name.removeprefix(f"{self.partition}=")) for name in names)
 
     def read_with_load_id(self) -> DataFrame:
         """All rows, each with the id of the write that stored it."""
-        spark, schema = self.folder.spark, f"{self.schema}, load_id string"
-        declared = no_rows(spark, schema)
-        if self.is_empty():
-            return declared
-        return spark.read.schema(schema).parquet(self.folder.path).select(declared.columns)
+        schema = f"{self.schema}, load_id string"
+        declared = no_rows(self.folder.spark, schema)
+        return read_current(self.folder, schema).select(declared.columns)
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """All rows, or those of one write."""
@@ -60,6 +59,7 @@ class StoredTable:
         Rows that already come in tasks of a good size can do without the shuffle to ``rebalance``.
         """
         load_id = unique_name()
+        finish_replacing(self.folder)
         self._write(self._stamped(rows, load_id), self.folder, rebalance)
         return load_id
 
@@ -69,6 +69,7 @@ class StoredTable:
         Stored values never change, so a stopped load is finished by simply running it again.
         ``rows`` are read more than once; materialize them if they are costly to compute.
         """
+        finish_replacing(self.folder)
         if self.is_empty():
             return self.append(rows)
         stored = self.read()
@@ -104,3 +105,15 @@ def read_batches(folder: Folder, name: str, schema: str) -> DataFrame:
     if not paths:
         return no_rows(folder.spark, schema)
     return folder.spark.read.schema(schema).parquet(*paths)
+
+
+def read_current(folder: Folder, schema: str) -> DataFrame:
+    """The `current_children` of a folder as one Parquet table, partition columns included."""
+    children = current_children(folder)
+    if not children:
+        return no_rows(folder.spark, schema)
+    reader = folder.spark.read.format("parquet").schema(schema)
+    if all(holder is folder for holder in children.values()):
+        return reader.load(folder.path)
+    parts = (reader.load(f"{at.path}/{name}", basePath=at.path) for name, at in children.items())
+    return reduce(DataFrame.unionByName, parts)

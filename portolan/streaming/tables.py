@@ -1,50 +1,70 @@
 """Stored tables that follow a stream and survive restarts without counting a row twice."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from portolan.operators.keys import keep_last
-from portolan.sources.folders import Folder, finish_replacing, replacing
+from portolan.operators.sizing import task_count
+from portolan.session import SHUFFLE_PARTITIONS, changed_settings, is_local
+from portolan.sources.folders import Folder, current_paths, finish_replacing, replacing
+from portolan.sources.stored import read_current
 from portolan.sources.tables import no_rows
 
+# State grows with the keys, so on a cluster it is kept on disk instead of on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """The rows of a stream, each stored exactly once by Spark's file sink."""
+class LiveTable(ABC):
+    """A folder with the ``rows`` that a stream has produced and the stream's ``checkpoint``."""
 
     folder: Folder
     stream: DataFrame
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Follow the stream from where the folder's checkpoint left off."""
+        spark = self.folder.spark
         writer = self._writer().option("checkpointLocation", f"{self.folder.path}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        state = {} if is_local(spark) else STATE_ON_DISK
+        with changed_settings(spark, {SHUFFLE_PARTITIONS: task_count(self.stream), **state}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._stored(self.stream.schema.toNullable().toDDL())
 
+    @abstractmethod
     def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.format("parquet").option("path", f"{self.folder.path}/rows")
+        """The sink that fills ``rows``."""
 
-    def _stored(self, schema: str) -> DataFrame:
-        rows = self.folder / "rows"
-        if not rows.names():
-            return no_rows(rows.spark, schema)
-        return rows.spark.read.schema(schema).parquet(rows.path)
+
+@dataclass(frozen=True)
+class AppendedTable(LiveTable):
+    """The rows of a stream, each stored exactly once by Spark's file sink."""
+
+    def read(self) -> DataFrame:
+        return read_current(self.folder / "rows", self.stream.schema.toNullable().toDDL())
+
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.format("parquet").option("path", f"{self.folder.path}/rows")
 
 
 @dataclass(frozen=True)
-class UpdatedTable(AppendedTable):
+class UpdatedTable(LiveTable):
     """The current row per ``key`` of a streaming aggregation, seen through ``view``.
 
     Spark's checkpointed state does the counting. Each batch stores only the rows that it changed,
@@ -57,22 +77,24 @@ class UpdatedTable(AppendedTable):
     compact_every: int = 50
 
     def read(self) -> DataFrame:
-        """The table as it stands."""
         current = self._latest().select(self.stream.columns)
         return self.view(current) if self.view else current
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Store one batch's changed rows."""
-        finish_replacing(self.folder)
-        numbered = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        numbered.write.mode("append").parquet(f"{self.folder.path}/rows")
+        rows = self.folder / "rows"
+        finish_replacing(rows)
+        numbered = changes.selectExpr("*", f"{batch_no}L AS batch_no")
+        numbered.write.mode("append").parquet(f"{rows.path}/versions")
         if (batch_no + 1) % self.compact_every == 0:
-            with replacing(self.folder, ["rows"]) as staged:
-                self._latest().write.parquet(f"{staged.path}/rows")
+            with replacing(rows, ["versions"]) as staged:
+                self._latest().write.parquet(f"{staged.path}/versions")
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self.merge)
 
     def _latest(self) -> DataFrame:
-        versions = self._stored(f"{self.stream.schema.toNullable().toDDL()}, batch_no bigint")
+        spark, paths = self.folder.spark, current_paths(self.folder / "rows")
+        schema = f"{self.stream.schema.toNullable().toDDL()}, batch_no bigint"
+        versions = spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
         return keep_last(versions, self.key, "batch_no")

@@ -26,6 +26,12 @@ def mirror_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.reconcile(Dataset(spark, data_dir).reports)
 
 
+def importer_reported_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows by importers' reports alone, for studies that do not trust the exporters'."""
+    scope = mirror.LoadScope(importer_only=True)
+    return mirror.reconcile(Dataset(spark, data_dir).reports, scope).select(*mirror.FLOW_COLUMNS)
+
+
 def report_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reports of each file, and how much value, each rule of the load drops."""
     return mirror.outcomes_by_file(Dataset(spark, data_dir).reports)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from portolan.dataset import Dataset
 from portolan.plans.store import Store
-from portolan.session import build_session
+from portolan.session import build_session, changed_settings
 from portolan.sources.folders import Folder
 from portolan.sources.tables import SCHEMAS
 
@@ -98,15 +99,5 @@ def store(folder: Folder) -> Store:
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes a session setting for the length of one test."""
-    changed = []
-
-    def change(name: str, value: object) -> None:
-        changed.append((name, spark.conf.get(name, None)))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, before in reversed(changed):
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))

@@ -1,6 +1,7 @@
 """Advantage, shares, proximity and ranks on flows small enough to work out by hand."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -10,7 +11,7 @@ from portolan.measures.neighbours import neighbour_lists
 from portolan.measures.periods import Periods, PeriodTrade, year_span
 from portolan.measures.vectors import Neighbourhood
 from portolan.warehouse.countries import COUNTRY_SCHEMA
-from tests.helpers import defined, rows_of, table
+from tests.helpers import assert_same, defined, rows_of, table
 
 
 def trade_of(spark, flows) -> PeriodTrade:
@@ -118,3 +119,9 @@ def test_estimated_ranks_with_many_products_and_heavy_ties(spark):
         rows += [(2015, origin, int(cmd), rca[cmd], exact[cmd]) for cmd in np.flatnonzero(rca)]
     frame = table(spark, "end_yr int, origin bigint, cmd bigint, rca double, exact double", rows)
     _assert_close_and_ordered(ranks.estimated_ranks(frame).toPandas())
+
+
+def test_advantage_matrix_is_the_latest_period_pivoted(spark, rough_dir):
+    rca = defined("rca_by_period", rough_dir).to_pandas().query("end_yr == 2015")
+    expected = rca.pivot(index="cmd", columns="origin", values="rca").fillna(0).add_prefix("rca_")
+    assert_same(queries.advantage_matrix(spark, rough_dir), pa.table(expected.reset_index()))

@@ -64,10 +64,10 @@ def test_forests_equal_exhaustive_search_in_one_block_or_many(spark, setting, mo
 
 
 def test_each_tree_sees_its_own_share_of_the_rows():
-    tickets = np.random.default_rng(6).integers(2**64, size=20_000, dtype=np.uint64)
+    tickets = np.random.default_rng(6).integers(2**32, size=20_000, dtype=np.uint32)
     zeros = np.zeros(len(tickets))
     first, second = (
-        boosting.Block(0, zeros[None], zeros, tickets, zeros, grown).for_next_tree(Boosting()).gradients != 0
+        boosting.Block(0, Boosting(), zeros[None], zeros, tickets, zeros, grown).gradients != 0
         for grown in (0, 1)
     )
     assert (first.mean(), (first & second).mean()) == approx((0.8, 0.64), abs=0.015)

@@ -68,6 +68,7 @@ def test_draw_ignores_the_order_of_its_input(spark):
     drawn = rows_of(keys.draw(rows, ["id"], 20, seed=1))
     assert len(drawn) == 20
     assert drawn == rows_of(keys.draw(rows.repartition(7), ["id"], 20, seed=1))
+    assert drawn == rows_of(keys.draw(rows, ["id"], 20, seed=1, population=500))
     assert drawn != rows_of(keys.draw(rows, ["id"], 20, seed=2))
 
 

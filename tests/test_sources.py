@@ -171,7 +171,10 @@ def test_an_upsert_stopped_between_any_two_moves_loses_nothing(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(folders.Folder, "move_child", move_until_stopped)
         stored.upsert(table(spark, stored.schema, [(1, 2000, 99), (2, 2001, 21)]))
-    assert rows_of(stored.read()) == [(1, 2000, 99), (1, 2001, 11), (1, 2002, 12), (2, 2001, 21)]
+    merged = [(1, 2000, 99), (1, 2001, 11), (1, 2002, 12), (2, 2001, 21)]
+    assert rows_of(stored.read()) == merged
+    stored.append_unseen(table(spark, stored.schema, [(2, 2001, 0), (3, 2001, 31)]))
+    assert rows_of(stored.read()) == [*merged, (3, 2001, 31)]
     assert sorted(Path(stored.folder.path, "yr=2002").iterdir()) == untouched
 
 
