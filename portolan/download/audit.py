@@ -109,7 +109,8 @@ def repeated_rows(reports: DataFrame) -> DataFrame:
     cuts = cut_points(reports, ["file_name"], "report_id")
     prints = with_fingerprint(reports).select("report_id", "file_name", *FINGERPRINT)
     lines = materialize(with_position(prints, ["file_name"], "report_id", "line_no", cuts))
-    originals = (
+    # Spark can split a hot group of copies only in a join of two stored tables.
+    originals = materialize(
         lines.groupBy(*FINGERPRINT)
         .agg(F.expr("min(report_id) AS first_report_id"), F.expr("count(*) AS copies"))
         .where("copies > 1")

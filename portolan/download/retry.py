@@ -99,7 +99,8 @@ def _landed_requests(records: DataFrame, reports: DataFrame) -> DataFrame:
     """The requests with a record that their file already holds."""
     prints = list(FINGERPRINT)
     held = with_fingerprint(reports).select(prints).join(records, prints, "left_semi").distinct()
-    landed = records.join(held, prints, "left_semi").select("first_call_id").distinct()
+    offered = records.select("first_call_id", *prints).distinct()
+    landed = offered.join(held, prints, "left_semi").select("first_call_id").distinct()
     return landed.withColumn("landed", F.lit(True))
 
 

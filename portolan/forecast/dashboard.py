@@ -4,6 +4,8 @@ The dashboard selects countries and products by name, so names are the keys here
 value of its own.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +70,24 @@ def rankings(forecasts: DataFrame) -> DataFrame:
 
 def treemap_tiles(forecasts: DataFrame) -> DataFrame:
     """The ``size`` of every tile, and its ``share`` of its country's or product's treemap."""
-    kinds = """
-        stack(3, 'country_category', name_1dg, NULL, ctry_name,
-                 'country_product', name_1dg, cmd_name, ctry_name,
-                 'product_country', NULL, cmd_name, cmd_name) AS (kind, name_1dg, cmd_name, owner)
-    """
-    tile = ["target_no", "kind", "ctry_name", "name_1dg", "cmd_name"]
-    parts = forecasts.selectExpr("target_no", "ctry_name", "proba_pred", kinds).selectExpr(
-        "*", "struct(target_no, kind, owner) AS treemap"
+
+    def tiles(kind: str, *names: str) -> DataFrame:
+        sizes = forecasts.groupBy("target_no", *names).agg(F.expr("sum(proba_pred) AS size"))
+        return sizes.selectExpr("*", f"'{kind}' AS kind", "struct(target_no, ctry_name) AS country")
+
+    def stacked(*parts: DataFrame) -> DataFrame:
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    # A country has any number of tiles and gets its total by a join; a product has one per country.
+    countries = stacked(
+        tiles("country_category", "ctry_name", "name_1dg"),
+        tiles("country_product", "ctry_name", "name_1dg", "cmd_name"),
+    ).join(tiles("country", "ctry_name").selectExpr("country", "size AS total"), "country", "left")
+    products = tiles("product_country", "cmd_name", "ctry_name").selectExpr(
+        "*", "sum(size) OVER (PARTITION BY target_no, cmd_name) AS total"
     )
-    tiles = parts.groupBy(*tile, "treemap").agg(F.expr("sum(proba_pred) AS size"))
-    totals = parts.groupBy("treemap").agg(F.expr("sum(proba_pred) AS total"))
-    return tiles.join(totals, "treemap").selectExpr(*tile, "size", "try_divide(size, total) share")
+    tile = ["target_no", "kind", "ctry_name", "name_1dg", "cmd_name"]
+    return stacked(countries, products).selectExpr(*tile, "size", "try_divide(size, total) AS share")
 
 
 def country_notes(forecasts: DataFrame) -> DataFrame:

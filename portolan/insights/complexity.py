@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.measures.advantage import holders
 from portolan.operators.matrices import gram_parts, sum_matrices
 from portolan.operators.sizing import broadcast_if_small
 from portolan.sources.scratch import materialize
@@ -30,18 +31,14 @@ def complexity_scores(advantage: DataFrame, reflections: int = REFLECTIONS) -> D
             scores = _z_scores(shared @ scores / links)
         return {"code": countries, "links": links.astype(np.int64), "complexity": scores}
 
-    holders = materialize(
-        advantage.where("has_advantage")
-        .groupBy("end_yr", "cmd")
-        .agg(F.expr("collect_list(origin) AS members"))
-    )
+    linked = materialize(holders(advantage))
     # The matrix counts the products that two countries share, each by 1 / its number of countries.
-    vectors = holders.selectExpr("*", "array_repeat(1 / sqrt(size(members)), size(members)) values")
+    vectors = linked.selectExpr("*", "array_repeat(1 / sqrt(size(members)), size(members)) values")
     columns = "code bigint, links bigint, complexity double"
     parts = gram_parts(vectors.sortWithinPartitions("end_yr"), ["end_yr"])
     countries = broadcast_if_small(sum_matrices(parts, ["end_yr"], reflect, columns))
     products = (
-        holders.selectExpr("end_yr", "cmd", "explode(members) AS code")
+        linked.selectExpr("end_yr", "cmd", "explode(members) AS code")
         .join(countries, ["end_yr", "code"])
         .groupBy("end_yr", "cmd")
         .agg(F.expr("count(*) AS links"), F.expr("avg(complexity) AS score"))

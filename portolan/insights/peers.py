@@ -1,10 +1,16 @@
 """What countries can learn from others: richer peers, and the pull of strong neighbours."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.discovery.labels import Labels
+from portolan.measures.advantage import holders
 from portolan.measures.neighbours import ROUNDED_WEIGHT, nearest_others
+from portolan.operators.sizing import broadcast_if_small, task_count
+from portolan.operators.together import run_together
+from portolan.sources.scratch import materialize
 
 PEER_INCOME = (1.5, 2.5)
 QUIET_YEARS = 3
@@ -34,16 +40,14 @@ def peer_products(panel: DataFrame, peers: DataFrame, similarity: DataFrame) ->
     With the number of such ``peers``, and the one whose ``similarity`` to the country is highest.
     """
     weights = similarity.selectExpr("origin", "destination AS peer", "similarity AS weight")
-    ranked_peers = (
-        peers.join(weights, ["origin", "peer"], "left")
-        .fillna(0.0, ["weight"])
-        .selectExpr(
-            "*",
-            f"row_number() OVER (PARTITION BY origin ORDER BY {ROUNDED_WEIGHT} DESC, peer) place",
-        )
+    place = f"row_number() OVER (PARTITION BY origin ORDER BY {ROUNDED_WEIGHT} DESC, peer) AS place"
+    weighed = peers.join(weights, ["origin", "peer"], "left").fillna(0.0, ["weight"])
+    ranked_peers, active = run_together(
+        panel.sparkSession,
+        lambda: broadcast_if_small(weighed.selectExpr("*", place)),
+        lambda: materialize(panel.where(f"right(history, {QUIET_YEARS}) LIKE '%1%'")),
     )
-    steady = panel.where("history NOT LIKE '%0%'").selectExpr("origin AS peer", "cmd")
-    active = panel.where(f"right(history, {QUIET_YEARS}) LIKE '%1%'")
+    steady = active.where("history NOT LIKE '%0%'").selectExpr("origin AS peer", "cmd")
     return (
         steady.join(ranked_peers, "peer")
         .groupBy("origin", "cmd")
@@ -61,19 +65,26 @@ def neighbour_lift(labels: Labels, lists: DataFrame, advantage: DataFrame) -> Da
 
     ``lift`` is that rate over the rate of all labels under the measure.
     """
-    holders = (
-        advantage.where("has_advantage")
-        .groupBy("end_yr", "cmd")
-        .agg(F.expr("collect_list(origin) AS holders"))
+    by_product = (
+        holders(advantage)
+        .groupBy("cmd")
+        .agg(F.expr("map_from_entries(collect_list((end_yr, members))) AS holders"))
+    )
+    outcomes, by_product, nearest = run_together(
+        lists.sparkSession,
+        partial(materialize, labels.outcomes),
+        partial(materialize, by_product),
+        partial(broadcast_if_small, nearest_others(lists, NEAREST)),
     )
+    pairs = outcomes.repartition(task_count(outcomes), "cmd").join(by_product, "cmd", "left")
     is_strong = "if(array_contains(holders, get(neighbours, {})), 1, 0)"
     strong = F.expr(" + ".join(map(is_strong.format, range(NEAREST)))).alias("strong_neighbours")
     measure = "OVER (PARTITION BY measure)"
     return (
-        labels.long_form()
-        .selectExpr("*", "yr - 1 AS end_yr")
-        .join(holders, ["end_yr", "cmd"], "left")
-        .join(nearest_others(lists, NEAREST), ["end_yr", "origin"])
+        Labels(pairs, labels.years)
+        .by_year()
+        .selectExpr("origin", "new_export", "yr - 1 AS end_yr", "holders[yr - 1] AS holders")
+        .join(nearest, ["end_yr", "origin"])
         .groupBy("measure", strong)
         .agg(F.expr("count(*) AS candidates"), F.expr("sum(new_export) AS discoveries"))
         .selectExpr("*", "discoveries / candidates AS rate")

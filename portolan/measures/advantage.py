@@ -5,6 +5,7 @@ world trade. From 1 upwards the country has an advantage.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portolan.measures.periods import PeriodTrade
 from portolan.operators.sizing import axis_values
@@ -39,6 +40,12 @@ def revealed_advantage(trade: PeriodTrade, **more: str) -> DataFrame:
     )
 
 
+def holders(advantage: DataFrame) -> DataFrame:
+    """Per period and product, the origins (``members``) that have an advantage in it."""
+    members = F.expr("collect_list(origin) AS members")
+    return advantage.where("has_advantage").groupBy("end_yr", "cmd").agg(members)
+
+
 def as_matrix(trade: PeriodTrade) -> DataFrame:
     """Per period and product, a column ``rca_<origin>`` for each exporter; 0 if it has no part."""
     origins = axis_values(origin_totals(trade), "origin")

@@ -12,31 +12,35 @@ from portolan.operators.sizing import broadcast_if_small
 CASE_KEY = ("target_no", "origin", "cmd", "yr")
 TICKET = f"xxhash64({', '.join(CASE_KEY)})"
 
+# A target's first year has no past discovery rates and is not trained on.
+_YEAR_RANGE = (
+    "min(yr) + 1 AS first_train_yr",
+    "max(yr) FILTER (WHERE new_export IS NOT NULL) AS last_train_yr",
+    "max(yr) FILTER (WHERE new_export IS NULL) AS predict_yr",
+)
 
-def year_ranges(rows: DataFrame) -> DataFrame:
-    """Per target, the years to train on and to predict, with their row counts.
 
-    A target's first year has no past discovery rates and is not trained on.
-    """
-    yearly = rows.groupBy("target_no", "yr").agg(
-        F.expr("count(new_export) AS labelled"),
-        F.expr("count_if(new_export = 1) AS positives"),
-        F.expr("count_if(new_export IS NULL) AS open"),
+def year_ranges(rows: DataFrame) -> DataFrame:
+    """Per target, the years to train on and to predict, with their row counts."""
+    target = "OVER (PARTITION BY target_no)"
+    tallies = rows.groupBy("target_no", "yr", "new_export").count()
+    roles = tallies.selectExpr(
+        "*",
+        f"new_export IS NOT NULL AND yr > min(yr) {target} AS trains",
+        f"new_export IS NULL AND yr = max(if(new_export IS NULL, yr, NULL)) {target} AS is_open",
     )
-    return yearly.groupBy("target_no").agg(
-        F.expr("min(yr) + 1 AS first_train_yr"),
-        F.expr("max(yr) FILTER (WHERE labelled > 0) AS last_train_yr"),
-        F.expr("max(yr) FILTER (WHERE open > 0) AS predict_yr"),
-        F.expr("sum(labelled + open) AS stored_rows"),
-        F.expr("sum(labelled) - min_by(labelled, yr) AS train_rows"),
-        F.expr("sum(positives) - min_by(positives, yr) AS train_positives"),
-        F.expr("coalesce(max_by(open, yr) FILTER (WHERE open > 0), 0) AS predict_rows"),
+    return roles.groupBy("target_no").agg(
+        *map(F.expr, _YEAR_RANGE),
+        F.expr("sum(count) AS stored_rows"),
+        F.expr("sum(if(trains, count, 0)) AS train_rows"),
+        F.expr("sum(if(trains AND new_export = 1, count, 0)) AS train_positives"),
+        F.expr("sum(if(is_open, count, 0)) AS predict_rows"),
     )
 
 
 def with_year_range(rows: DataFrame) -> DataFrame:
     """Add the ``first_train_yr``, ``last_train_yr`` and ``predict_yr`` of each row's target."""
-    ranges = year_ranges(rows).select("target_no", "first_train_yr", "last_train_yr", "predict_yr")
+    ranges = rows.groupBy("target_no").agg(*map(F.expr, _YEAR_RANGE))
     return rows.join(broadcast_if_small(ranges), "target_no")
 
 

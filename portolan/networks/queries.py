@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from portolan.dataset import Dataset
 from portolan.networks import build
 from portolan.operators import graph
-from portolan.sources.scratch import materialize
 
 
 def network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +26,12 @@ def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_one_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under each country's normalised name, the countries directly connected to it."""
     data = Dataset(spark, data_dir)
-    return build.search_index(_adjacency(data), data.countries)
+    return build.search_index(build.adjacency(_cells(data)), data.countries)
 
 
 def network_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least number of links between any two connected countries."""
-    return graph.hop_distances(_adjacency(Dataset(spark, data_dir)), "measure")
+    return graph.hop_distances(build.adjacency(_cells(Dataset(spark, data_dir))), "measure")
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,3 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(data: Dataset) -> DataFrame:
     return build.matrix_cells(build.latest_weights(data.flows, data.countries))
-
-
-def _adjacency(data: Dataset) -> DataFrame:
-    return build.adjacency(materialize(_cells(data)))

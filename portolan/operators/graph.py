@@ -13,14 +13,15 @@ from portolan.sources.scratch import materialize
 TASK_NODES = 500
 
 
-def neighbourhoods(nodes: DataFrame, links: DataFrame, graph: str) -> DataFrame:
+def neighbourhoods(links: DataFrame, graph: str) -> DataFrame:
     """Each node (``code``) with itself and every ``other_code`` linked to it in either direction.
 
-    ``links`` run from ``origin`` to ``destination``; the column ``graph`` tells graphs apart.
+    ``links`` run from ``origin`` to ``destination``, and a node without any needs one to itself.
+    The column ``graph`` tells graphs apart.
     """
-    both_ways = "stack(2, origin, destination, destination, origin) AS (code, other_code)"
-    own = nodes.selectExpr(graph, "code", "code AS other_code")
-    return links.selectExpr(graph, both_ways).unionByName(own).distinct()
+    ends = "explode(array(origin, destination))"
+    pairs = links.selectExpr("*", f"{ends} AS code").selectExpr(graph, "code", f"{ends} AS other_code")
+    return pairs.distinct()
 
 
 def hop_distances(adjacent: DataFrame, graph: str, task_nodes: int = TASK_NODES) -> DataFrame:

@@ -29,9 +29,9 @@ def cut_points(rows: DataFrame, group: Sequence[str], key: str) -> list:
     table whose groups are at least as large as those to be ordered.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
-    largest, total = rows.groupBy(*group).count().selectExpr("max(count)", "sum(count)").first()
-    if not total or largest <= slice_rows:
+    if rows.groupBy(*group).count().where(f"count > {slice_rows}").isEmpty():
         return []
+    total = rows.count()
     slices = min(math.ceil(total / slice_rows), MAX_SLICES)
     sample = rows.select(key).dropna().sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
     values = sorted(sample.toArrow().column(0).to_pylist())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from portolan.session import SHUFFLE_PARTITIONS, is_local
+from portolan.sources.scratch import materialize
 
 BROADCAST_ROWS = 50_000
 AXIS_VALUES = 100_000
@@ -28,12 +29,12 @@ def task_count(rows: DataFrame) -> int:
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a lookup table once and mark it for broadcast, if it has at most ``max_rows`` rows.
 
-    A larger table comes back unchanged and is joined by shuffle. Use this where the other side of
-    the join would otherwise be shuffled before Spark has measured the lookup table.
+    A larger one is stored instead. Spark then chooses the join by its size in bytes, and can split
+    hot keys. Use this where the other side would be shuffled before Spark has measured this one.
     """
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return rows
+        return materialize(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
@@ -57,6 +58,6 @@ def array_literal(values: Sequence, element_type: DataType) -> Column:
 
 
 def repeat_along(rows: DataFrame, axis: DataFrame, column: str) -> DataFrame:
-    """Repeat every row for each value of a short axis, such as countries, without a shuffle."""
+    """Repeat every row for each value of a short axis, such as countries, without a join."""
     values = array_literal(axis_values(axis, column), axis.schema[column].dataType)
-    return rows.withColumn(column, F.explode(values))
+    return rows.repartition(task_count(rows), *rows.columns).withColumn(column, F.explode(values))

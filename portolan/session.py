@@ -16,7 +16,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Trade tables compress so well that a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # The longer jobs compile more than the default hundred classes, and reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,6 +1,6 @@
 """Input tables as streams."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,18 +17,20 @@ def watch(spark: SparkSession, path: str, table: str, files_per_batch: int = 100
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a live table.
+    """A stored table's columns as a stream of about ``batches`` batches, to backfill a live table.
 
     A batch holds whole files. A table of enough files is streamed where it lies; any other is
     first spread over more of them.
     """
     rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files >= max(batches, 2):
-        return watch(spark, f"{data_dir}/{table}.parquet", table, math.ceil(files / batches))
-    path = scratch_path(spark, table)
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    rows.repartition(batches * files_per_batch, *rows.columns[:4]).write.parquet(path)
-    return watch(spark, path, table, files_per_batch)
+    path, files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
+    if files < max(batches, 2):
+        path, files = scratch_path(spark, table), batches * max(1, rows.rdd.getNumPartitions())
+        rows.select(*columns).repartition(files).write.parquet(path)
+    return watch(spark, path, table, files // batches).select(*columns)

@@ -18,6 +18,7 @@ from portolan.model.classifier import Classifier
 from portolan.model.training import CASE_KEY
 from portolan.sources.folders import Folder
 from portolan.sources.records import FIELD_NAMES
+from portolan.sources.scratch import materialize
 from portolan.streaming.tables import AppendedTable, UpdatedTable
 from portolan.warehouse import mirror
 
@@ -65,7 +66,7 @@ def yearly_advantage(folder: Folder, flows: DataFrame) -> UpdatedTable:
     key = ["yr", "origin", "cmd"]
 
     def with_rca(totals: DataFrame) -> DataFrame:
-        advantage = revealed_advantage(PeriodTrade.rolling(totals, length=1))
+        advantage = revealed_advantage(PeriodTrade.rolling(materialize(totals), length=1))
         return advantage.withColumnRenamed("end_yr", "yr").select(*key, "trade_value", "rca")
 
     totals = flows.where("trade_value > 0").groupBy(key).agg(F.expr("sum(trade_value) trade_value"))

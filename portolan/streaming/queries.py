@@ -8,11 +8,12 @@ from portolan.model.training import with_year_range
 from portolan.sources.scratch import scratch_folder, scratch_path
 from portolan.streaming import live
 from portolan.streaming.feeds import replay
+from portolan.warehouse.mirror import REPORT_COLUMNS
 
 
 def stream_mirror_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciled flows after all reports have arrived."""
-    reports = replay(spark, data_dir, "trade_reports")
+    reports = replay(spark, data_dir, "trade_reports", REPORT_COLUMNS)
     return live.mirror_flows(scratch_folder(spark, "live"), reports).catch_up()
 
 
@@ -37,7 +38,8 @@ def stream_hourly_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's logged against its landed rows, once both have arrived."""
-    calls, reports = (replay(spark, data_dir, table) for table in ("api_calls", "trade_reports"))
+    calls = replay(spark, data_dir, "api_calls", ["file_name", "row_count"])
+    reports = replay(spark, data_dir, "trade_reports", ["file_name", "fetched_at"])
     return live.manifest(scratch_folder(spark, "live"), calls, reports).catch_up()
 
 

@@ -17,6 +17,8 @@ from portolan.functions.text import digits_as
 
 FLOW_KEY = ("origin", "destination", "cmd", "yr")
 FLOW_COLUMNS = (*FLOW_KEY, "trade_value")
+COUNTRY_COLUMNS = ("rt_code", "rt_iso", "pt_code", "pt_iso")
+REPORT_COLUMNS = ("report_id", "file_name", *COUNTRY_COLUMNS, "cmd_code", "yr", "trade_value")
 RATIO_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -59,12 +61,11 @@ def orient(reports: DataFrame, freq: str) -> DataFrame:
 
 def requirements(scope: LoadScope) -> dict[str, Column]:
     """What an oriented report must meet to be usable, in order, by the name of the failure."""
-    countries = "rt_code rt_iso pt_code pt_iso".split()
     rules = {
         "other_file": from_files("annual", scope.code_level),
         "bad_product": F.expr("cmd IS NOT NULL"),
         "bad_year": F.expr(f"yr IS NOT NULL AND yr >= {scope.first_yr} AND yr <= {scope.last_yr}"),
-        "no_country": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in countries)),
+        "no_country": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COUNTRY_COLUMNS)),
         "no_value": F.expr("trade_value IS NOT NULL"),
         "territory": ~(is_territory("rt_iso") | is_territory("pt_iso")),
     }

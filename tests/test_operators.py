@@ -74,8 +74,9 @@ def test_draw_ignores_the_order_of_its_input(spark):
 
 def test_only_small_tables_are_broadcast_or_collected(spark):
     rows = spark.range(10)
-    assert sizing.broadcast_if_small(rows, max_rows=9) is rows
-    assert rows_of(sizing.broadcast_if_small(rows, max_rows=10)) == rows_of(rows)
+    stored, small = (sizing.broadcast_if_small(rows, max_rows) for max_rows in (9, 10))
+    assert stored.inputFiles() and not small.inputFiles()
+    assert rows_of(stored) == rows_of(small) == rows_of(rows)
     with pytest.raises(ValueError, match="at most 9 rows"):
         sizing.collect_small(rows, 9)
 
@@ -103,10 +104,9 @@ def test_summed_gram_parts_equal_the_matrix_product(spark, fan_in):
 def test_hops_and_components_of_a_chain_a_ring_and_a_loner(spark, task_nodes):
     chain = [("g", n + 1, n) for n in range(4)]
     ring = [("g", 10, 11), ("g", 11, 12), ("g", 12, 10), ("g", 10, 10), ("h", 0, 4)]
-    codes = [("g", n) for n in (0, 1, 2, 3, 4, 10, 11, 12, 20)] + [("h", 0), ("h", 4)]
-    nodes = table(spark, "name string, code bigint", codes)
-    links = table(spark, "name string, origin bigint, destination bigint", chain + ring)
-    hops = graph.hop_distances(graph.neighbourhoods(nodes, links, "name"), "name", task_nodes)
+    loner = [("g", 20, 20)]
+    links = table(spark, "name string, origin bigint, destination bigint", chain + ring + loner)
+    hops = graph.hop_distances(graph.neighbourhoods(links, "name"), "name", task_nodes)
     expected = [("g", a, b, abs(a - b)) for a in range(5) for b in range(5)]
     expected += [("g", a, b, int(a != b)) for a in (10, 11, 12) for b in (10, 11, 12)]
     expected += [("g", 20, 20, 0)] + [("h", a, b, int(a != b)) for a in (0, 4) for b in (0, 4)]
