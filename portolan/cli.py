@@ -137,7 +137,8 @@ def load_dimensions(spark: SparkSession, args: Arguments) -> None:
     """Load countries and products from the trade source's own files."""
     store, profiles = _store(spark, args), Dataset(spark, args.data).table("country_profiles")
     load.load_countries(store, read_country_list(spark, args.country_list), profiles)
-    load.load_products(store, read_classification(spark, args.classification), args.code_level)
+    entries = read_classification(spark, args.classification)
+    load.load_products(store, entries, entries, args.code_level)
 
 
 @command("adopt", "--data", "--store")
@@ -164,7 +165,8 @@ def load_text(spark: SparkSession, args: Arguments) -> None:
 @command("revise", "--data", "--store", *SCOPE, "--output")
 def revise(spark: SparkSession, args: Arguments) -> DataFrame:
     """Let the reports replace stored values, and list the changes."""
-    return load.merge_revisions(_store(spark, args), Dataset(spark, args.data).reports, _scope(args))
+    reports = Dataset(spark, args.data).reports
+    return load.merge_revisions(_store(spark, args), reports, _scope(args))
 
 
 @command("export", "--data", "--store", *SCOPE, "--max-rows")
@@ -208,7 +210,8 @@ def backtest(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("train", "--store", "--folder")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train the classifier on the stored features and save it in a new folder."""
-    train_on_labelled(training.with_year_range(_store(spark, args).training_rows())).save(args.folder)
+    rows = training.with_year_range(_store(spark, args).training_rows())
+    train_on_labelled(rows).save(args.folder)
 
 
 @command("forecast", "--store", "--scale-by-self", "--output")

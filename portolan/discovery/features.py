@@ -80,7 +80,10 @@ class FeatureSet:
         is_labelled = f"end_yr + 1 < {self.stored_years.stop - 1}"
         fit_cases = cases
         if self.fit_on_own_year:
-            own = {"negatives": "array_except(negatives, next_positives)", "positives": "next_positives"}
+            own = {
+                "negatives": "array_except(negatives, next_positives)",
+                "positives": "next_positives",
+            }
             fit_cases = cases.withColumns(
                 {name: F.expr(f"if({is_labelled}, {value}, {name})") for name, value in own.items()}
             )
@@ -107,7 +110,7 @@ class FeatureSet:
         )
 
     def past_projections(self, neighbourhood: Neighbourhood) -> DataFrame:
-        """Per period and measure, the ``projection`` of every label that its direction is fitted on."""
+        """Per period and measure, the ``projection`` of each label that the fit rests on."""
         cases = self._cases(neighbourhood.profiles)
         labelled = cases.selectExpr(
             *neighbourhood.profiles.columns, "concat(negatives, positives) AS origins", "positives"

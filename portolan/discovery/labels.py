@@ -62,7 +62,7 @@ class Labels:
         """Per product, the origins that ``never`` discovered it and the others' ``discoveries``."""
         return self.outcomes.groupBy("cmd").agg(
             F.expr("collect_list(origin) FILTER (WHERE NOT discovered) AS never"),
-            F.expr("collect_list((origin, last_yr AS yr)) FILTER (WHERE discovered) AS discoveries"),
+            F.expr("collect_list((origin, last_yr AS yr)) FILTER (WHERE discovered) discoveries"),
         )
 
     def rates(self, *group: str) -> DataFrame:

@@ -64,7 +64,7 @@ def as_flags(panel: DataFrame, years: range) -> DataFrame:
 
 def spells(flows: DataFrame, years: range) -> DataFrame:
     """Every unbroken run of years in which an origin exports a product."""
-    export_years = shipments(flows).groupBy("origin", "cmd").agg(F.expr("collect_set(yr) AS seen"))
+    export_years = shipments(flows).groupBy("cmd", "origin").agg(F.expr("collect_set(yr) AS seen"))
     return (
         export_years.selectExpr(
             "origin",

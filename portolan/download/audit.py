@@ -122,13 +122,13 @@ def repeated_rows(reports: DataFrame) -> DataFrame:
 
 
 def audit_files(calls: DataFrame, reports: DataFrame, classification: DataFrame) -> DataFrame:
-    """All three checks in one row per file; a missing or foreign file is a finding, not an error."""
+    """All three checks in one row per file; a missing or foreign file is a finding, no error."""
     repeats = (
         with_fingerprint(reports)
         .groupBy("file_name")
         .agg(F.expr(f"count(*) - count(DISTINCT {', '.join(FINGERPRINT)}) AS repeats"))
     )
-    longest = "max_by(struct(first_code, last_code, run_length, too_long), (run_length, -first_code))"
+    longest = "max_by((first_code, last_code, run_length, too_long), (run_length, -first_code))"
     gaps = (
         missing_runs(reports, classification).groupBy("file_name").agg(F.expr(f"{longest} AS gap"))
     )

@@ -47,7 +47,8 @@ class LandingArea:
         header = ", ".join(f"{field.source_name} {field.data_type}" for field in FIELDS)
         reader = tsv_reader(spark, f"{header}, file_name string")
         batches = (reader.load(folder.path) for folder in self.landing_folders())
-        return reduce(DataFrame.union, batches, no_rows(spark, f"{RECORD_SCHEMA}, file_name string"))
+        renamed = no_rows(spark, f"{RECORD_SCHEMA}, file_name string")
+        return reduce(DataFrame.union, batches, renamed)
 
     def land(self, responses: DataFrame) -> None:
         """Add the records and a log row of every response that is not in the log yet."""

@@ -132,7 +132,7 @@ def pending_requests(
 
 
 def with_addresses(requests: DataFrame, files: DataFrame, endpoint: str = "") -> DataFrame:
-    """Spell out `pending_requests` as ``hs_codes`` and ``api_string``, as the log will show them."""
+    """Spell out `pending_requests` as ``hs_codes`` and ``api_string``, as in the call log."""
     codes = F.array_join("codes", LIST_SEPARATOR)
     query = F.format_string(QUERY_FORMAT, "freq", "times", "partners", "side", codes)
     return requests.join(files, "file_name").select(

@@ -90,7 +90,8 @@ def retry_failed(archive: DownloadArchive, responses: DataFrame) -> DataFrame:
 def _first_answers(responses: DataFrame) -> DataFrame:
     """Per address, the earliest response that has records. The payloads are not shuffled."""
     useful = "CASE WHEN answer_rows > 0 THEN response_id END"
-    taken = (f"min_by({name}, {useful}) {name}" for name in ("response_id", "fetched_at", "answer_rows"))
+    columns = ("response_id", "fetched_at", "answer_rows")
+    taken = (f"min_by({name}, {useful}) AS {name}" for name in columns)
     counted = responses.withColumn("answer_rows", record_count("payload"))
     return counted.groupBy("api_string").agg(*map(F.expr, taken))
 

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.discovery.labels import NEW_EXPORT, TARGETS
+from portolan.discovery.labels import NEW_ADVANTAGE, NEW_EXPORT, TARGETS
 from portolan.operators.ordering import cut_points, with_position, with_running_totals
 
 FEW_PRODUCTS = 20
@@ -17,13 +17,14 @@ FEW_PRODUCTS = 20
 # The dashboard's wording, as (condition, text); the first match counts. %1$s is the name and
 # %2$s the number of forecasts.
 _FIRST_TARGET = f"target_no = {NEW_EXPORT}"
+_SECOND_TARGET = f"target_no = {NEW_ADVANTAGE}"
 _HINT = " Try predicting comparative advantage."
 COUNTRY_TITLES = (
     (_FIRST_TARGET, "Products %1$s may start exporting"),
     ("true", "Products where %1$s may develop comparative advantage"),
 )
 COUNTRY_NOTES = (
-    (f"NOT {_FIRST_TARGET}", "There are %2$s products where %1$s may develop comparative advantage."),
+    (_SECOND_TARGET, "There are %2$s products where %1$s may develop comparative advantage."),
     ("forecasts = 0", "%1$s already exports all the products in the database." + _HINT),
     ("forecasts = 1", "There is only 1 product %1$s has not exported." + _HINT),
     (f"forecasts < {FEW_PRODUCTS}", "There are only %2$s products %1$s has not exported." + _HINT),
@@ -87,7 +88,8 @@ def treemap_tiles(forecasts: DataFrame) -> DataFrame:
         "*", "sum(size) OVER (PARTITION BY target_no, cmd_name) AS total"
     )
     tile = ["target_no", "kind", "ctry_name", "name_1dg", "cmd_name"]
-    return stacked(countries, products).selectExpr(*tile, "size", "try_divide(size, total) AS share")
+    share = "try_divide(size, total) AS share"
+    return stacked(countries, products).selectExpr(*tile, "size", share)
 
 
 def country_notes(forecasts: DataFrame) -> DataFrame:

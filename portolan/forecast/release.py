@@ -12,7 +12,7 @@ from portolan.model import training
 from portolan.model.classifier import train_on_labelled
 from portolan.model.trees import Boosting
 from portolan.sources.folders import Folder, current_paths, replacing
-from portolan.sources.tables import SCHEMAS, no_rows
+from portolan.sources.tables import SCHEMAS, conform, no_rows
 from portolan.sources.tsv import tsv_reader, tsv_writer
 
 # New advantages are so rare that most scores are near 0; only those above this are published.
@@ -37,9 +37,9 @@ class ForecastFile:
         return tsv_reader(spark, _SCHEMA).load(paths) if paths else no_rows(spark, _SCHEMA)
 
     def publish(self, rows: DataFrame, targets: Sequence[int]) -> None:
-        """Make ``rows`` the whole forecast of these targets. Other targets' files are not touched."""
-        columns = no_rows(self.folder.spark, _SCHEMA).columns
-        own = rows.where(rows.target_no.isin(list(targets))).selectExpr(*columns, "target_no target")
+        """Make ``rows`` the whole forecast of these targets, leaving the other targets' files."""
+        own = conform(rows, _SCHEMA).where(F.col("target_no").isin(list(targets)))
+        own = own.withColumn("target", F.col("target_no"))
         with replacing(self.folder, [f"target={target}" for target in targets]) as staged:
             tsv_writer(own).partitionBy("target").save(staged.path)
 

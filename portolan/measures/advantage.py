@@ -18,7 +18,7 @@ _HAS_ADVANTAGE = """
 
 
 def origin_totals(trade: PeriodTrade) -> DataFrame:
-    """Per period and origin, its ``origin_total`` and the ``world_total``, which may pass 64 bits."""
+    """Per period and origin, its ``origin_total`` and the ``world_total``, beyond 64 bits."""
     world = "sum(cast(trade_value AS decimal(19, 0))) OVER (PARTITION BY end_yr)"
     return trade.periods.unfold(trade.periods.totals(trade.flows, "origin")).selectExpr(
         "end_yr", "origin", "trade_value AS origin_total", f"{world} AS world_total"
@@ -43,7 +43,7 @@ def revealed_advantage(trade: PeriodTrade, **more: str) -> DataFrame:
 def holders(advantage: DataFrame) -> DataFrame:
     """Per period and product, the origins (``members``) that have an advantage in it."""
     members = F.expr("collect_list(origin) AS members")
-    return advantage.where("has_advantage").groupBy("end_yr", "cmd").agg(members)
+    return advantage.where("has_advantage").groupBy("cmd", "end_yr").agg(members)
 
 
 def as_matrix(trade: PeriodTrade) -> DataFrame:

@@ -72,7 +72,7 @@ class Periods:
         return flows.where(" AND ".join(wanted)).groupBy(*key).agg(*folded)
 
     def unfold(self, folded: DataFrame, present: str = "trade_value") -> DataFrame:
-        """A row for each period in which ``present`` has a value, with the elements of all arrays."""
+        """A row for each period in which ``present`` has a value, with each array's element."""
         columns = (
             f"{name}[period] AS {name}" if kind.startswith("array") else name
             for name, kind in folded.dtypes

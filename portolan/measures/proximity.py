@@ -25,8 +25,10 @@ UNKNOWN_KM = 40_000.0
 
 _PAIR = ["end_yr", "origin", "destination"]
 _INTENSITY = """
-    coalesce(try_divide(partners[destination].sold + partners[destination].bought,
-                        if(partners[destination].sold > 0, exports + other.to_suppliers, one_way)), 0)
+    coalesce(
+        try_divide(partners[destination].sold + partners[destination].bought,
+                   if(partners[destination].sold > 0, exports + other.to_suppliers, one_way)),
+        0)
 """
 
 
@@ -68,7 +70,8 @@ def proximities(trade: PeriodTrade, countries: DataFrame) -> DataFrame:
     pairwise = (
         _with_other_countries(traders, "to_suppliers", "capital")
         .withColumn("km", _km())
-        .selectExpr(*_PAIR, f"stack(2, 'intensity', {_INTENSITY}, 'distance', km) (measure, weight)")
+        .withColumn("intensity", F.expr(_INTENSITY))
+        .selectExpr(*_PAIR, "stack(2, 'intensity', intensity, 'distance', km) AS (measure, weight)")
         .where("weight IS NOT NULL")
     )
     return pairwise.unionByName(similarities(trade).withColumnRenamed("similarity", "weight"))
@@ -110,7 +113,7 @@ def _km() -> Column:
 
 
 def _with_other_countries(countries: DataFrame, *columns: str) -> DataFrame:
-    """Each country's row of its period's matrix: every ``destination``, its columns in ``other``."""
+    """Each country's row of its period's matrix: every ``destination``, described by ``other``."""
     other = f"struct(origin AS code, {', '.join(columns)})"
     return (
         countries.selectExpr("*", f"collect_list({other}) OVER (PARTITION BY end_yr) AS others")
@@ -139,7 +142,8 @@ def _entries(trade: PeriodTrade, measures: Sequence[str]) -> DataFrame:
     if "imports" in measures:
         entries.append(trade.imports.selectExpr("'imports'", "*"))
     if set(measures) != {"rca"}:
-        entries.append(trade.bilateral.selectExpr(by_partner).where(F.col("measure").isin(*measures)))
+        partners = trade.bilateral.selectExpr(by_partner)
+        entries.append(partners.where(partners.measure.isin(*measures)))
     return reduce(DataFrame.union, entries).toDF("measure", "country", "item", "value")
 
 

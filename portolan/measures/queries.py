@@ -102,7 +102,8 @@ def neighbour_rank_vectors(
     """Per country and product, its neighbours' ranks in one period, by default the latest."""
     data = Dataset(spark, data_dir)
     period = Periods.latest(year_span(data.flows)) if end_yr is None else Periods([end_yr])
-    return Neighbourhood.of(PeriodTrade(data.flows, period), data.countries).vectors().drop("end_yr")
+    neighbourhood = Neighbourhood.of(PeriodTrade(data.flows, period), data.countries)
+    return neighbourhood.vectors().drop("end_yr")
 
 
 def _rolling_trade(spark: SparkSession, data_dir: str) -> PeriodTrade:

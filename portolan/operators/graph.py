@@ -20,7 +20,8 @@ def neighbourhoods(links: DataFrame, graph: str) -> DataFrame:
     The column ``graph`` tells graphs apart.
     """
     ends = "explode(array(origin, destination))"
-    pairs = links.selectExpr("*", f"{ends} AS code").selectExpr(graph, "code", f"{ends} AS other_code")
+    from_each_end = links.selectExpr("*", f"{ends} AS code")
+    pairs = from_each_end.selectExpr(graph, "code", f"{ends} AS other_code")
     return pairs.distinct()
 
 

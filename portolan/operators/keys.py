@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` per key. Hot keys shrink before the shuffle."""
     others = (name for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*(F.expr(f"max_by({name}, {order}) AS {name}") for name in others))
+    latest = (F.expr(f"max_by({name}, {order}) AS {name}") for name in others)
+    return rows.groupBy(*key).agg(*latest)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.batches import as_lists, flat_values, keyed_batch, row_of_elements, split_batch
+from portolan.operators.batches import (
+    as_lists,
+    flat_values,
+    keyed_batch,
+    row_of_elements,
+    split_batch,
+)
 from portolan.operators.sizing import task_count
 
 FAN_IN = 128
@@ -27,9 +33,10 @@ def item_vectors(
     entries: DataFrame, group: Sequence[str], member: str, item: str, value: str
 ) -> DataFrame:
     """One row per group and item, with the parallel arrays ``members`` and ``values``."""
+    # Collecting sorts by the grouping key, and a sort is fastest with the most varied column first.
     return (
         entries.repartition(task_count(entries), item)
-        .groupBy(*group, item)
+        .groupBy(item, *group)
         .agg(F.expr(f"collect_list(struct({member} AS member, {value} AS value)) AS cells"))
         .selectExpr(*group, item, "cells.member AS members", "cells.value AS values")
     )

@@ -115,12 +115,14 @@ def _cell_blocks(
 
     grid = materialize(parts(visitors, "rows").join(parts(residents, "columns"), "cell"))
 
-    def in_blocks(rows: DataFrame, own: str, every: str) -> DataFrame:
-        place = f"pmod(xxhash64(id), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) {every}"
-        placed = rows.join(grid, "cell").selectExpr("*", *place)
-        return placed.selectExpr("*", f"(row * columns + column) * {MAX_PIVOTS} + cell AS block")
-
-    return in_blocks(visitors, "row", "column"), in_blocks(residents, "column", "row")
+    block = f"(grid_row * columns + grid_column) * {MAX_PIVOTS} + cell AS block"
+    visitors = visitors.join(grid, "cell").selectExpr(
+        "*", "pmod(xxhash64(id), rows) AS grid_row", "explode(sequence(0, columns - 1)) grid_column"
+    )
+    residents = residents.join(grid, "cell").selectExpr(
+        "*", "pmod(xxhash64(id), columns) AS grid_column", "explode(sequence(0, rows - 1)) grid_row"
+    )
+    return visitors.selectExpr("*", block), residents.selectExpr("*", block)
 
 
 def _without_surplus_twins(vectors: DataFrame, count: int) -> DataFrame:
@@ -171,7 +173,8 @@ def _visits_needed(
     )
     if not len(truth):
         return 1
-    neighbours = dense_block(*(truth[name].combine_chunks() for name in ("members", "values")), axis)
+    sparse = (truth[name].combine_chunks() for name in ("members", "values"))
+    neighbours = dense_block(*sparse, axis)
     home = (neighbours @ pivots.T).argmax(axis=1)
     closeness = (trial.matrix @ pivots.T)[trial.ids.searchsorted(truth["id"])]
     visits = (closeness >= np.take_along_axis(closeness, home[:, None], axis=1)).sum(axis=1)

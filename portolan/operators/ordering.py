@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.operators.binning import with_bin
-from portolan.operators.sizing import array_literal
+from portolan.operators.sizing import array_literal, task_count
 from portolan.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.portolan.sliceRows"
-SLICE_ROWS = 500_000
+SLICE_ROWS = 200_000
+SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 
@@ -32,7 +33,7 @@ def cut_points(rows: DataFrame, group: Sequence[str], key: str) -> list:
     if rows.groupBy(*group).count().where(f"count > {slice_rows}").isEmpty():
         return []
     total = rows.count()
-    slices = min(math.ceil(total / slice_rows), MAX_SLICES)
+    slices = min(max(math.ceil(total / slice_rows), SLICES_PER_TASK * task_count(rows)), MAX_SLICES)
     sample = rows.select(key).dropna().sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
     values = sorted(sample.toArrow().column(0).to_pylist())
     return sorted(set(values[:: max(1, len(values) // slices)]))
@@ -58,27 +59,30 @@ def with_running_totals(
     with_cuts = rows.withColumn("_cuts", array_literal(cuts, rows.schema[key].dataType))
     sliced = materialize(with_bin(with_cuts, "_slice", "_cuts", key, len(cuts)).drop("_cuts"))
     slice_sums = sliced.groupBy(*group, "_slice").agg(
-        *(F.expr(f"sum({weight}) AS _{name}") for name, weight in weights.items())
+        *(F.expr(f"sum({weight}) AS slice_{name}") for name, weight in weights.items())
     )
-    slice_weights = {f"_{name}": f"_{name}" for name in weights}
-    # Structs compare null fields as equal, so a null group key finds its slice totals.
+    slice_weights = {f"slice_{name}": f"slice_{name}" for name in weights}
+    offsets = _window_totals(slice_sums, group, "_slice", slice_weights, descending)
+
+    # Structs compare null fields as equal, so a null group key finds its slice too.
     part = F.struct(*group, "_slice")
-    offsets = (
-        _window_totals(slice_sums, group, "_slice", slice_weights, descending)
-        .withColumn("_part", part)
-        .drop(*group, "_slice")
-    )
     sliced = sliced.withColumn("_part", part)
-
-    def completed(part_rows: DataFrame, before: str, tied: str) -> DataFrame:
-        sums = (f"{before} AS {{0}}_before", f"{tied} AS {{0}}_tied", "_{0}_total AS {0}_total")
-        added = [template.format(name) for name in weights for template in sums]
-        return part_rows.join(offsets, "_part").selectExpr(*rows.columns, *added)
-
+    offsets = materialize(offsets.withColumn("_part", part).drop(*group, "_slice"))
     between = _window_totals(sliced.where("_slice % 2 = 0"), ["_part"], key, weights, descending)
     on_cuts = sliced.where("_slice % 2 = 1")
-    return completed(between, "_{0}_before + {0}_before", "{0}_tied").unionByName(
-        completed(on_cuts, "_{0}_before", "_{0}_tied")
+
+    # Rows on a cut point have no sums of their own: they tie with their whole slice.
+    added = []
+    for name in weights:
+        added += [
+            f"slice_{name}_before + coalesce({name}_before, 0) AS {name}_before",
+            f"coalesce({name}_tied, slice_{name}_tied) AS {name}_tied",
+            f"slice_{name}_total AS {name}_total",
+        ]
+    return (
+        between.join(offsets, "_part", "left")
+        .unionByName(on_cuts.join(offsets, "_part", "left"), allowMissingColumns=True)
+        .selectExpr(*rows.columns, *added)
     )
 
 

@@ -9,7 +9,7 @@ T = TypeVar("T")
 
 
 class Shared(Generic[T]):
-    """A small read-only object for all tasks. Its class travels along, unlike in a plain broadcast."""
+    """A small read-only object for all tasks. Unlike in a plain broadcast, its class goes along."""
 
     def __init__(self, spark: SparkSession, value: T):
         self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))

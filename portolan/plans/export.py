@@ -8,7 +8,13 @@ from portolan.operators.keys import draw
 from portolan.operators.sizing import broadcast_if_small
 from portolan.sources.folders import Folder, replacing
 from portolan.sources.tsv import tsv_reader, tsv_writer
-from portolan.warehouse.mirror import FLOW_COLUMNS, FLOW_KEY, LoadScope, reconcile, reconcile_with_iso
+from portolan.warehouse.mirror import (
+    FLOW_COLUMNS,
+    FLOW_KEY,
+    LoadScope,
+    reconcile,
+    reconcile_with_iso,
+)
 
 MAX_ROWS = 50_000_000
 SAMPLE_ROWS = 1000

@@ -11,6 +11,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -15,7 +15,7 @@ _DIALECT = {
 
 # Spark reads an empty field as null whatever the null marker is. With the default marker it would
 # do the same to the quoted empty text, so the marker is set to a Unicode non-character.
-_NO_NULL_MARKER = "￿"
+_NO_NULL_MARKER = "\uffff"
 
 
 def tsv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -86,11 +86,11 @@ def export_discoveries(
     lasts = f"(yr, i) -> get(seen, i + {lasting - 1}) = yr + {lasting - 1}"
     ends_quiet = f"(yr, i) -> yr <= discovery_yr AND (i = 0 OR yr - get(seen, i - 1) > {quiet})"
     pairs = (
-        flows.groupBy("origin", "cmd")
+        flows.groupBy("cmd", "origin")
         .agg(F.expr("min(yr) AS first_seen"), F.expr(f"{export_years} AS seen"))
         .selectExpr("*", f"get(filter(seen, {lasts}), 0) AS discovery_yr")
         .selectExpr(
-            "* EXCEPT (seen)",
+            *("origin", "cmd", "first_seen", "discovery_yr"),
             f"discovery_yr + {lasting - 1} AS confirmed_yr",
             "size(filter(seen, yr -> yr < discovery_yr)) AS earlier_export_years",
             f"array_max(filter(seen, {ends_quiet})) - {quiet} AS quiet_from",

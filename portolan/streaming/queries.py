@@ -21,7 +21,8 @@ def stream_dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed report once, although restarts and retries delivered it again."""
     reports = replay(spark, data_dir, "trade_reports")
     passed = live.distinct_reports(scratch_folder(spark, "live"), reports).catch_up()
-    return passed.select("file_name", "rt_code", "pt_code", "cmd_code", "period_code", "trade_value")
+    shown = ["file_name", "rt_code", "pt_code", "cmd_code", "period_code", "trade_value"]
+    return passed.select(shown)
 
 
 def stream_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,15 +115,21 @@ def reconcile(
 
 def reconcile_with_iso(reports: DataFrame, scope: LoadScope = LoadScope()) -> DataFrame:
     """The reconciled flows with the ISO texts of the report that supplied the value."""
-    isos = "if(is_import, array(pt_iso, rt_iso), array(rt_iso, pt_iso))"
-    return settle(latest_by_side(usable_reports(reports, scope), isos=isos)).selectExpr(
-        "origin",
-        "coalesce(importer_isos, exporter_isos)[0] AS origin_iso",
-        "destination",
-        "coalesce(importer_isos, exporter_isos)[1] AS destination_iso",
-        "yr",
-        "trade_value",
-        "cmd",
+    decisive = "max(struct(is_import, report_id, trade_value, rt_iso, pt_iso)) AS report"
+    return (
+        usable_reports(reports, scope)
+        .groupBy("cmd", "origin", "destination", "yr")
+        .agg(F.expr(decisive))
+        .where("report.trade_value != 0")
+        .selectExpr(
+            "origin",
+            "if(report.is_import, report.pt_iso, report.rt_iso) AS origin_iso",
+            "destination",
+            "if(report.is_import, report.rt_iso, report.pt_iso) AS destination_iso",
+            "yr",
+            "report.trade_value",
+            "cmd",
+        )
     )
 
 
@@ -131,11 +137,14 @@ def outcomes_by_file(reports: DataFrame, scope: LoadScope = LoadScope()) -> Data
     """How many reports of each file, and how much value, the load keeps or drops for each reason.
 
     All usable reports are first booked as 'superseded'. The winners of each flow are then booked
-    over to their own outcome, so no step has to look at all reports of a flow together.
+    over to their own outcome, so no step has to look at all reports of a flow together. Files go by
+    the hash of their name meanwhile, because Spark aggregates numbers much faster than texts.
     """
+    file = "xxhash64(file_name)"
     failures = [F.when(~passed, name) for name, passed in requirements(scope).items()]
     booked = orient(reports, "annual").select(
         "file_name",
+        F.expr(f"{file} AS file"),
         F.coalesce(*failures, F.lit("superseded")).alias("outcome"),
         F.expr("1 AS reports"),
         F.expr("coalesce(trade_value, 0) AS value"),
@@ -148,14 +157,18 @@ def outcomes_by_file(reports: DataFrame, scope: LoadScope = LoadScope()) -> Data
             exporter_file, CASE WHEN importer_file IS NOT NULL THEN 'mirrored'
                                 WHEN exporter_value = 0 THEN 'zero'
                                 ELSE 'kept' END, 1, exporter_value
-        ) AS (file_name, outcome, reports, value)
+        ) AS (file, outcome, reports, value)
     """
-    winners = latest_by_side(usable_reports(reports, scope), file="file_name")
+    winners = latest_by_side(usable_reports(reports, scope), file=file).selectExpr(transfers)
     return (
-        booked.unionByName(winners.selectExpr(transfers).where("file_name IS NOT NULL"))
-        .groupBy("file_name", "outcome")
-        .agg(F.expr("sum(reports) AS reports"), F.expr("sum(reports * value) AS total_value"))
+        booked.unionByName(winners.where("file IS NOT NULL"), allowMissingColumns=True)
+        .groupBy("file", "file_name", "outcome")
+        .agg(F.expr("sum(reports) AS reports"), F.expr("sum(reports * value) AS value"))
+        .withColumn("file_name", F.expr("max(file_name) OVER (PARTITION BY file)"))
+        .groupBy("file", "file_name", "outcome")
+        .agg(F.expr("sum(reports) AS reports"), F.expr("sum(value) AS total_value"))
         .where("reports > 0")
+        .drop("file")
     )
 
 

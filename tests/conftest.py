@@ -46,6 +46,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "5",
+            # On tables this small, optimizing the generated code costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -68,7 +71,8 @@ def rough_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
         size = len(rows)
         for column in sorted(set(rows.column_names) - set(NEVER_NULL.get(name, "").split())):
             if name in NEVER_NULL:
-                holed = rows[column].take(pa.array(np.arange(size), mask=random.random(size) < 0.03))
+                holes = random.random(size) < 0.03
+                holed = rows[column].take(pa.array(np.arange(size), mask=holes))
                 rows = rows.set_column(rows.column_names.index(column), column, holed)
         repeats = random.choice(size, size // 10 if name in MAY_REPEAT else 0)
         order = random.permutation(np.append(np.arange(size), repeats))

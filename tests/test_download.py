@@ -151,7 +151,8 @@ def test_missing_runs_end_at_codes_that_are_not_expected(spark):
 
 
 def test_a_value_in_another_field_or_file_is_no_copy(spark):
-    contents = [{"cst_code": "x"}, {"cst_desc": "x"}, {"cst_code": ""}, {}, {}, {"file_name": "b"}, {}]
+    contents = [{"cst_code": "x"}, {"cst_desc": "x"}, {"cst_code": ""}]
+    contents += [{}, {}, {"file_name": "b"}, {}]
     rows = [{"report_id": 10 * n, "file_name": "a"} | fields for n, fields in enumerate(contents)]
     repeats = audit.repeated_rows(table(spark, "trade_reports", rows))
     assert rows_of(repeats) == [(40, "a", 4, 30, 2), (60, "a", 5, 30, 3)]

@@ -39,7 +39,8 @@ def test_a_failed_publication_changes_nothing(published):
 
 
 def test_map_codes_and_publication_thresholds(spark, rough):
-    rows = [(1, 4, 1, 0.001), (1, 842, 1, 0.0), (2, 1234, 1, 0.005), (2, 757, 1, 0.006), (2, 4, 1, None)]
+    rows = [(1, 4, 1, 0.001), (1, 842, 1, 0.0)]
+    rows += [(2, 1234, 1, 0.005), (2, 757, 1, 0.006), (2, 4, 1, None)]
     scores = table(spark, "target_no int, origin bigint, cmd bigint, proba_pred double", rows)
     named = release.for_publication(scores, rough.countries, rough.products)
     assert rows_of(named, "target_no", "origin", "published", "cmd_name") == [
@@ -54,7 +55,8 @@ def test_map_codes_and_publication_thresholds(spark, rough):
 def test_only_targets_with_candidates_are_forecast_anew(spark, rough, published):
     rows = training_rows(spark).where("target_no = 2 OR new_export IS NOT NULL")
     scores = forecast_and_publish(published, rows, rough.countries, rough.products)
-    assert rows_of(scores.groupBy("target_no", "ctry_code", "origin").count()) == [(2, 842, "840", 300)]
+    sizes = scores.groupBy("target_no", "ctry_code", "origin").count()
+    assert rows_of(sizes) == [(2, 842, "840", 300)]
     new = rows_of(scores.where("published"), *published.read().columns)
     assert new and rows_of(published.read()) == [*OLD[:2], *new]
 

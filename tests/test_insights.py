@@ -1,5 +1,7 @@
 """Complexity, market reach and similar products against direct computations."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 
@@ -21,7 +23,8 @@ def reflect_step_by_step(links: pd.DataFrame) -> pd.DataFrame:
     steps = [(z_scores(diversity), z_scores(ubiquity))]
     for _ in range(19):
         countries, products = steps[-1]
-        steps.append((z_scores(matrix @ products / diversity), z_scores(countries @ matrix / ubiquity)))
+        means = matrix @ products / diversity, countries @ matrix / ubiquity
+        steps.append(tuple(map(z_scores, means)))
     sides = {"country": (diversity, steps[18][0]), "product": (ubiquity, steps[19][1])}
     return pd.concat({kind: pd.concat(side, axis=1) for kind, side in sides.items()})
 
@@ -44,14 +47,16 @@ def test_complexity_where_everyone_is_alike_or_alone(spark):
     islands = [(2, 1, 1), (2, 1, 2), (2, 2, 3)]
     rows = [*ring, *islands, (3, 5, 5)]
     links = table(spark, "end_yr int, origin bigint, cmd bigint", rows)
-    assert_reflections(complexity_scores(links.selectExpr("*", "true has_advantage")), links.toPandas())
+    advantage = links.selectExpr("*", "true AS has_advantage")
+    assert_reflections(complexity_scores(advantage), links.toPandas())
 
 
 def test_market_reach_is_within_a_few_percent(spark, medium_dir):
     counts = "count(*), count(DISTINCT cmd), count(DISTINCT (cmd, destination))"
     flows = definitions.statement("period_flows")
-    exact = sql(f"SELECT end_yr, origin, {counts} FROM ({flows}) GROUP BY ALL ORDER BY ALL", medium_dir)
-    found, exact = np.array(rows_of(queries.approx_market_reach(spark, medium_dir))), exact.to_pandas()
+    statement = f"SELECT end_yr, origin, {counts} FROM ({flows}) GROUP BY ALL ORDER BY ALL"
+    exact = sql(statement, medium_dir).to_pandas()
+    found = np.array(rows_of(queries.approx_market_reach(spark, medium_dir)))
     np.testing.assert_array_equal(found[:, :3], exact.to_numpy()[:, :3])
     np.testing.assert_allclose(found[:, 3:], exact.to_numpy()[:, 3:], rtol=0.04)
 
@@ -68,8 +73,10 @@ def test_similar_products_are_the_closest_five(spark, medium_dir):
 
 
 def test_peers_include_both_bounds_across_bands(spark):
-    incomes = dict(enumerate([0.0, -1.0, None, *(1.07**n for n in range(60)), 100, 150, 250, 250.1]))
+    ladder = [1.07**n for n in range(60)]
+    incomes = dict(enumerate([0.0, -1.0, None, *ladder, 100, 150, 250, 250.1]))
     frame = table(spark, "origin int, income_per_head double", incomes.items())
     earning = {code: income for code, income in incomes.items() if income and income > 0}
-    expected = [(a, b) for a, x in earning.items() for b, y in earning.items() if 1.5 * x <= y <= 2.5 * x]
+    pairs = product(earning.items(), repeat=2)
+    expected = [(a, b) for (a, own), (b, other) in pairs if 1.5 * own <= other <= 2.5 * own]
     assert rows_of(peers.richer_peers(frame)) == expected

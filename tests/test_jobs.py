@@ -24,10 +24,12 @@ def test_a_refresh_goes_on_from_the_stage_that_failed(spark, rough, rough_dir, s
 
     appended = defined("load_trade_flows", rough_dir).num_rows
     assert store.flows.read().count() == rough.flows.count() + appended
-    candidates = rows_of(store.training_rows().where("new_export IS NULL"), "target_no", "origin", "cmd")
+    unlabelled = store.training_rows().where("new_export IS NULL")
+    candidates = rows_of(unlabelled, "target_no", "origin", "cmd")
     assert candidates and rows_of(scores, "target_no", "ctry_code", "cmd") == candidates
     assert scores.where("NOT coalesce(proba_pred BETWEEN 0 AND 1, false)").isEmpty()
-    assert rows_of(store.forecast.read()) == rows_of(scores.where("published"), *rough.forecasts.columns)
+    published = rows_of(scores.where("published"), *rough.forecasts.columns)
+    assert rows_of(store.forecast.read()) == published
     assert publish.read_networks(store.networks).count() == 6
 
     monkeypatch.setattr(publish, "forecast_and_publish", stop)

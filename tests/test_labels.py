@@ -1,7 +1,8 @@
 """Discovery labels against a year-by-year reading of every possible history."""
 
+import re
 from collections import defaultdict
-from itertools import groupby, product
+from itertools import product
 
 import pytest
 
@@ -12,9 +13,8 @@ from tests.helpers import rows_of, table
 
 def expected_labels(history: str, rule: DiscoveryRule) -> list[tuple[int, int]]:
     """The (year, label) pairs of one history, with years counted from 0."""
-    runs = [(digit, [yr for yr, _ in run]) for digit, run in groupby(enumerate(history), lambda y: y[1])]
-    quiet = [run[rule.quiet_years - 1] for d, run in runs if d == "0" and len(run) >= rule.quiet_years]
-    lasting = [run[0] for digit, run in runs if digit == "1" and len(run) >= rule.lasting_years]
+    quiet = [run.end() - 1 for run in re.finditer("0" * rule.quiet_years, history)]
+    lasting = [run.start() for run in re.finditer("1" * rule.lasting_years, history)]
     last = lasting[0] if lasting else len(history) - rule.lasting_years
     if not quiet or quiet[0] >= last:
         return []
@@ -63,9 +63,11 @@ def test_all_histories(spark, years, rule):
 
 def test_a_panel_of_more_years_than_a_word_has_bits(spark):
     flows = [(1, 2, 7, yr, 101) for yr in (1950, 2012, 2013, 2019)]
-    flows += [(1, 2, 7, 2000, 100), (1, 3, 7, 2000, 100), (9, 2, 7, 2000, 500), (1, 2, 8, 2000, 500)]
+    flows += [(1, 2, 7, 2000, 100), (1, 3, 7, 2000, 100)]
+    flows += [(9, 2, 7, 2000, 500), (1, 2, 8, 2000, 500)]
     years, present = range(1950, 2020), panels.shipments(table(spark, "trade_flows", flows))
-    countries, products = table(spark, "code bigint", [(1,), (2,)]), table(spark, "code bigint", [(7,)])
+    countries = table(spark, "code bigint", [(1,), (2,)])
+    products = table(spark, "code bigint", [(7,)])
     panel = panels.as_flags(panels.presence_panel(present, countries, products, years), years)
     exported = [int(yr in (1950, 2012, 2013, 2019)) for yr in years]
     assert rows_of(panel) == [(1, 7, 1950, exported), (2, 7, 1950, [0] * 70)]

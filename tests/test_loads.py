@@ -61,9 +61,11 @@ def test_fuels_are_recognised_at_the_level_of_the_load(spark):
     ("level", "code", "name"), [(2, 1, "Animals"), (4, 101, "Horses - live"), (6, 10101, "Ponies")]
 )
 def test_products_load_once_at_any_level(spark, store, level, code, name):
+    entries = table(spark, "product_codes", CLASSIFICATION[:3])
     for _ in range(2):
-        load.load_products(store, table(spark, "product_codes", CLASSIFICATION[:3]), level)
-    assert rows_of(store.products.read()) == [(code, name, 1, "Animals", "Animals & animal products")]
+        load.load_products(store, entries, entries, level)
+    section = "Animals & animal products"
+    assert rows_of(store.products.read()) == [(code, name, 1, "Animals", section)]
 
 
 def test_countries_load_once_and_survive_as_json(rough, rough_dir, store):

@@ -26,7 +26,8 @@ def capitals(spark, places):
 
 
 def test_periods_span_years_without_flows_and_years_of_only_negative_ones(spark):
-    flows = table(spark, "trade_flows", [(1, 2, 3, 2000, -5), (1, 2, 3, 2004, 7), (1, 2, 3, 2005, 1)])
+    values = {2000: -5, 2004: 7, 2005: 1}
+    flows = table(spark, "trade_flows", [(1, 2, 3, yr, value) for yr, value in values.items()])
     assert year_span(flows) == range(2000, 2006)
     totals = revealed_advantage(PeriodTrade.rolling(flows))
     assert rows_of(totals, "end_yr", "trade_value", "rca") == [(2004, 7, 1.0), (2005, 8, 1.0)]
@@ -63,7 +64,7 @@ def test_import_shares_of_countries_that_do_not_export(spark, pooled, expected):
 
 def test_a_country_without_imports_resembles_nobody(spark):
     trade = trade_of(spark, [(1, 2, 10, 3), (1, 2, 11, 4), (1, 3, 10, 9)])
-    pairs = rows_of(proximity.similarities(trade, ["imports"]), "origin", "destination", "similarity")
+    pairs = rows_of(proximity.similarities(trade, ["imports"]).drop("end_yr", "measure"))
     assert len(pairs) == 9
     assert [pair for pair in pairs if pair[2]] == [(2, 3, approx(0.6)), (3, 2, approx(0.6))]
 
@@ -96,7 +97,8 @@ def _assert_close_and_ordered(rows) -> None:
 
 
 def test_estimated_ranks_of_real_flows(spark, rough_dir):
-    exact = defined("rca_scaled_ranks", rough_dir).to_pandas().rename(columns={"scaled_rank": "exact"})
+    exact = defined("rca_scaled_ranks", rough_dir).to_pandas()
+    exact = exact.rename(columns={"scaled_rank": "exact"})
     estimated = queries.approx_rca_ranks(spark, rough_dir).toPandas()
     assert len(estimated) == defined("rca_by_period", rough_dir).num_rows
     _assert_close_and_ordered(estimated.merge(exact))

@@ -4,6 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pytest import approx
 
 from portolan.dataset import Dataset
@@ -43,12 +46,13 @@ def boost_by_exhaustive_search(features, labels, settings: Boosting) -> np.ndarr
     for _ in range(settings.trees):
         gradient, weight = sigmoid(margins) - labels, sigmoid(margins) * sigmoid(-margins)
         for rows in leaves(np.arange(len(labels)), settings.depth):
-            margins[rows] -= settings.rate * gradient[rows].sum() / (weight[rows].sum() + settings.l2)
+            step = gradient[rows].sum() / (weight[rows].sum() + settings.l2)
+            margins[rows] -= settings.rate * step
     return margins
 
 
 @pytest.mark.parametrize("block_rows", [10_000, 250])
-def test_forests_equal_exhaustive_search_in_one_block_or_many(spark, setting, monkeypatch, block_rows):
+def test_forests_equal_exhaustive_search(spark, setting, monkeypatch, block_rows):
     random = np.random.default_rng(5)
     features = random.integers(6, size=(2, 600, 3)).astype(float)
     labels = (random.random((2, 600)) < sigmoid(features[..., 0] * features[..., 1] / 3 - 3)) * 1
@@ -63,6 +67,19 @@ def test_forests_equal_exhaustive_search_in_one_block_or_many(spark, setting, mo
         np.testing.assert_allclose(forests[model].margin(features[model]), expected, atol=1e-9)
 
 
+def test_forests_rank_as_well_as_those_of_spark_ml(spark, medium_dir):
+    rows = labelled(Dataset(spark, medium_dir).training_rows).where("target_no = 1")
+    early, late = rows.where("yr < 2010"), rows.where("yr >= 2010")
+    ours = train(early, calibrate=False, settings=Boosting(trees=15)).score(late)
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        GBTClassifier(labelCol="new_export", maxIter=15, maxDepth=4, subsamplingRate=0.8, seed=42),
+    ]
+    both = Pipeline(stages=stages).fit(early).transform(ours)
+    labels, own, theirs = zip(*both.select("new_export", "proba_pred", "probability").collect())
+    assert pairwise_auc(labels, own) > pairwise_auc(labels, [pair[1] for pair in theirs]) - 0.01
+
+
 def test_each_tree_sees_its_own_share_of_the_rows():
     tickets = np.random.default_rng(6).integers(2**32, size=20_000, dtype=np.uint32)
     zeros = np.zeros(len(tickets))
@@ -122,7 +139,8 @@ def test_a_constant_feature_has_no_importance(spark):
     ranking = evaluation.feature_ranking(labelled(training_rows(spark)), QUICK).toPandas()
     for _, own in ranking.set_index("feature").groupby("target_no"):
         assert own.importance.sum() == approx(1) and sorted(own.place) == list(range(1, 9))
-        assert (own.place["rca"], own.importance["cmd_average"], own.train_rows.max()) == (1, 0, 900)
+        assert (own.place["rca"], own.importance["cmd_average"]) == (1, 0)
+        assert set(own.train_rows) == {900}
 
 
 def test_scores_beat_the_best_single_feature_and_are_calibrated(spark, data_root, tmp_path):
@@ -138,14 +156,16 @@ def test_scores_beat_the_best_single_feature_and_are_calibrated(spark, data_root
         for point in points[points.target_no == target].itertuples():
             assert point.cutoff == own.proba_pred[own.proba_pred < point.threshold].max()
             flagged = (own.proba_pred >= point.cutoff).groupby(own.new_export).mean()
-            assert (point.fpr, point.tpr, point.positives) == approx((*flagged, own.new_export.sum()))
+            assert (point.fpr, point.tpr) == approx(tuple(flagged))
+            assert point.positives == own.new_export.sum()
     curve = spark.read.parquet(str(tmp_path / "curve"))
     assert curve.count() == len(cases.drop_duplicates(["target_no", "proba_pred"]))
 
 
 def test_probabilities_add_up_to_the_discoveries_of_the_training_years(spark, data_root):
     rows = labelled(Dataset(spark, str(data_root / "sf0.1")).training_rows)
-    totals = train(with_folds(rows)).score(rows).groupBy("target_no").sum("proba_pred", "new_export")
+    scores = train(with_folds(rows)).score(rows)
+    totals = scores.groupBy("target_no").sum("proba_pred", "new_export")
     for _, predicted, observed in rows_of(totals):
         assert predicted == approx(observed, rel=0.02)
 
@@ -160,7 +180,8 @@ def test_learning_curve_has_nested_sizes_and_rises(spark):
     curve = evaluation.learning_curve(labelled(rows), QUICK).orderBy("percent").toPandas()
     assert Counter(curve.target_no) == {1: 10} and set(curve.labelled_rows) == {900}
     np.testing.assert_allclose(curve.train_size, curve.percent * 6)
-    assert curve.test_auc_mean.iloc[0] < curve.test_auc_mean.iloc[-1] < curve.train_auc_mean.iloc[-1]
+    smallest, largest = curve.iloc[0], curve.iloc[-1]
+    assert smallest.test_auc_mean < largest.test_auc_mean < largest.train_auc_mean
 
 
 def test_metrics_of_five_cases_and_of_one_class(spark):

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from portolan.operators import graph, keys, matrices, ordering, sizing
 from portolan.operators.binning import with_bin
@@ -93,7 +92,8 @@ def test_summed_gram_parts_equal_the_matrix_product(spark, fan_in):
     dense = random.random((60, 9)) * (random.random((60, 9)) < 0.15)
     entries = [(0, 10 * int(m), int(i), dense[i, m]) for i, m in zip(*np.nonzero(dense))]
     frame = table(spark, "g int, member bigint, item bigint, value double", entries)
-    parts = matrices.gram_parts(matrices.item_vectors(frame, ["g"], "member", "item", "value"), ["g"])
+    vectors = matrices.item_vectors(frame, ["g"], "member", "item", "value")
+    parts = matrices.gram_parts(vectors, ["g"])
     total = matrices.sum_matrices(parts, ["g"], matrices.as_part, matrices.PART_SCHEMA, fan_in)
     (row,) = total.collect()
     assert row.members == list(range(0, 90, 10))
@@ -137,5 +137,5 @@ def test_nearest_neighbours_with_a_third_of_the_vectors_alike(spark, block_rows,
 
 
 def test_repeat_along_needs_no_join(spark):
-    repeated = sizing.repeat_along(spark.range(2), spark.range(3).select(F.col("id").alias("n")), "n")
+    repeated = sizing.repeat_along(spark.range(2), spark.range(3).toDF("n"), "n")
     assert rows_of(repeated) == [(row, n) for row in range(2) for n in range(3)]

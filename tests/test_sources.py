@@ -108,14 +108,18 @@ def test_archived_lines_are_restored_in_order(spark, folder):
 def test_country_list_keeps_the_code_na(spark, tmp_path):
     path = tmp_path / "countries.csv"
     path.write_text(
-        'Code,Name,Full,Short,Notes,ISO2,ISO3,From,To\r\n5,"Ré, ""Upper"" ",x,x,NULL,NA,XNA,1990,NULL\r\n'
+        "Code,Name,Full,Short,Notes,ISO2,ISO3,From,To\r\n"
+        '5,"Ré, ""Upper"" ",x,x,NULL,NA,XNA,1990,NULL\r\n'
     )
     found = lookups.read_country_list(spark, str(path))
     assert rows_of(found) == [(5, 'Ré, "Upper" ', "x", "x", None, "NA", "XNA", "1990", None)]
 
 
 def test_classification_accepts_title_or_text(spark, tmp_path):
-    entries = [{"id": "01", "parent": "#", "title": "a"}, {"id": "0101", "parent": "01", "text": "b"}]
+    entries = [
+        {"id": "01", "parent": "#", "title": "a"},
+        {"id": "0101", "parent": "01", "text": "b"},
+    ]
     (tmp_path / "codes.json").write_text(json.dumps({"results": entries}, indent=2))
     found = lookups.read_classification(spark, str(tmp_path))
     assert rows_of(found) == [("01", "#", "a"), ("0101", "01", "b")]
@@ -196,7 +200,8 @@ def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: "hdfs:///shared"}, sparkContext=cluster)
+    settings = {scratch.CHECKPOINT_SETTING: "hdfs:///shared"}
+    named = SimpleNamespace(conf=settings, sparkContext=cluster)
     assert scratch.shared_root(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=cluster))

@@ -62,7 +62,9 @@ def test_a_batch_that_is_stored_twice_counts_once(folder, monkeypatch):
     assert rows_of(failed.catch_up()) == [("?a", "1 to 2", "f", 2, 1, 3)]
 
 
-def test_a_copy_is_recognised_after_a_restart(folder):
+@pytest.mark.parametrize("local", [True, False], ids=["state on the heap", "state on disk"])
+def test_a_copy_is_recognised_after_a_restart(folder, monkeypatch, local):
+    monkeypatch.setattr("portolan.streaming.tables.is_local", lambda _: local)
     feed = Feed(folder, "trade_reports")
     reports = live.distinct_reports(folder / "live", feed.stream())
     feed.add(report(1, "imports", 1, 2, 5), {"report_id": 2, "file_name": "empty"})
@@ -74,10 +76,11 @@ def test_a_copy_is_recognised_after_a_restart(folder):
 def test_late_years_make_move_and_withdraw_a_discovery(folder):
     feed = Feed(folder, "trade_flows")
     discoveries = live.export_discoveries(folder / "live", feed.stream())
+    too_small = (1, 2, 7, 2003, 100)
     steps = [
         ([(1, 2, 7, yr, 500) for yr in (2006, 2007, 2008)], []),
         ([(9, 2, 8, 2001, -1)], [(1, 7, 2006, 2008, 0)]),
-        ([(1, 2, 7, 2005, 101), (1, 2, 7, 2001, 500), (1, 2, 7, 2003, 100)], [(1, 7, 2005, 2007, 1)]),
+        ([(1, 2, 7, 2005, 101), (1, 2, 7, 2001, 500), too_small], [(1, 7, 2005, 2007, 1)]),
         ([(1, 3, 7, 2003, 500)], []),
     ]
     for arrivals, expected in steps:
