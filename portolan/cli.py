@@ -260,8 +260,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{query.__doc__.splitlines()[0]}")
+        purposes = {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}
+        print("\n".join(f"{name:32}{purpose}" for name, purpose in purposes.items()))
         return
     result = COMMANDS[args.command][0](spark or build_session(), args)
     if result is not None and args.output:

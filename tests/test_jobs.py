@@ -4,14 +4,17 @@ import pytest
 
 from portolan import cli
 from portolan.catalog import QUERIES
+from portolan.discovery.features import FEATURE_SCHEMA
 from portolan.plans import publish, refresh
-from tests.helpers import defined, rows_of
+from tests.helpers import defined, rows_of, table
 
 
 def test_a_refresh_goes_on_from_the_stage_that_failed(spark, rough, rough_dir, store, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
 
+    outdated = {"origin": 1, "cmd": 1, "yr": 2010, "new_export": 1}
+    store.features(1).append(table(spark, FEATURE_SCHEMA, [outdated]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(publish, "forecast_and_publish", stop)
         refresh.refresh(store, rough, "first")
@@ -24,6 +27,7 @@ def test_a_refresh_goes_on_from_the_stage_that_failed(spark, rough, rough_dir, s
 
     appended = defined("load_trade_flows", rough_dir).num_rows
     assert store.flows.read().count() == rough.flows.count() + appended
+    assert store.training_rows().where("cmd = 1").isEmpty()
     unlabelled = store.training_rows().where("new_export IS NULL")
     candidates = rows_of(unlabelled, "target_no", "origin", "cmd")
     assert candidates and rows_of(scores, "target_no", "ctry_code", "cmd") == candidates
