@@ -52,20 +52,20 @@ def boost_by_exhaustive_search(features, labels, settings: Boosting) -> np.ndarr
 
 
 @pytest.mark.parametrize(
-    ("block_rows", "cache_is_lost"), [(10_000, False), (250, False), (250, True)]
+    ("task_rows", "cache_is_lost"), [(10_000, False), (250, False), (250, True)]
 )
-def test_forests_equal_exhaustive_search(spark, setting, monkeypatch, block_rows, cache_is_lost):
+def test_forests_equal_exhaustive_search(spark, setting, monkeypatch, task_rows, cache_is_lost):
     random = np.random.default_rng(5)
     features = random.integers(6, size=(2, 600, 3)).astype(float)
     labels = (random.random((2, 600)) < sigmoid(features[..., 0] * features[..., 1] / 3 - 3)) * 1
     tickets = random.integers(-(2**63), 2**63, (2, 600)).tolist()
     rows = [(m, *row) for m in (0, 1) for row in zip(features[m], labels[m].tolist(), tickets[m])]
     settings = Boosting(trees=5, depth=3, subsample=1.0)
-    setting(boosting.BLOCK_ROWS_SETTING, block_rows)
+    setting(boosting.TASK_ROWS_SETTING, task_rows)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     if cache_is_lost:
         monkeypatch.setattr("pyspark.RDD.persist", lambda blocks, _: blocks)
-    forests = boosting.fit_forests(table(spark, FIT_SCHEMA, rows), {0: 600, 1: 600}, settings)
+    forests = boosting.fit_forests(table(spark, FIT_SCHEMA, rows), [600, 600], settings)
     for model in (0, 1):
         expected = boost_by_exhaustive_search(features[model], labels[model], settings)
         np.testing.assert_allclose(forests[model].margin(features[model]), expected, atol=1e-9)
