@@ -25,6 +25,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -94,12 +95,14 @@ def replacing(folder: Folder, names: Sequence[str]) -> Iterator[Folder]:
 
 def finish_replacing(folder: Folder) -> None:
     """Move completely staged children into place. Only the folder's one writer may call this."""
-    for staged in complete_batches(folder / "_staged"):
-        history = folder / f"_replaced/{unique_name()}"
+    staging = folder / "_staged"
+    for staged in complete_batches(staging):
+        history = folder / f"_replaced/{staged.name}"
         for name in staged.names():
             if (folder / name).exists():
                 folder.move_child(name, history)
             staged.move_child(name, folder)
+        staging.move_child(staged.name, staging / "_applied")
 
 
 def current_children(folder: Folder) -> dict[str, Folder]:

@@ -50,6 +50,18 @@ def test_the_importer_counts_and_the_exporter_stands_in(spark):
     assert rows_of(importers, "origin", "trade_value") == [(1, 11)]
 
 
+def test_ratio_quantiles_lie_within_their_rank_error(spark):
+    ratios = spark.range(1, 30_001).selectExpr("1 AS destination", "id * 7919 % 30011", "100L")
+    odd = [(2, 3, 2), (2, None, 5), (2, -4, 2), (3, 5, 0)]
+    schema = "destination int, importer_value bigint, exporter_value bigint"
+    many, single = rows_of(mirror.ratio_quantiles(table(spark, schema, odd).union(ratios)))
+    assert single == (2, 1, 1.5, 1.5, 1.5)
+    exact = sorted(n * 7919 % 30011 / 100 for n in range(1, 30_001))
+    assert many[1] == len(exact)
+    for share, estimate in zip((0.05, 0.5, 0.95), many[2:]):
+        assert abs(exact.index(estimate) / len(exact) - share) < 0.002
+
+
 def test_fuels_are_recognised_at_the_level_of_the_load(spark):
     name = "annual_imports_2011_2015_A_to_B_4dg.tsv"
     rows = [report(0, "imports", 1, 2, 5, file_name=name, cmd_code=c) for c in ("2701", "0270")]

@@ -139,6 +139,16 @@ def test_later_years_do_not_affect_a_backtest(spark):
     assert whole[2][5:] == (None, None, None) and None not in whole[3]
 
 
+def test_leaving_one_year_out_trains_on_all_the_others(spark):
+    rows = labelled(training_rows(spark)).where("(target_no, yr, new_export) != (2, 2003, 1)")
+    found = evaluation.backtest(rows, later_years_too=True, settings=QUICK).toPandas()
+    found = found.set_index(["target_no", "test_yr"]).sort_index()
+    sizes = dict(rows_of(rows.groupBy("target_no").count()))
+    assert list(found.train_rows + found.test_rows) == [sizes[1]] * 2 + [sizes[2]] * 2
+    assert list(found.roc_auc > 0.75) == [True, True, False, True]
+    assert np.isnan(found.roc_auc[2, 2003]) and found.log_loss[2, 2003] > 0
+
+
 def test_a_constant_feature_has_no_importance(spark):
     ranking = evaluation.feature_ranking(labelled(training_rows(spark)), QUICK).toPandas()
     for _, own in ranking.set_index("feature").groupby("target_no"):
