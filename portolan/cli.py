@@ -63,7 +63,7 @@ OPTIONS = {
     "--size": {"type": int, "default": export.SAMPLE_ROWS},
     "--seed": {"type": int, "default": 0},
     "--target": {"type": int, "choices": TARGETS, "action": "append", "help": "default: both"},
-    "--years-per-pass": {"type": int, "help": "1 commits every year by itself"},
+    "--years-per-pass": {"type": int, "help": "fewer lose less work to a stop"},
     "--fit-on-own-year": {"action": "store_true", "help": "fit signals on a row's own labels"},
     "--heaviest-first": {"action": "store_true", "help": "by distance, list the farthest first"},
     "--scale-by-self": {"action": "store_true", "help": "standardize candidates by themselves"},

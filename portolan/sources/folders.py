@@ -64,6 +64,15 @@ class Folder:
         if not self._files.rename((self / name)._location, (target / name)._location):
             raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
+    def merge_into(self, target: "Folder") -> None:
+        """Move all children into another folder; a subfolder that it has already is merged."""
+        taken = set(target.names())
+        for name in self.names():
+            if name in taken:
+                (self / name).merge_into(target / name)
+            else:
+                self.move_child(name, target)
+
 
 @contextmanager
 def new_batch(folder: Folder) -> Iterator[Folder]:

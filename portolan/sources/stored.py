@@ -56,11 +56,15 @@ class StoredTable:
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> str:
         """Store rows that are known to be new, and return their load id.
 
+        The rows are written aside and then moved in partition by partition, lowest first. Spark's
+        own append would also take in whatever an earlier, killed job had left half committed.
         Rows that already come in tasks of a good size can do without the shuffle to ``rebalance``.
         """
         load_id = unique_name()
         finish_replacing(self.folder)
-        self._write(self._stamped(rows, load_id), self.folder, rebalance)
+        incoming = self.folder.new_temporary_child("_incoming") / "rows"
+        self._write(self._stamped(rows, load_id), incoming, rebalance)
+        incoming.merge_into(self.folder)
         return load_id
 
     def append_unseen(self, rows: DataFrame) -> str:
@@ -96,7 +100,7 @@ class StoredTable:
         # Rebalancing gives few files for a thin partition and many tasks for a hot one.
         partition = [self.partition] if self.partition else []
         balanced = rows.hint("rebalance", *partition) if rebalance else rows
-        balanced.write.partitionBy(*partition).mode("append").parquet(folder.path)
+        balanced.write.partitionBy(*partition).parquet(folder.path)
 
 
 def read_batches(folder: Folder, name: str, schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """File formats and stored tables. All damaged texts below are made up for the tests."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -160,20 +161,41 @@ def test_append_unseen_never_changes_a_stored_row(spark, stored):
     assert rows_of(stored.read().where("yr = 2000")) == [(1, 2000, 10), (2, 2000, 20)]
 
 
-@pytest.mark.parametrize("moves_before_stop", range(4))
-def test_an_upsert_stopped_between_any_two_moves_loses_nothing(
-    spark, stored, monkeypatch, moves_before_stop
-):
-    untouched = sorted(Path(stored.folder.path, "yr=2002").iterdir())
-    move, moves = folders.Folder.move_child, iter(range(moves_before_stop))
+def test_what_a_killed_write_left_behind_never_enters_the_table(spark, stored):
+    finished_task = f"{stored.folder.path}/_temporary/0/task_1_0001_m_000000/yr=2000"
+    table(spark, "k int, v int", [(2, 20)]).write.parquet(finished_task)
+    stored.append_unseen(table(spark, stored.schema, [(2, 2000, 20)]))
+    assert rows_of(stored.read().where("k = 2")) == [(2, 2000, 20)]
+
+
+@contextmanager
+def stopped_after(moves: int):
+    """Lets the block move so many files or folders, and expects it to fail at the next."""
+    move, allowed = folders.Folder.move_child, iter(range(moves))
 
     def move_until_stopped(*arguments):
-        if next(moves, None) is None:
+        if next(allowed, None) is None:
             raise OSError("stopped")
         move(*arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(folders.Folder, "move_child", move_until_stopped)
+        yield
+
+
+def test_an_append_stopped_half_way_is_finished_by_the_next(spark, stored):
+    new = [(2, 2000, 20), (2, 2003, 23), (2, 2004, 24)]
+    with stopped_after(moves=2):
+        stored.append_unseen(table(spark, stored.schema, new))
+    assert rows_of(stored.read().where("k = 2")) == new[:2]
+    stored.append_unseen(table(spark, stored.schema, new))
+    assert rows_of(stored.read().where("k = 2")) == new
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_an_upsert_stopped_between_any_two_moves_loses_nothing(spark, stored, moves):
+    untouched = sorted(Path(stored.folder.path, "yr=2002").iterdir())
+    with stopped_after(moves):
         stored.upsert(table(spark, stored.schema, [(1, 2000, 99), (2, 2001, 21)]))
     merged = [(1, 2000, 99), (1, 2001, 11), (1, 2002, 12), (2, 2001, 21)]
     assert rows_of(stored.read()) == merged
