@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +13,17 @@ from portolan.download.landing import LandingArea
 from portolan.download.planning import SIDE_CODES, Download
 from portolan.download.queries import audit_landed_files, pending_request_addresses
 from portolan.download.retry import DownloadArchive, retry_failed
+from portolan.forecast import dashboard
 from portolan.functions.codes import CODE_LEVELS
 from portolan.model import evaluation, training
 from portolan.model.classifier import train_on_labelled
 from portolan.networks.build import LINK_RULES, LinkRule
 from portolan.plans import export, load, publish, refresh
 from portolan.plans.features import build_features
+from portolan.plans.intake import RawFiles, import_raw_files
 from portolan.plans.store import Store
 from portolan.session import build_session
 from portolan.sources.folders import Folder, complete_batches
-from portolan.sources.lookups import read_classification, read_country_list
 from portolan.streaming import live
 from portolan.streaming.feeds import watch
 from portolan.warehouse.mirror import LoadScope
@@ -56,9 +58,16 @@ OPTIONS = {
     "--side": {"choices": SIDE_CODES, "action": "append", "help": "default: both"},
     "--monthly": {"action": "store_true"},
     "--endpoint": {"default": "", "help": "address of the service, put before each query string"},
-    "--country-list": {"required": True, "help": "the country list as CSV"},
-    "--classification": {"required": True, "help": "the product classification as JSON"},
-    "--landing": {"required": True, "help": "folder of tab-separated trade files"},
+    "landing": {"help": "folder of tab-separated trade files"},
+    "--landing": {"help": "folder of tab-separated trade files"},
+    "--call-log": {"help": "the log of the download as CSV"},
+    "--country-list": {"help": "the country list as CSV"},
+    "--classification": {"help": "the product classification as JSON"},
+    "--profiles": {"help": "the country profiles as JSON"},
+    "--indicators": {"help": "indicator series as JSON"},
+    "target": {"type": int, "choices": TARGETS},
+    "--country": {"help": "a country's name"},
+    "--product": {"help": "a product's name"},
     "--max-rows": {"type": int, "default": export.MAX_ROWS, "help": "most rows in one file"},
     "--size": {"type": int, "default": export.SAMPLE_ROWS},
     "--seed": {"type": int, "default": 0},
@@ -82,6 +91,7 @@ OPTIONS = {
 }
 YEARS = ("--code-level", "--first-yr", "--last-yr")
 SCOPE = (*YEARS, "--drop-fuels", "--importer-only")
+RAW_FILES = [field.name for field in fields(RawFiles)]
 VARIANTS = ("--fit-on-own-year", "--heaviest-first")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -103,6 +113,13 @@ def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
     return QUERIES[args.query](spark, args.data)
 
 
+@command("import", "--data", *(f"--{name.replace('_', '-')}" for name in RAW_FILES))
+def import_files(spark: SparkSession, args: Arguments) -> None:
+    """Make the tables of a data folder from the raw files of a download."""
+    raw = RawFiles(**{name: getattr(args, name) for name in RAW_FILES})
+    import_raw_files(Folder(spark, args.data), raw)
+
+
 @command("plan", "--data", *YEARS, "--side", "--monthly", "--endpoint", "--output")
 def plan_download(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the requests that a download still has to make."""
@@ -132,13 +149,12 @@ def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     return audit_landed_files(spark, args.data)
 
 
-@command("dimensions", "--data", "--store", "--country-list", "--classification", "--code-level")
+@command("dimensions", "--data", "--store", "--code-level")
 def load_dimensions(spark: SparkSession, args: Arguments) -> None:
-    """Load countries and products from the trade source's own files."""
-    store, profiles = _store(spark, args), Dataset(spark, args.data).table("country_profiles")
-    load.load_countries(store, read_country_list(spark, args.country_list), profiles)
-    entries = read_classification(spark, args.classification)
-    load.load_products(store, entries, entries, args.code_level)
+    """Add the countries and products that the store lacks."""
+    store, table = _store(spark, args), Dataset(spark, args.data).table
+    load.load_countries(store, table("country_list"), table("country_profiles"))
+    load.load_products(store, table("product_codes"), table("product_chapters"), args.code_level)
 
 
 @command("adopt", "--data", "--store")
@@ -156,7 +172,7 @@ def load_reports(spark: SparkSession, args: Arguments) -> None:
     load.load_flows(_store(spark, args), data.reports, *dimensions, _scope(args))
 
 
-@command("load-text", "--landing", "--store", *SCOPE)
+@command("load-text", "landing", "--store", *SCOPE)
 def load_text(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of raw tab-separated trade files."""
     load.load_text_files(_store(spark, args), Folder(spark, args.landing), _scope(args))
@@ -222,6 +238,14 @@ def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish.forecast_and_publish(store.forecast, *tables, scale_by_self=args.scale_by_self)
 
 
+@command("browse", "target", "--store", "--country", "--product", "--output")
+def browse(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the published forecast for a country or a product, the likeliest first."""
+    names = {"ctry_name": args.country, "cmd_name": args.product}
+    given = {column: name for column, name in names.items() if name is not None}
+    return dashboard.selection(_store(spark, args).forecast.read(), args.target, **given)
+
+
 @command("networks", "--store", "--link")
 def networks(spark: SparkSession, args: Arguments) -> None:
     """Publish the six country networks of the stored flows."""
@@ -230,10 +254,11 @@ def networks(spark: SparkSession, args: Arguments) -> None:
     publish.publish_networks(store.networks, store.flows.read(), store.countries.read(), rules)
 
 
-@command("refresh", "--data", "--store", "--run-id", "--output")
+@command("refresh", "--data", "--store", "--run-id", *SCOPE, "--output")
 def refresh_all(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load, rebuild the features, train and publish, from the first unfinished stage."""
-    return refresh.refresh(_store(spark, args), Dataset(spark, args.data), args.run_id)
+    data = Dataset(spark, args.data)
+    return refresh.refresh(_store(spark, args), data, args.run_id, _scope(args))
 
 
 @command("follow", "table", "--data", "--folder", "--model", "--once", "--output")

@@ -1,5 +1,7 @@
 """Raw trade files: tab-separated lines of 35 fields, with or without headers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def write_landing_folder(lines: DataFrame, folder: Folder) -> None:
 
 
 def read_landing_folder(folder: Folder) -> DataFrame:
-    """The lines of all files that are not hidden, with their ``file_name`` and block.
+    """The lines of all files that are not hidden, with their file's name and time.
 
     The folder holds either plain files or the folders of `write_landing_folder`. A filter on
     ``file_name`` keeps Spark from opening the other files.
@@ -36,6 +38,7 @@ def read_landing_folder(folder: Folder) -> DataFrame:
         name, part = "url_decode(replace(_metadata.file_name, '+', '%2B'))", "0"
     return lines.selectExpr(
         f"{name} AS file_name",
+        "cast(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
         f"{part} AS part_no",
         "_metadata.file_block_start AS block_start",
         "value AS line_text",
@@ -46,21 +49,21 @@ def with_line_position(lines: DataFrame) -> DataFrame:
     """Give the lines of `read_landing_folder` a ``position`` that sorts them within their file."""
     line_no = F.monotonically_increasing_id().alias("line_no")
     position = F.struct("part_no", "block_start", line_no).alias("position")
-    return lines.select("file_name", position, "line_text")
+    return lines.select("file_name", "fetched_at", position, "line_text")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``status`` to each ``line_text``, and the 13 typed flow fields where it is 'ok'.
+def parse_lines(lines: DataFrame, fields: Sequence[Field] = FLOW_FIELDS) -> DataFrame:
+    """Add a ``status`` to each ``line_text``, and the typed ``fields`` where it is 'ok'.
 
     The other statuses are 'blank', 'header', 'bad_width' and 'bad_number'. Every line stands for
     itself, so a stray quote cannot swallow the lines after it.
     """
     text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     cells = lines.selectExpr("*", rf"split({text}, '\t') AS cells")
-    typed = cells.selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in FLOW_FIELDS))
+    typed = cells.selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in fields))
     unreadable = " OR ".join(
         f"({field.name} IS NULL AND {_cell(field)} != '')"
-        for field in FLOW_FIELDS
+        for field in fields
         if field.data_type != "string"
     )
     status = f"""
@@ -70,7 +73,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
              WHEN {unreadable} THEN 'bad_number'
              ELSE 'ok' END AS status
     """
-    values = (f"CASE WHEN status = 'ok' THEN {f.name} END AS {f.name}" for f in FLOW_FIELDS)
+    values = (f"CASE WHEN status = 'ok' THEN {f.name} END AS {f.name}" for f in fields)
     return typed.selectExpr("*", status).selectExpr(*lines.columns, "status", *values)
 
 
@@ -80,6 +83,8 @@ def _cell(field: Field) -> str:
 
 def _typed(field: Field) -> str:
     cell = _cell(field)
+    if field.data_type == "double":
+        return f"try_cast(nullif({cell}, '') AS double)"
     if field.data_type != "string":
         # Files that passed through a spreadsheet or data frame spell whole numbers as 2014.0.
         number = f"try_cast(substring_index({cell}, '.', 1) AS {field.data_type})"

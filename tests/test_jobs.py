@@ -1,12 +1,15 @@
 """The whole refresh and the command line."""
 
+import json
+
 import pytest
 
 from portolan import cli
 from portolan.catalog import QUERIES
+from portolan.dataset import Dataset
 from portolan.discovery.features import FEATURE_SCHEMA
 from portolan.plans import publish, refresh
-from tests.helpers import defined, rows_of, table
+from tests.helpers import defined, report, rows_of, table, trade_line
 
 
 def test_a_refresh_goes_on_from_the_stage_that_failed(spark, rough, rough_dir, store, monkeypatch):
@@ -61,3 +64,45 @@ def test_options_reach_the_jobs(spark, rough_dir, store, tmp_path):
     cli.main(["load", *years, "--code-level", "4", "--store", store.folder.path], spark)
     loaded = rows_of(store.flows.read(), "yr", "cmd")
     assert loaded and all(2011 <= yr <= 2012 and cmd < 10_000 for yr, cmd in loaded)
+
+
+def test_raw_files_become_a_data_folder_that_the_queries_can_read(spark, tmp_path):
+    name, region = "annual_imports_2011_2015_A_to_B_6dg", {"id": "R", "value": "Rim "}
+    lines = [trade_line(**report(0, "imports", 1, 2, value, net_weight=1.5)) for value in (9, 7)]
+    entries = [("01", "TOTAL"), ("0101", "01"), ("010101", "0101")]
+    profile = {"id": "X01", "name": "Isle", "latitude": "1.5", "longitude": "", "region": region}
+    observation = {"indicator": {"id": "population"}, "country": {"value": "Isle"}, "date": "2001"}
+    files = {
+        f"landing/{name}.tsv": "\n".join(["AltQuantity", *lines, "a line made up to be bad"]),
+        "call-log": f"file_name,hs_codes,api_string,time_stamp,row_count\n{name},1 to 1,?,,2",
+        "country-list": "code,name,a,b,c,iso2,iso,from,to\n1,Isle,,,,NA,X01,1990,2020",
+        "classification": json.dumps(
+            {"results": [{"id": code, "parent": up, "text": f"{code} - x"} for code, up in entries]}
+        ),
+        "profiles": json.dumps([profile]),
+        "indicators": json.dumps([observation | {"value": value} for value in (5, "6.5", None)]),
+    }
+    (tmp_path / "landing").mkdir()
+    options = ["--data", str(tmp_path / "data")]
+    for path, text in files.items():
+        (tmp_path / path).write_text(text)
+        kind = path.split("/")[0]
+        options += [f"--{kind}", str(tmp_path / kind)]
+    cli.main(["import", *options], spark)
+
+    data = Dataset(spark, str(tmp_path / "data"))
+    assert data.table("landed_lines").count() == 4
+    assert rows_of(data.reports, "trade_value", "net_weight") == [(7, 1.5), (9, 1.5)]
+    assert rows_of(QUERIES["mirror_flows"](spark, data.data_dir), "trade_value") == [(7,)]
+    assert rows_of(QUERIES["audit_landed_files"](spark, data.data_dir), "status") == [("ok",)]
+    assert rows_of(data.countries) == [(1, "Isle", "NA", "X01", 1.5, None, "Rim ", None)]
+    assert rows_of(data.products, "code", "code_2dg", "name_2dg") == [(10101, 1, "x")]
+    assert rows_of(data.indicators, "yr", "obs_value") == [(2001, None), (2001, 5), (2001, 6.5)]
+
+
+def test_browsing_shows_one_countrys_forecast(spark, store, capsys):
+    rows = [(1, "004", 7, 0.5, name, f"of {name}", None, None) for name in ("Isle", "Rim")]
+    store.forecast.publish(table(spark, "published_forecasts", rows), [1])
+    cli.main(["browse", "1", "--store", store.folder.path, "--country", "Isle"], spark)
+    shown = capsys.readouterr().out
+    assert "of Isle" in shown and "Rim" not in shown
