@@ -1,8 +1,10 @@
 -- The labels of every kind of presence. Failed attempts are kept, and marked as such.
 WITH runs AS (
     SELECT *, len(flags) - 2 AS last,
-           list_min([i FOR i IN generate_series(3, len(flags)) IF flags[i - 2:i] = [0, 0, 0]]) AS quiet,
-           list_min([i FOR i IN generate_series(1, len(flags)) IF flags[i:i + 2] = [1, 1, 1]]) AS start
+           list_min([i FOR i IN generate_series(3, len(flags)) IF flags[i - 2:i] = [0, 0, 0]])
+               AS quiet,
+           list_min([i FOR i IN generate_series(1, len(flags)) IF flags[i:i + 2] = [1, 1, 1]])
+               AS start
     FROM presence_flags
 ), candidates AS (
     SELECT *, unnest(generate_series(4, coalesce(start, last))) AS i

@@ -1,15 +1,19 @@
 WITH answers AS (
-    SELECT * FROM payload_records QUALIFY response_id = min(response_id) OVER (PARTITION BY api_string)
+    SELECT * FROM payload_records
+    QUALIFY response_id = min(response_id) OVER (PARTITION BY api_string)
 ), typed AS (
     SELECT api_string, response_id, json_extract(to_json(json_transform(record, '{
-        "AltQuantity": "DOUBLE", "CIFValue": "DOUBLE", "FOBValue": "DOUBLE", "GrossWeight": "DOUBLE",
-        "IsLeaf": "INT", "NetWeight": "DOUBLE", "TradeQuantity": "DOUBLE", "TradeValue": "BIGINT",
-        "aggrLevel": "INT", "cmdCode": "TEXT", "cmdDescE": "TEXT", "cstCode": "TEXT", "cstDesc": "TEXT",
-        "estCode": "TEXT", "motCode": "TEXT", "motDesc": "TEXT", "period": "INT", "periodDesc": "TEXT",
-        "pfCode": "TEXT", "pt3ISO": "TEXT", "pt3ISO2": "TEXT", "ptCode": "BIGINT", "ptCode2": "TEXT",
-        "ptTitle": "TEXT", "ptTitle2": "TEXT", "qtAltCode": "TEXT", "qtAltDesc": "TEXT",
-        "qtCode": "TEXT", "qtDesc": "TEXT", "rgCode": "INT", "rgDesc": "TEXT", "rt3ISO": "TEXT",
-        "rtCode": "BIGINT", "rtTitle": "TEXT", "yr": "INT"}')), '$.*') AS fields
+        "AltQuantity": "DOUBLE", "CIFValue": "DOUBLE", "FOBValue": "DOUBLE",
+        "GrossWeight": "DOUBLE", "IsLeaf": "INT", "NetWeight": "DOUBLE",
+        "TradeQuantity": "DOUBLE", "TradeValue": "BIGINT", "aggrLevel": "INT",
+        "cmdCode": "TEXT", "cmdDescE": "TEXT", "cstCode": "TEXT", "cstDesc": "TEXT",
+        "estCode": "TEXT", "motCode": "TEXT", "motDesc": "TEXT", "period": "INT",
+        "periodDesc": "TEXT", "pfCode": "TEXT", "pt3ISO": "TEXT", "pt3ISO2": "TEXT",
+        "ptCode": "BIGINT", "ptCode2": "TEXT", "ptTitle": "TEXT", "ptTitle2": "TEXT",
+        "qtAltCode": "TEXT", "qtAltDesc": "TEXT", "qtCode": "TEXT", "qtDesc": "TEXT",
+        "rgCode": "INT", "rgDesc": "TEXT", "rt3ISO": "TEXT", "rtCode": "BIGINT",
+        "rtTitle": "TEXT", "yr": "INT"
+    }')), '$.*') AS fields
     FROM answers
 ), landed AS (
     SELECT DISTINCT file_name,

@@ -11,7 +11,8 @@ SELECT *,
             WHEN forecasts >= 20
                 THEN 'There are ' || forecasts || ' products ' || ctry_name || ' has not exported.'
             WHEN forecasts >= 2
-                THEN 'There are only ' || forecasts || ' products ' || ctry_name || ' has not exported.'
+                THEN 'There are only ' || forecasts || ' products ' || ctry_name
+                    || ' has not exported.'
             WHEN forecasts = 1 THEN 'There is only 1 product ' || ctry_name || ' has not exported.'
             ELSE ctry_name || ' already exports all the products in the database.' END
        || if(target_no = 1 AND forecasts < 20, ' Try predicting comparative advantage.', '') AS note

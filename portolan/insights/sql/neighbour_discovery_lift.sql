@@ -1,9 +1,10 @@
 WITH holders AS (
-    SELECT end_yr, cmd, list(origin) AS holders FROM period_advantage WHERE has_advantage GROUP BY ALL
+    SELECT end_yr, cmd, list(origin) AS holders FROM period_advantage WHERE has_advantage
+    GROUP BY ALL
 ), cases AS (
     SELECT measure, new_export,
-           len(list_intersect([c FOR c IN neighbours IF c <> l.origin][:4], coalesce(holders, [])))::INT
-               AS strong_neighbours,
+           [c FOR c IN neighbours IF c <> l.origin][:4] AS nearest,
+           len(list_intersect(nearest, coalesce(holders, [])))::INT AS strong_neighbours,
            avg(new_export) OVER (PARTITION BY measure) AS overall
     FROM new_export_labels l
     JOIN ranked_neighbours n ON n.origin = l.origin AND n.end_yr = yr - 1

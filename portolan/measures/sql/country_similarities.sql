@@ -7,7 +7,8 @@ WITH entries (measure, end_yr, country, item, value) AS (
 ), lengths AS (
     SELECT measure, end_yr, country, sqrt(sum(value * value)) AS size FROM entries GROUP BY ALL
 ), dots AS (
-    SELECT measure, end_yr, a.country AS origin, b.country AS destination, sum(a.value * b.value) AS dot
+    SELECT measure, end_yr, a.country AS origin, b.country AS destination,
+           sum(a.value * b.value) AS dot
     FROM entries a JOIN entries b USING (measure, end_yr, item)
     WHERE a.country <> b.country GROUP BY ALL
 ), pairs AS (

@@ -4,7 +4,8 @@ WITH pairs AS (
            coalesce(sum(trade_value) FILTER (grain = 'imports_by_partner'), 0) AS bought
     FROM flow_totals WHERE grain LIKE '%partner' GROUP BY ALL
 ), countries AS (
-    SELECT end_yr, origin AS code, sum(sold) AS exports, sum(if(bought > 0, sold, 0)) AS to_suppliers
+    SELECT end_yr, origin AS code, sum(sold) AS exports,
+           sum(if(bought > 0, sold, 0)) AS to_suppliers
     FROM pairs GROUP BY ALL
 ), periods AS (SELECT end_yr, sum(if(bought = 0, sold, 0)) AS one_way FROM pairs GROUP BY ALL)
 SELECT p.end_yr, origin, destination,

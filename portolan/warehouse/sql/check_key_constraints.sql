@@ -13,8 +13,10 @@ WITH offences (check_name, copies) AS (
     ANTI JOIN country_list_clean ON code = origin GROUP BY origin
     UNION ALL SELECT 'training_cmd', count(*) FROM training_rows
     ANTI JOIN product_dimension ON code = cmd GROUP BY cmd
-    UNION ALL SELECT 'training_second_target', count(*) FROM (FROM training_rows WHERE target_no = 2)
-    ANTI JOIN (FROM training_rows WHERE target_no = 1) USING (origin, cmd, yr) GROUP BY origin, cmd, yr
+    UNION ALL SELECT 'training_second_target', count(*)
+    FROM (FROM training_rows WHERE target_no = 2)
+    ANTI JOIN (FROM training_rows WHERE target_no = 1) USING (origin, cmd, yr)
+    GROUP BY origin, cmd, yr
 ), checks AS (
     SELECT unnest(['flows_key', 'training_key', 'flows_origin', 'flows_destination', 'flows_cmd',
                    'training_origin', 'training_cmd', 'training_second_target']) AS check_name

@@ -1,5 +1,6 @@
 WITH profiles AS (
-    SELECT CASE id WHEN 'ABW' THEN 'ARB' WHEN 'ROU' THEN 'ROM' WHEN 'TLS' THEN 'TMP' ELSE id END AS iso,
+    SELECT CASE id WHEN 'ABW' THEN 'ARB' WHEN 'ROU' THEN 'ROM' WHEN 'TLS' THEN 'TMP' ELSE id END
+               AS iso,
            try_cast(latitude AS DOUBLE) AS lat, try_cast(longitude AS DOUBLE) AS lon,
            world_region.title AS world_region, income_level.title AS income_level
     FROM country_profiles

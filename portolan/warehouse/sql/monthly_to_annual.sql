@@ -8,7 +8,9 @@ WITH latest AS (
       AND rt_code IS NOT NULL AND pt_code IS NOT NULL AND trade_value IS NOT NULL
       AND regexp_full_match(cmd_code, '[0-9]{1,18}')
       AND regexp_full_match(period_code::VARCHAR, '[0-9]{4}(0[1-9]|1[0-2])')
-    QUALIFY report_id = max(report_id) OVER (PARTITION BY side, origin, destination, cmd, period_code)
+    QUALIFY report_id = max(report_id) OVER (
+        PARTITION BY side, origin, destination, cmd, period_code
+    )
 ), yearly AS (
     SELECT side, origin, destination, cmd, yr,
            count(*)::INT AS months, sum(trade_value)::BIGINT AS monthly_total

@@ -1,5 +1,8 @@
 """Every query that has a SQL definition gives exactly that result, on rough data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from portolan import definitions
@@ -17,11 +20,27 @@ ORDERING_QUERIES = (
 )
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir) -> dict[str, Future]:
+    """The results of the selected queries, run side by side: each alone leaves most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_definition"
+    ]
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, rough_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions.names()])
-def test_query_matches_its_definition(spark, rough_dir, name):
+def test_query_matches_its_definition(results, rough_dir, name):
     expected = defined(name, rough_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, rough_dir), expected)
+    assert_same(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ORDERING_QUERIES)

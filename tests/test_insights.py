@@ -4,10 +4,13 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+from pytest import approx
 
 from portolan import definitions
 from portolan.insights import peers, queries
 from portolan.insights.complexity import complexity_scores
+from portolan.insights.diversity import market_reach
+from portolan.measures.periods import Periods
 from tests.helpers import defined, rows_of, sql, table
 
 
@@ -61,6 +64,14 @@ def test_market_reach_is_within_a_few_percent(spark, medium_dir):
     np.testing.assert_allclose(found[:, 3:], exact.to_numpy()[:, 3:], rtol=0.04)
 
 
+def test_market_reach_of_a_huge_a_tiny_and_a_loss_making_exporter(spark):
+    huge = spark.range(120_000).selectExpr("1L", "id % 3", "id div 6", "int(2013 + id % 2)", "5L")
+    odd = table(spark, "trade_flows", [(2, 2, 7, 2015, 1), (3, 1, 7, 2015, -1), (4, 1, 7, 2012, 1)])
+    large, tiny = rows_of(market_reach(odd.union(huge), Periods([2015])))
+    assert large == (2015, 1, 120_000, approx(20_000, rel=0.03), approx(60_000, rel=0.03))
+    assert tiny == (2015, 2, 1, 1, 1)
+
+
 def test_similar_products_are_the_closest_five(spark, medium_dir):
     rca = defined("rca_by_period", medium_dir).to_pandas().query("end_yr == 2015")
     vectors = rca.pivot(index="cmd", columns="origin", values="rca").fillna(0)

@@ -215,3 +215,16 @@ def test_feature_screening_is_close_to_the_exact_auc(spark, medium_dir):
         own = rows[rows.target_no == target]
         assert (cases, positives) == (len(own), own.new_export.sum())
         assert auc == approx(pairwise_auc(own.new_export, own[feature]), abs=0.003)
+
+
+def test_feature_screening_of_tied_flat_and_reversed_features_and_of_one_class(spark):
+    labels = np.arange(3000) % 4 == 0
+    noisy = labels + np.random.default_rng(9).normal(size=3000)
+    features = {"tied": np.maximum(noisy, 1), "flat": np.zeros(3000), "reversed": -noisy}
+    rows = [(1, int(label), *values) for label, *values in zip(labels, *features.values())]
+    schema = "g int, new_export int, tied double, flat double, reversed double"
+    frame = table(spark, schema, [*rows, (2, 0, 1.0, 1.0, 1.0)])
+    found = rows_of(metrics.screen_features(frame, ["g"], features), "g", "feature", "roc_auc")
+    exact = {name: pairwise_auc(labels, values) for name, values in sorted(features.items())}
+    expected = [(1, name, approx(auc, abs=0.003)) for name, auc in exact.items()]
+    assert found == expected + [(2, name, None) for name in exact]
