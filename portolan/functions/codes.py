@@ -52,15 +52,9 @@ def recode(code: str, replacements: Mapping) -> Column:
     return F.expr(f"CASE {code} {cases} ELSE {code} END")
 
 
-def zero_padded(code: Column, width: int) -> Column:
-    """A number as text of at least ``width`` characters."""
-    text = code.cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
-
-
 def map_code(country: str) -> Column:
     """The three-digit text under which maps know a country of the trade source."""
-    return zero_padded(recode(country, MAP_CODE_OF_COUNTRY), 3)
+    return F.format_string("%03d", recode(country, MAP_CODE_OF_COUNTRY))
 
 
 def is_territory(iso: str) -> Column:
@@ -70,7 +64,7 @@ def is_territory(iso: str) -> Column:
 
 def is_mineral_fuel(cmd: str, code_level: int) -> Column:
     """Whether a product number, which has lost its leading zero, lies in the fuels chapter."""
-    return zero_padded(F.col(cmd), code_level).startswith(MINERAL_FUELS_CHAPTER)
+    return F.lpad(F.col(cmd).cast("string"), code_level, "0").startswith(MINERAL_FUELS_CHAPTER)
 
 
 def section_name(chapter: str) -> Column:
