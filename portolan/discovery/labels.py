@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.discovery.panels import advantages, presence_panel, shipments
+from portolan.discovery.panels import Presence
 from portolan.sources.scratch import materialize
 
 NEW_EXPORT, NEW_ADVANTAGE = TARGETS = (1, 2)
@@ -118,15 +118,10 @@ def label_panel(panel: DataFrame, years: range, rule: DiscoveryRule = DiscoveryR
 
 
 def target_labels(
-    flows: DataFrame,
-    countries: DataFrame,
-    products: DataFrame,
-    years: range,
-    target_no: int,
-    rule: DiscoveryRule = DiscoveryRule(),
+    presence: Presence, target_no: int, rule: DiscoveryRule = DiscoveryRule()
 ) -> Labels:
     """The labels of a target: 1 for new exports, 2 for newly gained comparative advantage."""
     if target_no not in TARGETS:
         raise ValueError(f"target_no must be one of {TARGETS}, not {target_no!r}")
-    present = shipments(flows) if target_no == NEW_EXPORT else advantages(flows, years)
-    return label_panel(presence_panel(present, countries, products, years), years, rule)
+    panel = presence.exports() if target_no == NEW_EXPORT else presence.advantages()
+    return label_panel(panel, presence.years.span, rule)

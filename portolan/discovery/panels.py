@@ -4,11 +4,15 @@ A panel has one row per listed country and product. Its ``history`` is a text of
 year, such as '000110111', which is small to shuffle and can be searched for runs directly.
 """
 
+from dataclasses import dataclass
+from itertools import batched
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import Periods, PeriodTrade
+from portolan.measures.periods import PeriodTrade, Years
 from portolan.operators.sizing import repeat_along
 
 # A single shipment must be worth more than this to count; less is a sample or a rounding error.
@@ -22,48 +26,60 @@ def shipments(flows: DataFrame) -> DataFrame:
     return flows.where(f"trade_value > {MIN_SHIPMENT}")
 
 
-def advantages(flows: DataFrame, years: range) -> DataFrame:
-    """The origins, products and years (``yr``) with a revealed comparative advantage."""
-    yearly = revealed_advantage(PeriodTrade(flows, Periods.rolling(years, length=1)))
-    return yearly.where("has_advantage").selectExpr("origin", "cmd", "end_yr AS yr")
-
-
-def presence_panel(
-    present: DataFrame,
-    countries: DataFrame,
-    products: DataFrame,
-    years: range,
-    country: str = "origin",
-) -> DataFrame:
-    """The ``history`` of every listed country and product, given the years it was ``present``.
-
-    Years are gathered as bits, so any number of flows shrinks to one row per pair before the
-    shuffle. The listed pairs join that same aggregation as rows without a year.
-    """
-    grid = repeat_along(products.selectExpr("code AS cmd"), countries, "code")
-    rows = present.select(country, "cmd", "yr").union(grid.selectExpr("code", "cmd", "NULL"))
-    digits = []
-    for start in range(0, len(years), _YEARS_PER_WORD):
-        word = years[start : start + _YEARS_PER_WORD]
-        bit = f"if(yr BETWEEN {word[0]} AND {word[-1]}, shiftleft(1L, {word[-1]} - yr), 0)"
-        digits.append(f"lpad(bin(bit_or({bit})), {len(word)}, '0')")
-    return (
-        rows.groupBy(country, "cmd")
-        .agg(F.expr("any(yr IS NULL) AS listed"), F.expr(f"concat({', '.join(digits)}) AS history"))
-        .where("listed")
-        .drop("listed")
-    )
-
-
-def as_flags(panel: DataFrame, years: range) -> DataFrame:
-    """A panel with its history spelt out as ``first_yr`` and an array of yearly ``flags``."""
-    flags = "cast(split(history, '') AS array<int>) AS flags"
-    spelt = panel.selectExpr("* EXCEPT (history)", f"{years.start} AS first_yr", flags)
-    return spelt if years else spelt.limit(0)
-
-
-def spells(flows: DataFrame, years: range) -> DataFrame:
+@dataclass(frozen=True)
+class Presence:
+    """The panels of a fact table, for the ``code`` of every listed country and product."""
+
+    flows: DataFrame
+    countries: DataFrame
+    products: DataFrame
+    years: Years
+
+    @classmethod
+    def of(cls, flows: DataFrame, countries: DataFrame, products: DataFrame) -> Self:
+        """Take the years from the flows."""
+        return cls(flows, countries, products, Years.of(flows))
+
+    def exports(self) -> DataFrame:
+        """When each ``origin`` shipped a product."""
+        return self._panel(shipments(self.flows), "origin")
+
+    def imports(self) -> DataFrame:
+        """When each ``destination`` received a product."""
+        return self._panel(shipments(self.flows), "destination")
+
+    def advantages(self) -> DataFrame:
+        """When each ``origin`` had a revealed comparative advantage in a product."""
+        yearly = revealed_advantage(PeriodTrade(self.flows, self.years.rolling(length=1)))
+        held = yearly.where("has_advantage").withColumnRenamed("end_yr", "yr")
+        return self._panel(held, "origin")
+
+    def as_flags(self, panel: DataFrame) -> DataFrame:
+        """A panel with its history spelt out as ``first_yr`` and an array of yearly ``flags``."""
+        span, flags = self.years.span, "cast(split(history, '') AS array<int>) AS flags"
+        spelt = panel.selectExpr("* EXCEPT (history)", f"{span.start} AS first_yr", flags)
+        return spelt if span else spelt.limit(0)
+
+    def _panel(self, present: DataFrame, country: str) -> DataFrame:
+        """The ``history`` of every listed country and product, given the years it was ``present``.
+
+        Years are gathered as bits, so any number of flows shrinks to one row per pair before the
+        shuffle. The listed pairs join that same aggregation as rows without a year.
+        """
+        grid = repeat_along(self.products.selectExpr("code AS cmd"), self.countries, "code")
+        rows = present.select(country, "cmd", "yr").union(grid.selectExpr("code", "cmd", "NULL"))
+        digits = []
+        for word in batched(self.years.span, _YEARS_PER_WORD):
+            bit = f"if(yr BETWEEN {word[0]} AND {word[-1]}, shiftleft(1L, {word[-1]} - yr), 0)"
+            digits.append(f"lpad(bin(bit_or({bit})), {len(word)}, '0')")
+        history = F.expr(f"concat({', '.join(digits)}) AS history")
+        pairs = rows.groupBy(country, "cmd").agg(F.expr("any(yr IS NULL) AS listed"), history)
+        return pairs.where("listed").drop("listed")
+
+
+def spells(flows: DataFrame) -> DataFrame:
     """Every unbroken run of years in which an origin exports a product."""
+    years = Years.of(flows).span
     export_years = shipments(flows).groupBy("cmd", "origin").agg(F.expr("collect_set(yr) AS seen"))
     return (
         export_years.selectExpr(

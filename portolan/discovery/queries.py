@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
-from portolan.discovery import panels
 from portolan.discovery.features import FeatureSet
 from portolan.discovery.labels import (
     NEW_ADVANTAGE,
@@ -16,96 +15,80 @@ from portolan.discovery.labels import (
     label_panel,
     target_labels,
 )
-from portolan.measures.periods import Periods, PeriodTrade, year_span
+from portolan.discovery.panels import Presence, spells
+from portolan.measures.periods import PeriodTrade
 from portolan.measures.vectors import Neighbourhood
 from portolan.operators.together import run_together
 
 
 def export_presence_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every country and product, whether the country exports it, year by year."""
-    data = Dataset(spark, data_dir)
-    years = year_span(data.flows)
-    return panels.as_flags(_panel(data, panels.shipments(data.flows), years), years)
+    presence = _presence(spark, data_dir)
+    return presence.as_flags(presence.exports())
 
 
 def advantage_presence_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every country and product, whether the country has an advantage in it, year by year."""
-    data = Dataset(spark, data_dir)
-    years = year_span(data.flows)
-    return panels.as_flags(_panel(data, panels.advantages(data.flows, years), years), years)
+    presence = _presence(spark, data_dir)
+    return presence.as_flags(presence.advantages())
 
 
 def new_export_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year in which a country starts to export a product for good, after three without."""
-    data = Dataset(spark, data_dir)
-    return labels_of(data, year_span(data.flows)).long_form()
+    return target_labels(_presence(spark, data_dir), NEW_EXPORT).long_form()
 
 
 def new_advantage_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year in which a country gains a lasting advantage in a product, after three without."""
-    data = Dataset(spark, data_dir)
-    return labels_of(data, year_span(data.flows), NEW_ADVANTAGE).long_form()
+    return target_labels(_presence(spark, data_dir), NEW_ADVANTAGE).long_form()
 
 
 def new_export_labels_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-export labels in which pairs with failed attempts stay as negatives."""
-    data, rule = Dataset(spark, data_dir), DiscoveryRule(keep_failed_attempts=True)
-    return labels_of(data, year_span(data.flows), rule=rule).long_form()
+    rule = DiscoveryRule(keep_failed_attempts=True)
+    return target_labels(_presence(spark, data_dir), NEW_EXPORT, rule).long_form()
 
 
 def new_import_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year in which a country becomes a lasting market for a product."""
-    data = Dataset(spark, data_dir)
-    years = year_span(data.flows)
-    panel = _panel(data, panels.shipments(data.flows), years, "destination")
-    return label_panel(panel, years).long_form("new_import")
+    presence = _presence(spark, data_dir)
+    return label_panel(presence.imports(), presence.years.span).long_form("new_import")
 
 
 def export_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of years in which a country exports a product."""
-    flows = Dataset(spark, data_dir).flows
-    return panels.spells(flows, year_span(flows))
+    return spells(Dataset(spark, data_dir).flows)
 
 
 def discovery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly discovery rates of both targets: by country, by product and overall (code -1)."""
-    data = Dataset(spark, data_dir)
-    years = year_span(data.flows)
+    presence = _presence(spark, data_dir)
     grains = "stack(3, 'origin', origin, 'cmd', cmd, 'all', -1L) AS (grain, code)"
     outcomes = (
-        labels_of(data, years, target).outcomes.selectExpr("*", f"{target} AS target_no", grains)
+        target_labels(presence, target).outcomes.selectExpr("*", f"{target} AS target_no", grains)
         for target in TARGETS
     )
-    both = Labels(reduce(DataFrame.union, outcomes), DiscoveryRule().label_years(years))
+    label_years = DiscoveryRule().label_years(presence.years.span)
+    both = Labels(reduce(DataFrame.union, outcomes), label_years)
     return both.rates("target_no", "grain", "code")
 
 
 def lagged_discovery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new-export label with last year's discovery rates of its country and its product."""
-    data = Dataset(spark, data_dir)
-    return labels_of(data, year_span(data.flows)).stored().with_past_rates()
+    return target_labels(_presence(spark, data_dir), NEW_EXPORT).stored().with_past_rates()
 
 
 def discriminant_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest neighbour vectors, projected on the direction that tells discoveries apart."""
-    data = Dataset(spark, data_dir)
-    years = year_span(data.flows)
+    presence, countries = _presence(spark, data_dir), Dataset(spark, data_dir).countries
     labels, neighbourhood = run_together(
         spark,
-        lambda: labels_of(data, years).stored(),
-        lambda: Neighbourhood.of(PeriodTrade(data.flows, Periods.latest(years)), data.countries),
+        lambda: target_labels(presence, NEW_EXPORT).stored(),
+        lambda: Neighbourhood.of(PeriodTrade(presence.flows, presence.years.latest()), countries),
     )
     return FeatureSet(labels).past_projections(neighbourhood).drop("end_yr")
 
 
-def labels_of(
-    data: Dataset, years: range, target_no: int = NEW_EXPORT, rule: DiscoveryRule = DiscoveryRule()
-) -> Labels:
-    """A target's labels for the listed countries and products of a data folder."""
-    listed = data.listed_countries, data.listed_products
-    return target_labels(data.flows, *listed, years, target_no, rule)
-
-
-def _panel(data: Dataset, present: DataFrame, years: range, country: str = "origin") -> DataFrame:
-    listed = data.listed_countries, data.listed_products
-    return panels.presence_panel(present, *listed, years, country)
+def _presence(spark: SparkSession, data_dir: str) -> Presence:
+    data = Dataset(spark, data_dir)
+    return Presence.of(data.flows, data.listed_countries, data.listed_products)

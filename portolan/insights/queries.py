@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
-from portolan.discovery.panels import presence_panel, shipments
-from portolan.discovery.queries import labels_of
+from portolan.discovery.labels import NEW_EXPORT, target_labels
+from portolan.discovery.panels import Presence
 from portolan.insights import diversity, peers
 from portolan.insights.complexity import complexity_scores
 from portolan.measures.advantage import revealed_advantage
 from portolan.measures.neighbours import neighbour_lists
-from portolan.measures.periods import Periods, PeriodTrade, year_span
+from portolan.measures.periods import Periods, PeriodTrade, Years
 from portolan.measures.proximity import proximities, similarities
 from portolan.operators.matrices import item_vectors
 from portolan.operators.nearest import nearest_by_cosine
@@ -27,7 +27,7 @@ def complexity_reflections(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many products and product-market pairs each country serves per period."""
     flows = Dataset(spark, data_dir).flows
-    return diversity.market_reach(flows, Periods.rolling(year_span(flows)))
+    return diversity.market_reach(flows, Years.of(flows).rolling())
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +50,18 @@ def export_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
 def richer_peer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that a country lacks and countries of about twice its income have always sold."""
     data = Dataset(spark, data_dir)
-    flows, countries, years = data.flows, data.listed_countries, year_span(data.flows)
-    incomes = diversity.incomes(data.indicators, countries).where(f"yr = {INCOME_YR}")
-    panel = presence_panel(shipments(flows), countries, data.listed_products, years)
-    similarity = similarities(PeriodTrade(flows, Periods.latest(years)), ["rca"])
-    return peers.peer_products(panel, peers.richer_peers(incomes), similarity)
+    presence = Presence.of(data.flows, data.listed_countries, data.listed_products)
+    incomes = diversity.incomes(data.indicators, presence.countries).where(f"yr = {INCOME_YR}")
+    similarity = similarities(PeriodTrade(presence.flows, presence.years.latest()), ["rca"])
+    return peers.peer_products(presence.exports(), peers.richer_peers(incomes), similarity)
 
 
 def neighbour_discovery_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether discoveries are more frequent where near neighbours already had an advantage."""
     data = Dataset(spark, data_dir)
-    years = year_span(data.flows)
-    labels = labels_of(data, years)
-    trade = PeriodTrade(data.flows, Periods([yr - 1 for yr in labels.years]))
+    presence = Presence.of(data.flows, data.listed_countries, data.listed_products)
+    labels = target_labels(presence, NEW_EXPORT)
+    years_before = [end for end in presence.years.rolling().end_years if end + 1 in labels.years]
+    trade = PeriodTrade(presence.flows, Periods(years_before))
     lists = neighbour_lists(proximities(trade, data.countries))
     return peers.neighbour_lift(labels, lists, revealed_advantage(trade))

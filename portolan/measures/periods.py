@@ -14,18 +14,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.sizing import task_count
+from portolan.operators.sizing import axis_values, task_count
 from portolan.sources.scratch import materialize
 
 PERIOD_YEARS = 3
 
 
-def year_span(flows: DataFrame) -> range:
-    """All years from the table's first to its last, whether or not they have flows."""
-    first, last = flows.selectExpr("min(yr)", "max(yr)").first()
-    return range(0) if first is None else range(first, last + 1)
-
-
 @dataclass(frozen=True)
 class Periods:
     """Periods of ``length`` years each, by ascending last year. They may overlap."""
@@ -37,16 +31,6 @@ class Periods:
         if self.length < 1:
             raise ValueError(f"a period has at least one year, not {self.length}")
 
-    @classmethod
-    def rolling(cls, years: range, length: int = PERIOD_YEARS) -> Self:
-        """Every period that lies wholly within the years."""
-        return cls(years[length - 1 :], length)
-
-    @classmethod
-    def latest(cls, years: range, length: int = PERIOD_YEARS) -> Self:
-        """The last of the `rolling` periods."""
-        return cls(years[length - 1 :][-1:], length)
-
     def each(self, expression: str) -> str:
         """An SQL array of the expression for every period's ``{index}`` and ``{years}`` filter."""
         elements = (
@@ -90,6 +74,32 @@ class Periods:
         return self.end_years or [0]
 
 
+@dataclass(frozen=True)
+class Years:
+    """The sorted years in which a table has flows, of whatever value."""
+
+    with_flows: Sequence[int]
+
+    @classmethod
+    def of(cls, flows: DataFrame) -> Self:
+        """Read them from the table."""
+        return cls(axis_values(flows, "yr"))
+
+    @property
+    def span(self) -> range:
+        """All years from the first to the last, whether or not they have flows."""
+        return range(self.with_flows[0], self.with_flows[-1] + 1) if self.with_flows else range(0)
+
+    def rolling(self, length: int = PERIOD_YEARS) -> Periods:
+        """Every period that lies wholly within the span and has flows."""
+        ends = {yr + ahead for yr in self.with_flows for ahead in range(length)}
+        return Periods([end for end in self.span[length - 1 :] if end in ends], length)
+
+    def latest(self) -> Periods:
+        """The last of the `rolling` periods."""
+        return Periods(self.rolling().end_years[-1:])
+
+
 @dataclass(frozen=True)
 class PeriodTrade:
     """The folded totals that all measures derive from."""
@@ -101,12 +111,12 @@ class PeriodTrade:
     @classmethod
     def rolling(cls, flows: DataFrame, length: int = PERIOD_YEARS) -> Self:
         """The trade of all periods within the flows' years."""
-        return cls(flows, Periods.rolling(year_span(flows), length))
+        return cls(flows, Years.of(flows).rolling(length))
 
     @classmethod
     def latest(cls, flows: DataFrame) -> Self:
         """The trade of the period that ends with the flows' last year."""
-        return cls(flows, Periods.latest(year_span(flows)))
+        return cls(flows, Years.of(flows).latest())
 
     def exports(self, **more: str) -> DataFrame:
         """`Periods.totals` per origin and product, with the ``product_total`` of all origins.

@@ -6,7 +6,7 @@ from portolan.dataset import Dataset
 from portolan.measures import proximity, ranks, shares
 from portolan.measures.advantage import as_matrix, revealed_advantage
 from portolan.measures.neighbours import neighbour_lists
-from portolan.measures.periods import PERIOD_YEARS, Periods, PeriodTrade, year_span
+from portolan.measures.periods import PERIOD_YEARS, Periods, PeriodTrade, Years
 from portolan.measures.vectors import Neighbourhood
 from portolan.sources.scratch import materialize
 
@@ -101,7 +101,7 @@ def neighbour_rank_vectors(
 ) -> DataFrame:
     """Per country and product, its neighbours' ranks in one period, by default the latest."""
     data = Dataset(spark, data_dir)
-    period = Periods.latest(year_span(data.flows)) if end_yr is None else Periods([end_yr])
+    period = Years.of(data.flows).latest() if end_yr is None else Periods([end_yr])
     neighbourhood = Neighbourhood.of(PeriodTrade(data.flows, period), data.countries)
     return neighbourhood.vectors().drop("end_yr")
 

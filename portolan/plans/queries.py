@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portolan.dataset import Dataset
 from portolan.discovery.labels import NEW_ADVANTAGE, NEW_EXPORT
 from portolan.forecast.release import for_publication
-from portolan.measures.periods import year_span
+from portolan.measures.periods import Years
 from portolan.model import training
 from portolan.plans import export, load, publish, refresh
 from portolan.plans.features import build_features
@@ -85,7 +85,7 @@ def resume_feature_build(spark: SparkSession, data_dir: str, first_years: int =
     """
     data, store = Dataset(spark, data_dir), scratch_store(spark)
     inputs = store, data.flows, data.countries, data.listed_products, [NEW_EXPORT]
-    first_run = build_features(*inputs, through_yr=year_span(data.flows).start + first_years)
+    first_run = build_features(*inputs, through_yr=Years.of(data.flows).span.start + first_years)
     build_features(*inputs)
     stored = store.features(NEW_EXPORT).read_with_load_id()
     return stored.groupBy("yr").agg(

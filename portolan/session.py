@@ -4,30 +4,38 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-DEFAULTS = {
+# Settings that Spark takes only at its start.
+AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
+    # The longer jobs compile more than the default hundred classes, and reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to those of the cluster or of spark-submit.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Trade tables compress so well that a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # The longer jobs compile more than the default hundred classes, and reuse them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column operation slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("portolan").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("portolan")
+    spark = builder.config(map={**AT_START, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,8 +6,8 @@ from itertools import product
 
 import pytest
 
-from portolan.discovery import panels
 from portolan.discovery.labels import DiscoveryRule, label_panel
+from portolan.discovery.panels import Presence
 from tests.helpers import rows_of, table
 
 
@@ -65,9 +65,9 @@ def test_a_panel_of_more_years_than_a_word_has_bits(spark):
     flows = [(1, 2, 7, yr, 101) for yr in (1950, 2012, 2013, 2019)]
     flows += [(1, 2, 7, 2000, 100), (1, 3, 7, 2000, 100)]
     flows += [(9, 2, 7, 2000, 500), (1, 2, 8, 2000, 500)]
-    years, present = range(1950, 2020), panels.shipments(table(spark, "trade_flows", flows))
     countries = table(spark, "code bigint", [(1,), (2,)])
     products = table(spark, "code bigint", [(7,)])
-    panel = panels.as_flags(panels.presence_panel(present, countries, products, years), years)
-    exported = [int(yr in (1950, 2012, 2013, 2019)) for yr in years]
+    presence = Presence.of(table(spark, "trade_flows", flows), countries, products)
+    panel = presence.as_flags(presence.exports())
+    exported = [int(yr in (1950, 2012, 2013, 2019)) for yr in range(1950, 2020)]
     assert rows_of(panel) == [(1, 7, 1950, exported), (2, 7, 1950, [0] * 70)]

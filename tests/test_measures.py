@@ -8,7 +8,7 @@ from pytest import approx
 from portolan.measures import proximity, queries, ranks, shares
 from portolan.measures.advantage import revealed_advantage
 from portolan.measures.neighbours import neighbour_lists
-from portolan.measures.periods import Periods, PeriodTrade, year_span
+from portolan.measures.periods import Periods, PeriodTrade, Years
 from portolan.measures.vectors import Neighbourhood
 from portolan.warehouse.countries import COUNTRY_SCHEMA
 from tests.helpers import assert_same, defined, rows_of, table
@@ -28,7 +28,8 @@ def capitals(spark, places):
 def test_periods_span_years_without_flows_and_years_of_only_negative_ones(spark):
     values = {2000: -5, 2004: 7, 2005: 1}
     flows = table(spark, "trade_flows", [(1, 2, 3, yr, value) for yr, value in values.items()])
-    assert year_span(flows) == range(2000, 2006)
+    years = Years.of(flows)
+    assert (years.span, years.rolling().end_years) == (range(2000, 2006), [2002, 2004, 2005])
     totals = revealed_advantage(PeriodTrade.rolling(flows))
     assert rows_of(totals, "end_yr", "trade_value", "rca") == [(2004, 7, 1.0), (2005, 8, 1.0)]
 
