@@ -116,6 +116,8 @@ def repeated_rows(reports: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     repeats = lines.join(originals, list(FINGERPRINT)).where("report_id > first_report_id")
+    if cuts:
+        cuts = cut_points(repeats, ["first_report_id"], "report_id")
     return with_position(repeats, ["first_report_id"], "report_id", "repeat_no", cuts).selectExpr(
         "report_id", "file_name", "line_no", "first_report_id", "repeat_no + 2 AS copy_no"
     )

@@ -55,13 +55,15 @@ def selection(forecasts: DataFrame, target_no: int, **equals: str | int) -> Data
 
 def rankings(forecasts: DataFrame) -> DataFrame:
     """Each forecast's place among its country's and among its product's; ties share a place."""
-    cuts = cut_points(forecasts, ["target_no"], "proba_pred")
+    groups = {"country": ["ctry_name", "target_no"], "product": ["cmd_name", "target_no"]}
+    checks = (partial(cut_points, forecasts, group, "proba_pred") for group in groups.values())
+    cuts = dict(zip(groups, run_together(forecasts.sparkSession, *checks)))
     ranked = forecasts.select(
         "target_no", "origin", "cmd", "ctry_name", "cmd_name", "name_1dg", "proba_pred"
     )
-    for kind, name in {"country": "ctry_name", "product": "cmd_name"}.items():
+    for kind, group in groups.items():
         counted = with_running_totals(
-            ranked, ["target_no", name], "proba_pred", {"rows": "1"}, cuts, descending=True
+            ranked, group, "proba_pred", {"rows": "1"}, cuts[kind], descending=True
         )
         ranked = counted.selectExpr(
             *ranked.columns, f"rows_before + 1 AS place_in_{kind}", f"rows_total AS {kind}_rows"
