@@ -182,7 +182,7 @@ def load_text(spark: SparkSession, args: Arguments) -> None:
 def revise(spark: SparkSession, args: Arguments) -> DataFrame:
     """Let the reports replace stored values, and list the changes."""
     reports = Dataset(spark, args.data).reports
-    return load.merge_revisions(_store(spark, args), reports, _scope(args))
+    return load.merge_revisions(_store(spark, args), reports, _scope(args)).changes
 
 
 @command("export", "--data", "--store", *SCOPE, "--max-rows")

@@ -41,14 +41,12 @@ def upsert_revised_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging the new reports into it, and what changed in each row."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
     refresh.adopt_flows(store, data)
-    changes = load.merge_revisions(store, data.reports).selectExpr(
-        *FLOW_KEY, "old_value", "if(old_value IS NULL, 'inserted', 'updated') AS change"
-    )
-    merged = store.flows.read().join(changes, list(FLOW_KEY), "left")
-    return merged.selectExpr(
-        *FLOW_COLUMNS,
-        "if(change IS NULL, trade_value, old_value) AS old_value",
-        "coalesce(change, 'unchanged') AS change",
+    load_id, changes = load.merge_revisions(store, data.reports)
+    kept = store.flows.read_with_load_id().where(F.col("load_id") != load_id)
+    written = store.flows.read(load_id).join(changes.drop("trade_value"), list(FLOW_KEY))
+    change = "if(old_value IS NULL, 'inserted', 'updated') AS change"
+    return written.selectExpr(*FLOW_COLUMNS, "old_value", change).union(
+        kept.selectExpr(*FLOW_COLUMNS, "trade_value", "'unchanged'")
     )
 
 

@@ -141,9 +141,9 @@ def test_revisions_replace_values_and_leave_other_years_alone(spark, store):
         report(4, "exports", 1, 2, 7, yr=2015),
     ]
     reports = table(spark, "trade_reports", rows)
-    changes = load.merge_revisions(store, reports)
+    changes = load.merge_revisions(store, reports).changes
     assert rows_of(changes, "yr", "old_value", "trade_value") == [(2014, 5, 50), (2015, None, 7)]
-    assert rows_of(load.merge_revisions(store, reports)) == []
+    assert rows_of(load.merge_revisions(store, reports).changes) == []
     assert rows_of(store.flows.read(), "trade_value") == [(4,), (6,), (7,), (50,)]
     assert sorted(Path(store.flows.folder.path, "yr=2013").iterdir()) == untouched
 
