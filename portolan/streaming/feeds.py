@@ -1,5 +1,6 @@
 """Input tables as streams."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,13 @@ def replay(
     """A stored table's columns as a stream of about ``batches`` batches, to backfill a live table.
 
     A batch holds whole files. A table of enough files is streamed where it lies; any other is
-    first spread over more of them.
+    first cut into more of them.
     """
     rows = read_table(spark, data_dir, table)
-    path, files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
-    if files < max(batches, 2):
-        path, files = scratch_path(spark, table), batches * max(1, rows.rdd.getNumPartitions())
-        rows.select(*columns).repartition(files).write.parquet(path)
-    return watch(spark, path, table, files // batches).select(*columns)
+    path = f"{data_dir}/{table}.parquet"
+    if len(rows.inputFiles()) < max(batches, 2):
+        path, batch_rows = scratch_path(spark, table), math.ceil(rows.count() / batches)
+        rows.select(*columns).write.option("maxRecordsPerFile", batch_rows).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    files_per_batch = max(1, (len(rows.inputFiles()) + 1) // batches)
+    return watch(spark, path, table, files_per_batch).select(*columns)

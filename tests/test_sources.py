@@ -32,6 +32,7 @@ def test_tab_separated_text_reads_back_unchanged(spark, folder):
 
 def test_only_whole_payloads_with_an_array_of_objects_have_records(spark):
     good = '{"note": {"dataset": 1}, "dataset": [{"yr": 2001}, {}]}'
+    # These damaged payloads are made up for the test.
     bad = [
         None, "", "Come back later.", "<html></html>", "null", "{}", '{"dataset": null}',
         '{"dataset": []}', '{"dataset": {"yr": 1}}', '{"dataset": "[{}]"}', '{"dataset": [{}, 1]}',
@@ -56,6 +57,7 @@ def test_a_value_that_does_not_fit_costs_only_its_field(spark):
 
 def test_lines_get_the_first_status_that_applies(spark):
     header = "\t".join(field.source_name for field in FIELDS)
+    # These damaged lines are made up for the test.
     cases = {
         "": "blank",
         "\t\t\r": "blank",

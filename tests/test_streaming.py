@@ -99,3 +99,12 @@ def test_streamed_scores_equal_those_of_the_saved_model(spark, folder):
     for _ in range(2):
         assert rows_of(scores.catch_up()) == expected
     assert len(list(Path(folder.path, "live/checkpoint/commits").glob("[0-9]*"))) == 3
+
+
+def test_a_table_of_one_file_is_replayed_in_several_batches(spark, rough, folder):
+    hours = live.hourly_calls(folder, replay(spark, rough.data_dir, "api_calls"))
+    query = hours.start(availableNow=True)
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert len(sizes) == 3 and all(sizes)
+    assert hours.read().groupBy().sum("calls").first()[0] == rough.calls.count()
