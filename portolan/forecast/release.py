@@ -1,6 +1,6 @@
 """Scoring the open candidates and publishing them for the dashboard."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from portolan.discovery.labels import NEW_ADVANTAGE
 from portolan.functions.codes import map_code
 from portolan.model import training
-from portolan.model.classifier import train_on_labelled
-from portolan.model.trees import Boosting
+from portolan.model.classifier import Boosting, train_on_labelled
 from portolan.sources.folders import Folder, current_paths, replacing
 from portolan.sources.tables import SCHEMAS, conform, no_rows
 from portolan.sources.tsv import tsv_reader, tsv_writer
 
 # New advantages are so rare that most scores are near 0; only those above this are published.
-MIN_ADVANTAGE_PROBABILITY = 0.005
+DROP_THRESHOLDS = {NEW_ADVANTAGE: 0.005}
 
 _SCHEMA = SCHEMAS["published_forecasts"]
 
@@ -45,7 +44,11 @@ class ForecastFile:
 
 
 def score_candidates(
-    rows: DataFrame, *, scale_by_self: bool = False, settings: Boosting = Boosting()
+    rows: DataFrame,
+    *,
+    calibrate: bool = True,
+    scale_by_self: bool = False,
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Train on all labelled years of each target and score its open candidates.
 
@@ -53,14 +56,24 @@ def score_candidates(
     """
     dated = training.with_year_range(rows)
     candidates = training.candidates(dated)
-    model = train_on_labelled(dated, settings)
+    model = train_on_labelled(dated, settings, calibrate=calibrate)
     model = model.scaled_by(candidates) if scale_by_self else model
-    return model.score(candidates).select("target_no", "origin", "cmd", "proba_pred")
+    return model.score(candidates).select(*training.CASE_KEY, "proba_pred")
 
 
-def for_publication(scores: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:
-    """Give scores their names, their map code as ``origin``, and whether they are ``published``."""
-    floor = f"if(target_no = {NEW_ADVANTAGE}, {MIN_ADVANTAGE_PROBABILITY}d, 0d)"
+def for_publication(
+    scores: DataFrame,
+    countries: DataFrame,
+    products: DataFrame,
+    drop_thresholds: Mapping[int, float] = DROP_THRESHOLDS,
+) -> DataFrame:
+    """Give scores their names, their map code as ``origin``, and whether they are ``published``.
+
+    That takes a probability above the target's drop threshold, or above 0 if it has none.
+    """
+    floor = F.lit(0.0)
+    for target_no, threshold in drop_thresholds.items():
+        floor = F.when(F.col("target_no") == target_no, threshold).otherwise(floor)
     return (
         scores.join(countries.selectExpr("code AS origin", "ctry_name"), "origin", "left")
         .join(products.withColumnRenamed("code", "cmd"), "cmd", "left")
@@ -70,7 +83,7 @@ def for_publication(scores: DataFrame, countries: DataFrame, products: DataFrame
             "cmd",
             map_code("origin").alias("origin"),
             "proba_pred",
-            F.expr(f"coalesce(proba_pred > {floor}, false) AS published"),
+            F.coalesce(F.col("proba_pred") > floor, F.lit(False)).alias("published"),
             *("ctry_name", "cmd_name", "name_2dg", "name_1dg"),
         )
     )

@@ -1,5 +1,7 @@
 """Queries that train and evaluate the classifier on a data folder's training rows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
@@ -7,6 +9,8 @@ from portolan.discovery.features import FEATURES
 from portolan.model import evaluation, metrics, training
 from portolan.sources.scratch import scratch_path
 
+TestYears = Collection[int] | None
+
 
 def training_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target, which years can be trained on and which year is to be predicted."""
@@ -22,17 +26,35 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.standardize(rows, moments, ["target_no"])
 
 
-def calibrated_scores(spark: SparkSession, data_dir: str, calibrate: bool = True) -> DataFrame:
+def calibrated_scores(
+    spark: SparkSession, data_dir: str, calibrate: bool = True, test_years: TestYears = None
+) -> DataFrame:
     """The latest labelled year, scored by a classifier that has not seen it."""
-    return evaluation.holdout_scores(_labelled(spark, data_dir), calibrate=calibrate)
+    return evaluation.holdout_scores(_labelled(spark, data_dir), test_years, calibrate=calibrate)
 
 
 def holdout_operating_points(
-    spark: SparkSession, data_dir: str, curve_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    curve_path: str | None = None,
+    calibrate: bool = True,
+    test_years: TestYears = None,
 ) -> DataFrame:
     """The shares of true and false discoveries flagged at seven thresholds in the held-out year."""
-    curve_path = curve_path or scratch_path(spark, "roc-curve")
-    return evaluation.operating_points(calibrated_scores(spark, data_dir), curve_path)
+    scores = calibrated_scores(spark, data_dir, calibrate, test_years)
+    return evaluation.operating_points(scores, curve_path or scratch_path(spark, "roc-curve"))
+
+
+def evaluate_release_settings(
+    spark: SparkSession,
+    data_dir: str,
+    test_years: TestYears = None,
+    calibrations: Collection[bool] = (True, False),
+    drop_thresholds: Collection[float] = evaluation.DROP_THRESHOLDS,
+) -> DataFrame:
+    """What calibration changes, and how many candidates and discoveries each threshold keeps."""
+    rows = _labelled(spark, data_dir)
+    return evaluation.release_settings(rows, test_years, calibrations, drop_thresholds)
 
 
 def backtest_year_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +63,19 @@ def backtest_year_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.select("target_no", "test_yr", "is_test", "origin", "cmd", "yr")
 
 
-def backtest_by_year(spark: SparkSession, data_dir: str, calibrate: bool = True) -> DataFrame:
+def backtest_by_year(
+    spark: SparkSession, data_dir: str, calibrate: bool = True, test_years: TestYears = None
+) -> DataFrame:
     """Each year's metrics for a classifier trained on the earlier years only."""
-    return evaluation.backtest(_labelled(spark, data_dir), calibrate=calibrate)
+    return evaluation.backtest(_labelled(spark, data_dir), test_years, calibrate=calibrate)
 
 
 def backtest_leave_one_year_out(
-    spark: SparkSession, data_dir: str, calibrate: bool = True
+    spark: SparkSession, data_dir: str, calibrate: bool = True, test_years: TestYears = None
 ) -> DataFrame:
     """Each year's metrics for a classifier trained on all other years."""
     rows = _labelled(spark, data_dir)
-    return evaluation.backtest(rows, later_years_too=True, calibrate=calibrate)
+    return evaluation.backtest(rows, test_years, later_years_too=True, calibrate=calibrate)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,13 +97,8 @@ def feature_moments(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def z_scores() -> list[str]:
-    """The features as z-scores, for rows that have been joined with `feature_moments`."""
-    return [f"({name} - means[{i}]) / scales[{i}]" for i, name in enumerate(FEATURES)]
-
-
 def standardize(rows: DataFrame, moments: DataFrame, group: Sequence[str]) -> DataFrame:
     """Replace the features by their z-scores; null in a group without moments."""
     kept = (name for name in rows.columns if name not in FEATURES)
-    scaled = (f"{z_score} AS {name}" for name, z_score in zip(FEATURES, z_scores()))
+    scaled = (f"({name} - means[{i}]) / scales[{i}] AS {name}" for i, name in enumerate(FEATURES))
     return rows.join(broadcast_if_small(moments), list(group), "left").selectExpr(*kept, *scaled)

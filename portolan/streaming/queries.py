@@ -59,6 +59,7 @@ def stream_export_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates, scored as they arrive by a classifier trained and saved beforehand."""
     model_path = scratch_path(spark, "classifier")
-    train_on_labelled(with_year_range(Dataset(spark, data_dir).training_rows)).save(model_path)
+    dated = with_year_range(Dataset(spark, data_dir).training_rows)
+    train_on_labelled(dated).save(spark, model_path)
     rows = replay(spark, data_dir, "training_rows")
     return live.candidate_scores(scratch_folder(spark, "live"), rows, model_path).catch_up()

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from portolan.dataset import Dataset
+from portolan.model.classifier import Boosting
 from portolan.plans.store import Store
 from portolan.session import build_session, changed_settings
 from portolan.sources.folders import Folder
@@ -45,10 +46,11 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "5",
+            "spark.sql.ui.retainedExecutions": "60",
             # On tables this small, optimizing the generated code costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
+            "spark.broadcast.blockSize": "128k",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -59,6 +61,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -105,3 +109,10 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes a session setting for the length of one test."""
     with ExitStack() as changes:
         yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
+
+
+@pytest.fixture
+def few_trees(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Stops boosting early, for tests of what a job does with its models."""
+    estimator = Boosting.estimator
+    monkeypatch.setattr(Boosting, "estimator", lambda *given: estimator(*given).setMaxIter(3))

@@ -3,97 +3,21 @@
 from collections import Counter
 
 import numpy as np
-import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pytest import approx
 
 from portolan.dataset import Dataset
 from portolan.discovery.features import FEATURES
-from portolan.model import boosting, evaluation, metrics, queries, training
-from portolan.model.classifier import Classifier, fit_sigmoid, train, with_folds
-from portolan.model.trees import Boosting, sigmoid
+from portolan.model import classifier, evaluation, metrics, queries, training
+from portolan.model.classifier import Boosting, Classifier, fit_sigmoid, train_on_labelled, with_folds
 from tests.helpers import pairwise_auc, rows_of, table, training_rows
 
 QUICK = Boosting(trees=8)
-FIT_SCHEMA = "model int, features array<double>, label int, ticket bigint"
 
 
 def labelled(rows):
     return training.labelled(training.with_year_range(rows))
 
 
-def boost_by_exhaustive_search(features, labels, settings: Boosting) -> np.ndarray:
-    """The training margins of second-order boosting, trying every split of every node."""
-
-    def leaves(rows, depth):
-        def fit(part):
-            return gradient[part].sum() ** 2 / (weight[part].sum() + settings.l2)
-
-        splits = [
-            (rows[column[rows] <= cut], rows[column[rows] > cut])
-            for column in features.T
-            for cut in np.unique(column[rows])
-        ]
-        allowed = [s for s in splits if min(weight[p].sum() for p in s) >= settings.min_leaf_weight]
-        best = max(allowed, key=lambda parts: sum(map(fit, parts)), default=None)
-        if not depth or not best or sum(map(fit, best)) - fit(rows) <= 1e-6:
-            return [rows]
-        return [leaf for part in best for leaf in leaves(part, depth - 1)]
-
-    margins = np.zeros(len(labels))
-    for _ in range(settings.trees):
-        gradient, weight = sigmoid(margins) - labels, sigmoid(margins) * sigmoid(-margins)
-        for rows in leaves(np.arange(len(labels)), settings.depth):
-            step = gradient[rows].sum() / (weight[rows].sum() + settings.l2)
-            margins[rows] -= settings.rate * step
-    return margins
-
-
-@pytest.mark.parametrize(
-    ("task_rows", "cache_is_lost"), [(10_000, False), (250, False), (250, True)]
-)
-def test_forests_equal_exhaustive_search(spark, setting, monkeypatch, task_rows, cache_is_lost):
-    random = np.random.default_rng(5)
-    features = random.integers(6, size=(2, 600, 3)).astype(float)
-    labels = (random.random((2, 600)) < sigmoid(features[..., 0] * features[..., 1] / 3 - 3)) * 1
-    tickets = random.integers(-(2**63), 2**63, (2, 600)).tolist()
-    rows = [(m, *row) for m in (0, 1) for row in zip(features[m], labels[m].tolist(), tickets[m])]
-    settings = Boosting(trees=5, depth=3, subsample=1.0)
-    setting(boosting.TASK_ROWS_SETTING, task_rows)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    if cache_is_lost:
-        monkeypatch.setattr("pyspark.RDD.persist", lambda blocks, _: blocks)
-    forests = boosting.fit_forests(table(spark, FIT_SCHEMA, rows), [600, 600], settings)
-    for model in (0, 1):
-        expected = boost_by_exhaustive_search(features[model], labels[model], settings)
-        np.testing.assert_allclose(forests[model].margin(features[model]), expected, atol=1e-9)
-
-
-def test_forests_rank_as_well_as_those_of_spark_ml(spark, medium_dir):
-    rows = labelled(Dataset(spark, medium_dir).training_rows).where("target_no = 1")
-    early, late = rows.where("yr < 2010"), rows.where("yr >= 2010")
-    ours = train(early, calibrate=False, settings=Boosting(trees=15)).score(late)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        GBTClassifier(labelCol="new_export", maxIter=15, maxDepth=4, subsamplingRate=0.8, seed=42),
-    ]
-    both = Pipeline(stages=stages).fit(early).transform(ours)
-    labels, own, theirs = zip(*both.select("new_export", "proba_pred", "probability").collect())
-    assert pairwise_auc(labels, own) > pairwise_auc(labels, [pair[1] for pair in theirs]) - 0.01
-
-
-def test_each_tree_sees_its_own_share_of_the_rows():
-    tickets = np.random.default_rng(6).integers(2**32, size=20_000, dtype=np.uint32)
-    zeros = np.zeros(len(tickets))
-    first, second = (
-        boosting.Block(0, Boosting(), zeros[None], zeros, tickets, zeros, grown).gradients != 0
-        for grown in (0, 1)
-    )
-    assert (first.mean(), (first & second).mean()) == approx((0.8, 0.64), abs=0.015)
-
-
 def test_the_sigmoid_recovers_a_known_curve_and_copes_with_a_flat_one():
     margins, rows = np.linspace(-6, 2, 50), np.full(50, 1e6)
     assert fit_sigmoid(margins, rows, rows * sigmoid(2 * margins + 1)) == approx((2, 1), abs=1e-3)
@@ -119,8 +43,8 @@ def test_year_splits(spark):
 
 def test_a_saved_classifier_scores_alike_and_a_thin_target_not_at_all(spark, tmp_path):
     rows = labelled(training_rows(spark).where("target_no = 1 OR new_export = 0"))
-    model = train(with_folds(rows), settings=QUICK)
-    model.save(str(tmp_path / "model"))
+    model = train_on_labelled(rows, QUICK)
+    model.save(spark, str(tmp_path / "model"))
     scores = rows_of(model.score(rows), *training.CASE_KEY, "proba_pred")
     loaded = Classifier.load(spark, str(tmp_path / "model")).score(rows.repartition(3))
     assert rows_of(loaded, *training.CASE_KEY, "proba_pred") == scores
@@ -130,7 +54,8 @@ def test_a_saved_classifier_scores_alike_and_a_thin_target_not_at_all(spark, tmp
     assert np.corrcoef([r[-1] for r in rescaled], [r[-1] for r in scores if r[0] == 1])[0, 1] > 0.99
 
 
-def test_later_years_do_not_affect_a_backtest(spark):
+def test_later_years_do_not_affect_a_backtest_of_several_tasks_a_model(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "TASK_ROWS", 200)
     rows = training_rows(spark).where("target_no = 1 OR yr > 2002 OR new_export = 0")
     whole = rows_of(evaluation.backtest(labelled(rows), settings=QUICK))
     cut_short = rows_of(evaluation.backtest(labelled(rows.where("yr <= 2003")), settings=QUICK))
@@ -178,7 +103,7 @@ def test_scores_beat_the_best_single_feature_and_are_calibrated(spark, data_root
 
 def test_probabilities_add_up_to_the_discoveries_of_the_training_years(spark, data_root):
     rows = labelled(Dataset(spark, str(data_root / "sf0.1")).training_rows)
-    scores = train(with_folds(rows)).score(rows)
+    scores = train_on_labelled(rows).score(rows)
     totals = scores.groupBy("target_no").sum("proba_pred", "new_export")
     for _, predicted, observed in rows_of(totals):
         assert predicted == approx(observed, rel=0.02)
