@@ -22,13 +22,16 @@ from portolan.sources.scratch import materialize
 from portolan.streaming.tables import AppendedTable, UpdatedTable
 from portolan.warehouse import mirror
 
+# A download works through one file after the other, so a batch touches few of these parts.
+_BY_FILE = "pmod(xxhash64(file_name), 16)"
+
 
 def mirror_flows(
     folder: Folder, reports: DataFrame, scope: mirror.LoadScope = mirror.LoadScope()
 ) -> UpdatedTable:
     """The reconciled flows. Both sides are remembered, so a flow that fell to 0 can come back."""
     sides = mirror.latest_by_side(mirror.usable_reports(reports, scope))
-    return UpdatedTable(folder, sides, mirror.FLOW_KEY, mirror.settle)
+    return UpdatedTable(folder, sides, mirror.FLOW_KEY, "yr", mirror.settle)
 
 
 def distinct_reports(folder: Folder, reports: DataFrame) -> AppendedTable:
@@ -39,7 +42,8 @@ def distinct_reports(folder: Folder, reports: DataFrame) -> AppendedTable:
 
 def failed_requests(folder: Folder, calls: DataFrame) -> UpdatedTable:
     """The requests that have delivered no rows yet."""
-    return UpdatedTable(folder, retry.request_totals(calls), retry.REQUEST_KEY, retry.failed_only)
+    totals = retry.request_totals(calls)
+    return UpdatedTable(folder, totals, retry.REQUEST_KEY, _BY_FILE, retry.failed_only)
 
 
 def hourly_calls(folder: Folder, calls: DataFrame) -> UpdatedTable:
@@ -49,12 +53,12 @@ def hourly_calls(folder: Folder, calls: DataFrame) -> UpdatedTable:
         F.expr("count_if(coalesce(row_count, 0) = 0) AS failed_calls"),
         F.expr("coalesce(sum(row_count), 0) AS rows_received"),
     )
-    return UpdatedTable(folder, hours, ["hour_start"])
+    return UpdatedTable(folder, hours, ["hour_start"], "coalesce(month(hour_start), 0)")
 
 
 def manifest(folder: Folder, calls: DataFrame, reports: DataFrame) -> UpdatedTable:
     """Per file, logged against landed rows; either stream may run ahead of the other."""
-    return UpdatedTable(folder, audit.manifest(calls, reports), ["file_name"])
+    return UpdatedTable(folder, audit.manifest(calls, reports), ["file_name"], _BY_FILE)
 
 
 def yearly_advantage(folder: Folder, flows: DataFrame) -> UpdatedTable:
@@ -70,7 +74,7 @@ def yearly_advantage(folder: Folder, flows: DataFrame) -> UpdatedTable:
         return advantage.withColumnRenamed("end_yr", "yr").select(*key, "trade_value", "rca")
 
     totals = flows.where("trade_value > 0").groupBy(key).agg(F.expr("sum(trade_value) trade_value"))
-    return UpdatedTable(folder, totals, key, with_rca)
+    return UpdatedTable(folder, totals, key, "yr", with_rca)
 
 
 def export_discoveries(
@@ -101,7 +105,7 @@ def export_discoveries(
         first_yr = stored.select(F.min("first_seen")).scalar()
         return stored.where(F.col("quiet_from") >= first_yr).drop("first_seen", "quiet_from")
 
-    return UpdatedTable(folder, pairs, ["origin", "cmd"], discovered)
+    return UpdatedTable(folder, pairs, ["origin", "cmd"], "pmod(xxhash64(origin), 32)", discovered)
 
 
 def candidate_scores(folder: Folder, rows: DataFrame, model_path: str) -> AppendedTable:

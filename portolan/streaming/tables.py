@@ -1,16 +1,17 @@
 """Stored tables that follow a stream and survive restarts without counting a row twice."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from portolan.operators.keys import keep_last
-from portolan.operators.sizing import task_count
+from portolan.operators.sizing import axis_values, task_count
 from portolan.session import SHUFFLE_PARTITIONS, changed_settings, is_local
-from portolan.sources.folders import Folder, current_paths, finish_replacing, replacing
+from portolan.sources.folders import Folder, VersionedParts
 from portolan.sources.stored import read_current
 from portolan.sources.tables import no_rows
 
@@ -67,34 +68,43 @@ class AppendedTable(LiveTable):
 class UpdatedTable(LiveTable):
     """The current row per ``key`` of a streaming aggregation, seen through ``view``.
 
-    Spark's checkpointed state does the counting. Each batch stores only the rows that it changed,
-    as whole new values under its batch number, so a repeated batch does no harm. Reading takes
-    each key's latest row, and every ``compact_every`` batches the outdated ones are left behind.
+    Spark's checkpointed state does the counting. A batch brings whole new values of the rows that
+    it changed, so a repeated batch does no harm. They are merged into the parts of the table that
+    they fall in, and all other parts stay untouched. ``part`` is an SQL expression of the key with
+    a modest number of whole-number values.
     """
 
     key: Sequence[str]
+    part: str
     view: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 50
 
     def read(self) -> DataFrame:
-        current = self._latest().select(self.stream.columns)
+        current = self._read(self._parts.current().values())
         return self.view(current) if self.view else current
 
-    def merge(self, changes: DataFrame, batch_no: int) -> None:
-        """Store one batch's changed rows."""
-        rows = self.folder / "rows"
-        finish_replacing(rows)
-        numbered = changes.selectExpr("*", f"{batch_no}L AS batch_no")
-        numbered.write.mode("append").parquet(f"{rows.path}/versions")
-        if (batch_no + 1) % self.compact_every == 0:
-            with replacing(rows, ["versions"]) as staged:
-                self._latest().write.parquet(f"{staged.path}/versions")
+    def merge(self, changes: DataFrame, _batch_no: int) -> None:
+        """Store one batch's changed rows in place of those with their keys."""
+        part = F.expr(self.part).alias("part")
+        changes.persist()
+        try:
+            names = {f"part={value}" for value in axis_values(changes.select(part), "part")}
+            current = self._parts.current()
+            stored = self._read([current[name] for name in names & current.keys()])
+            same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
+            merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
+            with self._parts.rewriting() as batch:
+                by_part = merged.select("*", part).hint("rebalance", "part")
+                by_part.write.partitionBy("part").parquet(batch.path)
+        finally:
+            changes.unpersist()
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self.merge)
 
-    def _latest(self) -> DataFrame:
-        spark, paths = self.folder.spark, current_paths(self.folder / "rows")
-        schema = f"{self.stream.schema.toNullable().toDDL()}, batch_no bigint"
-        versions = spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
-        return keep_last(versions, self.key, "batch_no")
+    @cached_property
+    def _parts(self) -> VersionedParts:
+        return VersionedParts(self.folder / "rows")
+
+    def _read(self, paths: Collection[str]) -> DataFrame:
+        spark, schema = self.folder.spark, self.stream.schema.toNullable().toDDL()
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

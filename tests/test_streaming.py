@@ -1,14 +1,12 @@
 """Live tables under late rows, restarts and repeated batches."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from portolan.model.classifier import train_on_labelled
+from portolan.model.classifier import Boosting, train_on_labelled
 from portolan.model.training import CASE_KEY, with_year_range
-from portolan.model.trees import Boosting
 from portolan.streaming import live
 from portolan.streaming.feeds import replay, watch
 from portolan.streaming.tables import UpdatedTable
@@ -30,9 +28,9 @@ class Feed:
         return watch(self.folder.spark, self.folder.path, self.name, files_per_batch=1)
 
 
-def test_a_flow_follows_its_latest_report_through_restarts_and_compaction(folder):
+def test_a_flow_follows_its_latest_report_through_restarts(folder):
     feed = Feed(folder, "trade_reports")
-    flows = replace(live.mirror_flows(folder / "live", feed.stream()), compact_every=2)
+    flows = live.mirror_flows(folder / "live", feed.stream())
     assert rows_of(flows.catch_up()) == []
     steps = [
         (report(5, "exports", 1, 2, 50), [(50, "Export")]),
@@ -45,6 +43,25 @@ def test_a_flow_follows_its_latest_report_through_restarts_and_compaction(folder
         assert rows_of(flows.catch_up(), "trade_value", "reported_by") == expected
 
 
+def test_a_batch_rewrites_only_its_own_years_and_storage_does_not_grow(folder, capsys):
+    def files(yr: int) -> set[Path]:
+        return set(Path(folder.path, "live/rows").glob(f"*/part={yr}/*.parquet"))
+
+    feed = Feed(folder, "trade_reports")
+    feed.add(report(1, "imports", 1, 2, 5, yr=2001), report(2, "imports", 1, 3, 6, yr=2002))
+    live.mirror_flows(folder / "live", feed.stream()).catch_up()
+    untouched, of_earlier_run = files(2001), files(2002)
+
+    for value in range(3, 9):
+        feed.add(report(value, "imports", 1, 2, value, yr=2002))
+    flows = live.mirror_flows(folder / "live", feed.stream()).catch_up()
+    assert rows_of(flows, "yr", "trade_value") == [(2001, 5), (2002, 6), (2002, 8)]
+    assert untouched and files(2001) == untouched
+    assert of_earlier_run < files(2002) and len(files(2002) - of_earlier_run) == 2
+    flows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_a_batch_that_is_stored_twice_counts_once(folder, monkeypatch):
     feed = Feed(folder, "api_calls")
     feed.add((1, "f", "1 to 2", "?a", None, 0), (2, "f", "1 to 2", "?b", None, None))
@@ -92,7 +109,7 @@ def test_streamed_scores_equal_those_of_the_saved_model(spark, folder):
     rows = training_rows(spark)
     rows.repartition(6).write.parquet(f"{folder.path}/training_rows.parquet")
     model = train_on_labelled(with_year_range(rows), Boosting(trees=8))
-    model.save(f"{folder.path}/model")
+    model.save(spark, f"{folder.path}/model")
     stream = replay(spark, folder.path, "training_rows")
     scores = live.candidate_scores(folder / "live", stream, f"{folder.path}/model")
     expected = rows_of(model.score(rows.where("new_export IS NULL")), *CASE_KEY, "proba_pred")
