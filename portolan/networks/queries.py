@@ -36,7 +36,7 @@ def network_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocs of countries that hang together."""
-    return graph.components(network_hop_distances(spark, data_dir), "measure")
+    return graph.components(build.adjacency(_cells(Dataset(spark, data_dir))), "measure")
 
 
 def _cells(data: Dataset) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Shortest paths in undirected graphs."""
+"""Shortest paths and components in undirected graphs."""
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.batches import keyed_batch
+from portolan.operators.components import connected_components
 from portolan.sources.scratch import materialize
 
-TASK_NODES = 500
-
 
 def neighbourhoods(links: DataFrame, graph: str) -> DataFrame:
     """Each node (``code``) with itself and every ``other_code`` linked to it in either direction.
@@ -25,20 +21,15 @@ def neighbourhoods(links: DataFrame, graph: str) -> DataFrame:
     return pairs.distinct()
 
 
-def hop_distances(adjacent: DataFrame, graph: str, task_nodes: int = TASK_NODES) -> DataFrame:
+def hop_distances(adjacent: DataFrame, graph: str) -> DataFrame:
     """The least number of ``hops`` between all connected nodes, given their `neighbourhoods`.
 
-    The search advances one hop per join. Graphs of at most ``task_nodes`` nodes are not worth a
-    job per hop and are searched as one small matrix each.
+    The search advances one hop per join.
     """
     adjacent = materialize(adjacent)
-    nodes = adjacent.where("code = other_code")
-    if nodes.groupBy(graph).count().where(f"count > {task_nodes}").isEmpty():
-        return _search_as_matrices(adjacent, graph)
-
     pair = [graph, "code", "other_code"]
     steps = adjacent.selectExpr(graph, "code AS via", "other_code")
-    layers = [nodes]
+    layers = [adjacent.where("code = other_code")]
     while not layers[-1].isEmpty():
         reached = layers[-1].withColumnRenamed("other_code", "via").join(steps, [graph, "via"])
         # In an undirected graph a step leads back by one layer at most.
@@ -48,25 +39,18 @@ def hop_distances(adjacent: DataFrame, graph: str, task_nodes: int = TASK_NODES)
     return reduce(DataFrame.unionByName, numbered)
 
 
-def components(distances: DataFrame, graph: str) -> DataFrame:
-    """Per node, the lowest code that it can reach, how many nodes it reaches, and its degree."""
-    return distances.groupBy(graph, "code").agg(
-        F.expr("min(other_code) AS component"),
-        F.expr("count(*) AS component_size"),
-        F.expr("count_if(hops = 1) AS degree"),
+def components(adjacent: DataFrame, graph: str) -> DataFrame:
+    """Per node of the `neighbourhoods`: the lowest code it reaches, how many, and its degree."""
+    links = materialize(adjacent).selectExpr(
+        f"struct({graph}, code) AS node", f"struct({graph}, other_code AS code) AS other"
+    )
+    nodes = (
+        links.groupBy("node")
+        .agg(F.expr("count(*) - 1 AS degree"))
+        .join(connected_components(links), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    sizes = nodes.groupBy("component").agg(F.expr("count(*) AS component_size"))
+    return nodes.join(sizes, "component").selectExpr(
+        "node.*", "component.code AS component", "component_size", "degree"
     )
-
-
-def _search_as_matrices(adjacent: DataFrame, graph: str) -> DataFrame:
-    def search(key: tuple, pairs: pa.Table) -> pa.Table:
-        codes = np.unique(pairs["code"])
-        linked = np.zeros((len(codes), len(codes)), np.float32)
-        linked[codes.searchsorted(pairs["code"]), codes.searchsorted(pairs["other_code"])] = 1
-        hops = np.eye(len(codes), dtype=np.int32) - 1
-        while (frontier := ((hops >= 0) @ linked > 0) & (hops < 0)).any():
-            hops[frontier] = hops.max() + 1
-        first, second = np.nonzero(hops >= 0)
-        found = {"code": codes[first], "other_code": codes[second], "hops": hops[first, second]}
-        return pa.table(keyed_batch({graph: key[0]}, found))
-
-    return adjacent.groupBy(graph).applyInArrow(search, f"{adjacent.schema.toDDL()}, hops int")

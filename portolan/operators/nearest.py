@@ -19,6 +19,7 @@ from portolan.operators.batches import as_lists, dense_block
 from portolan.operators.keys import draw
 from portolan.operators.sizing import axis_values, task_count
 from portolan.sources.scratch import materialize
+from portolan.sources.tables import no_rows
 
 BLOCK_ROWS = 2048
 MAX_PIVOTS = 16_384
@@ -63,15 +64,14 @@ def nearest_by_cosine(
     """For each ``id``, up to ``count`` rows of ``other_id``, exact ``similarity`` and ``place``.
 
     ``vectors`` have the parallel arrays ``members`` and ``values``. About ``recall`` of the true
-    neighbours are found, and all of them if there are at most ``block_rows`` vectors.
+    neighbours are found, by the same search at every size. ``block_rows`` only bounds the tasks.
     """
     vectors = materialize(vectors.select("id", "members", "values"))
     axis = np.array(axis_values(vectors.selectExpr("explode(members) AS member"), "member"))
     size = vectors.count()
-    if size <= block_rows:
-        visitors = residents = vectors.selectExpr("*", "0L AS block")
-    else:
-        visitors, residents = _cell_blocks(vectors, axis, size, count, recall, block_rows)
+    if not size:
+        return _best(no_rows(vectors.sparkSession, _PAIRS), count)
+    visitors, residents = _cell_blocks(vectors, axis, size, count, recall, block_rows)
 
     def search(visiting: pa.Table, resident: pa.Table) -> pa.Table:
         return Vectors.of(visiting, axis).best_among(Vectors.of(resident, axis), count)

@@ -72,15 +72,19 @@ def test_market_reach_of_a_huge_a_tiny_and_a_loss_making_exporter(spark):
     assert tiny == (2015, 2, 1, 1, 1)
 
 
-def test_similar_products_are_the_closest_five(spark, medium_dir):
-    rca = defined("rca_by_period", medium_dir).to_pandas().query("end_yr == 2015")
+def test_nine_in_ten_similar_products_are_among_the_closest_five(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    rca = defined("rca_by_period", data_dir).to_pandas().query("end_yr == 2015")
     vectors = rca.pivot(index="cmd", columns="origin", values="rca").fillna(0)
     unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
-    found = queries.approx_similar_products(spark, medium_dir).orderBy("cmd", "place").toPandas()
+    found = queries.approx_similar_products(spark, data_dir).orderBy("cmd", "place").toPandas()
+    hits = 0
     for cmd, cosines in (unit @ unit.T).items():
-        best, own = cosines.drop(cmd).nlargest(5), found[found.cmd == cmd]
-        assert list(own.other_cmd) == list(best.index) and list(own.place) == [1, 2, 3, 4, 5]
-        np.testing.assert_allclose(own.similarity, best)
+        own = found[found.cmd == cmd]
+        assert list(own.place) == [1, 2, 3, 4, 5] and own.similarity.round(9).is_monotonic_decreasing
+        np.testing.assert_allclose(own.similarity, cosines[own.other_cmd])
+        hits += own.other_cmd.isin(cosines.drop(cmd).nlargest(5).index).sum()
+    assert hits >= 0.9 * 5 * len(unit)
 
 
 def test_peers_include_both_bounds_across_bands(spark):

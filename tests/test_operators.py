@@ -5,7 +5,9 @@ import pytest
 
 from portolan.operators import graph, keys, matrices, ordering, sizing
 from portolan.operators.binning import with_bin
+from portolan.operators.components import connected_components
 from portolan.operators.nearest import nearest_by_cosine
+from portolan.operators.skew import join_groups
 from portolan.operators.together import run_together
 from tests.helpers import rows_of, table
 
@@ -100,23 +102,41 @@ def test_summed_gram_parts_equal_the_matrix_product(spark, fan_in):
     np.testing.assert_allclose(np.reshape(row.cells, (9, 9)), dense.T @ dense)
 
 
-@pytest.mark.parametrize("task_nodes", [0, graph.TASK_NODES])
-def test_hops_and_components_of_a_chain_a_ring_and_a_loner(spark, task_nodes):
+def test_hops_and_components_of_a_chain_a_ring_and_a_loner(spark):
     chain = [("g", n + 1, n) for n in range(4)]
     ring = [("g", 10, 11), ("g", 11, 12), ("g", 12, 10), ("g", 10, 10), ("h", 0, 4)]
     loner = [("g", 20, 20)]
     links = table(spark, "name string, origin bigint, destination bigint", chain + ring + loner)
-    hops = graph.hop_distances(graph.neighbourhoods(links, "name"), "name", task_nodes)
+    adjacent = graph.neighbourhoods(links, "name")
+    hops = graph.hop_distances(adjacent, "name")
     expected = [("g", a, b, abs(a - b)) for a in range(5) for b in range(5)]
     expected += [("g", a, b, int(a != b)) for a in (10, 11, 12) for b in (10, 11, 12)]
     expected += [("g", 20, 20, 0)] + [("h", a, b, int(a != b)) for a in (0, 4) for b in (0, 4)]
     assert rows_of(hops) == expected
-    blocs = graph.components(hops, "name").where("name = 'g' AND code IN (3, 11, 20)")
+    blocs = graph.components(adjacent, "name").where("name = 'g' AND code IN (3, 11, 20)")
     assert rows_of(blocs) == [("g", 3, 0, 5, 2), ("g", 11, 10, 3, 2), ("g", 20, 20, 1, 0)]
 
 
-@pytest.mark.parametrize(("block_rows", "least_recall"), [(5000, 1.0), (150, 0.92)])
-def test_nearest_neighbours_with_a_third_of_the_vectors_alike(spark, block_rows, least_recall):
+def test_components_of_a_long_shuffled_chain_and_a_large_star(spark):
+    chain = np.random.default_rng(4).permutation(200).tolist()
+    links = [*zip(chain, chain[1:]), *((1500, n) for n in range(1000, 2000)), (7000, 7000)]
+    found = rows_of(connected_components(table(spark, "a bigint, b bigint", links)))
+    assert found == [(n, 0) for n in range(200)] + [(n, 1000) for n in range(1000, 2000)]
+
+
+def test_a_large_group_is_joined_in_many_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000).selectExpr("id", "greatest(id, 2899) AS key")
+    groups = rows.groupBy("key").count().where("key < 2999")
+    joined = join_groups(rows, groups, "key", "count", ["id"], "left")
+    assert rows_of(joined) == rows_of(rows.join(groups, "key", "left"))
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows_of(tasks, "count")) < (1800,)
+
+
+@pytest.mark.parametrize("block_rows", [5000, 150])
+def test_nearest_neighbours_with_a_third_of_the_vectors_alike(spark, block_rows):
     random = np.random.default_rng(3)
     dense = random.lognormal(0, 1.5, (900, 30)) * (random.random((900, 30)) < 0.25)
     dense[np.arange(900), random.integers(29, size=900)] += 0.1
@@ -132,7 +152,7 @@ def test_nearest_neighbours_with_a_third_of_the_vectors_alike(spark, block_rows,
     assert 1 not in set(found.id)
     assert not found.duplicated(["id", "other_id"]).any()
     fifth_best = np.sort(cosines, axis=1)[:, -5]
-    assert (found.similarity >= fifth_best[found.id] - 1e-9).sum() >= least_recall * 5 * 899
+    assert (found.similarity >= fifth_best[found.id] - 1e-9).sum() >= 0.92 * 5 * 899
     assert list(found[found.id == 600].other_id) == [0, 3, 6, 9, 12]
 
 
