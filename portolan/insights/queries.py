@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portolan.dataset import Dataset
 from portolan.discovery.labels import NEW_EXPORT, target_labels
 from portolan.discovery.panels import Presence
-from portolan.insights import diversity, peers
+from portolan.insights import diversity, peers, product_space
 from portolan.insights.complexity import complexity_scores
 from portolan.measures.advantage import revealed_advantage
 from portolan.measures.neighbours import neighbour_lists
@@ -24,6 +24,12 @@ def complexity_reflections(spark: SparkSession, data_dir: str) -> DataFrame:
     return complexity_scores(revealed_advantage(PeriodTrade.rolling(flows)))
 
 
+def product_space_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close every product lies to what each country already exports with advantage."""
+    flows = Dataset(spark, data_dir).flows
+    return product_space.densities(revealed_advantage(PeriodTrade.rolling(flows)))
+
+
 def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many products and product-market pairs each country serves per period."""
     flows = Dataset(spark, data_dir).flows
