@@ -8,6 +8,7 @@ three to the power of the number of rules.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -168,17 +169,21 @@ def _ends_sentence(line: Column) -> Column:
     return F.substring(line, -6, 6).rlike(r"[^.!?][.!?。][\"')”»]?\s*$")
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur more than once, by sorting the windows.
+def _windows(words: Column) -> Column:
+    """All runs of `REPEAT_WINDOW` words as texts, joined from runs of one, two and four words."""
 
-    Most texts have none, which distinct hashes prove at a fraction of the cost.
-    """
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    def doubled(width: int, runs: Column) -> Column:
+        count = F.size(runs) - width
+        halves = F.slice(runs, 1, count), F.slice(runs, width + 1, count)
+        return F.zip_with(*halves, lambda first, second: F.concat(first, F.lit(" "), second))
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    for width in (1, 2, 4):
+        words = let(words, partial(doubled, width))
+    return words
+
+
+def _repeated_words(words: Column) -> Column:
+    """The number of words in windows that occur more than once. Only texts with some are sorted."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -187,14 +192,15 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(found: Column) -> Column:
+    def covered(starts: Column) -> Column:
         fresh = F.transform(
-            found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(REPEAT_WINDOW))
+            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
-    )
+    def count(windows: Column) -> Column:
+        placed = F.transform(windows, lambda w, at: F.struct(w.alias("phrase"), at.alias("start")))
+        repeated = let(let(F.sort_array(placed), repeated_starts), covered)
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
+
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_windows(words), count)).otherwise(0)
