@@ -4,10 +4,11 @@ A token's log-odds come from labelled documents under a chain of Dirichlet prior
 word is shrunk towards the next shorter one, so rare and unseen forms take after their stem. A
 linear scan (Ruzzo and Tompa, 1999) finds all maximal segments. In clean text the best of them
 follows a Gumbel law whose location grows with the length (Karlin and Altschul, 1990); that law says
-which segments are significant, and their excess over it is calibrated into a probability.
+which segments are significant. Their summed surprise and the length, since a long text without any
+is the safer one, are calibrated into a probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm import arrays
@@ -23,6 +24,7 @@ from portolan.llm.corpus import store
 from portolan.llm.supervision import Logistic, labelled_sample, sigmoid
 from portolan.llm.texts import ALPHANUMERIC_WORDS, Words, annotate, map_texts
 from portolan.llm.unit_scores import count_units, most_frequent
+from portolan.operators.batches import as_lists, flat_values, row_of_elements
 from portolan.operators.shared import Shared
 
 MAX_LABELLED_ROWS = 100_000
@@ -83,6 +85,11 @@ class Gumbel:
         """Minus the logarithm of the number of such segments that chance would give."""
         return self.decay * scores - np.log(self.rate * tokens)
 
+    def evidence(self, scores: np.ndarray, text: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Per text, on a log scale: the smoothed positive surprise of its segments, and its length."""
+        excess = np.logaddexp(0, self.surprise(scores, tokens[text]))
+        return np.log1p(np.column_stack([np.bincount(text, excess, len(tokens)), tokens]))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -120,13 +127,16 @@ class ToxicityModel:
         sums = "sum(size(totals))", "sum(reduce(totals, 0D, (a, b) -> a + b))", "sum(tokens)"
         chance = Gumbel.fit(*(x or 0 for x in found.where("label = 0").selectExpr(*sums).first()))
 
-        def add_surprise(evidence: Column, total: Column) -> Column:
-            surprise = chance.decay * total - F.log(chance.rate * F.col("tokens"))
-            return evidence + F.greatest(surprise, F.lit(0.0))
+        def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                totals, tokens = rows["totals"], rows["tokens"].to_numpy()
+                evidence = chance.evidence(flat_values(totals), row_of_elements(totals), tokens)
+                yield pa.record_batch({"label": rows["label"], "evidence": as_lists(evidence)})
 
-        weighed = found.select("label", F.reduce("totals", F.lit(0.0), add_surprise)).toArrow()
-        toxic, evidence = (column.to_numpy() for column in weighed.columns)
-        return cls(shared.value, chance, Logistic.fit(np.log1p(evidence[:, None]), toxic, _PENALTY))
+        weighed = found.mapInArrow(weigh, "label int, evidence array<double>").toArrow()
+        evidence = flat_values(weighed["evidence"].combine_chunks()).reshape(-1, 2)
+        calibration = Logistic.fit(evidence, weighed["label"].to_numpy(), _PENALTY)
+        return cls(shared.value, chance, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.05) -> DataFrame:
@@ -143,12 +153,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
         first, last, total = maximal_segments(fitted.lexicon.scores(words), words.counts)
         text = np.searchsorted(words.bounds, first, side="right") - 1
         surprise = fitted.chance.surprise(total, words.counts[text])
-        evidence = np.bincount(text, np.maximum(surprise, 0), len(texts))
+        evidence = fitted.chance.evidence(total, text, words.counts)
         shown = surprise >= -np.log(max_e_value)
         starts, stops = words.starts[first[shown]], words.stops[last[shown]]
         details = {"score": total[shown], "e_value": np.exp(-surprise[shown])}
         return {
-            "toxicity": sigmoid(fitted.calibration.log_odds(np.log1p(evidence[:, None]))),
+            "toxicity": sigmoid(fitted.calibration.log_odds(evidence)),
             "passages": arrays.span_lists(starts, stops, words.offsets, **details),
         }
 
