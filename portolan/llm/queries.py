@@ -49,7 +49,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
-        "bigint(size(spans)) AS n_spans",
     )
 
 
