@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.catalog import QUERIES
 from portolan.dataset import Dataset
-from portolan.discovery.labels import TARGETS
+from portolan.discovery.labels import TARGETS, DiscoveryRule
 from portolan.download.landing import LandingArea
 from portolan.download.planning import SIDE_CODES, Download
 from portolan.download.queries import audit_landed_files, pending_request_addresses
 from portolan.download.retry import DownloadArchive, retry_failed
-from portolan.forecast import dashboard
+from portolan.forecast import dashboard, release
 from portolan.functions.codes import CODE_LEVELS
 from portolan.model import evaluation, training
 from portolan.model.classifier import train_on_labelled
 from portolan.networks.build import LINK_RULES, LinkRule
 from portolan.plans import export, load, publish, refresh
-from portolan.plans.features import build_features
+from portolan.plans.features import advance_features, build_features
 from portolan.plans.intake import RawFiles, import_raw_files
+from portolan.plans.repair import repair_and_load
+from portolan.plans.replay import replay_forecast
 from portolan.plans.store import Store
 from portolan.session import build_session
-from portolan.sources.folders import Folder, complete_batches
+from portolan.sources.folders import Folder
 from portolan.streaming import live
 from portolan.streaming.feeds import watch
 from portolan.warehouse.mirror import LoadScope
@@ -72,7 +74,19 @@ OPTIONS = {
     "--size": {"type": int, "default": export.SAMPLE_ROWS},
     "--seed": {"type": int, "default": 0},
     "--target": {"type": int, "choices": TARGETS, "action": "append", "help": "default: both"},
-    "--years-per-pass": {"type": int, "help": "fewer lose less work to a stop"},
+    "--years-per-pass": {"type": int, "help": "fewer need less memory"},
+    "--quiet-years": {"type": int, "default": DiscoveryRule.quiet_years, "help": "years without"},
+    "--lasting-years": {"type": int, "default": DiscoveryRule.lasting_years, "help": "years with"},
+    "--cutoff-yr": {"type": int, "help": "default: the year before the last"},
+    "--test-yr": {"type": int, "action": "append", "help": "test only this year; may be repeated"},
+    "--threshold": {"type": float, "action": "append", "help": "a drop threshold to try"},
+    "--drop-threshold": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("TARGET", "PROBABILITY"),
+        "help": "publish only this target's scores above the probability",
+    },
     "--fit-on-own-year": {"action": "store_true", "help": "fit signals on a row's own labels"},
     "--heaviest-first": {"action": "store_true", "help": "by distance, list the farthest first"},
     "--scale-by-self": {"action": "store_true", "help": "standardize candidates by themselves"},
@@ -92,7 +106,9 @@ OPTIONS = {
 YEARS = ("--code-level", "--first-yr", "--last-yr")
 SCOPE = (*YEARS, "--drop-fuels", "--importer-only")
 RAW_FILES = [field.name for field in fields(RawFiles)]
-VARIANTS = ("--fit-on-own-year", "--heaviest-first")
+FEATURE_TABLES = ("--store", "--code-level", "--quiet-years", "--lasting-years")
+BUILD = (*FEATURE_TABLES, "--target", "--years-per-pass", "--fit-on-own-year", "--heaviest-first")
+TRIAL = (*FEATURE_TABLES, "--test-yr", "--uncalibrated", "--output")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -138,11 +154,17 @@ def land(spark: SparkSession, args: Arguments) -> None:
 def retry(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add refetched answers to an archive of the download, which starts as the input tables."""
     data, archive = Dataset(spark, args.data), DownloadArchive(Folder(spark, args.folder))
-    if not complete_batches(archive.folder):
-        archive.add(data.reports, data.calls)
+    archive.start_from(data.reports, data.calls)
     return retry_failed(archive, data.responses)
 
 
+@command("repair", "--data", "--folder", "--store", *SCOPE)
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Add refetched answers to an archive of the download, audit it and load its flows."""
+    archive = DownloadArchive(Folder(spark, args.folder))
+    repair_and_load(_store(spark, args), archive, Dataset(spark, args.data), _scope(args))
+
+
 @command("audit", "--data", "--output")
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check a download's row counts, product codes and repeated rows."""
@@ -157,7 +179,7 @@ def load_dimensions(spark: SparkSession, args: Arguments) -> None:
     load.load_products(store, table("product_codes"), table("product_chapters"), args.code_level)
 
 
-@command("adopt", "--data", "--store")
+@command("adopt", "--data", "--store", "--code-level")
 def adopt(spark: SparkSession, args: Arguments) -> None:
     """Start a store from an existing fact table and published forecast."""
     refresh.adopt_flows(_store(spark, args), Dataset(spark, args.data))
@@ -199,46 +221,72 @@ def export_sample(spark: SparkSession, args: Arguments) -> None:
     export.export_sample(_store(spark, args).exports, reports, _scope(args), args.size, args.seed)
 
 
-@command("features", "--store", "--target", "--years-per-pass", *VARIANTS)
+@command("features", *BUILD)
 def features(spark: SparkSession, args: Arguments) -> None:
     """Build, or finish building, the feature tables from the stored flows."""
-    store = _store(spark, args)
-    tables = store.flows.read(), store.countries.read(), store.products.read()
-    build_features(
-        store,
-        *tables,
-        args.target or TARGETS,
-        years_per_pass=args.years_per_pass,
-        fit_on_own_year=args.fit_on_own_year,
-        heaviest_first=args.heaviest_first,
-    )
+    _on_features(build_features, _store(spark, args), args)
+
 
+@command("advance", *BUILD)
+def advance(spark: SparkSession, args: Arguments) -> None:
+    """Move the feature tables on after the stored flows have gained a year."""
+    _on_features(advance_features, _store(spark, args), args)
 
-@command("backtest", "--store", "--leave-one-out", "--uncalibrated", "--output")
+
+@command("backtest", *TRIAL, "--leave-one-out")
 def backtest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Test the classifier on each year of the stored features."""
-    rows = training.labelled(training.with_year_range(_store(spark, args).training_rows()))
-    return evaluation.backtest(
-        rows, later_years_too=args.leave_one_out, calibrate=not args.uncalibrated
-    )
+    options = {"later_years_too": args.leave_one_out, "calibrate": not args.uncalibrated}
+    return evaluation.backtest(_labelled(spark, args), args.test_yr, **options)
+
+
+@command("roc", *TRIAL, "--folder")
+def roc(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the held-out year's ROC curve to a new folder, and read it off at seven thresholds."""
+    rows, calibrate = _labelled(spark, args), not args.uncalibrated
+    scores = evaluation.holdout_scores(rows, args.test_yr, calibrate=calibrate)
+    return evaluation.operating_points(scores, args.folder)
 
 
-@command("train", "--store", "--folder")
+@command("settings", *TRIAL, "--threshold")
+def settings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what calibration changes and what each drop threshold would keep."""
+    calibrations = [False] if args.uncalibrated else [True, False]
+    thresholds = args.threshold or evaluation.DROP_THRESHOLDS
+    rows = _labelled(spark, args)
+    return evaluation.release_settings(rows, args.test_yr, calibrations, thresholds)
+
+
+@command("replay", "--store", "--code-level", "--cutoff-yr", "--output")
+def replay(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Forecast from the stored flows up to an earlier year, and mark what then came true."""
+    return replay_forecast(*_stored_inputs(_store(spark, args)), args.cutoff_yr)
+
+
+@command("train", *FEATURE_TABLES, "--folder", "--uncalibrated")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train the classifier on the stored features and save it in a new folder."""
     rows = training.with_year_range(_store(spark, args).training_rows())
-    train_on_labelled(rows).save(args.folder)
+    train_on_labelled(rows, calibrate=not args.uncalibrated).save(spark, args.folder)
 
 
-@command("forecast", "--store", "--scale-by-self", "--output")
+@command(
+    "forecast", *FEATURE_TABLES, "--uncalibrated", "--drop-threshold", "--scale-by-self", "--output"
+)
 def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on the stored features, score the open candidates and publish them."""
     store = _store(spark, args)
-    tables = store.training_rows(), store.countries.read(), store.products.read()
-    return publish.forecast_and_publish(store.forecast, *tables, scale_by_self=args.scale_by_self)
+    given = {int(target): float(limit) for target, limit in args.drop_threshold}
+    return publish.forecast_and_publish(
+        store.forecast,
+        *(store.training_rows(), store.countries.read(), store.products.read()),
+        calibrate=not args.uncalibrated,
+        drop_thresholds=release.DROP_THRESHOLDS | given,
+        scale_by_self=args.scale_by_self,
+    )
 
 
-@command("browse", "target", "--store", "--country", "--product", "--output")
+@command("browse", "target", "--store", "--code-level", "--country", "--product", "--output")
 def browse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the published forecast for a country or a product, the likeliest first."""
     names = {"ctry_name": args.country, "cmd_name": args.product}
@@ -246,7 +294,7 @@ def browse(spark: SparkSession, args: Arguments) -> DataFrame:
     return dashboard.selection(_store(spark, args).forecast.read(), args.target, **given)
 
 
-@command("networks", "--store", "--link")
+@command("networks", "--store", "--code-level", "--link")
 def networks(spark: SparkSession, args: Arguments) -> None:
     """Publish the six country networks of the stored flows."""
     store = _store(spark, args)
@@ -296,7 +344,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _store(spark: SparkSession, args: Arguments) -> Store:
-    return Store(Folder(spark, args.store))
+    rule = [args.quiet_years, args.lasting_years] if "quiet_years" in args else []
+    return Store(Folder(spark, args.store), args.code_level, DiscoveryRule(*rule))
+
+
+def _stored_inputs(store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return store.flows.read(), store.countries.read(), store.products.read()
+
+
+def _labelled(spark: SparkSession, args: Arguments) -> DataFrame:
+    return training.labelled(training.with_year_range(_store(spark, args).training_rows()))
+
+
+def _on_features(job: Callable[..., object], store: Store, args: Arguments) -> None:
+    job(
+        store,
+        *_stored_inputs(store),
+        args.target or TARGETS,
+        years_per_pass=args.years_per_pass,
+        fit_on_own_year=args.fit_on_own_year,
+        heaviest_first=args.heaviest_first,
+    )
 
 
 def _scope(args: Arguments) -> LoadScope:

@@ -8,6 +8,7 @@ from portolan.sources.folders import Folder
 from portolan.sources.tables import read_table
 from portolan.warehouse.countries import clean_countries, country_dimension, indicators_by_iso
 from portolan.warehouse.products import numeric_codes, product_dimension, product_numbers
+from portolan.warehouse.rollups import flows_at_level
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,10 @@ class Dataset:
         """The fact table: one value per origin, destination, product and year."""
         return self.table("trade_flows")
 
+    def flows_at(self, code_level: int) -> DataFrame:
+        """The fact table, summed to the products of any level."""
+        return flows_at_level(self.flows, code_level)
+
     @property
     def reports(self) -> DataFrame:
         """Downloaded importer and exporter reports that are not loaded yet."""

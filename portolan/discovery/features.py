@@ -4,7 +4,8 @@ A discovery in year y is known only at the end of y + 2, and that is the ``yr``
 under. Its neighbour signals pool the years y - 1 to y + 1, the latest period that ends before.
 Their discriminants and the two rates come from the labels of y - 1, so a row's own label never
 enters its features. The pairs still open in the last label year make one more year of rows,
-without a label: those to be predicted.
+without a label: those to be predicted. Under a rule with another number of lasting years, the
+period has that many years from y - 1 on, and the row is again stored under the year after it.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from portolan.discovery.discriminant import Discriminants
 from portolan.discovery.labels import Labels
-from portolan.measures.periods import Periods
+from portolan.measures.periods import PERIOD_YEARS, Periods
 from portolan.measures.proximity import MEASURES
 from portolan.measures.vectors import Neighbourhood
 from portolan.operators.sizing import broadcast_if_small
@@ -37,13 +38,10 @@ FEATURE_SCHEMA = "origin bigint, cmd bigint, yr int, new_export int, " + ", ".jo
     f"{name} double" for name in FEATURES
 )
 
-# From the year of the past labels to the year that a row is stored under.
-_STORED_AFTER = 3
 
-
-def periods_for(stored_years: Sequence[int]) -> Periods:
+def periods_for(stored_years: Sequence[int], lasting_years: int = PERIOD_YEARS) -> Periods:
     """The periods that supply the neighbour signals of these stored years."""
-    return Periods([yr - 1 for yr in stored_years])
+    return Periods([yr - 1 for yr in stored_years], lasting_years)
 
 
 @dataclass(frozen=True)
@@ -56,18 +54,19 @@ class FeatureSet:
 
     labels: Labels
     fit_on_own_year: bool = False
+    lasting_years: int = PERIOD_YEARS
 
     @property
     def stored_years(self) -> range:
         """The years of the complete table; the last holds the rows to be predicted."""
         years = self.labels.years
-        return range(years.start + _STORED_AFTER, years.stop + _STORED_AFTER)
+        return range(years.start + self.lasting_years, years.stop + self.lasting_years)
 
     def keys(self, flows: DataFrame, stored_years: Sequence[int]) -> DataFrame:
         """The keys of the `rows` of some years, at a fraction of their cost."""
-        periods = periods_for(stored_years)
+        periods = periods_for(stored_years, self.lasting_years)
         rows = self.labels.long_form().where("new_export = 0")
-        rows = rows.selectExpr("origin", "cmd", f"yr + {_STORED_AFTER - 1} AS end_yr")
+        rows = rows.selectExpr("origin", "cmd", f"yr + {self.lasting_years - 1} AS end_yr")
         for column in ("origin", "cmd"):
             traded = periods.unfold(periods.totals(flows, column))
             rows = rows.join(traded, ["end_yr", column], "left_semi")
@@ -88,7 +87,7 @@ class FeatureSet:
                 {name: F.expr(f"if({is_labelled}, {value}, {name})") for name, value in own.items()}
             )
         origin_rates = self.labels.rates("origin").selectExpr(
-            "origin", f"yr + {_STORED_AFTER} AS yr", "rate AS origin_average"
+            "origin", f"yr + {self.lasting_years} AS yr", "rate AS origin_average"
         )
         fitted, origin_rates = run_together(
             cases.sparkSession,
@@ -134,11 +133,11 @@ class FeatureSet:
         return (
             profiles.join(self.labels.by_product(), "cmd", "left")
             .sortWithinPartitions("end_yr")
-            .selectExpr("*", f"end_yr - {_STORED_AFTER - 1} AS past_yr", "past_yr + 1 AS next_yr")
+            .selectExpr("*", f"end_yr - {self.lasting_years - 1} AS past_yr")
             .selectExpr(
                 *profiles.columns,
                 f"concat(coalesce(never, array()), {discoverers('> past_yr')}) AS negatives",
                 f"{discoverers('= past_yr')} AS positives",
-                f"{discoverers('= next_yr')} AS next_positives",
+                f"{discoverers('= past_yr + 1')} AS next_positives",
             )
         )

@@ -117,11 +117,15 @@ def label_panel(panel: DataFrame, years: range, rule: DiscoveryRule = DiscoveryR
     return Labels(outcomes, label_years)
 
 
+def target_panel(presence: Presence, target_no: int) -> DataFrame:
+    """The panel of a target: 1 for new exports, 2 for newly gained comparative advantage."""
+    if target_no not in TARGETS:
+        raise ValueError(f"target_no must be one of {TARGETS}, not {target_no!r}")
+    return presence.exports() if target_no == NEW_EXPORT else presence.advantages()
+
+
 def target_labels(
     presence: Presence, target_no: int, rule: DiscoveryRule = DiscoveryRule()
 ) -> Labels:
-    """The labels of a target: 1 for new exports, 2 for newly gained comparative advantage."""
-    if target_no not in TARGETS:
-        raise ValueError(f"target_no must be one of {TARGETS}, not {target_no!r}")
-    panel = presence.exports() if target_no == NEW_EXPORT else presence.advantages()
-    return label_panel(panel, presence.years.span, rule)
+    """The labels of a `target_panel`."""
+    return label_panel(target_panel(presence, target_no), presence.years.span, rule)

@@ -50,10 +50,13 @@ def file_catalog(reports: DataFrame, download: Download = Download()) -> DataFra
     )
 
 
-def manifest(calls: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per file, the rows that the log promises against those that landed. Works on streams too."""
+def manifest(calls: DataFrame, reports: DataFrame, rows: str = "1") -> DataFrame:
+    """Per file, the rows that the log promises against those that landed. Works on streams too.
+
+    ``rows`` says how many landed rows each row of ``reports`` stands for.
+    """
     logged = calls.selectExpr(LANDED_NAME, "true AS is_call", "row_count")
-    landed = reports.selectExpr("file_name", "false AS is_call", "fetched_at")
+    landed = reports.selectExpr("file_name", "false AS is_call", "fetched_at", f"{rows} AS rows")
     status = """
         CASE WHEN calls = 0 THEN 'not_logged'
              WHEN stored_rows = 0 THEN 'not_found'
@@ -66,7 +69,7 @@ def manifest(calls: DataFrame, reports: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(is_call) AS calls"),
             F.expr("coalesce(sum(row_count), 0) AS logged_rows"),
-            F.expr("count_if(NOT is_call) AS stored_rows"),
+            F.expr("coalesce(sum(rows), 0) AS stored_rows"),
             F.expr("max(fetched_at) AS last_fetched_at"),
         )
         .selectExpr("*", status)
@@ -124,18 +127,24 @@ def repeated_rows(reports: DataFrame) -> DataFrame:
 
 
 def audit_files(calls: DataFrame, reports: DataFrame, classification: DataFrame) -> DataFrame:
-    """All three checks in one row per file; a missing or foreign file is a finding, no error."""
-    repeats = (
+    """All three checks in one row per file; a missing or foreign file is a finding, no error.
+
+    The reports are scanned once, into one row per file and code that feeds every check.
+    """
+    codes = materialize(
         with_fingerprint(reports)
-        .groupBy("file_name")
-        .agg(F.expr(f"count(*) - count(DISTINCT {', '.join(FINGERPRINT)}) AS repeats"))
+        .groupBy("file_name", "cmd_code")
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"count(*) - count(DISTINCT {', '.join(FINGERPRINT)}) AS repeats"),
+            F.expr("max(fetched_at) AS fetched_at"),
+        )
     )
+    repeats = codes.groupBy("file_name").agg(F.expr("sum(repeats) AS repeats"))
     longest = "max_by((first_code, last_code, run_length, too_long), (run_length, -first_code))"
-    gaps = (
-        missing_runs(reports, classification).groupBy("file_name").agg(F.expr(f"{longest} AS gap"))
-    )
+    gaps = missing_runs(codes, classification).groupBy("file_name").agg(F.expr(f"{longest} AS gap"))
     return (
-        manifest(calls, reports)
+        manifest(calls, codes, "rows")
         .join(repeats, "file_name", "left")
         .join(gaps, "file_name", "left")
         .selectExpr(

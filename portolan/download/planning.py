@@ -94,11 +94,15 @@ def download_files(countries: DataFrame, download: Download) -> DataFrame:
         .agg(F.expr(f"{partners} AS partners"))
     )
     freq = "monthly" if download.monthly else "annual"
+    # Monthly import files have always had a second underscore, and the logs know them by it.
+    stems = {side: f"{freq}_{side}_" for side in download.sides}
+    if download.monthly and "imports" in stems:
+        stems["imports"] += "_"
     kinds = []
     for first, last in download.periods:
         months, years = range(first * 100 + 1, first * 100 + 13), range(first, last + 1)
         times = LIST_SEPARATOR.join(map(str, months if download.monthly else years))
-        kinds += [(f"{freq}_{s}_{first}_{last}_", times, SIDE_CODES[s]) for s in download.sides]
+        kinds += [(f"{stem}{first}_{last}_", times, SIDE_CODES[s]) for s, stem in stems.items()]
     rows = ", ".join(f"struct{kind}" for kind in kinds)
     return groups.selectExpr("*", f"inline(array({rows})) AS (prefix, times, side)").selectExpr(
         f"concat(prefix, group_label, '_{download.code_level}dg') AS file_name",

@@ -11,7 +11,7 @@ from portolan.functions.hashing import FINGERPRINT
 from portolan.functions.stamps import format_stamp
 from portolan.operators.ordering import cut_points, with_running_totals
 from portolan.operators.together import run_together
-from portolan.sources.folders import Folder, new_batch
+from portolan.sources.folders import Folder, complete_batches, new_batch
 from portolan.sources.payloads import explode_records, record_count
 from portolan.sources.scratch import materialize
 from portolan.sources.stored import read_batches
@@ -34,6 +34,11 @@ class DownloadArchive:
         """The whole log."""
         return read_batches(self.folder, "api_calls", SCHEMAS["api_calls"])
 
+    def start_from(self, reports: DataFrame, calls: DataFrame) -> None:
+        """Take over a download, unless the archive already holds one."""
+        if not complete_batches(self.folder):
+            self.add(reports, calls)
+
     def add(self, reports: DataFrame, calls: DataFrame) -> None:
         """Store rows and their log entries: both or, if the run is stopped, neither."""
         with new_batch(self.folder) as batch:
@@ -106,15 +111,19 @@ def _landed_requests(records: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _append_answers(archive: DownloadArchive, accepted: DataFrame, records: DataFrame) -> None:
-    """Store the accepted answers and their log rows, numbered on from the highest stored ids."""
+    """Store the accepted answers and their log rows, numbered on in the order of arrival."""
     cuts, (next_report,), (next_call,) = run_together(
         archive.folder.spark,
-        lambda: cut_points(accepted, ["status"], "first_call_id"),
+        lambda: cut_points(accepted, ["status"], "response_id"),
         archive.reports().selectExpr("coalesce(max(report_id) + 1, 0)").first,
         archive.calls().selectExpr("coalesce(max(call_id) + 1, 0)").first,
     )
     weights = {"calls": "1", "rows": "rows_added"}
-    numbered = with_running_totals(accepted, ["status"], "first_call_id", weights, cuts)
+    # Requests that were logged under one address share their answer.
+    twin = "(row_number() OVER (PARTITION BY response_id ORDER BY first_call_id) - 1)"
+    numbered = with_running_totals(accepted, ["status"], "response_id", weights, cuts).withColumns(
+        {f"{name}_before": F.expr(f"{name}_before + {twin} * {by}") for name, by in weights.items()}
+    )
     new_reports = records.join(numbered.select("first_call_id", "rows_before"), "first_call_id")
     new_calls = numbered.withColumn("time_stamp", format_stamp("fetched_at"))
     archive.add(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from portolan.discovery.labels import NEW_ADVANTAGE, NEW_EXPORT, TARGETS
 from portolan.operators.ordering import cut_points, with_position, with_running_totals
 from portolan.operators.together import run_together
+from portolan.sources.scratch import materialize
 
 FEW_PRODUCTS = 20
 
@@ -74,9 +75,11 @@ def rankings(forecasts: DataFrame) -> DataFrame:
 
 def treemap_tiles(forecasts: DataFrame) -> DataFrame:
     """The ``size`` of every tile, and its ``share`` of its country's or product's treemap."""
+    finest = forecasts.groupBy("target_no", "ctry_name", "name_1dg", "cmd_name")
+    finest = materialize(finest.agg(F.expr("sum(proba_pred) AS size")))
 
     def tiles(kind: str, *names: str) -> DataFrame:
-        sizes = forecasts.groupBy("target_no", *names).agg(F.expr("sum(proba_pred) AS size"))
+        sizes = finest.groupBy("target_no", *names).agg(F.expr("sum(size) AS size"))
         return sizes.selectExpr("*", f"'{kind}' AS kind", "struct(target_no, ctry_name) AS country")
 
     def stacked(*parts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ _HAS_ADVANTAGE = """
 def origin_totals(trade: PeriodTrade) -> DataFrame:
     """Per period and origin, its ``origin_total`` and the ``world_total``, beyond 64 bits."""
     world = "sum(cast(trade_value AS decimal(19, 0))) OVER (PARTITION BY end_yr)"
-    return trade.periods.unfold(trade.periods.totals(trade.flows, "origin")).selectExpr(
+    return trade.periods.unfold(trade.exporters).selectExpr(
         "end_yr", "origin", "trade_value AS origin_total", f"{world} AS world_total"
     )
 

@@ -14,7 +14,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.sizing import axis_values, task_count
+from portolan.operators.sizing import AXIS_VALUES, axis_values, collect_small, task_count
+from portolan.operators.together import run_together
 from portolan.sources.scratch import materialize
 
 PERIOD_YEARS = 3
@@ -102,10 +103,14 @@ class Years:
 
 @dataclass(frozen=True)
 class PeriodTrade:
-    """The folded totals that all measures derive from."""
+    """The folded totals that all measures derive from.
+
+    Given `YearlyTotals` of the flows, they are summed from those where possible.
+    """
 
     flows: DataFrame
     periods: Periods
+    yearly: "YearlyTotals | None" = None
     stored_shares: DataFrame | None = None
 
     @classmethod
@@ -124,10 +129,15 @@ class PeriodTrade:
         A product has at most one row per country here, so its window cannot be hot.
         """
         total = self.periods.each("sum(trade_value[{index}]) OVER (PARTITION BY cmd)")
-        exports = self.periods.totals(self.flows, "origin", "cmd", **more)
-        by_product = exports.repartition(task_count(exports), "cmd")
+        by_product = self._export_totals(**more).repartition(task_count(self.flows), "cmd")
         return by_product.selectExpr("*", f"{total} AS product_total")
 
+    @cached_property
+    def exporters(self) -> DataFrame:
+        """Totals per origin. They are summed from those of `exports`, and share its scan."""
+        total = self.periods.each("sum(trade_value[{index}])")
+        return self._export_totals().groupBy("origin").agg(F.expr(f"{total} AS trade_value"))
+
     @cached_property
     def market_shares(self) -> DataFrame:
         """Each origin's ``share`` of a product's exports."""
@@ -144,7 +154,8 @@ class PeriodTrade:
     @cached_property
     def bilateral(self) -> DataFrame:
         """Totals per origin and destination."""
-        return self.periods.totals(self.flows, "origin", "destination")
+        flows = self.yearly.bilateral if self.yearly else self.flows
+        return self.periods.totals(flows, "origin", "destination")
 
     def with_stored_shares(self) -> Self:
         """Compute the market shares once, for the several jobs that will read them."""
@@ -156,9 +167,50 @@ class PeriodTrade:
             stack(2, 'exports_by_partner', origin, destination,
                      'imports_by_partner', destination, origin) AS (grain, country, item)
         """
-        exports = self.periods.totals(self.flows, "origin", "cmd")
         return self.periods.unfold(
             self.bilateral.selectExpr(by_partner, "trade_value")
-            .union(exports.selectExpr("'exports_by_product'", "*"))
+            .union(self._export_totals().selectExpr("'exports_by_product'", "*"))
             .union(self.imports.selectExpr("'imports_by_product'", "*"))
         )
+
+    def _export_totals(self, **more: str) -> DataFrame:
+        flows = self.yearly.exports if self.yearly and not more else self.flows
+        return self.periods.totals(flows, "origin", "cmd", **more)
+
+
+@dataclass(frozen=True)
+class YearlyTotals:
+    """The positive flows summed per year and stored, for jobs that would scan them many times.
+
+    ``exports`` are by origin and product, ``bilateral`` by origin and destination. ``traders`` is
+    the number of countries that the flows name.
+    """
+
+    flows: DataFrame
+    exports: DataFrame
+    bilateral: DataFrame
+    years: Years
+    traders: int
+
+    @classmethod
+    def of(cls, flows: DataFrame) -> Self:
+        """Sum the flows in two scans."""
+        total = F.expr("sum(CASE WHEN trade_value > 0 THEN trade_value END) AS trade_value")
+        largest = F.expr("max(trade_value) AS largest")
+        exports, bilateral = run_together(
+            flows.sparkSession,
+            lambda: materialize(flows.groupBy("cmd", "origin", "yr").agg(largest, total)),
+            lambda: materialize(flows.groupBy("origin", "destination", "yr").agg(total)),
+        )
+        named = bilateral.selectExpr("yr", "explode(array(origin, destination))").distinct()
+        years, countries = (one.unique() for one in collect_small(named, 10 * AXIS_VALUES).columns)
+        return cls(flows, exports, bilateral, Years(sorted(years.to_pylist())), len(countries))
+
+    @property
+    def largest_exports(self) -> DataFrame:
+        """The largest flow of each origin, product and year."""
+        return self.exports.selectExpr("origin", "cmd", "yr", "largest AS trade_value")
+
+    def within(self, periods: Periods) -> PeriodTrade:
+        """The trade of some periods."""
+        return PeriodTrade(self.flows, periods, self)

@@ -101,7 +101,10 @@ def neighbour_rank_vectors(
 ) -> DataFrame:
     """Per country and product, its neighbours' ranks in one period, by default the latest."""
     data = Dataset(spark, data_dir)
-    period = Years.of(data.flows).latest() if end_yr is None else Periods([end_yr])
+    years = Years.of(data.flows)
+    if end_yr is not None and end_yr not in years.rolling().end_years:
+        raise ValueError(f"no whole period of the flows ends in {end_yr}")
+    period = years.latest() if end_yr is None else Periods([end_yr])
     neighbourhood = Neighbourhood.of(PeriodTrade(data.flows, period), data.countries)
     return neighbourhood.vectors().drop("end_yr")
 

@@ -7,28 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.dataset import Dataset
-from portolan.discovery.labels import NEW_ADVANTAGE, NEW_EXPORT
+from portolan.discovery.features import FEATURES
+from portolan.discovery.labels import NEW_ADVANTAGE, NEW_EXPORT, DiscoveryRule
+from portolan.download.retry import DownloadArchive
 from portolan.forecast.release import for_publication
 from portolan.measures.periods import Years
 from portolan.model import training
 from portolan.plans import export, load, publish, refresh
-from portolan.plans.features import build_features
+from portolan.plans.features import advance_features, build_features
+from portolan.plans.repair import repair_and_load
+from portolan.plans.replay import replay_forecast
 from portolan.plans.store import Store
 from portolan.sources.lines import write_landing_folder
-from portolan.sources.scratch import scratch_folder
-from portolan.warehouse.mirror import FLOW_COLUMNS, FLOW_KEY, LoadScope
+from portolan.sources.scratch import materialize, scratch_folder
+from portolan.warehouse.mirror import FLOW_COLUMNS, FLOW_KEY, LoadScope, deciding_reports
 
 
 def load_trade_flows(
     spark: SparkSession, data_dir: str, scope: LoadScope = LoadScope()
 ) -> DataFrame:
     """The flows that reconciling the new reports appends to the fact table."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset(spark, data_dir), scratch_store(spark).at_level(scope.code_level)
     refresh.adopt_flows(store, data)
     products = data.products_at(scope.code_level)
     return store.flows.read(load.load_flows(store, data.reports, data.countries, products, scope))
 
 
+def repair_download_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows that a download adds once its failed requests are made good, and which they gave."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    archive = DownloadArchive(scratch_folder(spark, "download"))
+    refresh.adopt_flows(store, data)
+    appended = store.flows.read(repair_and_load(store, archive, data))
+    last_before = data.reports.select(F.max("report_id")).scalar()
+    recovered = F.coalesce(F.col("report_id") > last_before, F.lit(True)).alias("recovered")
+    sources = deciding_reports(archive.reports())
+    return appended.join(sources, list(FLOW_KEY)).select(*FLOW_COLUMNS, recovered)
+
+
 def load_flows_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a first load of the archived raw files."""
     store, landing = scratch_store(spark), scratch_folder(spark, "landing")
@@ -76,6 +92,51 @@ def build_advantage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_table(Dataset(spark, data_dir), NEW_ADVANTAGE)
 
 
+def advance_feature_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both feature tables without the last year, move them on, and show each row's change."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    earlier = data.flows.where(F.col("yr") < Years.of(data.flows).span.stop - 1)
+    build_features(store, earlier, data.countries, data.listed_products)
+    key = list(training.CASE_KEY)
+    before = materialize(store.feature_rows().selectExpr(*key, "new_export IS NULL AS was_open"))
+    advance_features(store, data.flows, data.countries, data.listed_products)
+    after = store.feature_rows().selectExpr("*", "new_export IS NULL AS is_open")
+    change = """
+        CASE WHEN was_open IS NULL THEN 'added'
+             WHEN is_open IS NULL THEN 'withdrawn'
+             WHEN was_open AND NOT is_open THEN 'labelled'
+             ELSE 'kept' END AS change
+    """
+    return before.join(after, key, "full").selectExpr(*key, change, "new_export", *FEATURES)
+
+
+def heading_level_features(spark: SparkSession, data_dir: str, code_level: int = 4) -> DataFrame:
+    """Both feature tables for four-digit headings, built from their own product and fact tables."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark).at_level(code_level)
+    store.products.append_unseen(data.products_at(code_level))
+    refresh.adopt_flows(store, data)
+    build_features(store, store.flows.read(), data.countries, store.products.read())
+    return store.feature_rows()
+
+
+def custom_rule_features(
+    spark: SparkSession, data_dir: str, quiet_years: int = 5, lasting_years: int = 2
+) -> DataFrame:
+    """Both feature tables for discoveries of two years with a product after five without."""
+    data, rule = Dataset(spark, data_dir), DiscoveryRule(quiet_years, lasting_years)
+    store = Store(scratch_folder(spark, "store"), rule=rule)
+    build_features(store, data.flows, data.countries, data.listed_products)
+    return store.feature_rows()
+
+
+def replay_forecast_from_flows(
+    spark: SparkSession, data_dir: str, cutoff_yr: int | None = None
+) -> DataFrame:
+    """The forecast that the flows up to an earlier year give, beside the discoveries that followed."""
+    data = Dataset(spark, data_dir)
+    return replay_forecast(data.flows, data.countries, data.listed_products, cutoff_yr)
+
+
 def resume_feature_build(spark: SparkSession, data_dir: str, first_years: int = 10) -> DataFrame:
     """Build the new-export features in two runs, and show per year what each run stored.
 

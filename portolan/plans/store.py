@@ -1,14 +1,16 @@
 """The folder that holds everything the jobs store and publish."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.discovery.features import FEATURE_KEY, FEATURE_SCHEMA, FEATURES
-from portolan.discovery.labels import TARGETS
+from portolan.discovery.labels import TARGETS, DiscoveryRule
 from portolan.forecast.release import ForecastFile
+from portolan.functions.codes import check_code_level
 from portolan.sources.folders import Folder
 from portolan.sources.stored import StoredTable
 from portolan.sources.tables import SCHEMAS
@@ -16,14 +18,44 @@ from portolan.warehouse.countries import COUNTRY_SCHEMA
 from portolan.warehouse.mirror import FLOW_KEY
 from portolan.warehouse.products import PRODUCT_SCHEMA
 
+FINEST_LEVEL = 6
+
 _LINE_KEY = ("file_name", "line_text")
 
 
 @dataclass(frozen=True)
 class Store:
-    """The layout of the stored tables and published files under one folder."""
+    """The layout of the stored tables and published files under one folder.
+
+    Whatever names products is kept apart by ``code_level``, and feature tables by their discovery
+    ``rule`` as well, so that rows of different meanings can never meet in one table.
+    """
 
     folder: Folder
+    code_level: int = FINEST_LEVEL
+    rule: DiscoveryRule = DiscoveryRule()
+
+    def __post_init__(self) -> None:
+        check_code_level(self.code_level)
+        if min(self.rule.quiet_years, self.rule.lasting_years) < 2:
+            raise ValueError("features need at least two quiet and two lasting years")
+
+    def at_level(self, code_level: int) -> Self:
+        """The same store with the tables of another code level."""
+        return replace(self, code_level=code_level)
+
+    @property
+    def level_folder(self) -> Folder:
+        """The folder of this code level's tables."""
+        is_finest = self.code_level == FINEST_LEVEL
+        return self.folder if is_finest else self.folder / f"level_{self.code_level}"
+
+    @property
+    def feature_folder(self) -> Folder:
+        """The folder of this rule's feature tables."""
+        rule = self.rule
+        variant = f"_{rule.quiet_years}_{rule.lasting_years}" + "_all" * rule.keep_failed_attempts
+        return self.level_folder / f"features{'' if rule == DiscoveryRule() else variant}"
 
     @property
     def spark(self) -> SparkSession:
@@ -38,18 +70,18 @@ class Store:
     @property
     def products(self) -> StoredTable:
         """The product dimension."""
-        return StoredTable(self.folder / "products", PRODUCT_SCHEMA, ["code"])
+        return StoredTable(self.level_folder / "products", PRODUCT_SCHEMA, ["code"])
 
     @property
     def flows(self) -> StoredTable:
         """The fact table, in one folder per year."""
-        return StoredTable(self.folder / "flows", SCHEMAS["trade_flows"], FLOW_KEY, "yr")
+        return StoredTable(self.level_folder / "flows", SCHEMAS["trade_flows"], FLOW_KEY, "yr")
 
     @property
     def unknown_flows(self) -> StoredTable:
         """The quarantine of flows with an unknown origin or product, and the ``reason``."""
         schema = f"{SCHEMAS['trade_flows']}, reason string"
-        return StoredTable(self.folder / "quarantine/flows", schema, FLOW_KEY)
+        return StoredTable(self.level_folder / "quarantine/flows", schema, FLOW_KEY)
 
     @property
     def malformed_lines(self) -> StoredTable:
@@ -59,29 +91,33 @@ class Store:
 
     def features(self, target_no: int) -> StoredTable:
         """One target's training and prediction rows, in one folder per year."""
-        folder = self.folder / f"features/target_{target_no}"
+        folder = self.feature_folder / f"target_{target_no}"
         return StoredTable(folder, FEATURE_SCHEMA, FEATURE_KEY, "yr")
 
+    def feature_rows(self) -> DataFrame:
+        """The rows of both feature tables, after their ``target_no``."""
+        tables = (self.features(no).read().selectExpr(f"{no} AS target_no", "*") for no in TARGETS)
+        return reduce(DataFrame.union, tables)
+
     def training_rows(self) -> DataFrame:
-        """The feature rows of both targets; an undefined signal counts as 0, its mean."""
-        tables = (self.features(no).read().withColumn("target_no", F.lit(no)) for no in TARGETS)
-        return reduce(DataFrame.union, tables).fillna(0.0, list(FEATURES))
+        """The `feature_rows` as a model takes them: an undefined signal counts as 0, its mean."""
+        return self.feature_rows().fillna(0.0, list(FEATURES))
 
     @property
     def forecast(self) -> ForecastFile:
         """The published forecast."""
-        return ForecastFile(self.folder / "published/forecast")
+        return ForecastFile(self.level_folder / "published/forecast")
 
     @property
     def networks(self) -> Folder:
         """The published network documents, in one folder per measure."""
-        return self.folder / "published/networks"
+        return self.level_folder / "published/networks"
 
     @property
     def exports(self) -> Folder:
         """Flows exported as text."""
-        return self.folder / "exports"
+        return self.level_folder / "exports"
 
     def run(self, run_id: str) -> Folder:
         """What a refresh remembers about its own progress."""
-        return self.folder / f"runs/{run_id}"
+        return self.level_folder / f"runs/{run_id}"

@@ -56,7 +56,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field] = FLOW_FIELDS) -> Data
     """Add a ``status`` to each ``line_text``, and the typed ``fields`` where it is 'ok'.
 
     The other statuses are 'blank', 'header', 'bad_width' and 'bad_number'. Every line stands for
-    itself, so a stray quote cannot swallow the lines after it.
+    itself, so a stray quote cannot swallow the lines after it. Only a number that the load needs
+    can make a line bad; any other is null if it is unreadable.
     """
     text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     cells = lines.selectExpr("*", rf"split({text}, '\t') AS cells")
@@ -64,7 +65,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field] = FLOW_FIELDS) -> Data
     unreadable = " OR ".join(
         f"({field.name} IS NULL AND {_cell(field)} != '')"
         for field in fields
-        if field.data_type != "string"
+        if field in FLOW_FIELDS and field.data_type != "string"
     )
     status = f"""
         CASE WHEN array_max(cells) = '' THEN 'blank'

@@ -88,11 +88,20 @@ class StoredTable:
         if touched:
             stored = self.read_with_load_id().where(F.col(self.partition).isin(touched))
             kept = stored.join(rows, list(self.key), "left_anti")
-            names = [f"{self.partition}={value}" for value in touched]
-            with replacing(self.folder, names) as staged:
-                self._write(self._stamped(rows, load_id).unionByName(kept), staged)
+            self._exchange(self._stamped(rows, load_id).unionByName(kept), touched)
         return load_id
 
+    def replace_partitions(self, rows: DataFrame, values: Sequence[int]) -> str:
+        """Make the rows of these partitions their whole content, and return their load id."""
+        load_id = unique_name()
+        own = rows.where(F.col(self.partition).isin(list(values)))
+        self._exchange(self._stamped(own, load_id), values)
+        return load_id
+
+    def _exchange(self, rows: DataFrame, values: Sequence[int]) -> None:
+        with replacing(self.folder, [f"{self.partition}={value}" for value in values]) as staged:
+            self._write(rows, staged)
+
     def _stamped(self, rows: DataFrame, load_id: str) -> DataFrame:
         return conform(rows, self.schema).withColumn("load_id", F.lit(load_id))
 

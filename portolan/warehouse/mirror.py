@@ -113,6 +113,12 @@ def reconcile(
     return settle(latest_by_side(usable_reports(reports, scope), order))
 
 
+def deciding_reports(reports: DataFrame, scope: LoadScope = LoadScope()) -> DataFrame:
+    """Per flow, the ``report_id`` of the report whose value counts."""
+    sides = latest_by_side(usable_reports(reports, scope), id="report_id")
+    return sides.selectExpr(*FLOW_KEY, "coalesce(importer_id, exporter_id) AS report_id")
+
+
 def reconcile_with_iso(reports: DataFrame, scope: LoadScope = LoadScope()) -> DataFrame:
     """The reconciled flows with the ISO texts of the report that supplied the value."""
     decisive = "max(struct(is_import, report_id, trade_value, rt_iso, pt_iso)) AS report"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.functions.codes import check_code_level
 from portolan.operators.sizing import axis_values, broadcast_if_small
 from portolan.warehouse.mirror import FLOW_KEY, from_files, orient
 
@@ -46,6 +47,15 @@ def coarser_levels(flows: DataFrame) -> DataFrame:
     )
 
 
+def flows_at_level(flows: DataFrame, code_level: int) -> DataFrame:
+    """Six-digit flows as the fact table of one level, with that level's code as ``cmd``."""
+    check_code_level(code_level)
+    if code_level == 6:
+        return flows
+    summed = coarser_levels(flows).where(f"code_level = {code_level}")
+    return summed.selectExpr("origin", "destination", "code AS cmd", "yr", "trade_value")
+
+
 def trade_between_regions(flows: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly trade per pair of world regions and product section, and over 'all' sections."""
     regions = broadcast_if_small(countries.select("code", "world_region"))

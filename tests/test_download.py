@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from portolan.download import audit, planning
+from portolan.dataset import Dataset
+from portolan.download import audit, planning, queries
 from portolan.download.landing import LandingArea
 from portolan.download.retry import DownloadArchive, retry_failed
 from portolan.plans.load import load_text_files
@@ -55,6 +56,18 @@ def test_without_a_log_everything_is_planned(spark, countries):
     ]
 
 
+def test_a_monthly_plan_knows_the_logged_files_of_both_sides(spark, medium_dir):
+    data = Dataset(spark, medium_dir)
+    download = planning.Download(6, 2014, 2014, monthly=True)
+    logged = data.calls.where("startswith(file_name, 'monthly_') AND row_count > 0")
+    names = set(rows_of(logged, "file_name"))
+    assert {name.split("_")[1] for (name,) in names} == {"imports", "exports"}
+    files = planning.download_files(data.listed_countries, download)
+    assert names <= set(rows_of(files, "file_name"))
+    pending = queries.pending_request_addresses(spark, medium_dir, download)
+    assert pending.join(logged, ["file_name", "hs_codes"]).isEmpty()
+
+
 def test_a_monthly_request_asks_for_twelve_months(spark, countries):
     download = planning.Download(2, 2014, 2014, ["imports"], monthly=True)
     files = planning.download_files(countries.where("code <= 2"), download)
@@ -62,7 +75,7 @@ def test_a_monthly_request_asks_for_twelve_months(spark, countries):
     months = "%2C".join(f"2014{month:02}" for month in range(1, 13))
     assert rows_of(planning.with_addresses(requests, files, "http://trade.example/get")) == [
         (
-            "monthly_imports_2014_2014_Ab_to_Ea_2dg",
+            "monthly_imports__2014_2014_Ab_to_Ea_2dg",
             0,
             "01 to 02",
             f"http://trade.example/get?type=C&freq=M&px=HS&ps={months}&r=all&p=2%2C1&rg=1"

@@ -1,6 +1,7 @@
 """The whole refresh and the command line."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -8,10 +9,13 @@ from portolan import cli
 from portolan.catalog import QUERIES
 from portolan.dataset import Dataset
 from portolan.discovery.features import FEATURE_SCHEMA
-from portolan.plans import publish, refresh
-from tests.helpers import defined, report, rows_of, table, trade_line
+from portolan.discovery.labels import DiscoveryRule
+from portolan.download.retry import DownloadArchive
+from portolan.plans import publish, refresh, repair
+from tests.helpers import assert_same, defined, report, rows_of, table, trade_line, training_rows
 
 
+@pytest.mark.usefixtures("few_trees")
 def test_a_refresh_goes_on_from_the_stage_that_failed(spark, rough, rough_dir, store, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
@@ -43,6 +47,48 @@ def test_a_refresh_goes_on_from_the_stage_that_failed(spark, rough, rough_dir, s
     assert rows_of(refresh.refresh(store, rough, "first")) == rows_of(scores)
 
 
+def test_a_repair_stopped_before_its_load_loses_and_repeats_nothing(rough, store, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    archive = DownloadArchive(store.folder / "download")
+    refresh.adopt_flows(store, rough)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(repair, "load_flows", stop)
+        repair.repair_and_load(store, archive, rough)
+    sizes = archive.reports().count(), archive.calls().count()
+    assert sizes[0] > rough.reports.count()
+
+    expected = defined("repair_download_and_load", rough.data_dir).drop_columns("recovered")
+    assert_same(store.flows.read(repair.repair_and_load(store, archive, rough)), expected)
+    assert store.flows.read(repair.repair_and_load(store, archive, rough)).isEmpty()
+    assert (archive.reports().count(), archive.calls().count()) == sizes
+    audit = store.spark.read.parquet(f"{store.folder.path}/audit")
+    assert audit.groupBy().sum("stored_rows").first()[0] == sizes[0]
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_release_options_and_the_discovery_rule_reach_the_jobs(spark, store, tmp_path):
+    own = replace(store, rule=DiscoveryRule(4, 2))
+    for no in (1, 2):
+        own.features(no).append(training_rows(spark).where(f"target_no = {no}"))
+
+    def run(job: str, *options: str):
+        tables = ["--store", store.folder.path, "--quiet-years", "4", "--lasting-years", "2"]
+        cli.main([job, *tables, "--uncalibrated", *options, "--output", f"{tmp_path}/{job}"], spark)
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    scores = run("forecast", "--drop-threshold", "1", "0.3")
+    assert 0 < store.forecast.read().where("target_no = 1").count() < 300
+    assert scores.where("published != (proba_pred > if(target_no = 1, 0.3, 0.005))").isEmpty()
+    # Three trees cannot move a probability this far by themselves; calibration would.
+    assert scores.where("proba_pred < 0.06").isEmpty()
+    for job, options in {"backtest": [], "roc": ["--folder", f"{tmp_path}/curve"]}.items():
+        assert set(rows_of(run(job, "--test-yr", "2003", *options), "test_yr")) == {(2003,)}
+    tried = rows_of(run("settings", "--threshold", "0.4"), "test_yr", "calibrated", "drop_threshold")
+    assert tried == [(2004, False, 0.4)] * 2
+
+
 def test_list_names_every_query(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -62,13 +108,15 @@ def test_options_reach_the_jobs(spark, rough_dir, store, tmp_path):
     assert names and all(name.startswith("annual_exports_2011_2012_") for (name,) in names)
 
     cli.main(["load", *years, "--code-level", "4", "--store", store.folder.path], spark)
-    loaded = rows_of(store.flows.read(), "yr", "cmd")
+    loaded = rows_of(store.at_level(4).flows.read(), "yr", "cmd")
     assert loaded and all(2011 <= yr <= 2012 and cmd < 10_000 for yr, cmd in loaded)
+    assert store.flows.is_empty() and store.products.is_empty()
 
 
 def test_raw_files_become_a_data_folder_that_the_queries_can_read(spark, tmp_path):
     name, region = "annual_imports_2011_2015_A_to_B_6dg", {"id": "R", "value": "Rim "}
-    lines = [trade_line(**report(0, "imports", 1, 2, value, net_weight=1.5)) for value in (9, 7)]
+    weights = {9: 1.5, 7: "n/a"}
+    lines = [trade_line(**report(0, "imports", 1, 2, v, net_weight=w)) for v, w in weights.items()]
     entries = [("01", "TOTAL"), ("0101", "01"), ("010101", "0101")]
     profile = {"id": "X01", "name": "Isle", "latitude": "1.5", "longitude": "", "region": region}
     observation = {"indicator": {"id": "population"}, "country": {"value": "Isle"}, "date": "2001"}
@@ -92,7 +140,7 @@ def test_raw_files_become_a_data_folder_that_the_queries_can_read(spark, tmp_pat
 
     data = Dataset(spark, str(tmp_path / "data"))
     assert data.table("landed_lines").count() == 4
-    assert rows_of(data.reports, "trade_value", "net_weight") == [(7, 1.5), (9, 1.5)]
+    assert rows_of(data.reports, "trade_value", "net_weight") == [(7, None), (9, 1.5)]
     assert rows_of(QUERIES["mirror_flows"](spark, data.data_dir), "trade_value") == [(7,)]
     assert rows_of(QUERIES["audit_landed_files"](spark, data.data_dir), "status") == [("ok",)]
     assert rows_of(data.countries) == [(1, "Isle", "NA", "X01", 1.5, None, "Rim ", None)]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from portolan.catalog import QUERIES
 from portolan.plans import export, load
 from portolan.warehouse import constraints, mirror
 from portolan.warehouse.countries import country_dimension, country_documents
@@ -180,3 +181,28 @@ def test_repeated_keys_fail_their_check(spark, dimensions):
     checks = constraints.check_keys(flows, table(spark, "training_rows", []), *dimensions)
     assert checks.count() == 8
     assert rows_of(checks.where("NOT passed")) == [("flows_key", 3, 1, False)]
+
+
+def test_the_sample_query_draws_distinct_reconciled_flows(spark, medium_dir):
+    sample = QUERIES["export_flow_sample"](spark, medium_dir)
+    assert sample.columns == list(mirror.FLOW_COLUMNS)
+    assert len(set(rows_of(sample, *mirror.FLOW_KEY))) == sample.count() == export.SAMPLE_ROWS
+
+
+def test_every_country_has_one_json_record(spark, rough):
+    records = rows_of(QUERIES["country_json_records"](spark, rough.data_dir), "code", "document")
+    assert [(code,) for code, _ in records] == rows_of(rough.countries, "code")
+    assert all(json.loads(document)["code"] == code for code, document in records)
+
+
+def test_the_quantile_query_is_close_to_the_exact_ranks(spark, medium_dir):
+    flows = defined("mirror_flows", medium_dir).to_pandas()
+    both = flows.query("importer_value > 0 and exporter_value > 0")
+    found = QUERIES["approx_mirror_ratio_quantiles"](spark, medium_dir).toPandas()
+    assert sorted(found.destination) == sorted(set(both.destination))
+    for row in found.itertuples():
+        ratios = both[both.destination == row.destination].eval("importer_value / exporter_value")
+        assert row.flows == len(ratios)
+        for name, share in mirror.RATIO_QUANTILES.items():
+            value = getattr(row, name)
+            assert (ratios < value).mean() - 0.01 <= share <= (ratios <= value).mean() + 0.01

@@ -128,3 +128,9 @@ def test_advantage_matrix_is_the_latest_period_pivoted(spark, rough_dir):
     rca = defined("rca_by_period", rough_dir).to_pandas().query("end_yr == 2015")
     expected = rca.pivot(index="cmd", columns="origin", values="rca").fillna(0).add_prefix("rca_")
     assert_same(queries.advantage_matrix(spark, rough_dir), pa.table(expected.reset_index()))
+
+
+@pytest.mark.parametrize("end_yr", [1996, 2016])
+def test_rank_vectors_need_a_whole_period(spark, rough_dir, end_yr):
+    with pytest.raises(ValueError, match="no whole period"):
+        queries.neighbour_rank_vectors(spark, rough_dir, end_yr)

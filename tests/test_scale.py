@@ -39,15 +39,38 @@ def test_one_period_reads_only_its_own_years_of_a_store(rough, store, capsys):
     assert re.search(r"PartitionFilters: .*>= 2013", plan)
 
 
-def test_all_six_measures_take_three_scans_of_the_flows(spark, rough_dir, capsys):
-    lists = QUERIES["ranked_neighbours"](spark, rough_dir)
-    lists.collect()
-    lists.explain()
-    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet \[[^]]*trade_value", executed)) == 3
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("ranked_neighbours", "trade_flows", 3),
+        ("build_export_features", "trade_flows", 3),
+        ("rca_by_period", "trade_flows", 2),
+        ("audit_landed_files", "trade_reports", 1),
+        ("treemap_sizes", "published_forecasts", 1),
+    ],
+)
+def test_scans_of_the_large_table_in_all_jobs(spark, rough_dir, setting, name, table, scans):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList())
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    before = plans()
+    QUERIES[name](spark, rough_dir).collect()
+    executed = (plan.split("== Initial Plan ==")[0] for no, plan in plans().items() if no not in before)
+    assert sum(len(re.findall(rf"FileScan.*/{table}\.parquet", plan)) for plan in executed) == scans
 
 
-@pytest.mark.parametrize("name", ["full_refresh", "retry_failed_batches", "backtest_by_year"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("full_refresh", "retry_failed_batches", "backtest_by_year", "advance_feature_year"),
+        *("replay_forecast_from_flows", "product_space_density", "approx_similar_products"),
+    ],
+)
 def test_empty_tables_give_empty_results(spark, rough_dir, tmp_path, name):
     for table in SCHEMAS:
         schema = pq.read_schema(f"{rough_dir}/{table}.parquet")
