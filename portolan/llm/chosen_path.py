@@ -92,8 +92,8 @@ def find_crowds(
     leaves = []
     while True:
         members = forest.branch(active)
-        nodes = members.groupBy("node").agg(F.expr("count(*) AS size"), F.expr("min(vertex) AS root"))
-        nodes = store(nodes.where("size > 1"))
+        census = F.expr("count(*) AS size"), F.expr("min(vertex) AS root")
+        nodes = store(members.groupBy("node").agg(*census).where("size > 1"))
         placed = store(join_groups(members, nodes, "node", "size", ["vertex"]))
         leaves.append(placed.where(F.col("size") <= leaf_sets))
         crowded = placed.where(F.col("size") > leaf_sets)
@@ -103,10 +103,11 @@ def find_crowds(
         active = store(active.drop("nodes").join(open_nodes, "vertex"))
 
     sketched = reduce(DataFrame.unionByName, leaves).join(sets.select("vertex", "sketch"), "vertex")
-    by_leaf = sketched.repartition("node").groupBy("node")
-    compared = by_leaf.agg(F.expr("collect_list(struct(vertex, sketch)) AS members")).mapInArrow(
-        partial(_compare_leaves, forest.min_agreement), "vertex bigint, root bigint, size bigint"
-    )
+    # In sorted leaves, a repeated task picks the same roots as its first attempt.
+    listed = F.expr("sort_array(collect_list(struct(vertex, sketch))) AS members")
+    by_leaf = sketched.repartition("node").groupBy("node").agg(listed)
+    compare = partial(_compare_leaves, forest.min_agreement)
+    compared = by_leaf.mapInArrow(compare, "vertex bigint, root bigint, size bigint")
     # Sets that are still crowded together at the full depth are all alike to some degree.
     groups = compared.unionByName(crowded.select(compared.columns))
     links = store(groups.groupBy("vertex", "root").agg(F.expr("sum(size) AS company")))
