@@ -109,7 +109,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """
 
     def digest(turns: Column) -> Column:
-        lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
+        lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
         sha256 = F.sha2(F.concat_ws("", lines), 256)
         return F.struct(F.size(turns).cast("bigint").alias("n_turns"), sha256.alias("turns_sha256"))
 

@@ -46,6 +46,13 @@ def with_fields(docs: DataFrame, values: Column) -> DataFrame:
     return _unpack(docs.select(F.struct("*").alias("row"), added))
 
 
+def rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows with their own columns only, and the ``text`` that a row-wise operator gives."""
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    changed = rewrite(docs.select(others, "text"))
+    return changed.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+
+
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of a table that has at most one row per `KEY`; null where it has none."""
     return _unpack(_pair_up(docs, results, "left", ["text"]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.arrays import bounds_of, merge_ranges, owners, ranges, span_lists
-from portolan.llm.corpus import store, without_spans
+from portolan.llm.corpus import rewrite_texts, store, without_spans
 from portolan.llm.fm_index import FmIndex
 from portolan.llm.texts import ALPHANUMERIC_WORDS, SPANS, Words, annotate, as_bytes
 from portolan.operators.batches import row_of_elements
@@ -98,10 +98,12 @@ def find_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """All rows with their own columns, and the spans of `find_contamination` cut from ``text``."""
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    found = find_contamination(docs.select(others, "text"), benchmark, **options)
-    text = without_spans(F.col("text"), F.col("spans")).cast("string")
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        text = without_spans(F.col("text"), F.col("spans")).cast("string")
+        return find_contamination(rows, benchmark, **options).withColumn("text", text)
+
+    return rewrite_texts(docs, cut)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -124,22 +126,22 @@ def _search_shard(shared: Shared[_Phrases], texts: list[bytes], rows: pa.RecordB
     known = pc.add(pc.index_in(phrases.vocabulary, value_set=vocabulary), _END_OF_TEXT + 1)
     wanted = known.fill_null(-1).to_numpy()[phrases.words]
     phrase, position = index.find(wanted, phrases.starts, phrases.sizes)
-    text = np.searchsorted(ends + np.arange(len(ends)), position)
+    # A position in the shard is a word's number plus one for each text that ends before it.
+    text_at = partial(np.searchsorted, ends + np.arange(len(ends)))
 
-    earlier, origin = rows["spans"].flatten(), words.offsets[row_of_elements(rows["spans"])]
+    earlier, old_text = rows["spans"].flatten(), row_of_elements(rows["spans"])
     old_first, old_stop = (
-        np.searchsorted(words.starts, origin + earlier.field(side).to_numpy())
+        words.starts.searchsorted(words.offsets[old_text] + earlier.field(side).to_numpy())
         for side in ("start", "stop")
     )
-    old_text = row_of_elements(rows["spans"])
     first, stop = merge_ranges(
         np.append(position, old_first + old_text),
         np.append(position + phrases.sizes[phrase], old_stop + old_text),
     )
-    span_text = np.searchsorted(ends + np.arange(len(ends)), first)
+    span_text = text_at(first)
 
     item_ids = [set(ids) for ids in rows["item_ids"].to_pylist()]
-    for number, item_id in phrases.items_of(text, phrase):
+    for number, item_id in phrases.items_of(text_at(position), phrase):
         item_ids[number].add(item_id)
     starts, stops = words.starts[first - span_text], words.stops[stop - span_text - 1]
     return {

@@ -25,7 +25,7 @@ _WHOLE_WITHIN = 1e-9
 
 
 def measure_sizes(docs: DataFrame) -> DataFrame:
-    """Each document's ``source`` and ``size`` in words; rows that repeat in all three count once."""
+    """Each document's ``source`` and ``size`` in words; a repeated row counts once."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
     sized = docs.select(*document_key(_CONTENT), "doc_id", "source", size.alias("size"))
     return store(sized.distinct())
@@ -92,8 +92,8 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     totals = sized.groupBy("group").agg(
         F.expr("sum(size) AS source_size"), F.expr("count(*) AS n_docs")
     )
-    weighed = weights.groupBy(F.struct("source").alias("group")).agg(F.expr("max(weight) AS weight"))
-    sources = totals.join(weighed, "group", "left")
+    weighed = weights.groupBy(F.struct("source").alias("group"))
+    sources = totals.join(weighed.agg(F.expr("max(weight) AS weight")), "group", "left")
     sources = store(sources.withColumn("weight", F.expr("greatest(double(weight), 0D)")))
 
     limit, level, full_before = F.col("source_size") * max_copies, 0.0, -1

@@ -117,14 +117,11 @@ def find_near_duplicates(
     sets = store(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
     crowded = find_crowds(sets, similarity.threshold, recall, leaf_sets)
-    members = crowded.join(sets.select("vertex", "n_shingles", "first.id", "first.variant"), "vertex")
-    texts = store(members.join(keyed, KEY).dropDuplicates(KEY).drop(*KEY, "doc_id"))
+    members = crowded.join(sets.select("vertex", "n_shingles", "first.*"), "vertex")
+    texts = store(members.join(keyed, KEY).drop("doc_id").dropDuplicates(KEY).drop(*KEY))
     groups = connected_components(_confirm_crowds(texts, similarity, block_sets))
 
-    grouped = sets.join(groups.toDF("vertex", "group"), "vertex", "left")
-    grouped = store(grouped.selectExpr("fingerprint", "first", "copies", "nvl(group, vertex) AS group"))
-    leaders = grouped.groupBy("group").agg(F.expr("min(first) AS leader"), F.expr("count(*) AS size"))
-    led = store(join_groups(grouped, store(leaders), "group", "size", ["fingerprint"]))
+    led = _with_leaders(sets, groups.toDF("vertex", "group"))
     worded = join_groups(sketches.where("n_shingles > 0"), led, "fingerprint", "copies", KEY)
     wordless = sketches.where("n_shingles = 0").withColumn("leader", itself)
     return worded.unionByName(wordless, allowMissingColumns=True).select(
@@ -144,6 +141,15 @@ def drop_near_duplicates(
     return choose_documents(docs, found.where("kept").select(KEY))
 
 
+def _with_leaders(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each set's ``fingerprint`` and ``copies``, with its group's first document as ``leader``."""
+    grouped = sets.join(groups, "vertex", "left").withColumn("group", F.nvl("group", "vertex"))
+    grouped = store(grouped.select("fingerprint", "first", "copies", "group"))
+    census = F.expr("min(first) AS leader"), F.expr("count(*) AS size")
+    leaders = store(grouped.groupBy("group").agg(*census))
+    return store(join_groups(grouped, leaders, "group", "size", ["fingerprint"]))
+
+
 def _confirm_crowds(texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Links that span all pairs of a crowd which are similar on their full sets."""
 
@@ -152,8 +158,9 @@ def _confirm_crowds(texts: DataFrame, similarity: Similarity, block_sets: int) -
 
     def confirm(rows: DataFrame, *tile: str) -> DataFrame:
         rows = rows.withColumns({"tile": F.struct(*tile), "is_pivot": F.expr("vertex = pivot")})
-        rows = rows.select("tile", "vertex", "is_pivot", "text").repartition(task_count(rows), "tile")
-        return rows.groupBy("tile").applyInArrow(compare, "vertex bigint, root bigint")
+        rows = rows.select("tile", "vertex", "is_pivot", "text")
+        by_tile = rows.repartition(task_count(rows), "tile").groupBy("tile")
+        return by_tile.applyInArrow(compare, "vertex bigint, root bigint")
 
     def own(blocks: str) -> Column:
         return F.expr(f"pmod(xxhash64(vertex), {blocks})")

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.corpus import let, with_fields
+from portolan.llm.corpus import let, rewrite_texts, with_fields
 
 FEISTEL_PASSES = 10
 
@@ -76,9 +76,10 @@ def _permute_decimal(cipher: Cipher, digits: Column, kept: Column) -> Column:
 
 
 def _with_luhn_digit(body: Column) -> Column:
-    terms = F.transform(
-        F.reverse(body), lambda d, at: F.when(at % 2 == 1, d).when(d < 5, 2 * d).otherwise(2 * d - 9)
-    )
+    def term(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+
+    terms = F.transform(F.reverse(body), term)
     return F.array_append(body, F.pmod(F.aggregate(terms, F.lit(0), lambda a, b: a - b), 10))
 
 
@@ -214,5 +215,4 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 def scrub_documents(docs: DataFrame, key: str) -> DataFrame:
     """All rows with their own columns only, and the ``text`` of `pseudonymize`."""
-    changed = pseudonymize(docs.select(F.struct("*").alias("row"), "text"), key)
-    return changed.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return rewrite_texts(docs, partial(pseudonymize, key=key))

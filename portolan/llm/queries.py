@@ -35,7 +35,7 @@ def pseudonym_key(spark: SparkSession) -> str:
     """The session's key for pseudonyms or, with a warning, a public one that is fit for trials."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+        warnings.warn(f"{KEY_SETTING} is not set; anyone can undo these pseudonyms", stacklevel=2)
     return key or "trial"
 
 

@@ -24,15 +24,8 @@ from portolan.operators.skew import join_groups
 MAX_LABELLED_ROWS = 50_000
 
 # Letters and digits are pooled, so that the classifier learns the form of a text, not its language.
-_BYTE_CLASSES = np.frombuffer(
-    bytes(range(256)).translate(
-        bytes.maketrans(
-            bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]),
-            b"0" * 10 + b"A" * 26 + b"a" * (26 + 128),
-        )
-    ),
-    np.uint8,
-)
+_POOLED = bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+_BYTE_CLASSES = list(bytes.maketrans(_POOLED, b"0" * 10 + b"A" * 26 + b"a" * (26 + 128)))
 _CLASS_OF_BYTE = np.equal.outer(_BYTE_CLASSES, np.unique(_BYTE_CLASSES)).astype(float)
 _FEATURES = _CLASS_OF_BYTE.shape[1] + 6
 _PENALTY = 0.1
@@ -119,12 +112,10 @@ def score_site_quality(
 
 
 def _path_priors(scored: DataFrame) -> DataFrame:
-    """Per path, its ``size`` and ``total``, and a prior's ``centre`` and ``strength`` in documents."""
-    paths = scored.groupBy("host", "path").agg(
-        F.expr("count(*) AS size"), F.expr("sum(good) AS total"), F.expr("sum(good * good) AS squares")
-    )
-    paths = store(paths)
-    mean = paths.selectExpr("(coalesce(sum(total), 0) + 1) / (coalesce(sum(size), 0) + 2)").first()[0]
+    """Per path: ``size``, ``total``, and its prior's ``centre`` and ``strength`` in documents."""
+    sums = "count(*) AS size", "sum(good) AS total", "sum(good * good) AS squares"
+    paths = store(scored.groupBy("host", "path").agg(*map(F.expr, sums)))
+    mean = paths.selectExpr("coalesce((sum(total) + 1) / (sum(size) + 2), 0.5)").first()[0]
     host_strength, path_strength = _strengths(paths, mean)
 
     # A path tells about its host only as much as paths resemble their hosts, however large it is.
@@ -173,7 +164,8 @@ def _features(texts: list[bytes]) -> np.ndarray:
 
     words = Words.split(texts)
     text, hashes, count = owners(words.counts), words.hashes(), np.maximum(words.counts, 1)
-    following = np.where(np.append(text[1:] == text[:-1], False)[: len(text)], np.roll(hashes, -1), 0)
+    following = np.roll(hashes, -1)
+    following[run_bounds(text)[1:] - 1] = 0
 
     def distinct_share(values: np.ndarray) -> np.ndarray:
         tagged = np.sort(text << 40 | (values >> 24).view(np.int64))

@@ -86,7 +86,7 @@ class Gumbel:
         return self.decay * scores - np.log(self.rate * tokens)
 
     def evidence(self, scores: np.ndarray, text: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Per text, on a log scale: the smoothed positive surprise of its segments, and its length."""
+        """Per text, on a log scale: its segments' smoothed positive surprise, and its length."""
         excess = np.logaddexp(0, self.surprise(scores, tokens[text]))
         return np.log1p(np.column_stack([np.bincount(text, excess, len(tokens)), tokens]))
 

@@ -39,7 +39,7 @@ def test_the_end_marker_and_unanswered_turns_on_request(spark):
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
-    pieces = ["<", "\\", "|im_end|>", "|im_start|>", "<|im_end|>", "\n", "assistant", "%", "+", " é"]
+    pieces = ["<", "\\", "|im_end|>", "|im_start|>", "<|im_end|>", "\n", "assistant", "%+", " é"]
     draw = random.Random(1)
     said = [["".join(draw.choices(pieces, k=6)) for _ in range(2)] for _ in range(300)]
     turns = table(spark, TURNS, [(1, no, *turn) for no, turn in enumerate(said)])

@@ -47,7 +47,8 @@ def test_the_index_locates_every_occurrence(text, phrases):
     symbols = np.array([one if one in text else -1 for phrase in phrases for one in phrase])
     found = FmIndex(np.int32([*text, 0]), 4).find(symbols, np.cumsum(sizes) - sizes, sizes)
     places = [(no, at) for no in range(len(phrases)) for at in range(len(text))]
-    assert sorted(zip(*found)) == [(n, at) for n, at in places if text[at:][: sizes[n]] == phrases[n]]
+    expected = [(no, at) for no, at in places if text[at : at + sizes[no]] == phrases[no]]
+    assert sorted(zip(*found)) == expected
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 150, "shard_bytes": 200}], ids=str)

@@ -56,7 +56,8 @@ def test_scores_equal_the_textbook_whatever_is_broadcast(spark, order, head_unit
     model = PpmModel.train(documents(spark, training), order)
     docs = with_clashes(documents(spark, texts), "n_units", "unit")
     found = score_texts(docs, model, head_units).orderBy("doc_id").collect()
-    assert [row.log10_prob for row in found] == approx([*map(TextbookPpm(training, order).score, texts)])
+    expected = list(map(TextbookPpm(training, order).score, texts))
+    assert [row.log10_prob for row in found] == approx(expected)
     assert [row.n_units for row in found] == [len((text or "").encode()) + 1 for text in texts]
     assert {row.unit for row in found} == {"mine"}
 
@@ -72,7 +73,8 @@ def test_the_report_learns_from_six_sevenths_and_keeps_repeated_rows(spark, tmp_
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
     training = [text for doc_id, text in rows if not held_out(doc_id)]
-    counts, ppm = Counter(one for text in training for one in tokens(text)), TextbookPpm(training, 5)
+    counts = Counter(token for text in training for token in tokens(text))
+    ppm = TextbookPpm(training, 5)
     expected = []
     for doc_id, text in [rows[-1], *sorted(rows[:-1], key=lambda row: row[0])]:
         own = [counts[token] for token in tokens(text)]

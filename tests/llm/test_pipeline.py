@@ -20,10 +20,12 @@ def key(setting):
 def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     texts = {no: prose(no, 120) for no in range(20)}
     texts |= {20: texts[3] + " So it is.", 21: f"{prose(21, 90)} {QUESTION} {prose(22, 9000)}"}
-    texts |= {22: f"{ADDRESS} {prose(23, 90)}", None: prose(24, 90), **dict(enumerate(ODD_TEXTS, 30))}
+    texts |= {22: f"{ADDRESS} {prose(23, 90)}", None: prose(24, 90)}
+    texts |= dict(enumerate(ODD_TEXTS, 30))
     sources = ["a", "b", None]
     rows = [(no, text, None, sources[(no or 0) % 3], len(text or "")) for no, text in texts.items()]
-    docs = with_clashes(table(spark, DOCS, [*rows, rows[5]]), "kept", "spans", "pii_kinds", "copies")
+    rows.append(rows[5])
+    docs = with_clashes(table(spark, DOCS, rows), "kept", "spans", "pii_kinds", "copies")
     folder = write_table(tmp_path, "benchmark", "item_id text", [(1, QUESTION)])
 
     columns, after = docs.columns, {}

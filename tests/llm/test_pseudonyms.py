@@ -24,7 +24,8 @@ VALID = {
     "29.02.1984": "date",
     "02/29/1984": "date",
 }
-INVALID = ["4111111111111112", "666-45-6789", "192.0.2.256", "1.2.3.4.5", "1983-02-29", "1492-10-12"]
+INVALID = ["4111111111111112", "666-45-6789", "192.0.2.256", "1.2.3.4.5"]
+INVALID += ["1983-02-29", "1492-10-12"]
 INVALID += ["a4111111111111111", "0.4111111111111111", "version 4.0, page 12", "@home", "a@b"]
 
 

@@ -56,7 +56,8 @@ def test_an_undecided_text_follows_its_site_as_far_as_the_site_is_known(spark):
 
 
 def test_held_out_labels_are_met(spark, medium_dir):
-    docs, labels = (queries.read_corpus(spark, medium_dir, name) for name in ("documents", "labels"))
+    docs = queries.read_corpus(spark, medium_dir)
+    labels = queries.read_corpus(spark, medium_dir, "labels")
     taught = labels.where("doc_id % 2 = 0").withColumnRenamed("quality", "label")
     scored = score_site_quality(docs, QualityClassifier.train(docs, taught), docs.source, docs.lang)
     kept = dict(rows_of(scored, "doc_id", "kept"))
