@@ -35,7 +35,7 @@ def densities(advantage: DataFrame) -> DataFrame:
 
     role = F.struct("end_yr", "ubiquity", "holder").alias("role")
     holdings = products.withColumn("holder", F.explode("members")).select(role, "cmd")
-    contributions = _contributions(products, axes).select(role, "products", "others", "whole", "parts")
+    contributions = _contributions(products, axes).select("*", role)
     add_up = "array_repeat(0D, size(first(parts))), (a, b) -> zip_with(a, b, (x, y) -> x + y)"
     sums = (
         join_groups(holdings, materialize(contributions), "role", "products", ["cmd"])

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object], at_once: int = 8) -> list:
-    """Run up to ``at_once`` jobs at a time; their results in order. A failure waits for the rest."""
+    """Run jobs ``at_once`` at a time and return their results; a failure waits for the rest."""
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in started]

@@ -34,7 +34,7 @@ def load_trade_flows(
 
 
 def repair_download_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flows that a download adds once its failed requests are made good, and which they gave."""
+    """The flows that a download adds once its failed requests have been made good."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
     archive = DownloadArchive(scratch_folder(spark, "download"))
     refresh.adopt_flows(store, data)
@@ -132,7 +132,7 @@ def custom_rule_features(
 def replay_forecast_from_flows(
     spark: SparkSession, data_dir: str, cutoff_yr: int | None = None
 ) -> DataFrame:
-    """The forecast that the flows up to an earlier year give, beside the discoveries that followed."""
+    """The forecast from the flows up to an earlier year, beside the discoveries that followed."""
     data = Dataset(spark, data_dir)
     return replay_forecast(data.flows, data.countries, data.listed_products, cutoff_yr)
 

@@ -5,7 +5,6 @@ from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portolan.discovery.features import FEATURE_KEY, FEATURE_SCHEMA, FEATURES
 from portolan.discovery.labels import TARGETS, DiscoveryRule

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach, and three crash-safe ways to change them.
 
-Nothing here deletes what an earlier run or anyone else has stored. What is replaced moves to a hidden
-``_replaced`` folder, where it stays available for a rollback until retention rules clear it.
+Nothing here deletes what an earlier run or anyone else has stored. What is replaced moves to a
+hidden ``_replaced`` folder, where it stays available for a rollback until retention rules clear it.
 """
 
 import time

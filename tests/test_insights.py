@@ -81,7 +81,8 @@ def test_nine_in_ten_similar_products_are_among_the_closest_five(spark, data_roo
     hits = 0
     for cmd, cosines in (unit @ unit.T).items():
         own = found[found.cmd == cmd]
-        assert list(own.place) == [1, 2, 3, 4, 5] and own.similarity.round(9).is_monotonic_decreasing
+        assert list(own.place) == [1, 2, 3, 4, 5]
+        assert own.similarity.round(9).is_monotonic_decreasing
         np.testing.assert_allclose(own.similarity, cosines[own.other_cmd])
         hits += own.other_cmd.isin(cosines.drop(cmd).nlargest(5).index).sum()
     assert hits >= 0.9 * 5 * len(unit)

@@ -85,8 +85,8 @@ def test_release_options_and_the_discovery_rule_reach_the_jobs(spark, store, tmp
     assert scores.where("proba_pred < 0.06").isEmpty()
     for job, options in {"backtest": [], "roc": ["--folder", f"{tmp_path}/curve"]}.items():
         assert set(rows_of(run(job, "--test-yr", "2003", *options), "test_yr")) == {(2003,)}
-    tried = rows_of(run("settings", "--threshold", "0.4"), "test_yr", "calibrated", "drop_threshold")
-    assert tried == [(2004, False, 0.4)] * 2
+    tried = run("settings", "--threshold", "0.4")
+    assert rows_of(tried, "test_yr", "calibrated", "drop_threshold") == [(2004, False, 0.4)] * 2
 
 
 def test_list_names_every_query(capsys):

@@ -8,7 +8,7 @@ from pytest import approx
 from portolan.dataset import Dataset
 from portolan.discovery.features import FEATURES
 from portolan.model import classifier, evaluation, metrics, queries, training
-from portolan.model.classifier import Boosting, Classifier, fit_sigmoid, train_on_labelled, with_folds
+from portolan.model.classifier import Boosting, Classifier, fit_sigmoid, train_on_labelled
 from tests.helpers import pairwise_auc, rows_of, table, training_rows
 
 QUICK = Boosting(trees=8)
@@ -26,7 +26,7 @@ def test_the_sigmoid_recovers_a_known_curve_and_copes_with_a_flat_one():
 
 
 def test_folds_are_stratified_for_every_run_of_early_years(spark):
-    folds = with_folds(labelled(training_rows(spark))).toPandas()
+    folds = classifier.with_folds(labelled(training_rows(spark))).toPandas()
     for last_yr in (2002, 2004):
         sizes = folds[folds.yr <= last_yr].groupby(["target_no", "new_export"]).fold.value_counts()
         assert sizes.groupby(level=[0, 1]).agg(np.ptp).max() <= 1

@@ -60,8 +60,8 @@ def test_scans_of_the_large_table_in_all_jobs(spark, rough_dir, setting, name, t
 
     before = plans()
     QUERIES[name](spark, rough_dir).collect()
-    executed = (plan.split("== Initial Plan ==")[0] for no, plan in plans().items() if no not in before)
-    assert sum(len(re.findall(rf"FileScan.*/{table}\.parquet", plan)) for plan in executed) == scans
+    final = [plan.split("Initial Plan")[0] for no, plan in plans().items() if no not in before]
+    assert len(re.findall(rf"FileScan.*/{table}\.parquet", "\n".join(final))) == scans
 
 
 @pytest.mark.parametrize(
