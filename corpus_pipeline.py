@@ -2,8 +2,12 @@
 
 Every stage takes the documents that the one before it kept. All but the last return them with the
 columns that they came with. The operators' docstrings say how they treat nulls and repeats.
+
+    spark-submit --conf spark.portolan.pseudonymSecret=... corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from portolan.llm.near_duplicates import drop_near_duplicates
 from portolan.llm.pseudonyms import scrub_documents
 from portolan.llm.quality_rules import keep_good_documents
 from portolan.llm.queries import SOURCE_WEIGHTS, pseudonym_key, read_corpus
+from portolan.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +64,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a data folder, and write the mix to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, where the documents have it, up to date with their changed texts."""
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
