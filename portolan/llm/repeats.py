@@ -104,7 +104,7 @@ def remove_repeats(
     doubtful = keyed.join(unique, KEY, "left").withColumn("spans", _or_none("spans"))
     # A text of one repeated byte yields a whole segment for each of its bytes.
     cut = partial(_doubtful_segments, windows)
-    segments = map_texts(doubtful, cut, _SEGMENTS, chunk_bytes=SHARD_BYTES // 4)
+    segments = store(map_texts(doubtful, cut, _SEGMENTS, chunk_bytes=SHARD_BYTES // 4))
 
     routed = _route(segments, windows, shard_bytes)
     shards = routed.repartition(task_count(routed), "route").sortWithinPartitions("route")
@@ -126,9 +126,13 @@ def _or_none(spans: str) -> Column:
 
 
 def _per_document(ranges: DataFrame) -> DataFrame:
+    """Each document's disjoint ranges as ``spans``, those that touch joined into one."""
     # A task sees few ranges of any one document, so lists built before the shuffle would not pay.
     by_document = ranges.repartition(*KEY).groupBy(KEY)
-    return by_document.agg(F.expr("collect_list(struct(start, stop)) AS spans"))
+    ends = by_document.agg(*(F.collect_list(end).alias(f"{end}s") for end in ("start", "stop")))
+    start = F.sort_array(F.array_except("starts", "stops")).alias("start")
+    stop = F.sort_array(F.array_except("stops", "starts")).alias("stop")
+    return ends.select(*KEY, F.arrays_zip(start, stop).alias("spans"))
 
 
 def _uniquely_anchored(keyed: DataFrame, windows: _Windows) -> DataFrame:
