@@ -99,7 +99,7 @@ class PpmModel:
         escapes = "sum(log10_escape) FILTER (WHERE log10_prob IS NULL)"
         price = f"coalesce({match}, -log10({SYMBOLS})) + coalesce({escapes}, 0) AS log10_prob"
         answered = join_groups(steps, store(answers), "unit", "uses", ["asked"])
-        return answered.groupBy(F.col("asked").alias("unit")).agg(F.expr(price))
+        return units.join(answered.groupBy(F.col("asked").alias("unit")).agg(F.expr(price)), "unit")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 A *unit* is a 64-bit number that stands for a word, or for a byte with its context. The most
 frequent units are broadcast, up to a fixed number, and scored as the texts are read. All others go
-through a join, which thus has no hot keys. The split changes the cost only, never a score.
+through a join. The split changes the cost only, never a score.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +18,7 @@ from portolan.llm.arrays import bounds_of
 from portolan.llm.corpus import store
 from portolan.llm.texts import map_texts, text_chunks
 from portolan.operators.shared import Shared
+from portolan.operators.skew import join_groups
 
 HEAD_UNITS = 1_000_000
 
@@ -39,7 +40,7 @@ class UnitModel(Protocol):
         """Every ``unit`` of the training texts with its ``count`` and ``log10_prob``."""
 
     def price_unseen(self, units: DataFrame) -> DataFrame:
-        """Each given ``unit``, none of which was seen, with its ``log10_prob``."""
+        """Add the ``log10_prob`` of each distinct ``unit``, none of which was seen."""
 
 
 def count_units(docs: DataFrame, units_of: UnitsOf) -> DataFrame:
@@ -108,13 +109,9 @@ def score_texts(docs: DataFrame, model: UnitModel, head_units: int = HEAD_UNITS)
     schema = f"{numbered.drop('text').schema.toDDL()}, {added}"
     partly = store(map_texts(numbered, score_head, schema))
 
-    rare = partly.selectExpr("row_no", "explode(tail) AS unit")
-    unseen = store(rare.select("unit").distinct().join(model.seen, "unit", "left_anti"))
-    prices = model.seen.selectExpr("unit", "log10_prob", "false AS unseen").unionByName(
-        store(model.price_unseen(unseen)).withColumn("unseen", F.lit(True))
-    )
+    rare = partly.selectExpr("row_no", "posexplode(tail) AS (place, unit)")
     tails = (
-        rare.join(prices, "unit")
+        join_groups(rare, _prices(rare, model), "unit", "uses", ["row_no", "place"])
         .groupBy("row_no")
         .agg(F.expr("sum(log10_prob) AS rest"), F.expr("count_if(unseen) AS n_unseen"))
     )
@@ -124,3 +121,15 @@ def score_texts(docs: DataFrame, model: UnitModel, head_units: int = HEAD_UNITS)
         F.expr("n_units - coalesce(n_unseen, 0) AS n_seen"),
         F.expr("head + coalesce(rest, 0) AS log10_prob"),
     )
+
+
+def _prices(occurrences: DataFrame, model: UnitModel) -> DataFrame:
+    """Each occurring ``unit`` with its ``uses``, its ``log10_prob`` and whether it is ``unseen``.
+
+    A unit that was rare in training may be common in the scored texts, hence the count.
+    """
+    needed = occurrences.groupBy("unit").agg(F.expr("count(*) AS uses"))
+    found = store(needed.join(model.seen.drop("count"), "unit", "left"))
+    found = found.withColumn("unseen", F.isnull("log10_prob"))
+    unseen = store(model.price_unseen(found.where("unseen").drop("log10_prob")))
+    return found.where("NOT unseen").unionByName(unseen)
