@@ -1,14 +1,22 @@
 """Running independent Spark jobs side by side, so that a small one leaves no executor idle."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object], at_once: int = 8) -> list:
-    """Run jobs ``at_once`` at a time and return their results; a failure waits for the rest."""
+    """Run jobs ``at_once`` at a time and return their results in order.
+
+    After a failure, the running jobs are waited for and no others are started.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in started]
+        try:
+            wait(started, return_when=FIRST_EXCEPTION)
+        finally:
+            for job in started[at_once:]:
+                job.cancel()
+        return [job.result() for job in started if not job.cancelled()]
