@@ -78,7 +78,8 @@ def test_products_load_once_at_any_level(spark, store, level, code, name):
     for _ in range(2):
         load.load_products(store, entries, entries, level)
     section = "Animals & animal products"
-    assert rows_of(store.products.read()) == [(code, name, 1, "Animals", section)]
+    assert rows_of(store.at_level(level).products.read()) == [(code, name, 1, "Animals", section)]
+    assert store.products.is_empty() == (level != 6)
 
 
 def test_countries_load_once_and_survive_as_json(rough, rough_dir, store):

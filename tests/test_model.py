@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from portolan.dataset import Dataset
@@ -18,6 +19,10 @@ def labelled(rows):
     return training.labelled(training.with_year_range(rows))
 
 
+def sigmoid(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
+
+
 def test_the_sigmoid_recovers_a_known_curve_and_copes_with_a_flat_one():
     margins, rows = np.linspace(-6, 2, 50), np.full(50, 1e6)
     assert fit_sigmoid(margins, rows, rows * sigmoid(2 * margins + 1)) == approx((2, 1), abs=1e-3)
@@ -114,9 +119,13 @@ def test_uncalibrated_scores_rank_well_too(spark, medium_dir):
     assert pairwise_auc(*zip(*rows_of(scores, "new_export", "proba_pred"))) > 0.8
 
 
-def test_learning_curve_has_nested_sizes_and_rises(spark):
+@pytest.mark.usefixtures("few_trees")
+def test_learning_curve_has_nested_sizes_and_rises(spark, tmp_path):
     rows = training_rows(spark).where("target_no = 1 OR new_export = 0")
-    curve = evaluation.learning_curve(labelled(rows), QUICK).orderBy("percent").toPandas()
+    rows.write.parquet(f"{tmp_path}/training_rows.parquet")
+    curve = queries.learning_curve(spark, str(tmp_path)).orderBy("percent").toPandas()
+    aucs = [f"{side}_auc_{kind}" for side in ("train", "test") for kind in ("mean", "std")]
+    assert list(curve) == ["target_no", "percent", "labelled_rows", "train_size", *aucs]
     assert Counter(curve.target_no) == {1: 10} and set(curve.labelled_rows) == {900}
     np.testing.assert_allclose(curve.train_size, curve.percent * 6)
     smallest, largest = curve.iloc[0], curve.iloc[-1]

@@ -44,12 +44,12 @@ def test_one_period_reads_only_its_own_years_of_a_store(rough, store, capsys):
     [
         ("ranked_neighbours", "trade_flows", 3),
         ("build_export_features", "trade_flows", 3),
-        ("rca_by_period", "trade_flows", 2),
+        ("rca_by_period", "trade_flows", 1),
         ("audit_landed_files", "trade_reports", 1),
         ("treemap_sizes", "published_forecasts", 1),
     ],
 )
-def test_scans_of_the_large_table_in_all_jobs(spark, rough_dir, setting, name, table, scans):
+def test_scans_of_more_than_the_years_in_all_jobs(spark, rough_dir, setting, name, table, scans):
     setting("spark.sql.maxMetadataStringLength", 1000)
     history = spark._jsparkSession.sharedState().statusStore()
 
@@ -61,7 +61,8 @@ def test_scans_of_the_large_table_in_all_jobs(spark, rough_dir, setting, name, t
     before = plans()
     QUERIES[name](spark, rough_dir).collect()
     final = [plan.split("Initial Plan")[0] for no, plan in plans().items() if no not in before]
-    assert len(re.findall(rf"FileScan.*/{table}\.parquet", "\n".join(final))) == scans
+    columns = re.findall(rf"FileScan parquet \[(.*?)\].*/{table}\.parquet", "\n".join(final))
+    assert sum(not re.fullmatch(r"yr#\d+", read) for read in columns) == scans
 
 
 @pytest.mark.parametrize(
