@@ -35,6 +35,7 @@ from portolan.operators.skew import join_groups
 SHARD_BYTES = 1 << 20
 
 _RANGES = "id bigint, variant bigint, start int, stop int"
+_RANGE_FIELDS = pa.schema({"id": "int64", "variant": "int64", "start": "int32", "stop": "int32"})
 _SEGMENTS = "id bigint, variant bigint, start int, anchor_at int, text binary"
 _SCAN_BYTES = 1 << 15
 _NARROWING = 4
@@ -225,26 +226,39 @@ def _first_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that no earlier window of their shard, or of the corpus, equals."""
     for shard in _shards(batches, shard_bytes):
-        shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
-        texts = as_bytes(shard["text"])
-        offsets = _offsets(texts)
-        symbols = np.frombuffer(b" ".join([*texts, b""]), np.uint8) + np.uint16(1)
-        symbols[-1] = 0
-        order = suffix_array(symbols)
-        kinds = np.flatnonzero(permuted_lcp(symbols, order).take(order) < length)
-
-        # Suffixes that run from one segment into the next are no windows.
-        starts = arrays.ranges(offsets[:-1], np.diff(offsets) - length)
-        window = np.full(len(symbols), len(symbols), np.int32)
-        window[starts] = starts
-        is_first = np.zeros(len(symbols) + 1, bool)
-        is_first[np.minimum.reduceat(window.take(order), kinds)] = True
-        edges = np.flatnonzero(np.diff(is_first[:-1], prepend=False))
-
-        segment = np.searchsorted(offsets, edges[::2], side="right") - 1
-        shift = shard["start"].to_numpy()[segment] - offsets[segment]
-        found = {"start": np.int32(edges[::2] + shift), "stop": np.int32(edges[1::2] + shift)}
-        yield pa.record_batch({name: shard[name].to_numpy()[segment] for name in KEY} | found)
+        # The windows of one segment all differ, so one that is alone on its route has no rival.
+        rivals = np.diff(arrays.run_bounds(shard["route"].to_numpy())) - 1
+        contested = np.repeat(rivals > 0, rivals + 1)
+        alone = shard.filter(~contested)
+        stops = pc.add(alone["start"], pc.subtract(pc.binary_length(alone["text"]), length - 1))
+        whole = alone.select([*KEY, "start"]).append_column("stop", stops)
+        yield from whole.cast(_RANGE_FIELDS).combine_chunks().to_batches()
+        if contested.any():
+            yield _sort_out(shard.filter(contested), length)
+
+
+def _sort_out(segments: pa.Table, length: int) -> pa.RecordBatch:
+    """The first windows of some segments: the earliest in each run of long common prefixes."""
+    segments = segments.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    texts = as_bytes(segments["text"])
+    offsets = _offsets(texts)
+    symbols = np.frombuffer(b" ".join([*texts, b""]), np.uint8) + np.uint16(1)
+    symbols[-1] = 0
+    order = suffix_array(symbols)
+    kinds = np.flatnonzero(permuted_lcp(symbols, order).take(order) < length)
+
+    # Suffixes that run from one segment into the next are no windows.
+    starts = arrays.ranges(offsets[:-1], np.diff(offsets) - length)
+    window = np.full(len(symbols), len(symbols), np.int32)
+    window[starts] = starts
+    is_first = np.zeros(len(symbols) + 1, bool)
+    is_first[np.minimum.reduceat(window.take(order), kinds)] = True
+    edges = np.flatnonzero(np.diff(is_first[:-1], prepend=False))
+
+    segment = np.searchsorted(offsets, edges[::2], side="right") - 1
+    shift = segments["start"].to_numpy()[segment] - offsets[segment]
+    owners = [segments[name].to_numpy()[segment] for name in KEY]
+    return pa.record_batch([*owners, edges[::2] + shift, edges[1::2] + shift], _RANGE_FIELDS)
 
 
 def _removal_spans(windows: _Windows, texts: list[bytes], rows: pa.RecordBatch) -> dict:
