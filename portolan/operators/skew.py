@@ -1,8 +1,10 @@
 """Joining rows with the figures of their group when one group may hold most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.operators.sizing import task_count
@@ -20,15 +22,31 @@ def join_groups(
 ) -> DataFrame:
     """Join each row with its group's row, cutting large groups into pieces by ``spread_by``.
 
-    ``groups`` has one row per ``key`` with the group's ``size``. It is read three times, so it
-    should be stored. Only the keys of groups that exceed one piece are broadcast, and there are
-    fewer of those than pieces, whatever the size of the data.
+    ``groups`` has one row per ``key`` with the group's ``size``. It is read up to three times, so
+    it should be stored. Only the groups that exceed one piece are fetched, and there are fewer of
+    those than pieces, whatever the size of the data.
     """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    piece_size = max(total / (PIECES_PER_TASK * task_count(rows)), 1.0)
-    groups = groups.withColumn("_pieces", F.greatest(F.ceil(F.col(size) / piece_size), F.lit(1)))
-    large = F.broadcast(groups.where("_pieces > 1").select(key, "_pieces"))
-    piece = F.pmod(F.xxhash64(*spread_by), F.coalesce("_pieces", F.lit(1)))
-    salted = rows.join(large, key, "left").withColumn("_piece", piece).drop("_pieces")
-    copies = groups.withColumn("_piece", F.expr("explode(sequence(0L, _pieces - 1))"))
-    return salted.join(copies, [key, "_piece"], how).drop("_piece", "_pieces")
+    total, largest = groups.agg(F.sum(size), F.max(size)).first()
+    piece_size = max((total or 0) / (PIECES_PER_TASK * task_count(rows)), 1.0)
+    large = []
+    if (largest or 0) > piece_size:
+        large = groups.where(F.col(size) > piece_size).select(F.xxhash64(key), size).collect()
+    pieces = _pieces_of(key, [(code, count / piece_size) for code, count in large])
+    salted = rows.withColumn("_piece", F.pmod(F.xxhash64(*spread_by), pieces))
+    copies = groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [key, "_piece"], how).drop("_piece")
+
+
+def _pieces_of(key: str, needs: Sequence[tuple[int, float]]) -> Column:
+    """Each key's number of pieces, given the hashes of the keys that need more than one.
+
+    The numbers are rounded up to powers of two, so a row costs a few set lookups and no join.
+    """
+    codes = defaultdict(list)
+    for code, need in needs:
+        codes[2 ** math.ceil(math.log2(need))].append(f"{code}L")
+    pieces = F.lit(1).cast("bigint")
+    for count in sorted(codes):
+        listed = F.expr(f"xxhash64(`{key}`) IN ({', '.join(codes[count])})")
+        pieces = F.when(listed, count).otherwise(pieces)
+    return pieces
