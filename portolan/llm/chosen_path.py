@@ -4,12 +4,15 @@ Every node of a tree picks a few MinHash functions of its own, and each set goes
 function, named by its minimum. Similar sets keep meeting along some path, while others part within
 a few steps. Nodes branch until they are small, and are then compared exhaustively on sketches.
 Sets that may be similar there, directly or through others, form a *crowd*.
+
+Spark branches the nodes that are too large for one task. Once a node's sketches fit into a
+megabyte, the task that receives them grows the rest of its subtree without further shuffles.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.arrays import bounds_of, lowest_reachable, owners, ranges, scramble
+from portolan.llm.arrays import bounds_of, lowest_reachable, owners, ranges, run_bounds, scramble
 from portolan.llm.corpus import store
 from portolan.llm.texts import cut_batch
+from portolan.operators.batches import row_of_elements
 from portolan.operators.components import connected_components
 from portolan.operators.skew import join_groups
 
 FUNCTIONS = 128
 LEAF_SETS = 256
+TASK_SETS = (1 << 20) // FUNCTIONS
 
 # Trees are made deep enough to part sets that have no more than this similarity.
 _UNRELATED = 0.25
@@ -39,6 +44,7 @@ class Forest:
     depth: int
     trees: int
     min_agreement: int
+    leaf_sets: int
 
     @classmethod
     def plan(cls, sets: int, threshold: float, recall: float, leaf_sets: int) -> "Forest":
@@ -58,7 +64,7 @@ class Forest:
         trees = 1
         while chances @ (1 - meet) ** trees > 1 - recall:
             trees += 1
-        return cls(threshold, depth, trees, min_agreement)
+        return cls(threshold, depth, trees, min_agreement, leaf_sets)
 
     def branch(self, sets: DataFrame) -> DataFrame:
         """Move each ``vertex`` from its ``nodes`` to their children, 1 / threshold on average."""
@@ -69,6 +75,45 @@ class Forest:
         moved = f"explode(flatten(transform(nodes, node -> {below}))) AS node"
         return sets.selectExpr("vertex", moved)
 
+    def finish(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Grow each ``node`` from its ``level`` to its leaves, and group the ``members`` there.
+
+        Returns a ``vertex`` with its group's ``root`` and ``size`` wherever it has company.
+        """
+        for batch in batches:
+            sizes = pc.list_value_length(batch["members"]).to_numpy()
+            for chunk in cut_batch(batch, sizes, _COMPARED_AT_ONCE):
+                members, row = chunk["members"].flatten(), row_of_elements(chunk["members"])
+                vertices = members.field("vertex").to_numpy()
+                sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8)
+                node, level = (chunk[name].to_numpy()[row] for name in ("node", "level"))
+                for member, roots in self._descend(sketches.reshape(-1, FUNCTIONS), node, level):
+                    vertex, size = vertices[member], np.bincount(roots)[roots]
+                    found = {"vertex": vertex, "root": vertex[roots], "size": size}
+                    yield pa.record_batch(found).filter(size > 1)
+
+    def _descend(
+        self, sketches: np.ndarray, node: np.ndarray, level: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level, the members whose path ends, and which of them is each one's root."""
+        whole, extra = divmod(1 / self.threshold, 1)
+        member, node = np.arange(len(node)), node.view(np.uint64)
+        while len(member):
+            sizes = np.diff(run_bounds(node))
+            earlier, leaf = ranges(0, sizes), np.repeat(sizes <= self.leaf_sets, sizes)
+            roots = _compare_leaves(sketches[member[leaf]], earlier[leaf], self.min_agreement)
+            yield member[leaf], roots
+            crowded = ~leaf & (level == self.depth)
+            yield member[crowded], np.arange(crowded.sum()) - earlier[crowded]
+
+            children = int(whole) + (scramble(node) % 1_000_000 < extra * 1e6)
+            children[leaf | crowded] = 0
+            member, node, level = (values.repeat(children) for values in (member, node, level + 1))
+            child = scramble(node + ranges(1, children).view(np.uint64))
+            node = scramble(child + sketches[member, child % FUNCTIONS])
+            order = np.lexsort((member, node))
+            member, node, level = member[order], node[order], level[order]
+
 
 def minhashes(members: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each non-empty set's minimum under every hash function, and a sketch of one byte for each."""
@@ -80,7 +125,11 @@ def minhashes(members: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def find_crowds(
-    sets: DataFrame, threshold: float, recall: float, leaf_sets: int = LEAF_SETS
+    sets: DataFrame,
+    threshold: float,
+    recall: float,
+    leaf_sets: int = LEAF_SETS,
+    task_sets: int = TASK_SETS,
 ) -> DataFrame:
     """Each ``vertex`` that may have a similar set, with its ``crowd`` and its ``centrality`` there.
 
@@ -89,25 +138,24 @@ def find_crowds(
     """
     forest = Forest.plan(sets.count(), threshold, recall, leaf_sets)
     active = sets.selectExpr("vertex", "tokens", f"sequence(1L, {forest.trees}) AS nodes")
-    leaves = []
-    while True:
+    subtrees = []
+    for level in range(1, forest.depth + 1):
         members = forest.branch(active)
         census = F.expr("count(*) AS size"), F.expr("min(vertex) AS root")
         nodes = store(members.groupBy("node").agg(*census).where("size > 1"))
         placed = store(join_groups(members, nodes, "node", "size", ["vertex"]))
-        leaves.append(placed.where(F.col("size") <= leaf_sets))
-        crowded = placed.where(F.col("size") > leaf_sets)
-        if len(leaves) == forest.depth or crowded.isEmpty():
+        subtrees.append(placed.where(F.col("size") <= task_sets).withColumn("level", F.lit(level)))
+        crowded = placed.where(F.col("size") > task_sets)
+        if level == forest.depth or crowded.isEmpty():
             break
         open_nodes = crowded.groupBy("vertex").agg(F.expr("collect_list(node) AS nodes"))
         active = store(active.drop("nodes").join(open_nodes, "vertex"))
 
-    sketched = reduce(DataFrame.unionByName, leaves).join(sets.select("vertex", "sketch"), "vertex")
-    # In sorted leaves, a repeated task picks the same roots as its first attempt.
+    sketched = reduce(DataFrame.union, subtrees).join(sets.select("vertex", "sketch"), "vertex")
+    # In sorted nodes, a repeated task picks the same roots as its first attempt.
     listed = F.expr("sort_array(collect_list(struct(vertex, sketch))) AS members")
-    by_leaf = sketched.repartition("node").groupBy("node").agg(listed)
-    compare = partial(_compare_leaves, forest.min_agreement)
-    compared = by_leaf.mapInArrow(compare, "vertex bigint, root bigint, size bigint")
+    by_node = sketched.repartition("node").groupBy("node", "level").agg(listed)
+    compared = by_node.mapInArrow(forest.finish, "vertex bigint, root bigint, size bigint")
     # Sets that are still crowded together at the full depth are all alike to some degree.
     groups = compared.unionByName(crowded.select(compared.columns))
     links = store(groups.groupBy("vertex", "root").agg(F.expr("sum(size) AS company")))
@@ -116,26 +164,13 @@ def find_crowds(
     return crowds.join(central, "vertex")
 
 
-def _compare_leaves(
-    min_agreement: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Group each leaf's members by agreeing sketches; one row per member that has company."""
-    for batch in batches:
-        sizes = pc.list_value_length(batch["members"]).to_numpy()
-        for chunk in cut_batch(batch, sizes, _COMPARED_AT_ONCE):
-            members = chunk["members"].flatten()
-            vertices = members.field("vertex").to_numpy()
-            sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8)
-            sketches = sketches.reshape(-1, FUNCTIONS)
-            earlier = ranges(0, pc.list_value_length(chunk["members"]).to_numpy())
-            first = owners(earlier)
-            second = first - ranges(1, earlier)
-            alike = np.empty(len(first), bool)
-            for start in range(0, len(first), _COMPARED_AT_ONCE):
-                part = slice(start, start + _COMPARED_AT_ONCE)
-                same = sketches.take(first[part], 0) == sketches.take(second[part], 0)
-                alike[part] = same.view(np.uint8).sum(1, np.uint8) >= min_agreement
-            roots = lowest_reachable(len(vertices), first[alike], second[alike])
-            size = np.bincount(roots)[roots]
-            found = {"vertex": vertices, "root": vertices[roots], "size": size}
-            yield pa.record_batch(found).filter(size > 1)
+def _compare_leaves(sketches: np.ndarray, earlier: np.ndarray, min_agreement: int) -> np.ndarray:
+    """Compare each sketch with the ``earlier`` ones of its leaf; the first that it is linked to."""
+    first = owners(earlier)
+    second = first - ranges(1, earlier)
+    alike = np.empty(len(first), bool)
+    for start in range(0, len(first), _COMPARED_AT_ONCE):
+        part = slice(start, start + _COMPARED_AT_ONCE)
+        same = sketches.take(first[part], 0) == sketches.take(second[part], 0)
+        alike[part] = same.view(np.uint8).sum(1, np.uint8) >= min_agreement
+    return lowest_reachable(len(sketches), first[alike], second[alike])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm import arrays
-from portolan.llm.chosen_path import LEAF_SETS, find_crowds, minhashes
+from portolan.llm.chosen_path import LEAF_SETS, TASK_SETS, find_crowds, minhashes
 from portolan.llm.corpus import KEY, choose_documents, document_key, store
 from portolan.llm.texts import Words, as_bytes, map_texts
 from portolan.operators.batches import as_lists
@@ -94,6 +94,7 @@ def find_near_duplicates(
     *,
     recall: float = 0.99999,
     leaf_sets: int = LEAF_SETS,
+    task_sets: int = TASK_SETS,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Per row: its `KEY`, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -116,7 +117,7 @@ def find_near_duplicates(
     # The numbers are only ever read from the stored table, so a repeated task cannot mix them up.
     sets = store(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
-    crowded = find_crowds(sets, similarity.threshold, recall, leaf_sets)
+    crowded = find_crowds(sets, similarity.threshold, recall, leaf_sets, task_sets)
     members = crowded.join(sets.select("vertex", "n_shingles", "first.*"), "vertex")
     texts = store(members.join(keyed, KEY).drop("doc_id").dropDuplicates(KEY).drop(*KEY))
     groups = connected_components(_confirm_crowds(texts, similarity, block_sets))
