@@ -5,6 +5,7 @@ import pytest
 
 from portolan.operators import graph, keys, matrices, ordering, sizing
 from portolan.operators.binning import with_bin
+from portolan.operators.bloom import KeyFilter
 from portolan.operators.components import connected_components
 from portolan.operators.nearest import nearest_by_cosine
 from portolan.operators.skew import join_groups
@@ -159,3 +160,13 @@ def test_nearest_neighbours_with_a_third_of_the_vectors_alike(spark, block_rows)
 def test_repeat_along_needs_no_join(spark):
     repeated = sizing.repeat_along(spark.range(2), spark.range(3).toDF("n"), "n")
     assert rows_of(repeated) == [(row, n) for row in range(2) for n in range(3)]
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("id % 1000 AS a", "nullif(id div 1000, 0) AS b", "id")
+    keys = KeyFilter.of(rows.where("id < 20000").select("a", "b"), 20_000)
+    passed = keys.sift(rows, ["a", "b"]).selectExpr("count_if(id < 20000)", "count(*)").first()
+    assert passed[0] == 20_000 and passed[1] < 20_400
+    marked = keys.mark(rows, ["a", "b"], "passes")
+    assert marked.columns == [*rows.columns, "passes"]
+    assert tuple(marked.selectExpr("count_if(passes)", "count(*)").first()) == (passed[1], 200_000)
