@@ -44,7 +44,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_fields(docs: DataFrame, values: Column) -> DataFrame:
     """Add the fields of a struct as columns. Later filters do not compute the struct again."""
     added = F.explode(F.array(values)).alias("added")
-    return _unpack(docs.select(F.struct("*").alias("row"), added))
+    return unpack(docs.select(F.struct("*").alias("row"), added))
 
 
 def rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -56,14 +56,14 @@ def rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) ->
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of a table that has at most one row per `KEY`; null where it has none."""
-    return _unpack(_pair_up(docs, results, "left", ["text"]))
+    return unpack(_pair_up(docs, results, "left", ["text"]))
 
 
 def choose_documents(
     docs: DataFrame, chosen: DataFrame, content: Sequence[str] = ("text",)
 ) -> DataFrame:
     """One row for each document whose `KEY` is in ``chosen``, with that table's other columns."""
-    return _unpack(_pair_up(docs, chosen, "inner", content).dropDuplicates(KEY))
+    return unpack(_pair_up(docs, chosen, "inner", content).dropDuplicates(KEY))
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -78,16 +78,17 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(text.isNotNull(), let(text.cast("binary"), cut))
 
 
-def _pair_up(docs: DataFrame, results: DataFrame, how: str, content: Sequence[str]) -> DataFrame:
-    rows = docs.select(*document_key(content), F.struct("*").alias("row"))
-    added = F.struct(*results.drop(*KEY).columns).alias("added")
-    return rows.join(results.select(*KEY, added), KEY, how)
-
-
-def _unpack(packed: DataFrame) -> DataFrame:
+def unpack(packed: DataFrame) -> DataFrame:
+    """The fields of the structs ``row`` and ``added`` as columns; the latter win a shared name."""
     columns = {
         name.lower(): F.col(part)[name].alias(name)
         for part in ("row", "added")
         for name in packed.schema[part].dataType.names
     }
     return packed.select(*columns.values())
+
+
+def _pair_up(docs: DataFrame, results: DataFrame, how: str, content: Sequence[str]) -> DataFrame:
+    rows = docs.select(*document_key(content), F.struct("*").alias("row"))
+    added = F.struct(*results.drop(*KEY).columns).alias("added")
+    return rows.join(results.select(*KEY, added), KEY, how)
