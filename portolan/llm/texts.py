@@ -22,14 +22,14 @@ SPANS = "array<struct<start: int, stop: int>>"
 Compute = Callable[[list[bytes], pa.RecordBatch], Mapping[str, object]]
 
 
-def _word_table(pattern: str) -> bytes:
+def word_table(pattern: str) -> bytes:
     """A byte translation that lower-cases A-Z and blanks whatever is no part of a word."""
     lowered = bytes(range(256)).lower()
     return bytes(code if re.match(pattern, chr(code)) else ord(" ") for code in lowered)
 
 
-SPACED_WORDS = _word_table(WORD)
-ALPHANUMERIC_WORDS = _word_table(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+SPACED_WORDS = word_table(WORD)
+ALPHANUMERIC_WORDS = word_table(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 
 @dataclass(frozen=True)
