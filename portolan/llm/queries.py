@@ -1,16 +1,20 @@
 """The corpus operators, bound to the tables of a data folder and summed up per document.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and
-``labels`` (doc_id, quality, toxic), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
+``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding), each as
+``<name>.parquet``.
 """
 
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from portolan.llm.corpus import KEY, document_key
+from portolan.llm.collocations import mine_collocations
+from portolan.llm.corpus import KEY, document_key, store
 from portolan.llm.decontamination import find_contamination
+from portolan.llm.exact_duplicates import find_exact_duplicates
 from portolan.llm.language_models import PpmModel, WordModel
 from portolan.llm.mixing import cyclic_weights, measure_sizes, plan_mix
 from portolan.llm.near_duplicates import Similarity, find_near_duplicates
@@ -20,10 +24,13 @@ from portolan.llm.repeats import remove_repeats
 from portolan.llm.site_quality import QualityClassifier, score_site_quality
 from portolan.llm.toxicity import ToxicityModel, score_toxicity
 from portolan.llm.unit_scores import score_texts
+from portolan.llm.whitening import Whitening, is_usable
+from portolan.operators.sizing import array_literal
 
 KEY_SETTING = "spark.portolan.pseudonymSecret"
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.7
+GRID_STEPS = 256
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -138,6 +145,56 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop(*KEY)
 
 
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    digest = "sha2(coalesce(text, ''), 256) AS text_sha256"
+    found = find_exact_duplicates(read_corpus(spark, data_dir).selectExpr("doc_id", "text", digest))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(read_corpus(spark, data_dir)).selectExpr(
+        *("lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r"),
+        *("total AS n", "score", "left_extensions", "right_extensions"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """The first whitened components of each embedding, on a grid whose points count once each."""
+    point = f"transform(embedding, entry -> floor({GRID_STEPS} * double(entry))) AS point"
+    usable = read_corpus(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    points = usable.selectExpr("vec_id", point)
+    fitted = store(points.select("point").distinct())
+    model = Whitening.fit(fitted, "point", components)
+    deviation = _deviation(fitted.where(F.size("point") == len(model.mean)), model.rows)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        model.transform(points, "point")
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode_outer("whitened"))
+        .where("pos IS NOT NULL")
+        .select(
+            "vec_id",
+            F.expr("pos + 1 AS component"),
+            F.lit(model.rows).cast("bigint").alias("n"),
+            "deviation",
+            F.expr("col AS whitened"),
+            F.get(explained, "pos").alias("explained"),
+            F.lit(model.identity_error(fitted, "point")).alias("identity_error"),
+        )
+    )
+
+
+def _deviation(fitted: DataFrame, count: int) -> Column:
+    """The squared distance of ``count`` times a point from the fitted sum; null beyond 64 bits."""
+    entries = fitted.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col"))
+    sums = array_literal([total for _, total in sorted(entries.collect())], LongType())
+    n, nothing = F.lit(count), F.lit(0).cast("bigint")
+    gaps = F.zip_with("point", sums, lambda x, total: F.try_subtract(F.try_multiply(x, n), total))
+    return F.reduce(gaps, nothing, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _fold(count: int) -> Column:
     """A stable split of the documents by id; a null id is in fold 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % count

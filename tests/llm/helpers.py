@@ -4,11 +4,13 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan import definitions
 from tests.helpers import table
 
 DOCS = "doc_id bigint, text string"
@@ -53,3 +55,10 @@ def stored_rows(data_dir: str | Path, name: str, columns: str) -> list[tuple]:
     """Some columns of a data folder's table."""
     found = pq.read_table(f"{data_dir}/{name}.parquet", columns=columns.split())
     return list(zip(*found.to_pydict().values()))
+
+
+def defined_on_documents(name: str, data_dir: str | Path) -> pa.Table:
+    """The result of a SQL definition over a data folder's documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return pa.table(connection.sql(definitions.statement(name)).arrow())
