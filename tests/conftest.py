@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from portolan.dataset import Dataset
-from portolan.model.classifier import Boosting
+from portolan.model import classifier
 from portolan.plans.store import Store
 from portolan.session import build_session, changed_settings
 from portolan.sources.folders import Folder
@@ -113,6 +114,10 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def few_trees(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Stops boosting early, for tests of what a job does with its models."""
-    estimator = Boosting.estimator
-    monkeypatch.setattr(Boosting, "estimator", lambda *given: estimator(*given).setMaxIter(3))
+    """Stops boosting at twelve trees, for tests of what a job does with its models."""
+    grow = classifier.grow_trees
+
+    def grow_few(blocks, settings, members):
+        return grow(blocks, {no: replace(own, trees=12) for no, own in settings.items()}, members)
+
+    monkeypatch.setattr(classifier, "grow_trees", grow_few)

@@ -8,8 +8,9 @@ from pytest import approx
 
 from portolan.dataset import Dataset
 from portolan.discovery.features import FEATURES
-from portolan.model import classifier, evaluation, metrics, queries, training
-from portolan.model.classifier import Boosting, Classifier, fit_sigmoid, train_on_labelled
+from portolan.model import classifier, evaluation, metrics, queries, training, trials
+from portolan.model.boosting import Boosting
+from portolan.model.classifier import Classifier, fit_sigmoid, train_on_labelled
 from tests.helpers import pairwise_auc, rows_of, table, training_rows
 
 QUICK = Boosting(trees=8)
@@ -60,7 +61,7 @@ def test_a_saved_classifier_scores_alike_and_a_thin_target_not_at_all(spark, tmp
 
 
 def test_later_years_do_not_affect_a_backtest_of_several_tasks_a_model(spark, monkeypatch):
-    monkeypatch.setattr(classifier, "TASK_ROWS", 200)
+    monkeypatch.setattr(trials, "MIN_TASK_ROWS", 200)
     rows = training_rows(spark).where("target_no = 1 OR yr > 2002 OR new_export = 0")
     whole = rows_of(evaluation.backtest(labelled(rows), settings=QUICK))
     cut_short = rows_of(evaluation.backtest(labelled(rows.where("yr <= 2003")), settings=QUICK))
@@ -132,6 +133,14 @@ def test_learning_curve_has_nested_sizes_and_rises(spark, tmp_path):
     assert smallest.test_auc_mean < largest.test_auc_mean < largest.train_auc_mean
 
 
+def test_a_fold_that_was_fitted_on_one_class_does_not_count(spark):
+    fits = [(1, 0, False, 0.9), (1, 0, True, 0.8), (1, 1, False, 0.7), (1, 1, True, 0.4)]
+    fits += [(1, 2, False, None), (1, 2, True, 0.5), (2, 0, False, None), (2, 0, True, 0.5)]
+    schema = "size int, fold int, is_test boolean, roc_auc double"
+    summary = rows_of(evaluation.fold_summary(table(spark, schema, fits), ["size"]))
+    assert summary == [approx((1, 0.8, 0.1, 0.6, 0.2)), (2, None, None, None, None)]
+
+
 def test_metrics_of_five_cases_and_of_one_class(spark):
     cases = [(1, 0.9, 1), (1, 0.8, 0), (1, 0.7, 1), (1, 0.7, 0), (1, 0.2, 0), (2, 1.0, 0)]
     found = metrics.score_metrics(table(spark, "g int, score double, new_export int", cases), ["g"])

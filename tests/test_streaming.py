@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from portolan.model.classifier import Boosting, train_on_labelled
+from portolan.model.boosting import Boosting
+from portolan.model.classifier import train_on_labelled
 from portolan.model.training import CASE_KEY, with_year_range
 from portolan.streaming import live
 from portolan.streaming.feeds import replay, watch
