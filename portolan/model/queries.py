@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
 from portolan.discovery.features import FEATURES
-from portolan.model import evaluation, metrics, training
+from portolan.model import drift, evaluation, metrics, training
 from portolan.sources.scratch import scratch_path
 
 TestYears = Collection[int] | None
@@ -100,5 +100,11 @@ def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.screen_features(_labelled(spark, data_dir), ["target_no"], FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's features lie from those of all labelled rows before."""
+    dated = training.with_year_range(Dataset(spark, data_dir).training_rows)
+    return drift.feature_drift(dated.where("yr >= first_train_yr"))
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.labelled(training.with_year_range(Dataset(spark, data_dir).training_rows))
