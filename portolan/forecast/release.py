@@ -6,41 +6,63 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.discovery.features import FEATURES
 from portolan.discovery.labels import NEW_ADVANTAGE
 from portolan.functions.codes import map_code
 from portolan.model import training
-from portolan.model.classifier import Boosting, train_on_labelled
-from portolan.sources.folders import Folder, current_paths, replacing
+from portolan.model.boosting import Boosting
+from portolan.model.classifier import Classifier, Settings, train_on_labelled
+from portolan.model.explanations import explain
+from portolan.sources.folders import Folder, unique_name
 from portolan.sources.tables import SCHEMAS, conform, no_rows
 from portolan.sources.tsv import tsv_reader, tsv_writer
+from portolan.sources.versions import VersionLog
 
 # New advantages are so rare that most scores are near 0; only those above this are published.
 DROP_THRESHOLDS = {NEW_ADVANTAGE: 0.005}
+EXPLANATION_KEY = ("target_no", "origin", "cmd", "feature")
+EXPLANATION_SCHEMA = (
+    "target_no int, origin bigint, cmd bigint, feature string, feature_value double, "
+    "typical_value double, proba_pred double, score double, base_score double, contribution double"
+)
 
 _SCHEMA = SCHEMAS["published_forecasts"]
 
 
 @dataclass(frozen=True)
 class ForecastFile:
-    """The published forecast: tab-separated text with a header, in one folder per target."""
+    """The published forecast: tab-separated text with a header, in one folder per target.
+
+    Each release is a version, so readers never get one target's new rows with another's old ones.
+    """
 
     folder: Folder
 
+    @property
+    def log(self) -> VersionLog:
+        """The releases."""
+        return VersionLog(self.folder)
+
     def is_empty(self) -> bool:
         """Whether nothing has been published yet."""
-        return not current_paths(self.folder)
+        return self.log.version().number < 0
+
+    def paths(self, release: int | None = None) -> list[str]:
+        """The folders of a release, by default of the latest."""
+        return self.log.paths(self.log.version(release).parts)
 
-    def read(self) -> DataFrame:
+    def read(self, release: int | None = None) -> DataFrame:
         """The rows of all targets."""
-        spark, paths = self.folder.spark, current_paths(self.folder)
+        spark, paths = self.folder.spark, self.paths(release)
         return tsv_reader(spark, _SCHEMA).load(paths) if paths else no_rows(spark, _SCHEMA)
 
     def publish(self, rows: DataFrame, targets: Sequence[int]) -> None:
         """Make ``rows`` the whole forecast of these targets, leaving the other targets' files."""
         own = conform(rows, _SCHEMA).where(F.col("target_no").isin(list(targets)))
-        own = own.withColumn("target", F.col("target_no"))
-        with replacing(self.folder, [f"target={target}" for target in targets]) as staged:
-            tsv_writer(own).partitionBy("target").save(staged.path)
+        writer = tsv_writer(own.withColumn("target", F.col("target_no"))).partitionBy("target")
+        latest = self.log.version()
+        draft = latest.followed_by("publish", unique_name(), latest.parts_of(targets))
+        self.log.commit(draft, writer.save)
 
 
 def score_candidates(
@@ -48,7 +70,7 @@ def score_candidates(
     *,
     calibrate: bool = True,
     scale_by_self: bool = False,
-    settings: Boosting = Boosting(),
+    settings: Settings = Boosting(),
 ) -> DataFrame:
     """Train on all labelled years of each target and score its open candidates.
 
@@ -61,6 +83,15 @@ def score_candidates(
     return model.score(candidates).select(*training.CASE_KEY, "proba_pred")
 
 
+def explain_candidates(
+    rows: DataFrame, model: Classifier | None = None, settings: Settings = Boosting()
+) -> DataFrame:
+    """The open candidates as `explain` gives them, under a model or that of `score_candidates`."""
+    dated = training.with_year_range(rows)
+    candidates = training.candidates(dated).select("target_no", "origin", "cmd", *FEATURES)
+    return explain(model or train_on_labelled(dated, settings), candidates)
+
+
 def for_publication(
     scores: DataFrame,
     countries: DataFrame,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.operators.skew import join_groups
-from portolan.sources.scratch import materialize
+from portolan.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,13 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         upward = downward.selectExpr("other AS node", "node AS other")
         around = _lowest_neighbours(downward.union(upward))
         if around.where("lowest < node AND degree > 1").isEmpty():
+            release(downward)
             return around.selectExpr("node", "lowest AS component")
         higher = join_groups(upward, around, "node", "degree", ["other"])
-        downward = _stored_links(higher.selectExpr("other AS node", "lowest AS other"))
-        lower = join_groups(downward, _lowest_neighbours(downward), "node", "degree", ["other"])
+        halfway = _stored_links(higher.selectExpr("other AS node", "lowest AS other"))
+        release(downward, around)
+        below = _lowest_neighbours(halfway)
+        lower = join_groups(halfway, below, "node", "degree", ["other"])
         downward = _stored_links(
             lower.selectExpr("explode(array(node, other)) AS node", "lowest AS other")
         )
+        release(halfway, below)
 
 
 def _stored_links(links: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Operators on table keys: the latest row, unseen rows, and key constraints."""
+"""Operators on table keys: the latest row, rows with given keys, and key constraints."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.operators import bloom
+
+# With so many times the keys that it was made for, a Bloom filter lets a third of all others pass.
+_MAX_OVERLOAD = 4
+
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` per key. Hot keys shrink before the shuffle."""
@@ -13,15 +18,15 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*key).agg(*latest)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks.
+def likely_matches(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows that have one of about ``count`` keys, and some others; an exact join must follow.
 
-    The stored keys are first narrowed to those that come again, so a large stored table is only
-    scanned, not shuffled, whenever the new rows are few enough for Spark to broadcast.
+    A Bloom filter of at most 64 MB thins out the rows as they are scanned, so that the join need
+    not shuffle them all. For more keys than a filter is any use for, all rows are returned.
     """
-    key = list(key)
-    seen = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(seen, key, "left_anti")
+    if count > _MAX_OVERLOAD * bloom.CAPACITY:
+        return rows
+    return bloom.KeyFilter.of(keys, count).sift(rows, keys.columns)
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Exporting reconciled flows as tab-separated text, in full or as a sample."""
+"""Exporting reconciled flows as tab-separated text, in full or as a sample.
+
+An export takes the place of the one before, and its hidden ``_FILES`` lists what belongs to it. An
+earlier export of the same run is deleted; one of an earlier run moves to ``_replaced``.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,7 +10,7 @@ from portolan.download.audit import file_catalog
 from portolan.download.planning import Download
 from portolan.operators.keys import draw
 from portolan.operators.sizing import broadcast_if_small
-from portolan.sources.folders import Folder, replacing
+from portolan.sources.folders import Folder, overwriting, recorded_paths
 from portolan.sources.tsv import tsv_reader, tsv_writer
 from portolan.warehouse.mirror import (
     FLOW_COLUMNS,
@@ -20,6 +24,8 @@ MAX_ROWS = 50_000_000
 SAMPLE_ROWS = 1000
 SAMPLE_FILES = 10
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def export_flows(
     folder: Folder,
@@ -58,6 +64,7 @@ def export_sample(
 def _replace_export(folder: Folder, name: str, rows: DataFrame, max_rows: int) -> DataFrame:
     if max_rows < 1:
         raise ValueError(f"max_rows must be positive, not {max_rows}")
-    with replacing(folder, [name]) as staged:
-        tsv_writer(rows).option("maxRecordsPerFile", max_rows).save(f"{staged.path}/{name}")
-    return tsv_reader(folder.spark, rows.schema.toDDL()).load(f"{folder.path}/{name}")
+    with overwriting(folder, name) as staged:
+        options = {"maxRecordsPerFile": max_rows, _SUCCESS_MARKER: "false"}
+        tsv_writer(rows).options(**options).save(staged.path)
+    return tsv_reader(folder.spark, rows.schema.toDDL()).load(recorded_paths(folder, name))

@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can reach, and three crash-safe ways to change them.
+"""Folders on any file system that Spark can reach, and crash-safe ways to change them.
 
 Nothing here deletes what an earlier run or anyone else has stored. What is replaced moves to a
 hidden ``_replaced`` folder, where it stays available for a rollback until retention rules clear it.
@@ -7,11 +7,17 @@ hidden ``_replaced`` folder, where it stays available for a rollback until reten
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_COMPLETE = "_COMPLETE"
+# These cannot rename at once, but show a new file only when it is whole and can refuse a second.
+OBJECT_STORES = ("s3a", "gs")
+
+_COMPLETE, _RECORD = "_COMPLETE", "_FILES"
+
+_own_files: dict[str, list[str]] = {}
 
 
 def unique_name() -> str:
@@ -40,13 +46,6 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
 
-    def new_temporary_child(self, prefix: str) -> "Folder":
-        """Make a child under a fresh name; it is removed when the application ends."""
-        child = self / f"{prefix}-{unique_name()}"
-        child.create()
-        self._files.deleteOnExit(child._location)
-        return child
-
     def touch(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
         self._files.create((self / name)._location).close()
@@ -64,20 +63,56 @@ class Folder:
         if not self._files.rename((self / name)._location, (target / name)._location):
             raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
-    def merge_into(self, target: "Folder") -> None:
-        """Move all children into another folder; a subfolder that it has already is merged."""
-        taken = set(target.names())
-        for name in self.names():
-            if name in taken:
-                (self / name).merge_into(target / name)
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file at this path; it is an error if there is one."""
+        builder = self._files.createFile(self._location).recursive().overwrite(False)
+        builder.opt("fs.option.create.conditional.overwrite", "true")
+        with closing(builder.build()) as stream:
+            stream.write(text.encode())
+
+    def create_with(self, name: str, text: str) -> bool:
+        """Make this folder appear at once, with one small file; false if someone else was first."""
+        aside = OwnFolder(Folder(self.spark, self.path.rpartition("/")[0]), "_pending-")
+        try:
+            if self._files.getUri().getScheme() in OBJECT_STORES:
+                (self / name).write_text(text)
             else:
-                self.move_child(name, target)
+                # A rename onto a folder moves into it. With the name of the file, it cannot.
+                (aside / name / name).write_text(text)
+                self._files.rename((aside / name)._location, self._location)
+        except Py4JJavaError:
+            if not (self / name).exists():
+                raise
+        finally:
+            aside.remove()
+        return (self / name).read_text() == text
+
+
+class OwnFolder(Folder):
+    """A child under a name that this run has just made up: the only kind that can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str = ""):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{unique_name()}")
+
+    def remove(self, child: str | None = None) -> None:
+        """Delete the folder, or just one of its children."""
+        self._files.delete((self / child if child else self)._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder now, and have it deleted when the application ends."""
+        self.create()
+        self._files.deleteOnExit(self._location)
 
 
 @contextmanager
-def new_batch(folder: Folder) -> Iterator[Folder]:
+def new_batch(folder: Folder) -> Iterator[OwnFolder]:
     """A fresh child to write into; it counts only if the ``with`` block runs to its end."""
-    batch = folder / unique_name()
+    batch = OwnFolder(folder)
     yield batch
     batch.touch(_COMPLETE)
 
@@ -98,7 +133,7 @@ class VersionedParts:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._own: list[tuple[Folder, set[str]]] = []
+        self._own: list[tuple[OwnFolder, set[str]]] = []
 
     def current(self) -> dict[str, str]:
         """The path of each part's current version."""
@@ -116,9 +151,8 @@ class VersionedParts:
     def _remove_own_outdated(self) -> None:
         newer: set[str] = set()
         for batch, names in reversed(self._own):
-            outdated = [batch] if names <= newer else [batch / name for name in names & newer]
-            for made in outdated:
-                made._files.delete(made._location, True)
+            for outdated in [None] if names <= newer else names & newer:
+                batch.remove(outdated)
             names -= newer
             newer |= names
         self._own = [(batch, names) for batch, names in self._own if names]
@@ -128,17 +162,44 @@ class VersionedParts:
 def replacing(folder: Folder, names: Sequence[str]) -> Iterator[Folder]:
     """A staging folder whose children take the place of ``folder``'s after the ``with`` block.
 
-    A child listed in ``names`` that the block does not write becomes empty. If the block fails,
-    nothing changes. If the exchange itself is cut short, the next one completes it.
+    This is for files that others look for under a fixed path. A child listed in ``names`` that the
+    block does not write becomes empty. If the block fails, nothing changes. If the exchange itself
+    is cut short, the next one completes it.
     """
     with new_batch(folder / "_staged") as staged:
         yield staged
         for name in set(names) - set(staged.names()):
             (staged / name).create()
-    finish_replacing(folder)
+    finish_replacing(folder, staged)
+
+
+@contextmanager
+def overwriting(folder: Folder, name: str) -> Iterator[Folder]:
+    """Like `replacing` one child by a folder of files, which gets a record of their names.
+
+    The files that this same run put there before are deleted, one by one and by the names that it
+    remembers. Whatever else the child holds is set aside as usual.
+    """
+    child = folder / name
+    with new_batch(folder / "_staged") as staged:
+        yield staged / name
+        written = (staged / name).names()
+        (staged / name / _RECORD).write_text("\n".join(written))
+    earlier = _own_files.pop(child.path, None)
+    if earlier and (child / _RECORD).exists() and _recorded(child) == earlier:
+        for file in [*earlier, _RECORD]:
+            child._files.delete((child / file)._location, False)
+    finish_replacing(folder, staged)
+    _own_files[child.path] = written
 
 
-def finish_replacing(folder: Folder) -> None:
+def recorded_paths(folder: Folder, name: str) -> list[str]:
+    """The files of the latest `overwriting`. Reading just these fails if one of them is lost."""
+    child = current_children(folder)[name] / name
+    return [f"{child.path}/{file}" for file in _recorded(child)]
+
+
+def finish_replacing(folder: Folder, own: OwnFolder | None = None) -> None:
     """Move completely staged children into place. Only the folder's one writer may call this."""
     staging = folder / "_staged"
     for staged in complete_batches(staging):
@@ -147,7 +208,10 @@ def finish_replacing(folder: Folder) -> None:
             if (folder / name).exists():
                 folder.move_child(name, history)
             staged.move_child(name, folder)
-        staging.move_child(staged.name, staging / "_applied")
+        if own and own.path == staged.path:
+            own.remove()
+        else:
+            staging.move_child(staged.name, staging / "_applied")
 
 
 def current_children(folder: Folder) -> dict[str, Folder]:
@@ -162,3 +226,7 @@ def current_children(folder: Folder) -> dict[str, Folder]:
 def current_paths(folder: Folder) -> list[str]:
     """The paths of the `current_children`."""
     return [f"{holder.path}/{name}" for name, holder in current_children(folder).items()]
+
+
+def _recorded(folder: Folder) -> list[str]:
+    return (folder / _RECORD).read_text().splitlines()

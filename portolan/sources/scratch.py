@@ -1,15 +1,20 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.session import is_local
-from portolan.sources.folders import Folder, unique_name
+from portolan.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_step_tables: ContextVar[list[DataFrame]] = ContextVar("step_tables")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,24 +29,20 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """An unused folder on shared storage that lasts as long as the application."""
     root = shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, root).new_temporary_child("portolan").path
-    return f"{_own_folders[owner]}/{purpose}-{unique_name()}"
-
+        own = OwnFolder(Folder(spark, root), "portolan-")
+        own.remove_at_exit()
+        _own_folders[owner] = own.path
+    return OwnFolder(Folder(spark, _own_folders[owner]), f"{purpose}-")
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """The folder at a new `scratch_path`."""
-    return Folder(spark, scratch_path(spark, purpose))
 
-
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that reliable checkpoints have a place on shared storage."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """The path of a new `scratch_folder`."""
+    return scratch_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,6 +50,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table tells Spark its true size and lets readers skip columns.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _tables[table] = folder
+    _step_tables.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of `materialize` that nothing will read again; other tables are left alone."""
+    for table in tables:
+        if folder := _tables.pop(table, None):
+            folder.remove()
+
+
+def run_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """The materialized result of a step, after releasing the tables that it made on its way."""
+    made: list[DataFrame] = []
+    outer = _step_tables.set(made)
+    try:
+        result = step()
+        result = result if result in _tables else materialize(result)
+    finally:
+        _step_tables.reset(outer)
+    release(*(table for table in made if table is not result))
+    _step_tables.get([]).extend(table for table in made if table is result)
+    return result

@@ -1,115 +1,201 @@
-"""Keyed Parquet tables that can be loaded again and again without repeats."""
+"""Keyed Parquet tables that change in all-or-nothing loads and can be read at any version."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.keys import unseen
-from portolan.operators.sizing import axis_values
-from portolan.sources.folders import (
-    Folder,
-    complete_batches,
-    current_children,
-    finish_replacing,
-    replacing,
-    unique_name,
-)
+from portolan.operators import bloom
+from portolan.operators.keys import likely_matches
+from portolan.operators.sizing import AXIS_VALUES, collect_small
+from portolan.sources.folders import Folder, complete_batches, current_children, unique_name
+from portolan.sources.scratch import materialize
 from portolan.sources.tables import conform, no_rows
+from portolan.sources.versions import StaleVersion, Version, VersionLog, part_value
+
+APPEND, UPSERT, REPLACE, UNDO, RESTORE = "append", "upsert", "replace", "undo", "restore"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table with a unique ``key``, optionally split into folders by one integer key column.
 
-    Every row also carries the ``load_id`` of the write that stored it. A table has one writer at
-    a time.
+    Each write makes a version, and each row carries the ``load_id`` of the write that stored it.
+    A write that is given its load id happens once, however often it is asked for, and makes a
+    version even without rows. It fails with `StaleVersion` if another one gets in between.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str]
     partition: str | None = None
+    sorted_by: Sequence[str] = ()
+    pinned: Version | None = None
+
+    @property
+    def log(self) -> VersionLog:
+        """The table's versions."""
+        return VersionLog(self.folder)
+
+    @property
+    def version(self) -> Version:
+        """The version that is read, and that a write starts from."""
+        return self.pinned or self.log.version()
+
+    def at(self, number: int | None = None) -> Self:
+        """The table held at a version, by default its present one, whatever is written later."""
+        return replace(self, pinned=self.version if number is None else self.log.version(number))
 
     def is_empty(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not current_children(self.folder)
+        """Whether there are no rows."""
+        return not self.version.parts
 
-    def partition_values(self) -> list[int]:
-        """The sorted values that have a folder."""
-        names = current_children(self.folder)
-        return sorted(int(name.removeprefix(f"{self.partition}=")) for name in names)
+    def has_load(self, load_id: str | None) -> bool:
+        """Whether a write of this id has made a version."""
+        return load_id is not None and any(one.load_id == load_id for one in self.log.history())
 
-    def read_with_load_id(self) -> DataFrame:
-        """All rows, each with the id of the write that stored it."""
-        schema = f"{self.schema}, load_id string"
-        declared = no_rows(self.folder.spark, schema)
-        return read_current(self.folder, schema).select(declared.columns)
+    def partition_values(self) -> list[int]:
+        """The sorted values that have rows."""
+        return sorted(set(map(part_value, self.version.parts)))
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """All rows, or those of one write."""
         rows = self.read_with_load_id()
         return (rows if load_id is None else rows.where(rows.load_id == load_id)).drop("load_id")
 
-    def append(self, rows: DataFrame, *, rebalance: bool = True) -> str:
+    def read_with_load_id(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some parts, each with the id of the write that stored it."""
+        return self.read_with_part(self.version.parts if parts is None else parts).drop("part")
+
+    def read_with_part(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts of any versions, each with its ``load_id`` and its ``part``."""
+        spark, schema = self.folder.spark, f"{self.schema}, load_id string"
+        declared = no_rows(spark, f"{schema}, part string")
+        if not parts:
+            return declared
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
+        part = F.expr(f"concat('write=', `write`, '/{self._folder_column}=', {self._part})")
+        rows = reader.parquet(*self.log.paths(parts)).withColumn("part", part)
+        return rows.select(declared.columns)
+
+    def likely_matches(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose keys are among those of ``rows``, and a few others.
+
+        Only the partitions concerned are scanned, and no stored row is shuffled to find them. Many
+        keys take several Bloom filters, each for its own partitions and used up before the next.
+        """
+        version, rows = self.version, conform(rows, self.schema)
+        sizes = self._partition_sizes(rows) if version.parts else {}
+        found, shared = [], sizes.keys() & map(part_value, version.parts)
+        for values in _batches({value: sizes[value] for value in shared}):
+            stored = self.read_with_load_id(version.parts_of(values)).drop("load_id")
+            keys = rows.where(F.expr(self._part).isin(values)).select(*self.key)
+            found.append(likely_matches(stored, keys, sum(map(sizes.get, values))))
+        last = found.pop() if found else no_rows(self.folder.spark, self.schema)
+        return reduce(DataFrame.union, map(materialize, found), last)
+
+    def append(self, rows: DataFrame, load_id: str | None = None, *, rebalance: bool = True) -> str:
         """Store rows that are known to be new, and return their load id.
 
-        The rows are written aside and then moved in partition by partition, lowest first. Spark's
-        own append would also take in whatever an earlier, killed job had left half committed.
         Rows that already come in tasks of a good size can do without the shuffle to ``rebalance``.
         """
-        load_id = unique_name()
-        finish_replacing(self.folder)
-        incoming = self.folder.new_temporary_child("_incoming") / "rows"
-        self._write(self._stamped(rows, load_id), incoming, rebalance)
-        incoming.merge_into(self.folder)
-        return load_id
-
-    def append_unseen(self, rows: DataFrame) -> str:
+        draft = self.version.followed_by(APPEND, load_id or unique_name())
+        if not self.has_load(load_id):
+            write = partial(self._write, self._stamped(rows, draft), rebalance=rebalance)
+            self.log.commit(draft, write, if_empty=load_id is not None)
+        return draft.load_id
+
+    def append_unseen(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Store those of the uniquely keyed rows that the table lacks, and return their load id.
 
-        Stored values never change, so a stopped load is finished by simply running it again.
         ``rows`` are read more than once; materialize them if they are costly to compute.
         """
-        finish_replacing(self.folder)
-        if self.is_empty():
-            return self.append(rows)
-        stored = self.read()
-        if self.partition:
-            stored = stored.where(stored[self.partition].isin(axis_values(rows, self.partition)))
-        return self.append(unseen(rows, stored, self.key))
-
-    def upsert(self, rows: DataFrame) -> str:
+        if self.has_load(load_id):
+            return load_id
+        table = self.at()
+        return table.append(rows.join(table.likely_matches(rows), list(self.key), "anti"), load_id)
+
+    def ensure(self, rows: DataFrame) -> None:
+        """`append_unseen` for a table that jobs share: it tries again if another came first."""
+        while True:
+            with suppress(StaleVersion):
+                replace(self, pinned=None).append_unseen(rows)
+                return
+
+    def upsert(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Store the rows in place of those with their keys; other partitions stay untouched."""
-        load_id = unique_name()
-        touched = axis_values(rows, self.partition)
-        if touched:
-            stored = self.read_with_load_id().where(F.col(self.partition).isin(touched))
-            kept = stored.join(rows, list(self.key), "left_anti")
-            self._exchange(self._stamped(rows, load_id).unionByName(kept), touched)
-        return load_id
-
-    def replace_partitions(self, rows: DataFrame, values: Sequence[int]) -> str:
+        if self.has_load(load_id):
+            return load_id
+        version = self.version
+        touched = version.parts_of(self._partition_sizes(rows))
+        draft = version.followed_by(UPSERT, load_id or unique_name(), touched)
+        kept = self.read_with_load_id(touched).join(rows, list(self.key), "anti")
+        write = partial(self._write, self._stamped(rows, draft).unionByName(kept))
+        self.log.commit(draft, write, if_empty=load_id is not None)
+        return draft.load_id
+
+    def replace_partitions(self, rows: DataFrame, values: Sequence[int], **notes: object) -> str:
         """Make the rows of these partitions their whole content, and return their load id."""
-        load_id = unique_name()
-        own = rows.where(F.col(self.partition).isin(list(values)))
-        self._exchange(self._stamped(own, load_id), values)
-        return load_id
-
-    def _exchange(self, rows: DataFrame, values: Sequence[int]) -> None:
-        with replacing(self.folder, [f"{self.partition}={value}" for value in values]) as staged:
-            self._write(rows, staged)
+        version = self.version
+        draft = version.followed_by(REPLACE, unique_name(), version.parts_of(values), **notes)
+        own = rows.where(F.expr(self._part).isin(list(values)))
+        self.log.commit(draft, partial(self._write, self._stamped(own, draft)))
+        return draft.load_id
 
-    def _stamped(self, rows: DataFrame, load_id: str) -> DataFrame:
-        return conform(rows, self.schema).withColumn("load_id", F.lit(load_id))
+    def undo(self, load_id: str) -> None:
+        """Take an append's rows out again, unless that has been done; later loads stay.
 
-    def _write(self, rows: DataFrame, folder: Folder, rebalance: bool = True) -> None:
+        That takes no more than a manifest, except where a later write has mixed them with others.
+        A row that has been revised since belongs to its revision, and stays.
+        """
+        version, history = self.version, self.log.history()
+        made_by = {one.load_id: one for one in history}
+        if load_id not in made_by or made_by[load_id].action != APPEND:
+            raise ValueError(f"no append has the id {load_id!r}; restore a version instead")
+        if (undo_id := f"{UNDO} {load_id}") in made_by:
+            return
+        load, writers = made_by[load_id], {part: one for one in history[::-1] for part in one.parts}
+        own = [part for part in load.parts if writers[part] is load]
+        mixed = [
+            part
+            for part in version.parts_of(set(map(part_value, own)))
+            if writers[part].number > load.number and writers[part].action in (UPSERT, UNDO)
+        ]
+        kept = self.read_with_load_id(mixed).where(F.col("load_id") != load_id)
+        draft = version.followed_by(UNDO, undo_id, [*own, *mixed])
+        self.log.commit(draft, partial(self._write, kept) if mixed else None)
+
+    def restore(self, number: int) -> None:
+        """Make a new version with the rows of an earlier one. No row is copied."""
+        draft = self.version.followed_by(RESTORE, unique_name(), restored=number)
+        self.log.commit(replace(draft, parts=self.log.version(number).parts))
+
+    @property
+    def _part(self) -> str:
+        return self.partition or "0"
+
+    @property
+    def _folder_column(self) -> str:
+        return self.partition or "part"
+
+    def _partition_sizes(self, rows: DataFrame) -> dict[int, int]:
+        sizes = rows.selectExpr(f"{self._part} AS part").groupBy("part").count()
+        return dict(zip(*collect_small(sizes, AXIS_VALUES).to_pydict().values()))
+
+    def _stamped(self, rows: DataFrame, draft: Version) -> DataFrame:
+        return conform(rows, self.schema).withColumn("load_id", F.lit(draft.load_id))
+
+    def _write(self, rows: DataFrame, path: str, rebalance: bool = True) -> None:
+        column = self._folder_column
         # Rebalancing gives few files for a thin partition and many tasks for a hot one.
-        partition = [self.partition] if self.partition else []
-        balanced = rows.hint("rebalance", *partition) if rebalance else rows
-        balanced.write.partitionBy(*partition).parquet(folder.path)
+        if rebalance:
+            rows = rows.hint("rebalance", *filter(None, [self.partition]))
+        rows = rows.withColumn(column, F.expr(self._part))
+        rows.sortWithinPartitions(column, *self.sorted_by).write.partitionBy(column).parquet(path)
 
 
 def read_batches(folder: Folder, name: str, schema: str) -> DataFrame:
@@ -130,3 +216,15 @@ def read_current(folder: Folder, schema: str) -> DataFrame:
         return reader.load(folder.path)
     parts = (reader.load(f"{at.path}/{name}", basePath=at.path) for name, at in children.items())
     return reduce(DataFrame.unionByName, parts)
+
+
+def _batches(sizes: Mapping[int, int]) -> Iterator[list[int]]:
+    """The partition values in runs whose keys fit into one Bloom filter, where they can."""
+    batch: list[int] = []
+    for value in sorted(sizes):
+        if batch and sum(map(sizes.get, [*batch, value])) > bloom.CAPACITY:
+            yield batch
+            batch = []
+        batch.append(value)
+    if batch:
+        yield batch

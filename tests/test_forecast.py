@@ -29,6 +29,7 @@ def test_publishing_replaces_one_target_even_by_nothing(spark, published):
         assert rows_of(published.read()) == [*OLD[:2], new]
     published.publish(table(spark, "published_forecasts", []), [2])
     assert rows_of(published.read()) == OLD[:2]
+    assert rows_of(published.read(release=0)) == OLD
 
 
 def test_a_failed_publication_changes_nothing(published):

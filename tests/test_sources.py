@@ -1,4 +1,4 @@
-"""File formats and stored tables. All damaged texts below are made up for the tests."""
+"""File formats and folders. All damaged texts below are made up for the tests."""
 
 import json
 from contextlib import contextmanager
@@ -13,7 +13,6 @@ from portolan.functions.stamps import format_stamp, stamp_hour
 from portolan.sources import folders, lines, lookups, scratch
 from portolan.sources.payloads import explode_records, record_count
 from portolan.sources.records import FIELDS
-from portolan.sources.stored import StoredTable
 from portolan.sources.tsv import tsv_reader, tsv_writer
 from tests.helpers import rows_of, table, trade_line
 
@@ -149,27 +148,6 @@ def test_stamps_do_not_depend_on_the_session_zone(spark, setting):
     assert rows_of(hours) == [(None,)] * 4
 
 
-@pytest.fixture
-def stored(spark, folder) -> StoredTable:
-    target = StoredTable(folder / "table", "k int, yr int, v int", ["k", "yr"], "yr")
-    target.append_unseen(table(spark, target.schema, [(1, 2000, 10), (1, 2001, 11), (1, 2002, 12)]))
-    return target
-
-
-def test_append_unseen_never_changes_a_stored_row(spark, stored):
-    again = table(spark, stored.schema, [(1, 2000, 99), (2, 2000, 20)])
-    assert rows_of(stored.read(stored.append_unseen(again))) == [(2, 2000, 20)]
-    assert rows_of(stored.read(stored.append_unseen(again))) == []
-    assert rows_of(stored.read().where("yr = 2000")) == [(1, 2000, 10), (2, 2000, 20)]
-
-
-def test_what_a_killed_write_left_behind_never_enters_the_table(spark, stored):
-    finished_task = f"{stored.folder.path}/_temporary/0/task_1_0001_m_000000/yr=2000"
-    table(spark, "k int, v int", [(2, 20)]).write.parquet(finished_task)
-    stored.append_unseen(table(spark, stored.schema, [(2, 2000, 20)]))
-    assert rows_of(stored.read().where("k = 2")) == [(2, 2000, 20)]
-
-
 @contextmanager
 def stopped_after(moves: int):
     """Lets the block move so many files or folders, and expects it to fail at the next."""
@@ -185,25 +163,31 @@ def stopped_after(moves: int):
         yield
 
 
-def test_an_append_stopped_half_way_is_finished_by_the_next(spark, stored):
-    new = [(2, 2000, 20), (2, 2003, 23), (2, 2004, 24)]
-    with stopped_after(moves=2):
-        stored.append_unseen(table(spark, stored.schema, new))
-    assert rows_of(stored.read().where("k = 2")) == new[:2]
-    stored.append_unseen(table(spark, stored.schema, new))
-    assert rows_of(stored.read().where("k = 2")) == new
+@pytest.mark.parametrize("moves", range(4))
+def test_a_replacement_stopped_between_any_two_moves_is_seen_whole_and_finished(folder, moves):
+    for name in "abc":
+        (folder / name).touch("old")
+    with stopped_after(moves), folders.replacing(folder, ["a", "b"]) as staged:
+        (staged / "a").touch("new")
+    expected = {"a": ["new"], "b": [], "c": ["old"]}
+    holders = folders.current_children(folder)
+    assert {name: (holder / name).names() for name, holder in holders.items()} == expected
+    folders.finish_replacing(folder)
+    assert {name: (folder / name).names() for name in folder.names()} == expected
+
 
+def test_overwriting_deletes_the_runs_own_files_and_no_others(folder):
+    def files() -> set[str]:
+        return {path.name for path in Path(folder.path).rglob("[!.]*") if path.is_file()}
 
-@pytest.mark.parametrize("moves", range(5))
-def test_an_upsert_stopped_between_any_two_moves_loses_nothing(spark, stored, moves):
-    untouched = sorted(Path(stored.folder.path, "yr=2002").iterdir())
-    with stopped_after(moves):
-        stored.upsert(table(spark, stored.schema, [(1, 2000, 99), (2, 2001, 21)]))
-    merged = [(1, 2000, 99), (1, 2001, 11), (1, 2002, 12), (2, 2001, 21)]
-    assert rows_of(stored.read()) == merged
-    stored.append_unseen(table(spark, stored.schema, [(2, 2001, 0), (3, 2001, 31)]))
-    assert rows_of(stored.read()) == [*merged, (3, 2001, 31)]
-    assert sorted(Path(stored.folder.path, "yr=2002").iterdir()) == untouched
+    (folder / "out").touch("of-an-earlier-run")
+    for name in ("first", "second"):
+        with folders.overwriting(folder, "out") as staged:
+            staged.touch(name)
+        (folder / "out").touch(f"left-beside-the-{name}")
+    foreign = {"of-an-earlier-run", "left-beside-the-first", "left-beside-the-second"}
+    assert files() == {"second", "_FILES", *foreign}
+    assert folders.recorded_paths(folder, "out") == [f"{folder.path}/out/second"]
 
 
 def test_an_unfinished_batch_or_replacement_does_not_count(folder):
@@ -222,6 +206,23 @@ def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):
     assert files and all(urlparse(path).path.startswith(root) for path in files)
 
 
+def test_a_step_releases_its_own_tables_but_neither_its_input_nor_its_result(spark):
+    def step():
+        made.append(scratch.run_step(lambda: given.where("id > 0")))
+        made.append(scratch.materialize(made[0].where("id > 1")))
+        return made[1].where("id > 2")
+
+    def exists(rows) -> bool:
+        return all(Path(urlparse(path).path).exists() for path in rows.inputFiles())
+
+    given, made = scratch.materialize(spark.range(5)), []
+    result = scratch.run_step(step)
+    assert rows_of(result) == [(3,), (4,)]
+    assert list(map(exists, [given, *made])) == [True, False, False]
+    scratch.release(given, result.select("id"))
+    assert not exists(given) and exists(result)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     settings = {scratch.CHECKPOINT_SETTING: "hdfs:///shared"}
