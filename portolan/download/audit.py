@@ -7,6 +7,8 @@ from portolan.download.planning import CODES_PER_REQUEST, Download
 from portolan.functions.hashing import FINGERPRINT, fingerprint
 from portolan.functions.text import digits_as
 from portolan.operators.ordering import cut_points, with_position
+from portolan.operators.runs import bitmaps, runs
+from portolan.operators.sizing import task_count
 from portolan.sources.records import FIELD_NAMES
 from portolan.sources.scratch import materialize
 
@@ -79,31 +81,29 @@ def manifest(calls: DataFrame, reports: DataFrame, rows: str = "1") -> DataFrame
 def missing_runs(reports: DataFrame, classification: DataFrame) -> DataFrame:
     """Per file, the runs of consecutive product codes that are expected at its level but absent.
 
-    A run longer than one request suggests a lost call. The runs are read off the gaps between the
-    codes found, within each stretch of consecutive expected codes; a marker just past the end of
-    every stretch closes its last gap. So no table of all files by all codes is built.
+    A run longer than one request suggests a lost call. Codes are compared as bitmaps, so a file's
+    rows are never sorted and a huge file spreads over tasks.
     """
     level = F.expr(r"int(regexp_substr(file_name, r'[246](?=dg\.tsv\z)'))")
-    expected = _expected_stretches(classification)
-    found = (
-        reports.select("file_name", "cmd_code")
+    codes = reports.select("file_name", digits_as("cmd_code", "bigint").alias("code"))
+    found = bitmaps(codes, ["file_name"], "code").withColumnRenamed("bits", "found")
+    listed = classification.where(f"id != '{RESERVED_CHAPTER}'")
+    # Codes of up to six digits make fewer than 17,000 words.
+    expected = bitmaps(listed.withColumn("code", digits_as("id", "bigint")), ["code_level"], "code")
+    missing = (
+        found.select("file_name", level.alias("code_level"))
         .distinct()
-        .withColumns({"code": digits_as("cmd_code", "bigint"), "code_level": level})
-        .join(expected, ["code_level", "code"])
+        .repartition(task_count(reports), "file_name")
+        .join(F.broadcast(expected), "code_level")
+        .join(found, ["file_name", "word"], "left")
+        .selectExpr("file_name", "word", "bits & ~ifnull(found, 0) AS bits")
     )
-    ends = expected.groupBy("code_level", "stretch").agg(
-        F.expr("min(code) AS stretch_start"), F.expr("max(code) + 1 AS code")
-    )
-    files = reports.select("file_name").distinct().withColumn("code_level", level)
-    marks = found.unionByName(ends.join(files, "code_level"), allowMissingColumns=True)
-    stretch = "PARTITION BY file_name, stretch ORDER BY code"
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    first = f"coalesce(lag(code) OVER ({stretch}) + 1, max(stretch_start) OVER ({stretch} {whole}))"
-    return (
-        marks.selectExpr("file_name", f"{first} AS first_code", "code - 1 AS last_code")
-        .selectExpr("*", "last_code - first_code + 1 AS run_length")
-        .where("run_length > 0")
-        .selectExpr("*", f"run_length > {CODES_PER_REQUEST} AS too_long")
+    return runs(missing, ["file_name"]).selectExpr(
+        "file_name",
+        "first AS first_code",
+        "last AS last_code",
+        "last - first + 1 AS run_length",
+        f"run_length > {CODES_PER_REQUEST} AS too_long",
     )
 
 
@@ -159,13 +159,3 @@ def audit_files(calls: DataFrame, reports: DataFrame, classification: DataFrame)
             "coalesce(gap.too_long, false) AS gap_warning",
         )
     )
-
-
-def _expected_stretches(classification: DataFrame) -> DataFrame:
-    """The expected code numbers per level; consecutive ones share a ``stretch``."""
-    numbers = classification.where(f"id != '{RESERVED_CHAPTER}'").select(
-        "code_level", digits_as("id", "bigint").alias("code")
-    )
-    cuts = cut_points(numbers, ["code_level"], "code")
-    placed = with_position(numbers.distinct(), ["code_level"], "code", "place", cuts)
-    return placed.selectExpr("code_level", "code", "code - place AS stretch")

@@ -8,6 +8,7 @@ from portolan.operators.binning import with_bin
 from portolan.operators.bloom import KeyFilter
 from portolan.operators.components import connected_components
 from portolan.operators.nearest import nearest_by_cosine
+from portolan.operators.runs import bitmaps, runs
 from portolan.operators.skew import join_groups
 from portolan.operators.together import run_together
 from tests.helpers import rows_of, table
@@ -170,3 +171,22 @@ def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     marked = keys.mark(rows, ["a", "b"], "passes")
     assert marked.columns == [*rows.columns, "passes"]
     assert tuple(marked.selectExpr("count_if(passes)", "count(*)").first()) == (passed[1], 200_000)
+
+
+def test_runs_are_joined_across_words_and_end_at_every_gap(spark):
+    random = np.random.default_rng(5)
+    sets = {
+        "sparse": set(np.flatnonzero(random.random(2000) < 0.3).tolist()),
+        "dense": set((np.flatnonzero(random.random(20_000) < 0.99) - 10_000).tolist()),
+        "borders": {0, 59, 60, 119, *range(180, 360), 361, 10**17},
+        None: {7},
+    }
+    rows = [(name, number) for name, own in sets.items() for number in [*own, *own, None]]
+    words = bitmaps(table(spark, "name string, number bigint", rows), ["name"], "number")
+    expected = {
+        (name, first, last)
+        for name, own in sets.items()
+        for first, last in zip(*(sorted(n for n in own if n + step not in own) for step in (-1, 1)))
+    }
+    found = rows_of(runs(words, ["name"]))
+    assert set(found) == expected and len(found) == len(expected)

@@ -19,7 +19,7 @@ def plan_of(frame, capsys) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["rca_by_period", "ranked_neighbours", "new_advantage_labels", "audit_landed_files"],
+    ["rca_by_period", "ranked_neighbours", "new_advantage_labels", "audit_discoveries"],
 )
 def test_no_cross_join_single_task_or_row_by_row_python(spark, rough_dir, capsys, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -27,6 +27,14 @@ def test_no_cross_join_single_task_or_row_by_row_python(spark, rough_dir, capsys
     assert not re.search(f"{WASTEFUL}|BroadcastExchange", plan)
 
 
+def test_the_file_audit_broadcasts_only_the_bitmaps_of_codes(spark, rough_dir, capsys, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(QUERIES["audit_landed_files"](spark, rough_dir), capsys)
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert {re.sub(r"#\w+", "", columns) for columns in sent} == {"code_level, word, bits"}
+    assert not re.search(WASTEFUL, plan)
+
+
 def test_reconciling_takes_one_narrow_scan_and_one_shuffle(spark, rough_dir, capsys):
     plan = plan_of(QUERIES["mirror_flows"](spark, rough_dir), capsys)
     assert plan.count("ReadSchema") == plan.count("hashpartitioning") == 1
@@ -70,6 +78,8 @@ def test_scans_of_more_than_the_years_in_all_jobs(spark, rough_dir, setting, nam
     [
         *("full_refresh", "retry_failed_batches", "backtest_by_year", "advance_feature_year"),
         *("replay_forecast_from_flows", "product_space_density", "approx_similar_products"),
+        *("versioned_flow_loads", "maintain_yearly_totals", "audit_discoveries", "feature_drift"),
+        *("tune_classifier", "explain_forecasts", "learning_curve", "export_flow_files"),
     ],
 )
 def test_empty_tables_give_empty_results(spark, rough_dir, tmp_path, name):
