@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.catalog import QUERIES
 from portolan.dataset import Dataset
+from portolan.discovery.audit import audit_labels
 from portolan.discovery.labels import TARGETS, DiscoveryRule
 from portolan.download.landing import LandingArea
 from portolan.download.planning import SIDE_CODES, Download
@@ -15,15 +16,19 @@ from portolan.download.queries import audit_landed_files, pending_request_addres
 from portolan.download.retry import DownloadArchive, retry_failed
 from portolan.forecast import dashboard, release
 from portolan.functions.codes import CODE_LEVELS
-from portolan.model import evaluation, training
-from portolan.model.classifier import train_on_labelled
+from portolan.model import evaluation, training, tuning
+from portolan.model.boosting import Boosting
+from portolan.model.classifier import Classifier, Settings, train_on_labelled
+from portolan.model.drift import feature_drift
 from portolan.networks.build import LINK_RULES, LinkRule
 from portolan.plans import export, load, publish, refresh
 from portolan.plans.features import advance_features, build_features
+from portolan.plans.history import list_versions
 from portolan.plans.intake import RawFiles, import_raw_files
 from portolan.plans.repair import repair_and_load
 from portolan.plans.replay import replay_forecast
 from portolan.plans.store import Store
+from portolan.plans.totals import current_totals, update_totals
 from portolan.session import build_session
 from portolan.sources.folders import Folder
 from portolan.streaming import live
@@ -100,7 +105,18 @@ OPTIONS = {
         "help": f"replace the link rule of one of {', '.join(LINK_RULES)}",
     },
     "--run-id": {"required": True, "help": "use the same id again to finish a stopped run"},
-    "--model": {"help": "folder of a saved classifier; the scores need one"},
+    "--load-id": {"help": "name the load; one that the table has seen is not made again"},
+    "--from-version": {"type": int, "help": "refuse to load unless this is the latest version"},
+    "--version": {"type": int, "help": "default: the latest"},
+    "version": {"type": int, "help": "a number that `versions` shows"},
+    "load_id": {"help": "an id that `versions` shows"},
+    "name": {"help": "begins the loads' ids; use it again to finish a stopped job"},
+    "--depth": {"type": int, "nargs": "+", "default": tuning.DEPTHS},
+    "--trees": {"type": int, "nargs": "+", "default": tuning.TREE_COUNTS},
+    "--rate": {"type": float, "nargs": "+", "default": [Boosting.rate]},
+    "--validation-years": {"type": int, "default": tuning.VALIDATION_YEARS},
+    "--tuned": {"action": "store_true", "help": "use the settings that `tune` has stored"},
+    "--model": {"help": "folder of a saved classifier"},
     "--once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
 }
 YEARS = ("--code-level", "--first-yr", "--last-yr")
@@ -108,7 +124,8 @@ SCOPE = (*YEARS, "--drop-fuels", "--importer-only")
 RAW_FILES = [field.name for field in fields(RawFiles)]
 FEATURE_TABLES = ("--store", "--code-level", "--quiet-years", "--lasting-years")
 BUILD = (*FEATURE_TABLES, "--target", "--years-per-pass", "--fit-on-own-year", "--heaviest-first")
-TRIAL = (*FEATURE_TABLES, "--test-yr", "--uncalibrated", "--output")
+MODEL = (*FEATURE_TABLES, "--tuned", "--uncalibrated")
+TRIAL = (*MODEL, "--test-yr", "--output")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -186,12 +203,21 @@ def adopt(spark: SparkSession, args: Arguments) -> None:
     refresh.adopt_forecast(_store(spark, args), Dataset(spark, args.data))
 
 
-@command("load", "--data", "--store", *SCOPE)
+@command("load", "--data", "--store", *SCOPE, "--load-id", "--from-version")
 def load_reports(spark: SparkSession, args: Arguments) -> None:
     """Reconcile the reports and append the flows that the fact table lacks."""
     data = Dataset(spark, args.data)
     dimensions = data.countries, data.products_at(args.code_level)
-    load.load_flows(_store(spark, args), data.reports, *dimensions, _scope(args))
+    options = {"load_id": args.load_id, "from_version": args.from_version}
+    load.load_flows(_store(spark, args), data.reports, *dimensions, _scope(args), **options)
+
+
+@command("load-periods", "name", "--data", "--store", *SCOPE)
+def load_periods(spark: SparkSession, args: Arguments) -> None:
+    """Load the reports five years at a time, each as a version of its own."""
+    data, store = Dataset(spark, args.data), _store(spark, args)
+    dimensions = data.countries, data.products_at(args.code_level)
+    load.load_flows_by_period(store, data.reports, *dimensions, args.name, _scope(args))
 
 
 @command("load-text", "landing", "--store", *SCOPE)
@@ -207,6 +233,36 @@ def revise(spark: SparkSession, args: Arguments) -> DataFrame:
     return load.merge_revisions(_store(spark, args), reports, _scope(args)).changes
 
 
+@command("versions", "--store", "--code-level", "--output")
+def versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the versions of the fact table, the latest first, with the load that made each."""
+    return list_versions(_store(spark, args).flows).orderBy("version_no", ascending=False)
+
+
+@command("flows", "--store", "--code-level", "--version", "--output")
+def read_flows(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the fact table as it stood at a version."""
+    return _store(spark, args).flows.at(args.version).read()
+
+
+@command("undo", "load_id", "--store", "--code-level")
+def undo(spark: SparkSession, args: Arguments) -> None:
+    """Take one load's flows out of the fact table; later loads stay."""
+    _store(spark, args).flows.undo(args.load_id)
+
+
+@command("restore", "version", "--store", "--code-level")
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Bring back an earlier version of the fact table, as its newest."""
+    _store(spark, args).flows.restore(args.version)
+
+
+@command("totals", "--store", "--code-level")
+def totals(spark: SparkSession, args: Arguments) -> None:
+    """Catch the stored yearly totals up with all newer loads."""
+    update_totals(_store(spark, args))
+
+
 @command("export", "--data", "--store", *SCOPE, "--max-rows")
 def export_flows(spark: SparkSession, args: Arguments) -> None:
     """Export the reconciled flows as tab-separated files."""
@@ -233,18 +289,46 @@ def advance(spark: SparkSession, args: Arguments) -> None:
     _on_features(advance_features, _store(spark, args), args)
 
 
+@command("audit-labels", "--data", *FEATURE_TABLES, "--target", "--output")
+def audit_discoveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Tell which discoveries in the stored flows may be mere gaps in the data."""
+    store, countries = _store(spark, args), Dataset(spark, args.data).listed_countries
+    inputs = current_totals(store), countries, store.products.read()
+    return audit_labels(*inputs, args.target or TARGETS, store.rule)
+
+
+@command("drift", *FEATURE_TABLES, "--output")
+def drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare each year of the stored features with the labelled rows before it."""
+    dated = training.with_year_range(_store(spark, args).training_rows())
+    return feature_drift(dated.where("yr >= first_train_yr"))
+
+
+@command("tune", *FEATURE_TABLES, "--depth", "--trees", "--rate", "--validation-years", "--output")
+def tune(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate all combinations of some settings on past years, and store each target's best."""
+    store, candidates = _store(spark, args), tuning.grid(args.depth, args.trees, args.rate)
+    return publish.tune_and_keep(store, store.training_rows(), candidates, args.validation_years)
+
+
+@command("curve", *FEATURE_TABLES, "--tuned", "--output")
+def curve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show whether more rows would help: the ROC AUC at ten training sizes."""
+    return evaluation.learning_curve(_labelled(spark, args), _settings(spark, args))
+
+
 @command("backtest", *TRIAL, "--leave-one-out")
 def backtest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Test the classifier on each year of the stored features."""
-    options = {"later_years_too": args.leave_one_out, "calibrate": not args.uncalibrated}
+    options = {"later_years_too": args.leave_one_out, **_model_options(spark, args)}
     return evaluation.backtest(_labelled(spark, args), args.test_yr, **options)
 
 
 @command("roc", *TRIAL, "--folder")
 def roc(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the held-out year's ROC curve to a new folder, and read it off at seven thresholds."""
-    rows, calibrate = _labelled(spark, args), not args.uncalibrated
-    scores = evaluation.holdout_scores(rows, args.test_yr, calibrate=calibrate)
+    rows = _labelled(spark, args)
+    scores = evaluation.holdout_scores(rows, args.test_yr, **_model_options(spark, args))
     return evaluation.operating_points(scores, args.folder)
 
 
@@ -253,26 +337,25 @@ def settings(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show what calibration changes and what each drop threshold would keep."""
     calibrations = [False] if args.uncalibrated else [True, False]
     thresholds = args.threshold or evaluation.DROP_THRESHOLDS
-    rows = _labelled(spark, args)
-    return evaluation.release_settings(rows, args.test_yr, calibrations, thresholds)
+    rows, boosting = _labelled(spark, args), _settings(spark, args)
+    return evaluation.release_settings(rows, args.test_yr, calibrations, thresholds, boosting)
 
 
 @command("replay", "--store", "--code-level", "--cutoff-yr", "--output")
 def replay(spark: SparkSession, args: Arguments) -> DataFrame:
     """Forecast from the stored flows up to an earlier year, and mark what then came true."""
-    return replay_forecast(*_stored_inputs(_store(spark, args)), args.cutoff_yr)
+    store = _store(spark, args)
+    return replay_forecast(store.flows.read(), *_dimensions(store), args.cutoff_yr)
 
 
-@command("train", *FEATURE_TABLES, "--folder", "--uncalibrated")
+@command("train", *MODEL, "--folder")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train the classifier on the stored features and save it in a new folder."""
     rows = training.with_year_range(_store(spark, args).training_rows())
-    train_on_labelled(rows, calibrate=not args.uncalibrated).save(spark, args.folder)
+    train_on_labelled(rows, **_model_options(spark, args)).save(spark, args.folder)
 
 
-@command(
-    "forecast", *FEATURE_TABLES, "--uncalibrated", "--drop-threshold", "--scale-by-self", "--output"
-)
+@command("forecast", *MODEL, "--drop-threshold", "--scale-by-self", "--output")
 def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on the stored features, score the open candidates and publish them."""
     store = _store(spark, args)
@@ -280,12 +363,19 @@ def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish.forecast_and_publish(
         store.forecast,
         *(store.training_rows(), store.countries.read(), store.products.read()),
-        calibrate=not args.uncalibrated,
         drop_thresholds=release.DROP_THRESHOLDS | given,
         scale_by_self=args.scale_by_self,
+        **_model_options(spark, args),
     )
 
 
+@command("explain", *FEATURE_TABLES, "--tuned", "--model", "--output")
+def explain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store what each feature adds to each open candidate's score."""
+    store, model = _store(spark, args), args.model and Classifier.load(spark, args.model)
+    return publish.store_explanations(store, store.training_rows(), model, _settings(spark, args))
+
+
 @command("browse", "target", "--store", "--code-level", "--country", "--product", "--output")
 def browse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the published forecast for a country or a product, the likeliest first."""
@@ -348,8 +438,20 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
     return Store(Folder(spark, args.store), args.code_level, DiscoveryRule(*rule))
 
 
-def _stored_inputs(store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return store.flows.read(), store.countries.read(), store.products.read()
+def _dimensions(store: Store) -> tuple[DataFrame, DataFrame]:
+    return store.countries.read(), store.products.read()
+
+
+def _settings(spark: SparkSession, args: Arguments) -> Settings:
+    if not args.tuned:
+        return Boosting()
+    if chosen := tuning.settings_from(_store(spark, args).settings.read()):
+        return chosen
+    raise SystemExit("--tuned needs the settings that `tune` stores")
+
+
+def _model_options(spark: SparkSession, args: Arguments) -> dict[str, object]:
+    return {"calibrate": not args.uncalibrated, "settings": _settings(spark, args)}
 
 
 def _labelled(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -359,7 +461,8 @@ def _labelled(spark: SparkSession, args: Arguments) -> DataFrame:
 def _on_features(job: Callable[..., object], store: Store, args: Arguments) -> None:
     job(
         store,
-        *_stored_inputs(store),
+        current_totals(store),
+        *_dimensions(store),
         args.target or TARGETS,
         years_per_pass=args.years_per_pass,
         fit_on_own_year=args.fit_on_own_year,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.discovery.panels import Presence
+from portolan.measures.periods import YearlyTotals
 from portolan.sources.scratch import materialize
 
 NEW_EXPORT, NEW_ADVANTAGE = TARGETS = (1, 2)
@@ -124,6 +125,14 @@ def target_panel(presence: Presence, target_no: int) -> DataFrame:
     return presence.exports() if target_no == NEW_EXPORT else presence.advantages()
 
 
+def panel_from_totals(
+    totals: YearlyTotals, countries: DataFrame, products: DataFrame, target_no: int
+) -> DataFrame:
+    """The `target_panel` of the flows that some totals sum up."""
+    exports = totals.exports.where("large_flows > 0" if target_no == NEW_EXPORT else "true")
+    return target_panel(Presence(exports, countries, products, totals.years), target_no)
+
+
 def target_labels(
     presence: Presence, target_no: int, rule: DiscoveryRule = DiscoveryRule()
 ) -> Labels:

@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import PeriodTrade, Years
+from portolan.measures.periods import MIN_SHIPMENT, PeriodTrade, Years
 from portolan.operators.sizing import repeat_along
 
-# A single shipment must be worth more than this to count; less is a sample or a rounding error.
-MIN_SHIPMENT = 100
-
 _YEARS_PER_WORD = 63
 
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.dataset import Dataset
+from portolan.discovery.audit import audit_labels
 from portolan.discovery.features import FeatureSet
 from portolan.discovery.labels import (
     NEW_ADVANTAGE,
@@ -16,7 +17,7 @@ from portolan.discovery.labels import (
     target_labels,
 )
 from portolan.discovery.panels import Presence, spells
-from portolan.measures.periods import PeriodTrade
+from portolan.measures.periods import PeriodTrade, YearlyTotals
 from portolan.measures.vectors import Neighbourhood
 from portolan.operators.together import run_together
 
@@ -55,6 +56,12 @@ def new_import_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_panel(presence.imports(), presence.years.span).long_form("new_import")
 
 
+def audit_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each discovery is sound, or follows years in which nothing could be recorded."""
+    data = Dataset(spark, data_dir)
+    return audit_labels(YearlyTotals.of(data.flows), data.listed_countries, data.listed_products)
+
+
 def export_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of years in which a country exports a product."""
     return spells(Dataset(spark, data_dir).flows)

@@ -19,6 +19,8 @@ from portolan.operators.together import run_together
 from portolan.sources.scratch import materialize
 
 PERIOD_YEARS = 3
+# A single shipment must be worth more than this to count; less is a sample or a rounding error.
+MIN_SHIPMENT = 100
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ class Years:
 class PeriodTrade:
     """The folded totals that all measures derive from.
 
-    Given `YearlyTotals` of the flows, they are summed from those where possible.
+    Given `YearlyTotals`, they are summed from those, whose exports stand in for the flows.
     """
 
     flows: DataFrame
@@ -149,7 +151,8 @@ class PeriodTrade:
     @cached_property
     def imports(self) -> DataFrame:
         """Totals per destination and product."""
-        return self.periods.totals(self.flows, "destination", "cmd")
+        flows = self.yearly.imports if self.yearly else self.flows
+        return self.periods.totals(flows, "destination", "cmd")
 
     @cached_property
     def bilateral(self) -> DataFrame:
@@ -174,43 +177,38 @@ class PeriodTrade:
         )
 
     def _export_totals(self, **more: str) -> DataFrame:
-        flows = self.yearly.exports if self.yearly and not more else self.flows
-        return self.periods.totals(flows, "origin", "cmd", **more)
+        return self.periods.totals(self.flows, "origin", "cmd", **more)
 
 
 @dataclass(frozen=True)
 class YearlyTotals:
-    """The positive flows summed per year and stored, for jobs that would scan them many times.
+    """The positive flows summed per year, for jobs that would scan them many times.
 
-    ``exports`` are by origin and product, ``bilateral`` by origin and destination. ``traders`` is
-    the number of countries that the flows name.
+    ``exports`` are by origin and product, with their number of ``large_flows``; ``imports`` are by
+    destination and product or finer, and ``bilateral`` by origin and destination. ``traders`` is
+    the number of countries that they name.
     """
 
-    flows: DataFrame
     exports: DataFrame
+    imports: DataFrame
     bilateral: DataFrame
     years: Years
     traders: int
 
     @classmethod
     def of(cls, flows: DataFrame) -> Self:
-        """Sum the flows in two scans."""
+        """Sum the flows in two scans. Imports are read only once, and so are left as they are."""
         total = F.expr("sum(CASE WHEN trade_value > 0 THEN trade_value END) AS trade_value")
-        largest = F.expr("max(trade_value) AS largest")
+        large = F.expr(f"count_if(trade_value > {MIN_SHIPMENT}) AS large_flows")
         exports, bilateral = run_together(
             flows.sparkSession,
-            lambda: materialize(flows.groupBy("cmd", "origin", "yr").agg(largest, total)),
+            lambda: materialize(flows.groupBy("cmd", "origin", "yr").agg(large, total)),
             lambda: materialize(flows.groupBy("origin", "destination", "yr").agg(total)),
         )
         named = bilateral.selectExpr("yr", "explode(array(origin, destination))").distinct()
         years, countries = (one.unique() for one in collect_small(named, 10 * AXIS_VALUES).columns)
-        return cls(flows, exports, bilateral, Years(sorted(years.to_pylist())), len(countries))
-
-    @property
-    def largest_exports(self) -> DataFrame:
-        """The largest flow of each origin, product and year."""
-        return self.exports.selectExpr("origin", "cmd", "yr", "largest AS trade_value")
+        return cls(exports, flows, bilateral, Years(sorted(years.to_pylist())), len(countries))
 
     def within(self, periods: Periods) -> PeriodTrade:
         """The trade of some periods."""
-        return PeriodTrade(self.flows, periods, self)
+        return PeriodTrade(self.exports, periods, self)

@@ -3,6 +3,9 @@
 The data folder is never changed. To keep what a job writes, call it with a `Store` of your own.
 """
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,15 @@ from portolan.discovery.labels import NEW_ADVANTAGE, NEW_EXPORT, DiscoveryRule
 from portolan.download.retry import DownloadArchive
 from portolan.forecast.release import for_publication
 from portolan.measures.periods import Years
-from portolan.model import training
+from portolan.model import training, tuning
+from portolan.model.boosting import Boosting
 from portolan.plans import export, load, publish, refresh
 from portolan.plans.features import advance_features, build_features
+from portolan.plans.history import flows_by_version
 from portolan.plans.repair import repair_and_load
 from portolan.plans.replay import replay_forecast
 from portolan.plans.store import Store
+from portolan.plans.totals import changed_totals, current_totals, update_totals
 from portolan.sources.lines import write_landing_folder
 from portolan.sources.scratch import materialize, scratch_folder
 from portolan.warehouse.mirror import FLOW_COLUMNS, FLOW_KEY, LoadScope, deciding_reports
@@ -33,6 +39,39 @@ def load_trade_flows(
     return store.flows.read(load.load_flows(store, data.reports, data.countries, products, scope))
 
 
+def versioned_flow_loads(
+    spark: SparkSession, data_dir: str, undone_load: int = 2, store: Store | None = None
+) -> DataFrame:
+    """Every version of the fact table over a load for each five years and the undoing of one.
+
+    Given a ``store`` that it has worked on before, it makes only the versions that are missing.
+    """
+    data, store = Dataset(spark, data_dir), store or scratch_store(spark)
+    refresh.adopt_flows(store, data, "adopted")
+    loads = load.load_flows_by_period(store, data.reports, data.countries, data.products, "reports")
+    if not 1 <= undone_load <= len(loads):
+        raise ValueError(f"the loads are numbered from 1 to {len(loads)}")
+    store.flows.undo(loads[undone_load - 1])
+    return flows_by_version(store.flows)
+
+
+def maintain_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly totals that change as the flows are stored, then added to, and then revised."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    refresh.adopt_flows(store, data, "adopted")
+    update_totals(store)
+    changes = load.revised_flows(store.flows, data.reports)
+    store.flows.append(changes.where("old_value IS NULL"), "inserted")
+    update_totals(store)
+    store.flows.upsert(changes.where("old_value IS NOT NULL"), "updated")
+    update_totals(store)
+    steps = (
+        changed_totals(store, one.number).selectExpr(f"{one.notes['flows_version']} load_no", "*")
+        for one in store.totals.log.history()
+    )
+    return reduce(DataFrame.union, steps)
+
+
 def repair_download_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows that a download adds once its failed requests have been made good."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
@@ -95,11 +134,13 @@ def build_advantage_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_feature_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both feature tables without the last year, move them on, and show each row's change."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
-    earlier = data.flows.where(F.col("yr") < Years.of(data.flows).span.stop - 1)
-    build_features(store, earlier, data.countries, data.listed_products)
+    is_earlier = F.col("yr") < Years.of(data.flows).span.stop - 1
+    store.flows.append(data.flows.where(is_earlier))
+    build_features(store, current_totals(store), data.countries, data.listed_products)
     key = list(training.CASE_KEY)
     before = materialize(store.feature_rows().selectExpr(*key, "new_export IS NULL AS was_open"))
-    advance_features(store, data.flows, data.countries, data.listed_products)
+    store.flows.append(data.flows.where(~is_earlier))
+    advance_features(store, current_totals(store), data.countries, data.listed_products)
     after = store.feature_rows().selectExpr("*", "new_export IS NULL AS is_open")
     change = """
         CASE WHEN was_open IS NULL THEN 'added'
@@ -163,6 +204,26 @@ def forecast_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.forecast_and_publish(store.forecast, *inputs)
 
 
+def tune_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Collection[Boosting] | None = None,
+    validation_years: int = tuning.VALIDATION_YEARS,
+) -> DataFrame:
+    """How each depth and number of trees does on past years, and the best on the latest one."""
+    rows = Dataset(spark, data_dir).training_rows
+    report = publish.tune_and_keep(scratch_store(spark), rows, candidates, validation_years)
+    return report.select(
+        *("target_no", "depth", "trees", "validation_rows", "validation_positives"),
+        *("roc_auc", "log_loss", "chosen", "holdout_auc"),
+    )
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature adds to every open candidate's score, or takes from it."""
+    return publish.store_explanations(scratch_store(spark), Dataset(spark, data_dir).training_rows)
+
+
 def republish_one_target(
     spark: SparkSession, data_dir: str, target_no: int = NEW_ADVANTAGE
 ) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.discovery.features import FEATURE_KEY, FEATURE_SCHEMA, FEATURES
 from portolan.discovery.labels import TARGETS, DiscoveryRule
-from portolan.forecast.release import ForecastFile
+from portolan.forecast.release import EXPLANATION_KEY, EXPLANATION_SCHEMA, ForecastFile
 from portolan.functions.codes import check_code_level
+from portolan.measures.totals import TOTAL_KEY, TOTAL_SCHEMA
+from portolan.model.tuning import SETTINGS_SCHEMA
 from portolan.sources.folders import Folder
 from portolan.sources.stored import StoredTable
 from portolan.sources.tables import SCHEMAS
@@ -73,9 +75,14 @@ class Store:
 
     @property
     def flows(self) -> StoredTable:
-        """The fact table, in one folder per year."""
+        """The fact table, split by year."""
         return StoredTable(self.level_folder / "flows", SCHEMAS["trade_flows"], FLOW_KEY, "yr")
 
+    @property
+    def totals(self) -> StoredTable:
+        """The yearly totals of the fact table; each version notes the load that it reflects."""
+        return StoredTable(self.level_folder / "totals", TOTAL_SCHEMA, TOTAL_KEY, "yr", ["grain"])
+
     @property
     def unknown_flows(self) -> StoredTable:
         """The quarantine of flows with an unknown origin or product, and the ``reason``."""
@@ -89,7 +96,7 @@ class Store:
         return StoredTable(self.folder / "quarantine/lines", schema, _LINE_KEY)
 
     def features(self, target_no: int) -> StoredTable:
-        """One target's training and prediction rows, in one folder per year."""
+        """One target's training and prediction rows, split by year."""
         folder = self.feature_folder / f"target_{target_no}"
         return StoredTable(folder, FEATURE_SCHEMA, FEATURE_KEY, "yr")
 
@@ -102,6 +109,17 @@ class Store:
         """The `feature_rows` as a model takes them: an undefined signal counts as 0, its mean."""
         return self.feature_rows().fillna(0.0, list(FEATURES))
 
+    @property
+    def settings(self) -> StoredTable:
+        """The classifier's settings that tuning has chosen for each target."""
+        return StoredTable(self.feature_folder / "settings", SETTINGS_SCHEMA, ["target_no"])
+
+    @property
+    def explanations(self) -> StoredTable:
+        """What each feature adds to each open candidate's score."""
+        folder = self.feature_folder / "explanations"
+        return StoredTable(folder, EXPLANATION_SCHEMA, EXPLANATION_KEY, "target_no")
+
     @property
     def forecast(self) -> ForecastFile:
         """The published forecast."""

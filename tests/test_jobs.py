@@ -27,7 +27,7 @@ def test_a_refresh_goes_on_from_the_stage_that_failed(spark, rough, rough_dir, s
         refresh.refresh(store, rough, "first")
     assert rows_of(store.forecast.read()) == rows_of(rough.forecasts)
 
-    for finished in ("adopt_flows", "load_flows", "build_features"):
+    for finished in ("adopt_flows", "load_flows", "advance_features"):
         monkeypatch.setattr(refresh, finished, stop)
     monkeypatch.setattr(publish, "publish_networks", stop)
     scores = refresh.refresh(store, rough, "first")
@@ -81,7 +81,7 @@ def test_release_options_and_the_discovery_rule_reach_the_jobs(spark, store, tmp
     scores = run("forecast", "--drop-threshold", "1", "0.3")
     assert 0 < store.forecast.read().where("target_no = 1").count() < 300
     assert scores.where("published != (proba_pred > if(target_no = 1, 0.3, 0.005))").isEmpty()
-    # Three trees cannot move a probability this far by themselves; calibration would.
+    # Twelve trees cannot move a probability this far by themselves; calibration would.
     assert scores.where("proba_pred < 0.06").isEmpty()
     for job, options in {"backtest": [], "roc": ["--folder", f"{tmp_path}/curve"]}.items():
         assert set(rows_of(run(job, "--test-yr", "2003", *options), "test_yr")) == {(2003,)}
@@ -89,6 +89,43 @@ def test_release_options_and_the_discovery_rule_reach_the_jobs(spark, store, tmp
     assert rows_of(tried, "test_yr", "calibrated", "drop_threshold") == [(2004, False, 0.4)] * 2
 
 
+def test_tuned_settings_reach_the_forecast_and_its_explanations(spark, store, tmp_path):
+    def run(job: str, *options: str):
+        output = f"{tmp_path}/{job}{len(options)}"
+        cli.main([job, "--store", store.folder.path, *options, "--output", output], spark)
+        return spark.read.parquet(output)
+
+    store.features(1).append(training_rows(spark).where("target_no = 1"))
+    with pytest.raises(SystemExit, match="needs the settings"):
+        run("forecast", "--tuned")
+    tried = run("tune", "--depth", "1", "--trees", "1", "2", "--validation-years", "1")
+    assert rows_of(tried, "trees", "validation_rows") == [(1, 300), (2, 300)]
+    assert rows_of(store.settings.read()) == rows_of(tried.where("chosen"), *tried.columns[:8])
+
+    scores = rows_of(run("forecast", "--tuned"), "cmd", "proba_pred")
+    # Six stumps cannot tell more rows apart.
+    assert 1 < len({score for _, score in scores}) <= 16
+    explained = rows_of(run("explain", "--tuned").where("feature = 'rca'"), "cmd", "proba_pred")
+    assert explained == [pytest.approx(row) for row in scores]
+    assert len(store.forecast.log.history()) == 1
+    assert set(rows_of(run("drift"), "yr")) == {(2003,), (2004,), (2005,)}
+
+
+def test_versions_are_listed_read_undone_and_restored(spark, store, capsys):
+    def shown(*arguments: str) -> str:
+        cli.main([*arguments, "--store", store.folder.path], spark)
+        return capsys.readouterr().out
+
+    for name, value in {"good": 1111, "bad": 2222}.items():
+        store.flows.append(table(spark, "trade_flows", [(1, value, 3, 2014, 5)]), name)
+    shown("undo", "bad")
+    assert "undo bad" in shown("versions")
+    assert "2222" not in shown("flows") and "2222" in shown("flows", "--version", "1")
+    shown("restore", "1")
+    shown("totals")
+    assert rows_of(store.totals.read().where("grain = 'exports_by_product'"), "flows") == [(2,)]
+
+
 def test_list_names_every_query(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

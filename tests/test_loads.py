@@ -8,6 +8,7 @@ import pytest
 
 from portolan.catalog import QUERIES
 from portolan.plans import export, load
+from portolan.sources.versions import StaleVersion, VersionLog
 from portolan.warehouse import constraints, mirror
 from portolan.warehouse.countries import country_dimension, country_documents
 from portolan.warehouse.products import product_dimension
@@ -111,6 +112,34 @@ def test_a_load_quarantines_unknown_codes_and_repeats_nothing(spark, store, dime
     assert quarantined == [(7, "unknown_origin"), (8, "unknown_product")]
 
 
+def test_a_load_from_an_outdated_version_changes_no_table(spark, store, dimensions):
+    for yr in (2013, 2014):
+        store.flows.append(table(spark, "trade_flows", [(1, 2, 10101, yr, 5)]))
+    reports = table(spark, "trade_reports", [report(1, "imports", 77, 1, 7)])
+    with pytest.raises(StaleVersion):
+        load.load_flows(store, reports, *dimensions, from_version=0)
+    assert store.folder.names() == ["flows"] and store.flows.version.number == 1
+
+
+def test_loads_by_period_go_on_after_a_stop_and_are_made_once(spark, rough_dir, store, monkeypatch):
+    def stop_at_the_third(log, draft, *more, **options):
+        if draft.load_id.endswith("2006-2010"):
+            raise OSError("stopped")
+        commit(log, draft, *more, **options)
+
+    commit, job = VersionLog.commit, QUERIES["versioned_flow_loads"]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(VersionLog, "commit", stop_at_the_third)
+        job(spark, rough_dir, store=store)
+    before = store.flows.log.history()
+    assert len(before) == 3
+    for _ in range(2):
+        assert_same(job(spark, rough_dir, store=store), defined("versioned_flow_loads", rough_dir))
+    history = store.flows.log.history()
+    assert history[:3] == before and [one.action for one in history] == ["append"] * 5 + ["undo"]
+    assert history[5].load_id == "undo reports 2001-2005"
+
+
 def test_a_bad_line_costs_nothing_but_itself(folder, store):
     def line(destination: int, value: object) -> str:
         return trade_line(**report(0, "imports", 1, destination, value))
@@ -135,7 +164,7 @@ def test_a_bad_line_costs_nothing_but_itself(folder, store):
 def test_revisions_replace_values_and_leave_other_years_alone(spark, store):
     before = [(1, 2, 10101, 2013, 4), (1, 2, 10101, 2014, 5), (1, 3, 10101, 2014, 6)]
     store.flows.append(table(spark, "trade_flows", before))
-    untouched = sorted(Path(store.flows.folder.path, "yr=2013").iterdir())
+    untouched = store.flows.version.parts_of([2013])
     rows = [
         report(1, "imports", 1, 2, 50),
         report(2, "imports", 1, 3, 0),
@@ -147,7 +176,7 @@ def test_revisions_replace_values_and_leave_other_years_alone(spark, store):
     assert rows_of(changes, "yr", "old_value", "trade_value") == [(2014, 5, 50), (2015, None, 7)]
     assert rows_of(load.merge_revisions(store, reports).changes) == []
     assert rows_of(store.flows.read(), "trade_value") == [(4,), (6,), (7,), (50,)]
-    assert sorted(Path(store.flows.folder.path, "yr=2013").iterdir()) == untouched
+    assert store.flows.version.parts_of([2013]) == untouched
 
 
 def test_an_export_keeps_its_files_short_and_replaces_the_last(rough, rough_dir, folder):
@@ -158,8 +187,11 @@ def test_an_export_keeps_its_files_short_and_replaces_the_last(rough, rough_dir,
     for part in Path(folder.path, "flows").glob("part-*"):
         header, *rows = part.read_text().splitlines()
         assert header.startswith("origin\torigin_iso\t") and len(rows) <= 100
-    one_year = mirror.LoadScope(first_yr=2014, last_yr=2014)
-    assert set(rows_of(export.export_flows(folder, rough.reports, one_year), "yr")) == {(2014,)}
+    again = export.export_flows(folder, rough.reports, mirror.LoadScope(6, 2014, 2014))
+    assert set(rows_of(again, "yr")) == {(2014,)}
+    left = {path.name for path in Path(folder.path).rglob("*") if path.is_file()}
+    own = {"_FILES", *(Path(path).name for path in again.inputFiles())}
+    assert left == own | {f".{name}.crc" for name in own}
 
 
 def test_a_sample_is_even_repeatable_and_from_the_first_files(spark, folder):
