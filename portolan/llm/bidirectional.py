@@ -81,13 +81,6 @@ class BidirectionalIndex:
         extended = Intervals(np.concatenate(symbols[::step]), np.stack(starts[::step]), counts)
         return extended[added != BREAK]
 
-    def overlaps(self, phrases: Intervals) -> Intervals:
-        """The phrases of one more symbol that both begin and end with one of these."""
-        begins_with_one = np.zeros(self.size, bool)
-        begins_with_one[self.extend(phrases, RIGHT).starts[LEFT]] = True
-        ending_with_one = self.extend(phrases, LEFT)
-        return ending_with_one[begins_with_one[ending_with_one.starts[LEFT]]]
-
 
 def _transform(symbols: np.ndarray, context: int) -> np.ndarray:
     """The symbol before each rotation, with the rotations sorted by their first ``context``.
@@ -95,11 +88,12 @@ def _transform(symbols: np.ndarray, context: int) -> np.ndarray:
     Sorting no further than phrases reach makes the cost independent of how long repeats are.
     """
     width, keys = int(symbols.max()).bit_length(), np.zeros(len(symbols), np.int64)
-    for offset in range(context):
+    # The symbol before goes into the key's lowest bits, so that sorting the keys carries it along.
+    for offset in [*range(context), -1]:
         if int(keys.max()).bit_length() + width > 63:
             keys = np.unique(keys, return_inverse=True)[1]
         keys = keys << width | np.roll(symbols, -offset)
-    return symbols[np.argsort(keys) - 1]
+    return (np.sort(keys) & (1 << width) - 1).astype(symbols.dtype)
 
 
 def _wavelet_bits(column: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import cycle
 from typing import Self
 
 import numpy as np
@@ -19,15 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.arrays import hash_slices, scramble
-from portolan.llm.bidirectional import BREAK, LEFT, BidirectionalIndex, Intervals
+from portolan.llm.arrays import hash_slices, run_bounds, scramble
+from portolan.llm.bidirectional import BREAK, LEFT, RIGHT, BidirectionalIndex, Intervals
 from portolan.llm.corpus import store
+from portolan.llm.sieve import MAX_SIEVE_WORDS, Sieve
 from portolan.llm.texts import Words, text_chunks, word_table
 from portolan.operators.shared import Shared
 
 NO_LANGUAGE = "und"
 SHARD_BYTES = 2 << 20
-MAX_SIEVE_WORDS = 4 << 20
 
 # No phrase runs across one of these characters.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -35,7 +36,6 @@ _ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS))
 _PHRASE_WORDS = word_table(f"[^ \t{_PIECE_ENDS.decode()}]")
 
 _OPEN_SHARDS = 8
-_PHRASES_PER_SIEVE_WORD = 8
 _SHARD_SCHEMA = "lang string, sign bigint, n_words bigint, size bigint, words binary, bits binary"
 
 
@@ -75,25 +75,22 @@ class PhraseIndex:
         found, sieves = [], []
         for length in range(1, self.max_words + 1):
             if found:
-                sieves.append(Shared(self.shards.sparkSession, _Sieve.of(found[-1], sieve_words)))
+                sieve = Sieve.of(found[-1].select("phrase"), _stored_codes, sieve_words)
+                sieves.append(Shared(self.shards.sparkSession, sieve))
             sums = self._list(sieves).groupBy("phrase", "lang").agg(F.expr("sum(count) AS count"))
             frequent = sums.where(F.col("count") >= min_count)
             found.append(store(frequent).withColumn("n_words", F.lit(length)))
         every_length = reduce(DataFrame.union, found)
         return every_length.selectExpr("lang", "string(phrase) AS phrase", "n_words", "count")
 
-    def _list(self, sieves: Sequence[Shared["_Sieve"]]) -> DataFrame:
+    def _list(self, sieves: Sequence[Shared[Sieve]]) -> DataFrame:
         """Each shard's counts of the phrases that are one word longer than the last sieve's."""
 
         def list_phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (row for batch in batches for row in batch.to_pylist()):
                 index = BidirectionalIndex.from_bytes(shard["bits"], shard["size"])
                 words = pc.split_pattern(pa.array([shard["words"]]), b" ").flatten()
-                shorter = index.empty_phrase()
-                for sieve in sieves:
-                    shorter = index.extend(shorter, LEFT)
-                    shorter = shorter[sieve.value.passes(_spell(shorter, words))]
-                phrases = index.overlaps(shorter)
+                phrases = _candidates(index, _hash_words(words), [one.value for one in sieves])
                 lang = pa.repeat(shard["lang"], len(phrases.counts))
                 columns = [lang, _spell(phrases, words), shard["sign"] * phrases.counts]
                 yield pa.record_batch(columns, ["lang", "phrase", "count"])
@@ -101,39 +98,32 @@ class PhraseIndex:
         return self.shards.mapInArrow(list_phrases, "lang string, phrase binary, count bigint")
 
 
-@dataclass(frozen=True)
-class _Sieve:
-    """A Bloom filter for use inside tasks, in which a phrase sets four bits of one word."""
+def _hash_words(words: pa.Array) -> np.ndarray:
+    words = words.cast(pa.large_binary())
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+    return hash_slices(data.to_pybytes(), bounds[:-1], np.diff(bounds))
 
-    words: np.ndarray
 
-    @classmethod
-    def of(cls, phrases: DataFrame, max_words: int) -> Self:
-        size = min(phrases.count() // _PHRASES_PER_SIEVE_WORD + 1, max_words)
-
-        def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slots, bits = cls._places(batch["phrase"], size)
-                yield pa.record_batch({"slot": slots, "bits": bits})
-
-        placed = phrases.select("phrase").mapInArrow(place, "slot int, bits bigint")
-        filled = placed.groupBy("slot").agg(F.expr("bit_or(bits) AS bits")).toArrow()
-        words = np.zeros(size, np.int64)
-        words[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words)
-
-    def passes(self, phrases: pa.BinaryArray) -> np.ndarray:
-        slots, bits = self._places(phrases, len(self.words))
-        return self.words[slots] & bits == bits
-
-    @staticmethod
-    def _places(phrases: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-        phrases = phrases.cast(pa.large_binary())
-        _, offsets, data = phrases.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(phrases) + 1, 8 * phrases.offset)
-        codes = scramble(hash_slices(data.to_pybytes(), bounds[:-1], np.diff(bounds)))
-        bits = reduce(np.bitwise_or, (1 << (codes >> shift & 63) for shift in (0, 6, 12, 18)))
-        return ((codes >> 32) * size >> 32).astype(np.int32), bits.view(np.int64)
+def _phrase_codes(hashes: np.ndarray) -> np.ndarray:
+    """One number for each phrase, from its words' hashes by place and phrase."""
+    return reduce(lambda code, word: scramble(code) + word, hashes)
+
+
+def _stored_codes(rows: pa.RecordBatch) -> np.ndarray:
+    words = pc.split_pattern(rows["phrase"], b" ").flatten()
+    return _phrase_codes(_hash_words(words).reshape(len(rows), -1).T)
+
+
+def _candidates(index: BidirectionalIndex, hashes: np.ndarray, sieves: list[Sieve]) -> Intervals:
+    """The phrases whose shorter parts all pass their sieves, grown from the middle outwards."""
+    phrases = index.extend(index.empty_phrase(), LEFT)
+    for sieve, side in zip(sieves, cycle([RIGHT, LEFT])):
+        phrases = phrases[sieve.passes(_phrase_codes(hashes[phrases.symbols]))]
+        phrases = index.extend(phrases, side)
+        new_end = phrases.symbols[:-1] if side == LEFT else phrases.symbols[1:]
+        phrases = phrases[sieve.passes(_phrase_codes(hashes[new_end]))]
+    return phrases
 
 
 def _by_language(
@@ -165,14 +155,16 @@ def _index_texts(texts: list[bytes], max_words: int, max_symbols: int) -> Iterat
     for cut in range(max_symbols, len(symbols), max_symbols):
         parts += [(1, cut, cut + max_symbols + overlap), (-1, cut, cut + overlap)]
     for sign, start, stop in parts:
-        used, own = np.unique(np.append(symbols[start:stop], BREAK), return_inverse=True)
-        words = pa.ListArray.from_arrays([0, len(used)], vocabulary.take(used))
+        part = np.append(symbols[start:stop], BREAK)
+        used = np.bincount(part, minlength=len(vocabulary)) > 0
+        own = (np.cumsum(used, dtype=np.int32) - 1)[part]
+        words = pa.ListArray.from_arrays([0, used.sum()], vocabulary.filter(used))
         yield {
             "sign": sign,
             "n_words": np.count_nonzero(own != BREAK),
             "size": len(own),
             "words": pc.binary_join(words, b" ")[0].as_py(),
-            "bits": BidirectionalIndex.build(own.astype(np.int32), max_words).bits.tobytes(),
+            "bits": BidirectionalIndex.build(own, max_words).bits.tobytes(),
         }
 
 
@@ -181,7 +173,8 @@ def _number_words(texts: list[bytes]) -> tuple[np.ndarray, pa.BinaryArray]:
     words = Words.split(texts, _PHRASE_WORDS)
     codes, vocabulary = words.encode()
     marks = np.flatnonzero(_ENDS_PIECE[np.frombuffer(b"\n".join([b"", *texts]), np.uint8)])
-    symbols = np.insert(codes + 1, np.unique(np.searchsorted(words.starts, marks)), BREAK)
+    next_words = np.searchsorted(words.starts, marks)
+    symbols = np.insert(codes + 1, next_words[run_bounds(next_words)[:-1]], BREAK)
     return symbols, pa.concat_arrays([pa.array([b""]), vocabulary.cast(pa.binary())])
 
 

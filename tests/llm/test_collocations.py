@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from portolan.llm import queries
 from portolan.llm.bidirectional import BREAK, LEFT, RIGHT, BidirectionalIndex
 from portolan.llm.collocations import mine_collocations, score_phrases
-from portolan.llm.phrases import PhraseIndex
+from portolan.llm.phrases import PhraseIndex, _candidates
 from tests.helpers import assert_same, rows_of, table
 from tests.llm.helpers import ODD_TEXTS, defined_on_documents, with_clashes
 
@@ -84,8 +85,8 @@ def test_phrases_grow_to_either_side_in_any_order(symbols, sides):
 
 def test_only_phrases_with_two_known_ends_are_listed():
     index = BidirectionalIndex.build(np.array([1, 2, 3, 1, 2, 1, BREAK, 2, 2, BREAK]), 2)
-    singles = index.extend(index.empty_phrase(), RIGHT)
-    pairs = index.overlaps(singles[singles.symbols[0] != 3])
+    all_but_three = SimpleNamespace(passes=lambda codes: codes != 3)
+    pairs = _candidates(index, np.arange(4, dtype=np.uint64), [all_but_three])
     assert sorted(zip(*pairs.symbols, pairs.counts)) == [(1, 2, 2), (2, 1, 1), (2, 2, 1)]
 
 
