@@ -12,9 +12,21 @@ from portolan.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+
+class _Ledger:
+    """The folder of each scratch table, and the tables that the current step has made."""
+
+    def __init__(self):
+        self.folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+        self.step: ContextVar[list[DataFrame]] = ContextVar("step")
+
+    def __reduce__(self) -> tuple:
+        # Code that refers to this module travels with tasks, which have no use for the entries.
+        return _Ledger, ()
+
+
 _own_folders: dict[tuple[str, str], str] = {}
-_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
-_step_tables: ContextVar[list[DataFrame]] = ContextVar("step_tables")
+_ledger = _Ledger()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,27 +65,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder.path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    _tables[table] = folder
-    _step_tables.get([]).append(table)
+    _ledger.folders[table] = folder
+    _ledger.step.get([]).append(table)
     return table
 
 
 def release(*tables: DataFrame) -> None:
     """Delete results of `materialize` that nothing will read again; other tables are left alone."""
     for table in tables:
-        if folder := _tables.pop(table, None):
+        if folder := _ledger.folders.pop(table, None):
             folder.remove()
 
 
 def run_step(step: Callable[[], DataFrame]) -> DataFrame:
     """The materialized result of a step, after releasing the tables that it made on its way."""
     made: list[DataFrame] = []
-    outer = _step_tables.set(made)
+    outer = _ledger.step.set(made)
     try:
         result = step()
-        result = result if result in _tables else materialize(result)
+        result = result if result in _ledger.folders else materialize(result)
     finally:
-        _step_tables.reset(outer)
+        _ledger.step.reset(outer)
     release(*(table for table in made if table is not result))
-    _step_tables.get([]).extend(table for table in made if table is result)
+    _ledger.step.get([]).extend(table for table in made if table is result)
     return result
