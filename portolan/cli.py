@@ -79,7 +79,7 @@ OPTIONS = {
     "--size": {"type": int, "default": export.SAMPLE_ROWS},
     "--seed": {"type": int, "default": 0},
     "--target": {"type": int, "choices": TARGETS, "action": "append", "help": "default: both"},
-    "--years-per-pass": {"type": int, "help": "fewer need less memory"},
+    "--years-per-pass": {"type": int, "help": "fewer lose less work in a stop"},
     "--quiet-years": {"type": int, "default": DiscoveryRule.quiet_years, "help": "years without"},
     "--lasting-years": {"type": int, "default": DiscoveryRule.lasting_years, "help": "years with"},
     "--cutoff-yr": {"type": int, "help": "default: the year before the last"},

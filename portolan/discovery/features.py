@@ -8,7 +8,7 @@ without a label: those to be predicted. Under a rule with another number of last
 period has that many years from y - 1 on, and the row is again stored under the year after it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -74,8 +74,14 @@ class FeatureSet:
 
     def rows(self, neighbourhood: Neighbourhood, stored_years: Sequence[int]) -> DataFrame:
         """The rows of some stored years, given a neighbourhood that covers their `periods_for`."""
-        wanted = F.col("end_yr").isin(periods_for(stored_years).end_years)
-        cases = self._cases(neighbourhood.profiles.where(wanted))
+        return self.fit(neighbourhood, stored_years)(stored_years)
+
+    def fit(
+        self, neighbourhood: Neighbourhood, stored_years: Sequence[int]
+    ) -> Callable[[Sequence[int]], DataFrame]:
+        """Fit the discriminants of many years in one job; the result gives the `rows` of any."""
+        common = neighbourhood.common().within(periods_for(stored_years).end_years)
+        cases = self._cases(common.profiles)
         is_labelled = f"end_yr + 1 < {self.stored_years.stop - 1}"
         fit_cases = cases
         if self.fit_on_own_year:
@@ -91,22 +97,27 @@ class FeatureSet:
         )
         fitted, origin_rates = run_together(
             cases.sparkSession,
-            partial(Discriminants.fit, fit_cases, neighbourhood.common().lineups),
+            partial(Discriminants.fit, fit_cases, common),
             partial(broadcast_if_small, origin_rates),
         )
-        still_open = cases.selectExpr(
-            *neighbourhood.profiles.columns,
-            "negatives AS origins",
-            "next_positives",
-            "try_divide(size(positives), size(positives) + size(negatives)) AS cmd_average",
-        )
         label = f"CASE WHEN {is_labelled} THEN int(array_contains(next_positives, origin)) END"
-        return (
-            fitted.project(still_open)
-            .selectExpr("*", "end_yr + 1 AS yr", f"{label} AS new_export")
-            .join(origin_rates, ["origin", "yr"])
-            .select(*FEATURE_KEY, "new_export", *FEATURES)
-        )
+
+        def rows_of(years: Sequence[int]) -> DataFrame:
+            around = common.within(periods_for(years).end_years)
+            still_open = self._cases(around.profiles).selectExpr(
+                *around.profiles.columns,
+                "negatives AS origins",
+                "next_positives",
+                "try_divide(size(positives), size(positives) + size(negatives)) AS cmd_average",
+            )
+            return (
+                fitted.project(still_open, around)
+                .selectExpr("*", "end_yr + 1 AS yr", f"{label} AS new_export")
+                .join(origin_rates, ["origin", "yr"])
+                .select(*FEATURE_KEY, "new_export", *FEATURES)
+            )
+
+        return rows_of
 
     def past_projections(self, neighbourhood: Neighbourhood) -> DataFrame:
         """Per period and measure, the ``projection`` of each label that the fit rests on."""
@@ -115,8 +126,8 @@ class FeatureSet:
             *neighbourhood.profiles.columns, "concat(negatives, positives) AS origins", "positives"
         )
         return (
-            Discriminants.fit(cases, neighbourhood.lineups)
-            .project(labelled)
+            Discriminants.fit(cases, neighbourhood)
+            .project(labelled, neighbourhood)
             .selectExpr("*", "int(array_contains(positives, origin)) AS new_export")
             .unpivot(["end_yr", "origin", "cmd", "new_export"], MEASURES, "measure", "projection")
             .join(neighbourhood.listed_origins(), ["end_yr", "measure", "origin"], "left_semi")
@@ -132,7 +143,6 @@ class FeatureSet:
 
         return (
             profiles.join(self.labels.by_product(), "cmd", "left")
-            .sortWithinPartitions("end_yr")
             .selectExpr("*", f"end_yr - {self.lasting_years - 1} AS past_yr")
             .selectExpr(
                 *profiles.columns,

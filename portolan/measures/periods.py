@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.sizing import AXIS_VALUES, axis_values, collect_small, task_count
+from portolan.operators.sizing import axis_values, task_count
 from portolan.operators.together import run_together
 from portolan.sources.scratch import materialize
 
@@ -185,15 +185,13 @@ class YearlyTotals:
     """The positive flows summed per year, for jobs that would scan them many times.
 
     ``exports`` are by origin and product, with their number of ``large_flows``; ``imports`` are by
-    destination and product or finer, and ``bilateral`` by origin and destination. ``traders`` is
-    the number of countries that they name.
+    destination and product or finer, and ``bilateral`` by origin and destination.
     """
 
     exports: DataFrame
     imports: DataFrame
     bilateral: DataFrame
     years: Years
-    traders: int
 
     @classmethod
     def of(cls, flows: DataFrame) -> Self:
@@ -205,9 +203,7 @@ class YearlyTotals:
             lambda: materialize(flows.groupBy("cmd", "origin", "yr").agg(large, total)),
             lambda: materialize(flows.groupBy("origin", "destination", "yr").agg(total)),
         )
-        named = bilateral.selectExpr("yr", "explode(array(origin, destination))").distinct()
-        years, countries = (one.unique() for one in collect_small(named, 10 * AXIS_VALUES).columns)
-        return cls(exports, flows, bilateral, Years(sorted(years.to_pylist())), len(countries))
+        return cls(exports, flows, bilateral, Years.of(bilateral))
 
     def within(self, periods: Periods) -> PeriodTrade:
         """The trade of some periods."""

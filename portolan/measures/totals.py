@@ -48,6 +48,4 @@ def by_grain(totals: DataFrame, years: Years) -> YearlyTotals:
         names = dict(zip(("country", "item"), GRAINS[grain]))
         return totals.where(F.col("grain") == grain).drop("grain").withColumnsRenamed(names)
 
-    exports, imports, bilateral = map(named, GRAINS)
-    traders = bilateral.selectExpr("explode(array(origin, destination))").distinct().count()
-    return YearlyTotals(exports, imports, bilateral, years, traders)
+    return YearlyTotals(*map(named, GRAINS), years)

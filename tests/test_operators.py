@@ -1,11 +1,13 @@
 """The general operators against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from portolan.operators import graph, keys, matrices, ordering, sizing
 from portolan.operators.binning import with_bin
 from portolan.operators.bloom import KeyFilter
+from portolan.operators.cogroup import cogroup_blocks
 from portolan.operators.components import connected_components
 from portolan.operators.nearest import nearest_by_cosine
 from portolan.operators.runs import bitmaps, runs
@@ -190,3 +192,19 @@ def test_runs_are_joined_across_words_and_end_at_every_gap(spark):
     }
     found = rows_of(runs(words, ["name"]))
     assert set(found) == expected and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("values", [[7, 9], [7, 8, 9, 10, 11]])
+def test_each_block_of_rows_meets_the_whole_side_table_of_its_key(spark, setting, capsys, values):
+    def add_total(total, batch):
+        yield batch.append_column("total", pa.repeat(total, len(batch)))
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    rows = table(spark, "k int, n int", [(7 if n else 9, n) for n in range(60)])
+    side = table(spark, "k int, v int", [(k, v) for k in (7, 8) for v in range(k * 2)])
+    steps = lambda held: sum(held["v"].to_pylist()), add_total, "k int, n int, total bigint"
+    found = cogroup_blocks(rows, side, ("k", values), "n", *steps)
+    assert rows_of(found) == [(7, n, 91) for n in range(1, 60)]
+    assert found.selectExpr("spark_partition_id()").distinct().count() == -(-4 // len(values))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
