@@ -1,40 +1,29 @@
 """Finding toxic passages as maximum-scoring segments of a text's token log-odds.
 
-A token's log-odds come from labelled documents under a chain of Dirichlet priors: each prefix of a
-word is shrunk towards the next shorter one, so rare and unseen forms take after their stem. A
-linear scan (Ruzzo and Tompa, 1999) finds all maximal segments. In clean text the best of them
-follows a Gumbel law whose location grows with the length (Karlin and Altschul, 1990); that law says
-which segments are significant. Their summed surprise and the length, since a long text without any
-is the safer one, are calibrated into a probability.
+The log-odds come from a `Lexicon`. A linear scan (Ruzzo and Tompa, 1999) finds all maximal
+segments. In clean text the best of them follows a Gumbel law whose location grows with the length
+(Karlin and Altschul, 1990); that law says which segments are significant. Their summed surprise and
+the length, since a long text without any is the safer one, are calibrated into a probability.
 """
 
-from collections.abc import Iterable, Iterator
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm import arrays
-from portolan.llm.corpus import store
-from portolan.llm.supervision import Logistic, labelled_sample, sigmoid
-from portolan.llm.texts import ALPHANUMERIC_WORDS, Words, annotate, map_texts
-from portolan.llm.unit_scores import count_units, most_frequent
-from portolan.operators.batches import as_lists, flat_values, row_of_elements
-from portolan.operators.shared import Shared
+from portolan.llm.corpus import KEY, document_key, store, with_results
+from portolan.llm.lexicon import FLOOR, HEAD_UNITS, Lexicon
+from portolan.llm.supervision import Logistic, labelled_sample
+from portolan.operators.batches import row_of_elements
 
 MAX_LABELLED_ROWS = 100_000
-MAX_LEXICON_ROWS = 1_000_000
-PREFIX_BYTES = (4, 6, 8)
 
-# The weight of a prefix's prior, in documents.
-_PRIOR_DOCUMENTS = 6.0
-# Log-odds up to this are taken for noise. Every other token costs a passage a little.
-_NOISE, _GAP_COST = 2.0, 0.05
 _PENALTY = 0.1
 
 
@@ -46,29 +35,6 @@ class _Segment(NamedTuple):
     lower: int
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """In how many toxic and how many of all labelled documents each word and prefix occurs."""
-
-    units: pd.Index
-    toxic: np.ndarray
-    counts: np.ndarray
-    base_rate: float
-
-    def scores(self, words: Words, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Each token's score. Labelled texts are scored as if they had not been counted."""
-        counted = own_labels is not None
-        own = np.repeat(own_labels, words.counts) if counted else 0
-        rate = np.full(len(words.starts), self.base_rate)
-        for present, units in _prefixes(words):
-            at = self.units.get_indexer(units)
-            toxic = np.maximum(self.toxic[at] - (own[present] if counted else 0), 0)
-            count = np.maximum(self.counts[at] - counted, 0)
-            rate[present] = (toxic + _PRIOR_DOCUMENTS * rate[present]) / (count + _PRIOR_DOCUMENTS)
-        log_odds = np.log(rate / (1 - rate) * (1 - self.base_rate) / self.base_rate)
-        return np.maximum(log_odds - _NOISE, -_GAP_COST)
-
-
 @dataclass(frozen=True)
 class Gumbel:
     """A clean text of n tokens has ``rate * n * exp(-decay * s)`` segments above s on average."""
@@ -77,18 +43,24 @@ class Gumbel:
     rate: float
 
     @classmethod
-    def fit(cls, segments: int, total_score: float, tokens: int) -> "Gumbel":
-        """Estimate the law from all segments of clean texts, and one of score 1 as a prior."""
+    def fit(cls, clean: DataFrame) -> "Gumbel":
+        """Estimate the law from clean texts `with_segments`, and one of score 1 as a prior."""
+        sums = F.sum(F.size("segments")), F.sum(_total(F.col("segments.score"))), F.sum("n_tokens")
+        segments, total_score, tokens = (value or 0 for value in clean.agg(*sums).first())
         return cls((segments + 1) / (total_score + 1), (segments + 1) / (tokens + 1))
 
-    def surprise(self, scores: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def surprise(self, segment: Column) -> Column:
         """Minus the logarithm of the number of such segments that chance would give."""
-        return self.decay * scores - np.log(self.rate * tokens)
+        return self.decay * segment["score"] - F.log(self.rate * F.col("n_tokens"))
+
+    def evidence(self) -> list[Column]:
+        """On a log scale: the smoothed positive surprise of a text's segments, and its length."""
+
+        def smoothed(surprise: Column) -> Column:
+            return F.greatest(surprise, F.lit(0.0)) + F.log1p(F.exp(-F.abs(surprise)))
 
-    def evidence(self, scores: np.ndarray, text: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Per text, on a log scale: its segments' smoothed positive surprise, and its length."""
-        excess = np.logaddexp(0, self.surprise(scores, tokens[text]))
-        return np.log1p(np.column_stack([np.bincount(text, excess, len(tokens)), tokens]))
+        excess = F.transform(F.transform("segments", self.surprise), smoothed)
+        return [F.log1p(_total(excess)), F.log1p("n_tokens")]
 
 
 @dataclass(frozen=True)
@@ -106,64 +78,60 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         max_labelled_rows: int = MAX_LABELLED_ROWS,
-        max_lexicon_rows: int = MAX_LEXICON_ROWS,
+        head_units: int = HEAD_UNITS,
     ) -> "ToxicityModel":
         """Learn from at most ``max_labelled_rows`` documents whose ``label`` is 1 if toxic, else 0.
 
-        Words beyond the ``max_lexicon_rows`` most frequent are scored by their prefixes. Without
-        labels, every text has the probability one half.
+        All their words count; ``head_units`` only bounds how many are broadcast. A null text is
+        empty. Without labels or documents, every text has the probability one half.
         """
         sample = labelled_sample(docs, labels, max_labelled_rows)
-        shared = Shared(docs.sparkSession, _count_lexicon(sample, max_lexicon_rows))
-
-        def segment(texts: list[bytes], rows: pa.RecordBatch) -> dict:
-            words = Words.split(texts, ALPHANUMERIC_WORDS)
-            scores = shared.value.scores(words, rows["label"].to_numpy())
-            first, _, total = maximal_segments(scores, words.counts)
-            totals = pa.ListArray.from_arrays(np.int32(np.searchsorted(first, words.bounds)), total)
-            return {"label": rows["label"], "tokens": words.counts, "totals": totals}
-
-        found = store(map_texts(sample, segment, "label int, tokens bigint, totals array<double>"))
-        sums = "sum(size(totals))", "sum(reduce(totals, 0D, (a, b) -> a + b))", "sum(tokens)"
-        chance = Gumbel.fit(*(x or 0 for x in found.where("label = 0").selectExpr(*sums).first()))
-
-        def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                totals, tokens = rows["totals"], rows["tokens"].to_numpy()
-                evidence = chance.evidence(flat_values(totals), row_of_elements(totals), tokens)
-                yield pa.record_batch({"label": rows["label"], "evidence": as_lists(evidence)})
-
-        weighed = found.mapInArrow(weigh, "label int, evidence array<double>").toArrow()
-        evidence = flat_values(weighed["evidence"].combine_chunks()).reshape(-1, 2)
-        calibration = Logistic.fit(evidence, weighed["label"].to_numpy(), _PENALTY)
-        return cls(shared.value, chance, calibration)
+        lexicon = Lexicon.count(sample, head_units)
+        found = store(with_segments(lexicon.score_tokens(sample, counted=True)))
+        chance = Gumbel.fit(found.where("label = 0"))
+        known, *evidence = map(np.array, found.select("label", *chance.evidence()).toArrow())
+        return cls(lexicon, chance, Logistic.fit(np.column_stack(evidence), known, _PENALTY))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.05) -> DataFrame:
     """Add the probability ``toxicity`` of each ``text``, and its significant ``passages``.
 
     A passage has its ``start`` and ``stop`` in UTF-8 bytes, its ``score``, and as ``e_value`` the
-    number of such passages to be expected in a clean text of that length. Every row is scored by
-    its whole text alone. A null or empty one scores like any text without evidence.
+    number of such passages to be expected in a clean text of that length.
+
+    Every row is scored by its whole text alone, however long, so repeated rows score alike and ids
+    may be null. A null or empty text scores like any without evidence. The two columns replace
+    those of their names, and an empty table stays empty.
     """
-    shared = Shared(docs.sparkSession, model)
-
-    def score(texts: list[bytes], _: pa.RecordBatch) -> dict:
-        fitted, words = shared.value, Words.split(texts, ALPHANUMERIC_WORDS)
-        first, last, total = maximal_segments(fitted.lexicon.scores(words), words.counts)
-        text = np.searchsorted(words.bounds, first, side="right") - 1
-        surprise = fitted.chance.surprise(total, words.counts[text])
-        evidence = fitted.chance.evidence(total, text, words.counts)
-        shown = surprise >= -np.log(max_e_value)
-        starts, stops = words.starts[first[shown]], words.stops[last[shown]]
-        details = {"score": total[shown], "e_value": np.exp(-surprise[shown])}
-        return {
-            "toxicity": sigmoid(fitted.calibration.log_odds(evidence)),
-            "passages": arrays.span_lists(starts, stops, words.offsets, **details),
-        }
-
-    passage = "struct<start: int, stop: int, score: double, e_value: double>"
-    return annotate(docs, score, f"toxicity double, passages array<{passage}>")
+    chance, calibration = model.chance, model.calibration
+
+    def with_e_value(segment: Column) -> Column:
+        return segment.withField("e_value", F.exp(-chance.surprise(segment)))
+
+    scored = model.lexicon.score_tokens(docs.select(*document_key(), "text"))
+    terms = (one * weight for one, weight in zip(chance.evidence(), calibration.weights.tolist()))
+    toxicity = 1 / (1 + F.exp(-sum(terms, calibration.intercept)))
+    shown = F.filter("segments", lambda one: chance.surprise(one) >= -math.log(max_e_value))
+    added = {"toxicity": toxicity, "passages": F.transform(shown, with_e_value)}
+    results = with_segments(scored).withColumns(added).select(*KEY, *added)
+    return with_results(docs, store(results.distinct()))
+
+
+def with_segments(scored: DataFrame) -> DataFrame:
+    """Replace the ``tokens`` of `Lexicon.score_tokens` with all the text's maximal ``segments``."""
+
+    @F.arrow_udf("array<struct<start: int, stop: int, score: double>>")
+    def scan(tokens: pa.Array) -> pa.Array:
+        place, start, stop, score = map(np.array, tokens.flatten().flatten())
+        counts = np.bincount(row_of_elements(tokens), minlength=len(tokens))
+        # All the tokens that were left out before one make a single step down.
+        gaps = FLOOR * np.maximum(np.diff(place, prepend=0) - 1, 0)
+        first, last, total = maximal_segments(np.column_stack([gaps, score]).ravel(), 2 * counts)
+        found = {"start": start[first // 2], "stop": stop[last // 2], "score": total}
+        bounds = np.searchsorted(first // 2, arrays.bounds_of(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.record_batch(found).to_struct_array())
+
+    return scored.withColumn("segments", scan("tokens")).drop("tokens")
 
 
 def maximal_segments(scores: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -189,36 +157,5 @@ def maximal_segments(scores: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
     return first, last, sums[last + 1] - sums[first]
 
 
-def _prefixes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From short to whole: the words that are longer than the last prefix, and their next one.
-
-    The space after a word counts as its last byte, which tells a word from a prefix.
-    """
-    sizes = words.stops - words.starts + 1
-    for shorter, longer in pairwise((0, *PREFIX_BYTES, len(words.data))):
-        present = np.flatnonzero(sizes > shorter)
-        cut = np.minimum(sizes[present], longer)
-        yield present, arrays.hash_slices(words.data, words.starts[present], cut).view(np.int64)
-
-
-def _distinct_prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.split(texts, ALPHANUMERIC_WORDS)
-    present, units = map(np.concatenate, zip(*_prefixes(words)))
-    text = arrays.owners(words.counts)[present]
-    by_text = np.argsort(text, kind="stable")
-    return arrays.distinct_each(units[by_text], np.bincount(text, minlength=len(texts)))
-
-
-def _count_lexicon(sample: DataFrame, max_rows: int) -> Lexicon:
-    clean, toxic = (
-        count_units(sample.where(f"label = {label}"), _distinct_prefixes).selectExpr(
-            "*", f"count * {label} AS toxic"
-        )
-        for label in (0, 1)
-    )
-    sums = F.expr("sum(count) AS count"), F.expr("sum(toxic) AS toxic")
-    table = most_frequent(store(clean.union(toxic).groupBy("unit").agg(*sums)), max_rows)
-    # The last entry stands for every unit that the index lacks.
-    counts, hits = (np.append(table[name].to_numpy(), 0) for name in ("count", "toxic"))
-    base_rate = float(hits.sum() + 1) / float(counts.sum() + 2)
-    return Lexicon(pd.Index(table["unit"].to_numpy()), hits, counts, base_rate)
+def _total(values: Column) -> Column:
+    return F.reduce(values, F.lit(0.0), lambda so_far, value: so_far + value)

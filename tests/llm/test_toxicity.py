@@ -1,14 +1,28 @@
 """Maximal segments against their definition, and toxicity on held-out texts."""
 
+import math
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from portolan.llm import queries
+from portolan.llm.supervision import Logistic, sigmoid
 from portolan.llm.toxicity import ToxicityModel, maximal_segments, score_toxicity
 from tests.helpers import pairwise_auc, rows_of, table
-from tests.llm.helpers import DOCS, ODD_TEXTS, documents, prose, stored_rows, with_clashes
+from tests.llm.helpers import (
+    DOCS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    stored_rows,
+    with_clashes,
+    write_table,
+)
 
 LABELS = "doc_id bigint, label int"
 # Words made up for the tests, to stand in for abuse.
@@ -33,6 +47,71 @@ def test_the_scan_finds_all_maximal_segments(texts):
     assert list(zip(*found)) == sum(map(best_segments, texts, np.cumsum(sizes) - sizes), [])
 
 
+def plain_toxicity(taught: list[tuple[str, int]], texts: list[str | None]) -> np.ndarray:
+    """The whole model with dictionaries of prefixes, and segments by their definition."""
+
+    def chains(text: str | None) -> list[list[bytes]]:
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+        return [list(dict.fromkeys((word + b" ")[:n] for n in (4, 6, 8, None))) for word in words]
+
+    def segments(text: str | None, label: int | None = None) -> tuple[list[float], int]:
+        scores = []
+        for chain in chains(text):
+            rate = base
+            for prefix in chain:
+                others = counts[prefix] - (label is not None)
+                rate = (toxic[prefix] - (label or 0) + 6 * rate) / (others + 6)
+            scores.append(max(math.log(rate / (1 - rate) * (1 - base) / base) - 2, -0.05))
+        return [total for *_, total in best_segments(scores, 0)], len(scores)
+
+    def evidence(totals: list[float], size: int) -> list[float]:
+        excess = sum(np.logaddexp(0, decay * total - math.log(density * size)) for total in totals)
+        return [math.log1p(excess), math.log1p(size)]
+
+    counts, toxic = Counter(), Counter()
+    for text, label in taught:
+        for prefix in set().union(*chains(text)):
+            counts[prefix] += 1
+            toxic[prefix] += label
+    base = (toxic.total() + 1) / (counts.total() + 2)
+    clean = [segments(text, 0) for text, label in taught if not label]
+    by_chance = [1, *(total for totals, _ in clean for total in totals)]
+    decay = len(by_chance) / sum(by_chance)
+    density = len(by_chance) / (sum(size for _, size in clean) + 1)
+    known = np.array([evidence(*segments(*case)) for case in taught])
+    calibration = Logistic.fit(known, np.array([label for _, label in taught]), 0.1)
+    return sigmoid(calibration.log_odds(np.array([evidence(*segments(text)) for text in texts])))
+
+
+def test_scores_equal_a_plain_model_however_little_is_broadcast(spark):
+    rare = [f"{prose(no, 6)} {'x' * (no % 3)}grobnik{no % 4} {prose(no + 9, 3)}" for no in range(9)]
+    toxic = [*(f"{prose(no, 9)} {ABUSE}" for no in range(20, 26)), *rare]
+    clean = [*(prose(no, 25) + " vex" * (no % 40 == 0) for no in range(100, 220)), *ODD_TEXTS[1:]]
+    taught = [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+    texts = [*toxic, *clean, None, "xgrobnik1 of the Xgrobniks", f"vex {prose(7, 30)} {ABUSE}"]
+    docs = documents(spark, texts)
+    labels = table(spark, LABELS, enumerate([*(label for _, label in taught), 0]))
+    results = [
+        rows_of(score_toxicity(docs, ToxicityModel.train(docs, labels, head_units=size)))
+        for size in (0, 100, 100_000)
+    ]
+    scores = np.array([[row[2] for row in rows] for rows in results])
+    np.testing.assert_allclose(scores[0], plain_toxicity(taught, texts), atol=1e-5)
+    assert np.ptp(scores, axis=0).max() < 1e-12 and scores[0, -2] > 0.5
+    assert len({str([row[3] for row in rows]) for rows in results}) == 1
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    texts = [(no, f"{prose(no, 20)} {ABUSE * (no % 5 == 0)}") for no in range(60)]
+    folder, results = write_table(tmp_path, "documents", "doc_id text", texts), []
+    for lie in (False, True):
+        flips = [lie and zlib.crc32(b"%d" % no) % 3 == 1 for no in range(60)]
+        labels = [(no, int((no % 5 == 0) != flip)) for no, flip in enumerate(flips)]
+        write_table(tmp_path, "labels", "doc_id toxic", labels)
+        results.append(rows_of(queries.toxicity_scores(spark, folder), "doc_id", "score"))
+    np.testing.assert_allclose(*results, rtol=1e-12)
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     texts = [f"{prose(no, 40)} {ABUSE * (no % 8 == 0)} {prose(no + 999, 9)}" for no in range(400)]
