@@ -5,8 +5,10 @@ function, named by its minimum. Similar sets keep meeting along some path, while
 a few steps. Nodes branch until they are small, and are then compared exhaustively on sketches.
 Sets that may be similar there, directly or through others, form a *crowd*.
 
-Spark branches the nodes that are too large for one task. Once a node's sketches fit into a
-megabyte, the task that receives them grows the rest of its subtree without further shuffles.
+The roots branch on 32 bits of a minimum, which parts unrelated sets at once, and all other nodes on
+its byte in the sketch. Spark shuffles the children of large nodes. Once a node's sketches fit into
+a megabyte, the task that receives them grows the rest of its subtree. Both call `Forest.children`,
+so the trees are the same wherever that line is drawn.
 """
 
 import math
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from portolan.llm.arrays import bounds_of, lowest_reachable, owners, ranges, run_bounds, scramble
 from portolan.llm.corpus import store
 from portolan.llm.texts import cut_batch
-from portolan.operators.batches import row_of_elements
+from portolan.operators.batches import flat_values, row_of_elements
 from portolan.operators.components import connected_components
 from portolan.operators.skew import join_groups
 
@@ -66,14 +68,25 @@ class Forest:
             trees += 1
         return cls(threshold, depth, trees, min_agreement, leaf_sets)
 
-    def branch(self, sets: DataFrame) -> DataFrame:
-        """Move each ``vertex`` from its ``nodes`` to their children, 1 / threshold on average."""
+    def children(self, minima: np.ndarray, member: np.ndarray, node: np.ndarray) -> tuple:
+        """The next steps of some paths, 1 / threshold on average: which path, and to what node.
+
+        A path is a ``member``, by its row in the sets' ``minima``, at a ``node``.
+        """
         whole, extra = divmod(1 / self.threshold, 1)
-        children = f"{int(whole)} + int(pmod(xxhash64(node), 1000000) < {extra * 1e6})"
-        token = f"tokens[int(pmod(xxhash64(node, child), {FUNCTIONS}))]"
-        below = f"transform(sequence(1, {children}), child -> xxhash64(node, child, {token}))"
-        moved = f"explode(flatten(transform(nodes, node -> {below}))) AS node"
-        return sets.selectExpr("vertex", moved)
+        counts = int(whole) + (scramble(node) % 1_000_000 < extra * 1e6)
+        path = owners(counts)
+        child = scramble(node[path] + ranges(1, counts).view(np.uint64))
+        return path, scramble(child + minima[member[path], child % FUNCTIONS])
+
+    def branch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Move each ``vertex`` from its ``nodes`` to their children, going by its ``minima``."""
+        for rows in batches:
+            minima = _as_matrix(rows["minima"])
+            member, node = row_of_elements(rows["nodes"]), flat_values(rows["nodes"])
+            path, node = self.children(minima, member, node.view(np.uint64))
+            moved = {"vertex": rows["vertex"].take(member[path]), "node": node.view(np.int64)}
+            yield pa.record_batch(moved)
 
     def finish(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Grow each ``node`` from its ``level`` to its leaves, and group the ``members`` there.
@@ -85,9 +98,9 @@ class Forest:
             for chunk in cut_batch(batch, sizes, _COMPARED_AT_ONCE):
                 members, row = chunk["members"].flatten(), row_of_elements(chunk["members"])
                 vertices = members.field("vertex").to_numpy()
-                sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8)
+                sketches = _as_matrix(members.field("sketch"))
                 node, level = (chunk[name].to_numpy()[row] for name in ("node", "level"))
-                for member, roots in self._descend(sketches.reshape(-1, FUNCTIONS), node, level):
+                for member, roots in self._descend(sketches, node, level):
                     vertex, size = vertices[member], np.bincount(roots)[roots]
                     found = {"vertex": vertex, "root": vertex[roots], "size": size}
                     yield pa.record_batch(found).filter(size > 1)
@@ -96,7 +109,6 @@ class Forest:
         self, sketches: np.ndarray, node: np.ndarray, level: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level, the members whose path ends, and which of them is each one's root."""
-        whole, extra = divmod(1 / self.threshold, 1)
         member, node = np.arange(len(node)), node.view(np.uint64)
         while len(member):
             sizes = np.diff(run_bounds(node))
@@ -106,11 +118,9 @@ class Forest:
             crowded = ~leaf & (level == self.depth)
             yield member[crowded], np.arange(crowded.sum()) - earlier[crowded]
 
-            children = int(whole) + (scramble(node) % 1_000_000 < extra * 1e6)
-            children[leaf | crowded] = 0
-            member, node, level = (values.repeat(children) for values in (member, node, level + 1))
-            child = scramble(node + ranges(1, children).view(np.uint64))
-            node = scramble(child + sketches[member, child % FUNCTIONS])
+            member, node, level = (values[~leaf & ~crowded] for values in (member, node, level))
+            path, node = self.children(sketches, member, node)
+            member, level = member[path], level[path] + 1
             order = np.lexsort((member, node))
             member, node, level = member[order], node[order], level[order]
 
@@ -121,7 +131,7 @@ def minhashes(members: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     values, starts = members.astype(np.uint32), bounds_of(sizes)[:-1][sizes > 0]
     tokens = np.zeros((len(sizes), FUNCTIONS), np.uint32)
     tokens[sizes > 0] = np.transpose([np.minimum.reduceat(values * f, starts) for f in factors])
-    return tokens.view(np.int32), (tokens * factors >> 24).astype(np.uint8)
+    return tokens, (tokens * factors >> 24).astype(np.uint8)
 
 
 def find_crowds(
@@ -134,13 +144,15 @@ def find_crowds(
     """Each ``vertex`` that may have a similar set, with its ``crowd`` and its ``centrality`` there.
 
     ``sets`` is a stored table of a unique ``vertex`` and the ``tokens`` and ``sketch`` of
-    `minhashes`. A pair at the threshold shares a crowd with at least the probability ``recall``.
+    `minhashes`, as bytes. A pair at the threshold shares a crowd with at least the probability
+    ``recall``. Nodes of up to ``task_sets`` are finished in one task, which changes no result.
     """
     forest = Forest.plan(sets.count(), threshold, recall, leaf_sets)
-    active = sets.selectExpr("vertex", "tokens", f"sequence(1L, {forest.trees}) AS nodes")
-    subtrees = []
+    roots = F.lit(scramble(np.arange(1, forest.trees + 1, dtype=np.uint64)).view(np.int64))
+    active = sets.select("vertex", F.expr("tokens AS minima"), roots.alias("nodes"))
+    subtrees, task_sets = [], max(task_sets, leaf_sets)
     for level in range(1, forest.depth + 1):
-        members = forest.branch(active)
+        members = active.mapInArrow(forest.branch, "vertex bigint, node bigint")
         census = F.expr("count(*) AS size"), F.expr("min(vertex) AS root")
         nodes = store(members.groupBy("node").agg(*census).where("size > 1"))
         placed = store(join_groups(members, nodes, "node", "size", ["vertex"]))
@@ -149,7 +161,7 @@ def find_crowds(
         if level == forest.depth or crowded.isEmpty():
             break
         open_nodes = crowded.groupBy("vertex").agg(F.expr("collect_list(node) AS nodes"))
-        active = store(active.drop("nodes").join(open_nodes, "vertex"))
+        active = store(sets.selectExpr("vertex", "sketch AS minima").join(open_nodes, "vertex"))
 
     sketched = reduce(DataFrame.union, subtrees).join(sets.select("vertex", "sketch"), "vertex")
     # In sorted nodes, a repeated task picks the same roots as its first attempt.
@@ -164,6 +176,12 @@ def find_crowds(
     return crowds.join(central, "vertex")
 
 
+def _as_matrix(minima: pa.Array) -> np.ndarray:
+    """By set and function, the tokens or the sketches that a column of bytes holds."""
+    data = b"".join(minima.to_pylist())
+    return np.frombuffer(data, f"u{len(data) // len(minima) // FUNCTIONS}").reshape(-1, FUNCTIONS)
+
+
 def _compare_leaves(sketches: np.ndarray, earlier: np.ndarray, min_agreement: int) -> np.ndarray:
     """Compare each sketch with the ``earlier`` ones of its leaf; the first that it is linked to."""
     first = owners(earlier)

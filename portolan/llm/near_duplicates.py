@@ -3,12 +3,15 @@
 1. Documents with the same set of shingles become one vertex, so copies cost nothing further.
 2. Chosen-path trees gather the vertices that may be similar into crowds.
 3. A crowd is confirmed in blocks of bounded size, each together with its most central member.
-   Whatever links to that member is settled. The stragglers are compared with every block, so no
-   link within a crowd is lost. Blocks return spanning links only, never all their pairs.
-4. The groups are the connected components of the confirmed links.
-
-The work on a crowd of close copies is linear. That on stragglers grows with their number times the
-size of their crowd.
+   Whatever links to that member is settled. Blocks return spanning links only, never all pairs.
+4. Stragglers that fit into one block are compared with every block of their crowd. Where there are
+   more, as among the pages of one template, a prefix filter takes the crowd apart first and what
+   remains of it is confirmed anew. Either way, no link within a crowd is lost.
+5. The groups are the connected components of the confirmed links.
+
+The work is linear in the size of a crowd, except for stragglers that outlast the prefix filter:
+texts that have next to nothing of their own, yet fall short of the threshold. These cost their
+number times the size of what remains.
 """
 
 from dataclasses import dataclass
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 from portolan.llm import arrays
 from portolan.llm.chosen_path import LEAF_SETS, TASK_SETS, find_crowds, minhashes
 from portolan.llm.corpus import KEY, choose_documents, document_key, store
+from portolan.llm.prefix_filter import narrow_crowds
 from portolan.llm.texts import Words, as_bytes, map_texts
-from portolan.operators.batches import as_lists
 from portolan.operators.components import connected_components
 from portolan.operators.sizing import task_count
 from portolan.operators.skew import join_groups
@@ -33,7 +36,7 @@ BLOCK_SHINGLES = 500_000
 
 _SKETCHES = (
     "id bigint, variant bigint, doc_id bigint, n_shingles bigint, fingerprint binary, "
-    "tokens array<int>, sketch binary"
+    "tokens binary, sketch binary"
 )
 _MATRIX_CELLS = 1 << 22
 
@@ -73,7 +76,7 @@ class Similarity:
         return {name: rows[name] for name in (*KEY, "doc_id")} | {
             "n_shingles": sizes,
             "fingerprint": list(map(bytes, np.column_stack(sums))),
-            "tokens": as_lists(tokens),
+            "tokens": list(map(bytes, tokens)),
             "sketch": list(map(bytes, sketches)),
         }
 
@@ -103,7 +106,8 @@ def find_near_duplicates(
     pair at the threshold is found with at least the probability ``recall``.
 
     A text without words, or null, is linked with nothing. Repeated rows share their result. A null
-    id comes last, so it names a group only if that has no other. Other columns are ignored.
+    id comes last, so it names a group only if that has no other. Texts of any length are compared
+    whole. Other columns are ignored, and an empty table stays empty.
     """
     keyed = docs.select(*document_key(), F.col("doc_id").cast("bigint"), "text")
     sketches = store(map_texts(keyed, similarity.sketch, _SKETCHES))
@@ -151,7 +155,9 @@ def _with_leaders(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return store(join_groups(grouped, leaders, "group", "size", ["fingerprint"]))
 
 
-def _confirm_crowds(texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+def _confirm_crowds(
+    texts: DataFrame, similarity: Similarity, block_sets: int, *, narrowed: bool = False
+) -> DataFrame:
     """Links that span all pairs of a crowd which are similar on their full sets."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -181,6 +187,14 @@ def _confirm_crowds(texts: DataFrame, similarity: Similarity, block_sets: int) -
     if stragglers.isEmpty():
         return within
     unsettled = store(crowds.join(stragglers.groupBy("crowd").agg(blocks.alias("lots")), "crowd"))
+    if not narrowed and not unsettled.where("lots > 1").isEmpty():
+        loose = join_groups(texts, unsettled.where("lots > 1"), "crowd", "size", ["vertex"])
+        rooted = loose.join(within.distinct(), "vertex")
+        loose = store(rooted.select("vertex", "root", "n_shingles", "text"))
+        smaller = narrow_crowds(loose, similarity.shingles, similarity.threshold)
+        remaining = store(loose.drop("root").join(smaller, "vertex"))
+        within = within.union(_confirm_crowds(remaining, similarity, block_sets, narrowed=True))
+        unsettled = unsettled.where("lots = 1")
     asking, asked = (
         join_groups(rows.select(texts.columns), unsettled, "crowd", "size", ["vertex"])
         for rows in (stragglers, texts)
