@@ -14,20 +14,23 @@ Hashes only route the text. What is removed is decided on the bytes themselves.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from portolan.llm import arrays
 from portolan.llm.corpus import KEY, document_key, store, with_results, without_spans
 from portolan.llm.suffix_array import permuted_lcp, suffix_array
-from portolan.llm.texts import SPANS, annotate, as_bytes, cut_batch, map_texts
+from portolan.llm.texts import SPANS, annotate, as_bytes, cut_batch, text_chunks
 from portolan.operators.batches import row_of_elements
 from portolan.operators.sizing import task_count
 from portolan.operators.skew import join_groups
@@ -39,6 +42,8 @@ _RANGE_FIELDS = pa.schema({"id": "int64", "variant": "int64", "start": "int32",
 _SEGMENTS = "id bigint, variant bigint, start int, anchor_at int, text binary"
 _SCAN_BYTES = 1 << 15
 _NARROWING = 4
+# A text of one repeated byte has a segment for each of its bytes, so texts are taken in pieces.
+_PIECE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -98,14 +103,14 @@ def remove_repeats(
 
     A null text has no spans and stays null; an empty table stays empty. Repeated rows are one
     document and share its result, while a copy under a later or null id loses its whole text.
+    Texts of any length are searched whole, in pieces that bound a task's memory. The two columns
+    replace those of their names.
     """
     windows = _Windows(min_bytes)
     keyed = docs.select(*document_key(), "text")
     unique = store(_per_document(_uniquely_anchored(keyed, windows)))
     doubtful = keyed.join(unique, KEY, "left").withColumn("spans", _or_none("spans"))
-    # A text of one repeated byte yields a whole segment for each of its bytes.
-    cut = partial(_doubtful_segments, windows)
-    segments = store(map_texts(doubtful, cut, _SEGMENTS, chunk_bytes=SHARD_BYTES // 4))
+    segments = store(_map_pieces(doubtful, windows, _distinct_segments, _SEGMENTS))
 
     routed = _route(segments, windows, shard_bytes)
     shards = routed.repartition(task_count(routed), "route").sortWithinPartitions("route")
@@ -138,33 +143,57 @@ def _per_document(ranges: DataFrame) -> DataFrame:
 
 def _uniquely_anchored(keyed: DataFrame, windows: _Windows) -> DataFrame:
     """The ranges of windows whose anchor no other segment of the corpus has."""
-
-    def anchors(texts: list[bytes], rows: pa.RecordBatch) -> dict:
-        text, start, stop, at = windows.segments(texts)
-        sizes = np.full(len(at), windows.length - windows.reach + 1)
-        hashes = arrays.hash_slices(b" ".join(texts), _offsets(texts)[text] + at, sizes)
-        found = {"start": start, "stop": stop, "anchor": hashes.view(np.int64)}
-        return {name: rows[name].take(text) for name in KEY} | found
-
-    found = map_texts(keyed, anchors, f"{_RANGES}, anchor bigint")
+    whole = keyed.withColumn("spans", F.array().cast(SPANS))
+    found = _map_pieces(whole, windows, _anchors, f"{_RANGES}, anchor bigint")
     only = (F.min(name).alias(name) for name in found.drop("anchor").columns)
     return found.groupBy("anchor").agg(F.expr("count(*) = 1 AS alone"), *only).where("alone")
 
 
-def _doubtful_segments(windows: _Windows, texts: list[bytes], rows: pa.RecordBatch) -> dict:
-    """The segments of the windows that are not yet known to be first, with their bytes."""
+def _map_pieces(docs: DataFrame, windows: _Windows, compute: Callable, schema: str) -> DataFrame:
+    """What ``compute`` makes of the windows outside ``spans``, a bounded amount at a time.
 
-    def slices(sources: list[bytes], *columns: np.ndarray) -> list[bytes]:
-        places = zip(*(column.tolist() for column in columns))
-        return [sources[no][start : stop + windows.length - 1] for no, start, stop in places]
-
-    text, gap_start, gap_stop = windows.gaps(texts, rows["spans"])
-    stretches = slices(texts, text, gap_start, gap_stop)
-    gap, start, stop, at = windows.segments(stretches)
-    return {name: rows[name].take(text[gap]) for name in KEY} | {
-        "start": gap_start[gap] + start,
+    It gets pieces of text with their ``offset``. They overlap so that each window lies in just one.
+    """
+    wanted, piece_bytes = to_arrow_schema(StructType.fromDDL(schema)), _PIECE_BYTES
+
+    def pieces(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
+        text, start, stop = windows.gaps(texts, rows["spans"])
+        counts = -((start - stop) // piece_bytes)
+        text, offset = text.repeat(counts), start.repeat(counts)
+        offset += piece_bytes * arrays.ranges(0, counts)
+        end = np.minimum(offset + piece_bytes, stop.repeat(counts)) + windows.length - 1
+        cut = pa.array([texts[no][a:b] for no, a, b in zip(text, offset, end)], pa.large_binary())
+        own = {name: rows[name].take(text) for name in KEY}
+        return pa.record_batch(own | {"offset": offset, "text": cut})
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, rows in text_chunks(starmap(pieces, text_chunks(batches)), piece_bytes):
+            yield pa.RecordBatch.from_pydict(compute(windows, texts, rows), wanted)
+
+    return docs.mapInArrow(run, schema)
+
+
+def _anchors(windows: _Windows, pieces: list[bytes], rows: pa.RecordBatch) -> dict:
+    """Each segment's range of windows, with a hash of its anchor."""
+    piece, start, stop, at = windows.segments(pieces)
+    sizes = np.full(len(at), windows.length - windows.reach + 1)
+    hashes = arrays.hash_slices(b" ".join(pieces), _offsets(pieces)[piece] + at, sizes)
+    offset = rows["offset"].to_numpy()[piece]
+    found = {"start": offset + start, "stop": offset + stop, "anchor": hashes.view(np.int64)}
+    return {name: rows[name].take(piece) for name in KEY} | found
+
+
+def _distinct_segments(windows: _Windows, pieces: list[bytes], rows: pa.RecordBatch) -> dict:
+    """The segments with their bytes, but for those that repeat an earlier one of their piece."""
+    piece, start, stop, at = windows.segments(pieces)
+    firsts, ends = {}, stop + windows.length - 1
+    for segment, (no, a, b) in enumerate(zip(piece.tolist(), start.tolist(), ends.tolist())):
+        firsts.setdefault((no, pieces[no][a:b]), segment)
+    piece, start, at = (column[list(firsts.values())] for column in (piece, start, at))
+    return {name: rows[name].take(piece) for name in KEY} | {
+        "start": rows["offset"].to_numpy()[piece] + start,
         "anchor_at": at - start,
-        "text": slices(stretches, gap, start, stop),
+        "text": [text for _, text in firsts],
     }
 
 

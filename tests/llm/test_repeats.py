@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from portolan.llm import queries
+from portolan.llm import queries, repeats
 from portolan.llm.repeats import remove_repeats
 from portolan.llm.suffix_array import permuted_lcp, suffix_array
 from tests.helpers import rows_of, table
@@ -51,10 +51,14 @@ def test_texts_long_enough_for_waves_are_sorted(alphabet):
     assert_sorted_with_prefixes(text + text[100:400] + [1] * 200)
 
 
-@pytest.mark.parametrize(("length", "shard_bytes"), [(100, 1500), (7, 1 << 20)])
+@pytest.mark.parametrize(
+    ("length", "shard_bytes", "piece_bytes"),
+    [(100, 1500, 1 << 18), (7, 1 << 20, 1 << 18), (100, 1 << 20, 45)],
+)
 def test_removal_follows_its_definition_with_a_passage_in_every_third_text(
-    spark, length, shard_bytes
+    spark, monkeypatch, length, shard_bytes, piece_bytes
 ):
+    monkeypatch.setattr(repeats, "_PIECE_BYTES", piece_bytes)
     passage = prose(0, 60)
     texts = [*ODD_TEXTS, "ab" * 400, passage[:60], passage[60:130], "é" * 80, "è" + "é" * 70]
     for seed in range(1, 90):
@@ -67,6 +71,18 @@ def test_removal_follows_its_definition_with_a_passage_in_every_third_text(
     assert results == [([], None), *by_definition(texts, length)[1:]]
 
 
+def test_megabytes_of_one_or_two_bytes_shrink_to_a_few_segments(spark, monkeypatch):
+    def counted(segments, *more):
+        sizes.append(segments.count())
+        return route(segments, *more)
+
+    sizes, route = [], repeats._route
+    monkeypatch.setattr(repeats, "_route", counted)
+    found = remove_repeats(documents(spark, ["=" * 3_000_000, "ab" * 1_500_000 + "c"]))
+    assert rows_of(found, "doc_id", "kept_bytes") == [(0, b"="), (1, b"abc")]
+    assert sizes[0] < 100
+
+
 def test_repeated_rows_share_a_result_and_a_null_id_comes_last(spark):
     text, other = prose(1, 40), prose(2, 40)
     rows = [(None, text), (5, text), (5, text), (5, other), (-3, "short"), (9, text)]
