@@ -7,7 +7,7 @@ the index for the benchmark's phrases, which arrive in blocks of a checked size.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.arrays import bounds_of, merge_ranges, owners, ranges, span_lists
-from portolan.llm.corpus import rewrite_texts, store, without_spans
+from portolan.llm.corpus import rewrite_texts, store, unpack, without_spans
 from portolan.llm.fm_index import FmIndex
 from portolan.llm.texts import ALPHANUMERIC_WORDS, SPANS, Words, annotate, as_bytes
 from portolan.operators.batches import row_of_elements
+from portolan.operators.bloom import KeyFilter
 from portolan.operators.shared import Shared
 
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 4 << 20
 
 _FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {SPANS}"
+_CARRIED = {"item_ids": "array<string>", "spans": SPANS}
+_DIGEST = "sha2(text, 256) AS digest"
 # Word numbers begin after 0, which ends the shard, and this one, which ends a document.
 _END_OF_TEXT = 1
 
@@ -84,16 +87,23 @@ def find_contamination(
     distinct ``item_ids`` as strings, and the merged ``spans`` in UTF-8 bytes.
 
     Every row is judged alone, whatever its id or length, and a null text has no words. An item
-    without an id marks words but is not listed. An empty benchmark marks nothing. A benchmark of
-    more than ``block_bytes`` costs one pass over the corpus per block.
+    without an id marks words but is not listed. An empty benchmark marks nothing, an empty table
+    stays empty, and the four columns replace those of their names.
+
+    A benchmark of more than ``block_bytes`` costs one pass over the corpus per block. Only the
+    findings are stored in between.
     """
-    found = docs.withColumns(
-        {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(SPANS)}
-    )
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        search = partial(_search_shard, Shared(docs.sparkSession, _Phrases.of(block, window)))
-        found = annotate(store(found) if number else found, search, _FINDINGS, shard_bytes)
-    return found
+
+    def search(rows: DataFrame, block: DataFrame) -> DataFrame:
+        phrases = Shared(docs.sparkSession, _Phrases.of(block.toArrow(), window))
+        return annotate(rows, partial(_search_shard, phrases), _FINDINGS, shard_bytes)
+
+    *earlier, last = _blocks(benchmark, block_bytes)
+    texts, findings = _with_findings(docs.select("text"), []), []
+    for block in earlier:
+        hits = search(texts, block).where("n_hit > 0")
+        findings.append(store(hits.selectExpr(_DIGEST, *_CARRIED).distinct()))
+    return search(_with_findings(docs, findings), last)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -106,13 +116,26 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     return rewrite_texts(docs, cut)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, dealt by hash into blocks of about ``block_bytes``; at least one."""
     items = benchmark.selectExpr("cast(item_id AS string)", "text").where("text != ''").distinct()
     total = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0]
     count = math.ceil((total or 1) / block_bytes)
-    for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == no) for no in range(count)]
+
+
+def _with_findings(docs: DataFrame, findings: list[DataFrame]) -> DataFrame:
+    """Add what earlier blocks found in each text. Only texts that may have a finding are joined."""
+    nothing = F.struct(*(F.array().cast(kind).alias(name) for name, kind in _CARRIED.items()))
+    rows = docs.select(F.struct("*").alias("row"), F.expr(_DIGEST))
+    if not findings:
+        return unpack(rows.withColumn("added", nothing))
+    merged = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _CARRIED))
+    found = store(reduce(DataFrame.union, findings).groupBy("digest").agg(merged.alias("added")))
+    marked = KeyFilter.of(found.select("digest"), found.count()).mark(rows, ["digest"], "suspect")
+    joined = marked.where("suspect").join(found, "digest", "left")
+    both = joined.unionByName(marked.where("NOT suspect"), allowMissingColumns=True)
+    return unpack(both.withColumn("added", F.coalesce("added", nothing)))
 
 
 def _search_shard(shared: Shared[_Phrases], texts: list[bytes], rows: pa.RecordBatch) -> dict:

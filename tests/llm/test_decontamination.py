@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from portolan import definitions
-from portolan.llm import queries
+from portolan.llm import decontamination, queries
 from portolan.llm.decontamination import decontaminate, find_contamination
 from portolan.llm.fm_index import FmIndex
 from tests.helpers import assert_same, rows_of, table
@@ -72,6 +72,19 @@ def test_hits_equal_a_plain_scan_however_the_work_is_cut(spark, sizes):
         assert row["a.b"] == "mine"
 
 
+def test_a_benchmark_of_several_blocks_stores_findings_but_no_texts(spark, monkeypatch):
+    def noted(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    stored, store = [], decontamination.store
+    monkeypatch.setattr(decontamination, "store", noted)
+    docs = documents(spark, [QUESTION, *(prose(seed, 30) for seed in range(10, 40))])
+    found = find_contamination(docs, table(spark, ITEMS, BENCHMARK), block_bytes=100)
+    assert rows_of(found.where("n_hit > 0"), "n_words", "n_hit", "item_ids") == [scan(QUESTION)]
+    assert stored and all("text" not in rows.columns and rows.count() <= 1 for rows in stored)
+
+
 def test_only_the_merged_spans_are_cut(spark):
     texts = [f"Größe: {QUESTION} où Ça 42, the end", "clean  text\n", "", None]
     docs = with_clashes(documents(spark, texts), "spans")
