@@ -5,13 +5,14 @@ one key, equal values therefore get equal pseudonyms in every document and run,
 of one format never share one. No table of values is kept and nothing is shuffled.
 """
 
+import hashlib
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.corpus import let, rewrite_texts, with_fields
@@ -21,10 +22,22 @@ FEISTEL_PASSES = 10
 # Takes an array of digits and one of their radices, and returns the permuted digits.
 Cipher = Callable[[Column, Column], Column]
 
-_ALPHABETS = (string.digits, string.ascii_uppercase, string.ascii_lowercase)
+_REDACTION_SETTING, _SECRET_PREFIX = "spark.sql.redaction.string.regex", "pseudonym-secret-"
+_SYMBOL_KINDS = (r"\d", r"\p{Lu}", r"\p{Ll}", r"[\p{Lt}\p{Lm}\p{Lo}]")
+_BLOCK_SIZE = 128
 _NATIONAL_DIGITS = 10
+# Country calling codes have three digits, except for those listed first.
+_COUNTRY_CODE = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+# By their number of digits, the country calling codes whose national numbers have a fixed length.
+_FIXED_LENGTHS = {
+    8: "45|47|65|852",
+    9: "27|31|33|34|41|48|61|351|380|420",
+    10: "1|7|30|44|52|90|91",
+}
 # The days from 1900 to 2099, and their number as a product.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# A day misses its kind for so many steps in a row about once in 10^14.
+_MAX_WALK = 64
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 _DATE_FORMATS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
@@ -83,19 +96,51 @@ def _with_luhn_digit(body: Column) -> Column:
     return F.array_append(body, F.pmod(F.aggregate(terms, F.lit(0), lambda a, b: a - b), 10))
 
 
+def _passes_luhn(digits: Column) -> Column:
+    return _with_luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == digits
+
+
+def _digits(value: Column) -> Column:
+    return _find(value, r"\d").cast("array<int>")
+
+
 def _card(value: Column, cipher: Cipher) -> Column:
     """The first digit stays, and the pseudonym passes the Luhn check like the number itself."""
-    digits = _find(value, r"\d").cast("array<int>")
+    digits = _digits(value)
     body = F.slice(digits, 1, F.size(digits) - 1)
     changed = let(_permute_decimal(cipher, body, F.lit(1)), _with_luhn_digit)
-    return F.when(_with_luhn_digit(body) == digits, _replace(value, r"\d", changed))
+    return F.when(_passes_luhn(digits), _replace(value, r"\d", changed))
+
+
+def _cards_apart(value: Column) -> Column:
+    """A candidate's parts: itself, or for a longer run of digit groups its cards and all between.
+
+    Every four groups in a row are tried, and of valid ones that overlap the first is taken.
+    """
+
+    def regroup(pieces: Column) -> Column:
+        def four_groups(at: Column) -> Column:
+            return F.array_join(F.slice(pieces, at + 1, 7), "")
+
+        def is_card(_: Column, at: Column) -> Column:
+            fits = (at % 2 == 0) & (at + 7 <= F.size(pieces))
+            return (fits & let(_digits(four_groups(at)), _passes_luhn)).cast("int")
+
+        def part(mark: Column, at: Column) -> Column:
+            return F.when(mark == "1", four_groups(at)).when(mark == "0", pieces[at])
+
+        marks = F.regexp_replace(F.array_join(F.transform(pieces, is_card), ""), "1.{6}", "1------")
+        return F.array_compact(F.transform(F.split(marks, ""), part))
+
+    is_run = value.rlike(r"^\d{4}(?:[ -]\d{4}){4,}+$")
+    return F.when(is_run, let(_find(value, r"\d+|\D"), regroup)).otherwise(F.array(value))
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
-    """The last ten digits change, so a number stays linked with and without its country code."""
-    digits = _find(value, r"\d").cast("array<int>")
-    kept = F.greatest(F.size(digits) - _NATIONAL_DIGITS, value.startswith("+").cast("int"))
-    changed = _permute_decimal(cipher, digits, kept)
+    """Up to ten digits after the country code change, so a number is linked with and without it."""
+    digits = _digits(value)
+    code = F.length(F.regexp_extract(value, _COUNTRY_CODE, 1))
+    changed = _permute_decimal(cipher, digits, F.greatest(F.size(digits) - _NATIONAL_DIGITS, code))
     return F.when(F.size(digits).between(8, 15), _replace(value, r"\d", changed))
 
 
@@ -123,34 +168,57 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
 
 
 def _date(value: Column, cipher: Cipher) -> Column:
-    """A real day becomes another, the same one however it is written. Slashes try month first."""
+    """A real day becomes another, the same one however it is written. Slashes try month first.
+
+    The cipher is repeated until a day above 12 is one again, and likewise one up to 12 (cycle
+    walking). A date with the day first can then never be read as one with the month first.
+    """
+    first_day, (high, low) = F.lit(_FIRST_DAY), _DAY_RADICES
 
     def reading(form: str, pattern: str) -> Column:
         day = F.when(value.rlike(f"^{pattern}$"), F.try_to_date(value, form))
-        number = F.datediff(day, F.lit(_FIRST_DAY)).alias("number")
-        return F.when(day.isNotNull(), F.struct(number, F.lit(form).alias("form")))
+        return F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(form).alias("form")))
 
-    def rewrite(read: Column) -> Column:
-        number, (high, low) = read["number"], _DAY_RADICES
+    def encipher(day: Column) -> Column:
+        number = F.datediff(day, first_day)
         changed = cipher(F.array(F.floor(number / low), number % low), F.lit([high, low]))
-        day = F.date_add(F.lit(_FIRST_DAY), let(changed, lambda new: new[0] * low + new[1]))
+        return F.date_add(first_day, let(changed, lambda new: new[0] * low + new[1]))
+
+    def rewrite(read: Column) -> Column:
+        def walk(day: Column, step: Column) -> Column:
+            is_alike = (F.dayofmonth(day) > 12) == (F.dayofmonth(read["day"]) > 12)
+            return F.when((step > 1) & is_alike, day).otherwise(encipher(day))
+
+        day = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_WALK)), read["day"], walk)
         written = F.call_function("date_format", day, read["form"])
-        return F.when(number.between(0, high * low - 1), written)
+        return F.when(F.datediff(read["day"], first_day).between(0, high * low - 1), written)
 
     return let(F.coalesce(*(reading(*entry) for entry in _DATE_FORMATS.items())), rewrite)
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
-    """The ASCII letters and digits before the @ change within their alphabet; the domain stays."""
-    symbol = "[0-9A-Za-z](?=.*@)"
-    symbols = _find(value, symbol)
-    alphabets = F.transform(
-        symbols, lambda one: F.filter(F.lit(list(_ALPHABETS)), lambda some: some.contains(one))[0]
-    )
-    digits = F.zip_with(symbols, alphabets, lambda one, some: F.ascii(one) - F.ascii(some))
-    changed = cipher(digits, F.transform(alphabets, F.length))
-    written = F.zip_with(changed, alphabets, lambda digit, some: F.char(digit + F.ascii(some)))
-    return _replace(value, symbol, written)
+    """The letters and digits before the @ change within their alphabet; the domain stays."""
+    symbol = r"[\p{L}\d](?=.*@)"
+
+    def rewrite(alphabets: Column) -> Column:
+        places = F.zip_with(alphabets, _find(value, symbol), F.array_position)
+        changed = cipher(F.transform(places, lambda at: at - 1), F.transform(alphabets, F.size))
+        return _replace(value, symbol, F.zip_with(alphabets, changed, F.get))
+
+    return let(F.transform(_find(value, symbol), _alphabet), rewrite)
+
+
+def _alphabet(symbol: Column) -> Column:
+    """The digits, capitals, small or caseless letters in a symbol's block of 128 code points."""
+    first = F.ascii(symbol) - F.ascii(symbol) % _BLOCK_SIZE
+    codes = F.sequence(first, first + _BLOCK_SIZE - 1)
+    spelt = F.array_join(F.transform(codes, lambda code: F.format_string("%c", code)), "")
+
+    def of_its_kind(block: Column) -> Column:
+        return F.coalesce(*(F.when(symbol.rlike(one), _find(block, one)) for one in _SYMBOL_KINDS))
+
+    plain = string.digits + string.ascii_letters
+    return let(F.when(first == 0, plain).otherwise(spelt), of_its_kind)
 
 
 @dataclass(frozen=True)
@@ -162,21 +230,30 @@ class Kind:
     pseudonym: Callable[[Column, Cipher], Column]
 
 
+_EMAIL = (
+    # Scripts without case often do without spaces too, so they count only right before the @.
+    r"(?:[\p{LC}\d._%+-]{1,64}+|[\p{L}\d._%+-]{1,64}+(?<=[\p{Lm}\p{Lo}]))"
+    r"@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+)
+# A run of groups ends before one that begins a date or a card of another layout.
+_GROUPS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![-/]\d\d[-/]|[ -]\d{6}[ -]\d{4}))*"
+_PHONES = (
+    *(rf"\+(?:{codes})(?:[ .-]?\d){{{length}}}" for length, codes in _FIXED_LENGTHS.items()),
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"\+\d(?:[ .-]?\d){7,14}",
+)
+
 KINDS = (
-    Kind("email", r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Kind("email", _EMAIL, _email),
+    Kind("card", r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|" + _GROUPS, _card),
     Kind("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
     Kind("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Kind("date", "|".join(dict.fromkeys(_DATE_FORMATS.values())), _date),
-    Kind(
-        "phone",
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
-        _phone,
-    ),
+    Kind("phone", "|".join(_PHONES), _phone),
 )
 
-# A value is neither part of a longer word nor of a longer number with dots.
-_CANDIDATE = r"(?<![0-9A-Za-z])(?<!\d\.)(?:{})(?![0-9A-Za-z]|\.\d)".format(
+# A value is neither part of a longer word nor of a longer number with dots. A date may have a time.
+_CANDIDATE = r"(?<![0-9A-Za-z])(?<!\d\.)(?:{})(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d))".format(
     "|".join(kind.pattern for kind in KINDS)
 )
 
@@ -185,19 +262,24 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and list the kinds replaced as ``pii_kinds``.
 
     Values that fail their kind's validation, such as a card number with a wrong check digit, stay.
-    Each row is handled alone, at any length. A null text stays null and, like any text without
-    personal data, lists no kinds. The key is part of the query plan; keep it out of logs with
-    ``spark.sql.redaction.string.regex``.
+    Each row is handled alone, at any length, so repeated rows come out alike and an empty table
+    stays empty. A null text stays null and, like any text without personal data, lists no kinds.
+    A column named ``pii_kinds`` is replaced.
+
+    Secrets derived from the key are part of the query plan. The session is set to redact them
+    wherever it prints or logs a plan.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
+    _redact_secrets(docs.sparkSession)
     text = F.col("text")
 
     def convert(value: Column) -> Column:
         def attempt(kind: Kind) -> Column:
-            cipher = partial(feistel, f"{key}|{kind.name}|")
-            made = F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, cipher))
-            return let(made, lambda new: F.when(new.isNotNull(), outcome(new, kind.name)))
+            secret = _SECRET_PREFIX + hashlib.sha256(f"{key}|{kind.name}".encode()).hexdigest()
+            new = kind.pseudonym(value, partial(feistel, secret))
+            made = F.when(value.rlike(f"^(?:{kind.pattern})$"), new)
+            return let(made, lambda new: F.when(new != value, outcome(new, kind.name)))
 
         return F.coalesce(*map(attempt, KINDS), outcome(value, None))
 
@@ -205,14 +287,22 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         return F.struct(value.alias("value"), F.lit(kind).cast("string").alias("kind"))
 
     def rewrite(found: Column) -> Column:
-        new_text = F.when(F.size(found) > 0, _replace(text, _CANDIDATE, found["value"]))
-        kinds = F.filter(found["kind"], lambda kind: kind.isNotNull())
+        values = F.transform(found, lambda parts: F.array_join(parts["value"], ""))
+        new_text = F.when(F.size(found) > 0, _replace(text, _CANDIDATE, values))
+        kinds = F.array_compact(F.flatten(found)["kind"])
         return F.struct(new_text.otherwise(text).alias("text"), kinds.alias("pii_kinds"))
 
     candidates = F.when(text.rlike("[0-9@]"), _find(text, _CANDIDATE)).otherwise(F.array())
-    return with_fields(docs, let(F.transform(candidates, convert), rewrite))
+    converted = F.transform(candidates, lambda value: F.transform(_cards_apart(value), convert))
+    return with_fields(docs, let(converted, rewrite))
 
 
 def scrub_documents(docs: DataFrame, key: str) -> DataFrame:
     """All rows with their own columns only, and the ``text`` of `pseudonymize`."""
     return rewrite_texts(docs, partial(pseudonymize, key=key))
+
+
+def _redact_secrets(spark: SparkSession) -> None:
+    own, present = _SECRET_PREFIX + "[0-9a-f]+", spark.conf.get(_REDACTION_SETTING) or ""
+    if own not in present:
+        spark.conf.set(_REDACTION_SETTING, "|".join(filter(None, [present, own])))

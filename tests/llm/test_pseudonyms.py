@@ -1,9 +1,12 @@
 """Pseudonyms keep formats and links. All personal data and keys here are made up for the tests."""
 
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from portolan.llm import queries
 from portolan.llm.pseudonyms import pseudonymize, scrub_documents
@@ -19,6 +22,7 @@ VALID = {
     "192.0.2.17": "ip_address",
     "+1 (555) 555-0100": "phone",
     "555-555-0100": "phone",
+    "555 555 0100": "phone",
     "+44 20 7946 0958": "phone",
     "1984-02-29": "date",
     "29.02.1984": "date",
@@ -66,6 +70,84 @@ def test_values_change_within_their_format_and_stay_linked_across_spellings(spar
     assert not set(replaced(spark, VALID, "second key")) & set(new.values())
 
 
+def plain_feistel(kind: str, places: list[int], radices: list[int]) -> list[int]:
+    def digest(text: str) -> str:
+        return sha256(text.encode()).hexdigest()
+
+    secret, places = "pseudonym-secret-" + digest(f"first key|{kind}"), list(places)
+    for number in range(1, 11):
+        pad = digest(secret + digest(f"{number}|{radices}|{places[1 - number % 2 :: 2]}"))
+        for at in range(number % 2, len(places), 2):
+            shift = xxh64_intdigest(at.to_bytes(4, "little"), xxh64_intdigest(pad.encode(), 42))
+            places[at] = (places[at] + (shift ^ 2**63) - 2**63) % radices[at]
+    return places
+
+
+def test_pseudonyms_equal_those_of_a_plain_feistel_network(spark):
+    def decimal(kind: str, number: str) -> str:
+        return "".join(map(str, plain_feistel(kind, list(map(int, number)), [10] * len(number))))
+
+    def name(local: str) -> str:
+        blocks = (map(chr, range(ord(one) & ~127, (ord(one) | 127) + 1)) for one in local)
+        alphabets = [
+            [other for other in block if unicodedata.category(other) == unicodedata.category(one)]
+            for one, block in zip(local, blocks)
+        ]
+        places = plain_feistel("email", map(list.index, alphabets, local), [*map(len, alphabets)])
+        return "".join(map(list.__getitem__, alphabets, places))
+
+    def another(day: date, is_late: bool) -> date:
+        high, low = plain_feistel("date", divmod((day - date(1900, 1, 1)).days, 4297), [17, 4297])
+        new = date(1900, 1, 1) + timedelta(high * 4297 + low)
+        return new if (new.day > 12) == is_late else another(new, is_late)
+
+    body = "4" + decimal("card", "1" * 14)
+    area, group, serial = plain_feistel("social_security", [122, 44, 6788], [898, 99, 9999])
+    parts = plain_feistel("ip_address", [92, 0, 2, 7], [156, 10, 10, 90])
+    days = [date(1984, 2, 1) + timedelta(n) for n in range(29)]
+    expected = {
+        "4111111111111111": next(filter(passes_luhn, (f"{body}{n}" for n in range(10)))),
+        "+33612345678": "+33" + decimal("phone", "612345678"),
+        "123-45-6789": f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}",
+        "192.0.2.17": f"{parts[0] + 100}.{parts[1]}.{parts[2]}.{parts[3] + 10}",
+        **{f"{one}@example.com": f"{name(one)}@example.com" for one in ("Zoë7", "иван", "用户")},
+        **{str(day): str(another(day, day.day > 12)) for day in days},
+    }
+    assert replaced(spark, expected) == list(expected.values())
+    assert all(old != new for old, new in expected.items())
+
+
+def test_what_stands_around_a_value_neither_hides_nor_changes_it(spark):
+    card = "4111 1111 1111 1111"
+    cases = [
+        ("paid in 2024 {}", card),
+        ("2024 {0} {0}-2031", card),
+        ("1000 " * 20_000 + "2024 {}", card),
+        ("1000 1000 1000 1000 {}", "3782 822463 10005"),
+        ("1000 1000 1000 1000 {}", "1984-02-29"),
+        ("{}T10:00:00Z", "1984-02-29"),
+        ("{} 24 hours", "+44 20 7946 0958"),
+        ("请联系{}", "someone@example.com"),
+    ]
+    alone = replaced(spark, [value for _, value in cases])
+    assert not set(alone) & {value for _, value in cases}
+    expected = [around.format(new) for (around, _), new in zip(cases, alone)]
+    assert replaced(spark, [around.format(value) for around, value in cases]) == expected
+
+
+def test_dates_with_slashes_stay_apart_whichever_comes_first(spark):
+    days = [date(1950, 1, 1) + timedelta(n) for n in range(7300)]
+    written = sorted({day.strftime(form) for day in days for form in ("%m/%d/%Y", "%d/%m/%Y")})
+    new = replaced(spark, written)
+    assert len(set(new)) == len(written) and sum(map(str.__eq__, new, written)) < 5
+
+
+def test_no_plan_shows_the_key_or_a_secret(spark, capsys, setting):
+    setting("spark.sql.redaction.string.regex", "hidden before")
+    pseudonymize(documents(spark, []).where("text != 'hidden before'"), "first key").explain(True)
+    assert not re.search("first key|hidden before|[0-9a-f]{32}", capsys.readouterr().out)
+
+
 def test_a_whole_format_is_permuted(spark):
     addresses = [f"{a}{b}@example.org" for a in "abcdefghijklmnopqrstuvwxyz" for b in range(10)]
     new = replaced(spark, addresses)
