@@ -1,12 +1,14 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, scrub and weigh.
 
 Every stage takes the documents that the one before it kept. All but the last return them with the
-columns that they came with. The operators' docstrings say how they treat nulls and repeats.
+columns that they came with, whatever their names. Each stage reads whole texts of any length and
+takes null ids, and leaves an empty table empty.
 
     spark-submit --conf spark.portolan.pseudonymSecret=... corpus_pipeline.py DATA OUTPUT
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,32 +19,48 @@ from portolan.llm.mixing import apply_mix, cyclic_weights, measure_sizes, plan_m
 from portolan.llm.near_duplicates import drop_near_duplicates
 from portolan.llm.pseudonyms import scrub_documents
 from portolan.llm.quality_rules import keep_good_documents
-from portolan.llm.queries import SOURCE_WEIGHTS, pseudonym_key, read_corpus
+from portolan.llm.queries import KEY_SETTING, SOURCE_WEIGHTS, pseudonym_key, read_corpus
 from portolan.session import build_session
+from portolan.sources.scratch import release, run_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts are among them. Repeated rows share their verdict.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates; a null id comes last.
+
+    Null and empty texts are like no other and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of the folder's benchmark out of the texts."""
+    """Cut the passages of the folder's benchmark out of the texts.
+
+    Every row stays, repeated ones too, and a null or empty text stays as it is.
+    """
     return _recounted(decontaminate(docs, read_corpus(spark, sf_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with pseudonyms under the session's key."""
+    """Replace personal data with pseudonyms under the session's key.
+
+    Every row stays, repeated ones too, and a null or empty text stays as it is.
+    """
     return _recounted(scrub_documents(docs, pseudonym_key(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights; adds ``copy_no``."""
+    """Repeat or leave out documents until the sources have their weights; adds ``copy_no``.
+
+    Null and empty texts are left out. A repeated row counts once, and a null source is a source.
+    """
     sized = measure_sizes(docs)
     return apply_mix(docs, plan_mix(sized, cyclic_weights(sized, SOURCE_WEIGHTS)))
 
@@ -57,20 +75,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, writing each one's result as Parquet."""
+    """Take the folder's documents through all stages, writing each one's result as Parquet.
+
+    Once that is written, the stage's working tables and the result before it are released.
+    """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        before, docs = docs, run_step(lambda: store(stage(spark, docs, sf_dir)))
+        release(before)
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline on a data folder, and write the mix to a new Parquet folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    args = parser.parse_args(argv)
+    spark = build_session()
+    if not spark.conf.get(KEY_SETTING, None):
+        parser.error(f"set {KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, args.data).write.parquet(args.output)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

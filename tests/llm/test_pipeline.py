@@ -1,10 +1,14 @@
 """The stages of the corpus pipeline, each on what the one before kept. All texts are made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
 from portolan.llm.corpus import store
 from portolan.llm.queries import KEY_SETTING
+from portolan.sources.scratch import scratch_path
 from tests.helpers import rows_of, table
 from tests.llm.helpers import ODD_TEXTS, prose, with_clashes, write_table
 
@@ -44,7 +48,35 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert docs.where("n_chars != length(text) OR kept != 'mine' OR copies != 'mine'").isEmpty()
 
 
-def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, stage):
+    odd = [(no, text, None, None, None) for no, text in enumerate(ODD_TEXTS)]
+    good = [(no, prose(size, size), "en", None, 0) for no, size in {None: 90, 8: 20_000}.items()]
+    rows = [*odd, *good, good[1], odd[0]]
+    docs = with_clashes(table(spark, DOCS, rows), "kept", "spans", "pii_kinds", "copies")
+    folder = write_table(tmp_path, "benchmark", "item_id text", [(1, QUESTION), (None, None)])
+    expected = {
+        "quality_rules": [*good, good[1]],
+        "near_dedup": odd + good,
+        "mixing": odd[3:] + good,
+    }.get(name, rows)
+    found = stage(spark, docs, folder).drop("copy_no")
+    assert found.columns == docs.columns
+    unchanged = "doc_id", "text", "lang", "source"
+    assert rows_of(found, *unchanged) == rows_of(table(spark, DOCS, expected), *unchanged)
+
+
+def test_the_command_line_refuses_to_run_without_a_key(setting, capsys):
+    setting(KEY_SETTING, "")
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["data", "output"])
+    assert KEY_SETTING in capsys.readouterr().err
+
+
+def test_an_empty_corpus_passes_all_stages_and_only_the_result_stays(spark, tmp_path):
     write_table(tmp_path, "benchmark", "item_id text", [])
     folder = write_table(tmp_path, "documents", "doc_id text lang source n_chars", [])
+    scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+    before = set(scratch.iterdir())
     assert corpus_pipeline.run(spark, folder).isEmpty()
+    assert len(set(scratch.iterdir()) - before) == 1
