@@ -25,7 +25,10 @@ _WHOLE_WITHIN = 1e-9
 
 
 def measure_sizes(docs: DataFrame) -> DataFrame:
-    """Each document's ``source`` and ``size`` in words; a repeated row counts once."""
+    """Each document's ``source`` and ``size`` in words: 0 for a null text, and never capped.
+
+    A repeated row counts once, and other columns are ignored.
+    """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
     sized = docs.select(*document_key(_CONTENT), "doc_id", "source", size.alias("size"))
     return store(sized.distinct())
@@ -57,7 +60,8 @@ def plan_mix(
     rows are partitioned.
 
     A null source is a source like any other. A source without a positive weight and a document
-    without words get no copies. An empty table gives an empty plan.
+    without words get no copies. An empty table gives an empty plan. A document is never cut, however
+    long it is.
     """
     # Structs compare null fields as equal, so the null source is joined too.
     sized = sized.withColumn("group", F.struct("source"))

@@ -1,8 +1,8 @@
 """The corpus operators, bound to the tables of a data folder and summed up per document.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
-``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding), each as
-``<name>.parquet``.
+``labels`` (doc_id, quality, toxic), ``conversations`` (conv_id, turn, role, text) and
+``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
 import warnings
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from portolan.llm.chat import audit_examples, expand_replies
 from portolan.llm.collocations import mine_collocations
 from portolan.llm.corpus import KEY, document_key, store
 from portolan.llm.decontamination import find_contamination
@@ -59,6 +60,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(spark: SparkSession, data_dir: str, more: DataFrame | None = None) -> DataFrame:
+    """Per conversation, the digests of its turns and replies as read back from its examples.
+
+    The turns in ``more`` are formatted along with the folder's.
+    """
+    turns = read_corpus(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    turns = turns if more is None else turns.unionByName(more)
+    return audit_examples(expand_replies(turns, keep_unanswered=True))
+
+
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, with its source as host and language as path."""
     docs = read_corpus(spark, data_dir)

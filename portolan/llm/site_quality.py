@@ -80,7 +80,7 @@ def score_site_quality(
 
     ``kept`` says whether that reaches ``min_probability``. A null text is empty, and a null host or
     path is a site like any other. Repeated rows each count and share their result. Other columns
-    are ignored, and an empty table stays empty.
+    are ignored, a text of any length is judged whole, and an empty table stays empty.
     """
 
     def classify(texts: list[bytes], rows: pa.RecordBatch) -> dict:

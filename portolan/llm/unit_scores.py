@@ -80,7 +80,8 @@ def most_frequent(units: DataFrame, max_rows: int) -> pa.Table:
 def score_texts(docs: DataFrame, model: UnitModel, head_units: int = HEAD_UNITS) -> DataFrame:
     """Replace ``text`` with ``n_units``, ``n_seen`` (in training) and the text's ``log10_prob``.
 
-    Every row is scored alone, whatever its id and length; a null text is empty.
+    Every row is scored alone, whatever its id and length; a null text is empty. The three columns
+    replace those of their names, and an empty table stays empty.
     """
     head = most_frequent(model.seen, head_units)
     shared = Shared(docs.sparkSession, (head["unit"].to_numpy(), head["log10_prob"].to_numpy()))

@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from portolan.llm import chat
+from portolan.llm import chat, queries
 from tests.helpers import rows_of, table
-from tests.llm.helpers import ODD_TEXTS, with_clashes
+from tests.llm.helpers import ODD_TEXTS, stored_rows, with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TALK = [("system", "Be brief."), ("user", "Hi 😀"), ("assistant", "Hello"), ("user", "Bye?")]
@@ -75,3 +76,13 @@ def test_one_shuffle_and_no_python(spark, capsys):
 
 def test_an_empty_table(spark):
     assert chat.audit_examples(chat.expand_replies(table(spark, TURNS, []))).isEmpty()
+
+
+def test_all_stored_conversations_read_back(spark, medium_dir):
+    rows, expected = sorted(stored_rows(medium_dir, "conversations", "conv_id turn role text")), []
+    for conv_id, own in groupby(rows, lambda row: row[0]):
+        turns = [row[2:] for row in own]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        replies = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), sha256(whole), len(replies), sha256(replies)))
+    assert [row[:5] for row in rows_of(queries.chat_digests(spark, medium_dir))] == expected

@@ -1,6 +1,8 @@
 """Targets, pivotal rounding and the mixed corpus."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from pytest import approx
@@ -49,6 +51,45 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitions(spark):
     assert (worded.copies - worded.target / worded.source_size).abs().max() < 1
 
 
+def plain_targets(sizes: dict, weights: dict, budget: float) -> dict:
+    """Fill the first source that would overflow, and share the rest among the others anew."""
+    shares = {name: budget * weights[name] / sum(map(weights.get, sizes)) for name in sizes}
+    for name, size in sizes.items():
+        if shares[name] > 3 * size:
+            others = {other: sizes[other] for other in sizes if other != name}
+            return {name: 3 * size} | plain_targets(others, weights, budget - 3 * size)
+    return shares
+
+
+def test_copies_equal_those_of_a_plain_tree(spark):
+    draw, weights = random.Random(6), dict(zip("abcdef", [5, 2, 1] * 2))
+    sources = draw.choices("abcdef", [1, 2, 30, 9, 3, 5], k=500)
+    rows = [(no, "w " * draw.randint(1, 60), source) for no, source in enumerate(sources)]
+    sized = mixing.measure_sizes(table(spark, DOCS, rows))
+    plan = mixing.plan_mix(sized, mixing.cyclic_weights(sized, [5, 2, 1]), fan_in=8)
+    docs = sorted(
+        plan.selectExpr("*", "xxhash64(0, id, variant) AS ticket").collect(),
+        key=lambda doc: (-doc["size"], doc.id),
+    )
+    sizes = Counter(doc.source for doc in docs for _ in range(doc["size"]))
+    targets = plain_targets(sizes, weights, sizes.total())
+    assert [doc.target for doc in docs] == approx([targets[doc.source] for doc in docs])
+
+    copies = {doc: doc.target / sizes[doc.source] for doc in docs}
+    for level in range(3):
+        nodes = {}
+        for doc in (doc for doc in docs if level == 0 or copies[doc] % 1):
+            leaf = doc.ticket % math.ceil(sources.count(doc.source) / 8)
+            nodes.setdefault((doc.source, leaf // 8**level), []).append(doc)
+        for own in nodes.values():
+            seed = [0, level, own[0].id, own[0].variant % 2**64]
+            whole, fractions = np.divmod([copies[doc] for doc in own], 1)
+            draws = np.random.default_rng(seed).random(len(own))
+            rounded = mixing.pivotal_rounding(fractions, [doc["size"] for doc in own], draws)
+            copies |= dict(zip(own, whole + rounded))
+    assert [doc.copies for doc in docs] == [round(copies[doc]) for doc in docs]
+
+
 def test_the_mix_repeats_documents_with_their_own_columns(spark):
     long = "w " * 30_000
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s"), (2, "", "s"), (1, long, None)]

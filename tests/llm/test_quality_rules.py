@@ -1,5 +1,6 @@
 """The text counts against plain Python, and the label model against known accuracies."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -51,6 +52,30 @@ def test_accuracies_are_recovered_without_labels(spark):
         rules.fit_label_model(rows, voters * 3)
 
 
+def test_verdicts_equal_those_of_expectation_maximisation_row_by_row(spark):
+    def likelihood(votes: list[int], truth: int) -> float:
+        chances = (right if v == truth else 1 - right for v, right in zip(votes, accuracies) if v)
+        return math.prod(chances) * (share if truth == 1 else 1 - share)
+
+    draw = random.Random(7)
+    cast = [
+        [truth * draw.choices([1, -1, 0], [weight, 2, 3])[0] for weight in (12, 7, 4, 1)]
+        for truth in draw.choices([1, 1, -1], k=300)
+    ]
+    share, accuracies = 0.8, [0.8] * 4
+    for _ in range(500):
+        good = [likelihood(v, 1) / (likelihood(v, 1) + likelihood(v, -1)) for v in cast]
+        hits = [[g if v > 0 else 1 - g for v, g in zip(votes, good) if v] for votes in zip(*cast)]
+        share, *accuracies = ((sum(own) + 16) / (len(own) + 20) for own in (good, *hits))
+        accuracies = [max(accuracy, 0.5) for accuracy in accuracies]
+
+    voters = [rules.Rule(str(no), f"votes[{no}] < 0", f"votes[{no}] > 0") for no in range(4)]
+    rows = [(no, 0, votes) for no, votes in enumerate(cast)]
+    measured = table(spark, "n_words bigint, n_repeat_words bigint, votes array<int>", rows)
+    found = rows_of(rules.judge_quality(measured, voters), "n_words", "quality_probability", "kept")
+    assert found == [(n, approx(g, abs=1e-6), n >= 20 and g >= 0.5) for n, g in enumerate(good)]
+
+
 def test_junk_goes_while_one_broken_rule_does_not_sink_a_text(spark):
     good = [prose(seed, 100) for seed in range(60)] + [prose(61, 200) + "\nSo it is." * 3]
     junk = [prose(1, 60).replace(" ", gap) + gap for gap in (" | ", "$$$ ", "!! ")]

@@ -55,6 +55,36 @@ def test_an_undecided_text_follows_its_site_as_far_as_the_site_is_known(spark):
     assert quality["good.example/spam"] < 0.5 < quality["clear"]
 
 
+def test_posteriors_equal_those_worked_out_pair_by_pair(spark):
+    draw = np.random.default_rng(11)
+    host, path = draw.zipf(1.5, 400) % 12, draw.integers(3, size=400)
+    path += 3 * host
+    odds = draw.normal(size=12)[host] + draw.normal(size=36)[path] + draw.normal(size=400)
+    good = 1 / (1 + np.exp(-odds))
+    mean, others = (good.sum() + 1) / 402, ~np.eye(400, dtype=bool)
+    same_host, same_path = np.equal.outer(host, host), np.equal.outer(path, path)
+
+    def covariance(pairs: np.ndarray, site: np.ndarray) -> float:
+        return np.average(np.outer(good - mean, good - mean), weights=pairs / site.sum(axis=1))
+
+    across = covariance(same_host & ~same_path, same_host)
+    along = covariance(same_path & others, same_path)
+    of_hosts, of_paths = (mean * (1 - mean) / spread - 1 for spread in (across, along - across))
+    weights = (same_host & ~same_path) * of_paths / (of_paths + same_path.sum(axis=1))
+    known = of_hosts + weights.sum(axis=1)
+    centre, strength = (of_hosts * mean + weights @ good) / known, 1 / (1 / known + 1 / of_paths)
+    neighbours = same_path & others
+    prior = (strength * centre + neighbours @ good) / (strength + neighbours.sum(axis=1))
+    quality = prior * good / (prior * good + (1 - prior) * (1 - good))
+
+    rows = zip(range(400), map(str, odds.tolist()), host.tolist(), path.tolist())
+    docs = table(spark, f"{DOCS}, host int, path int", rows)
+    scored = score_site_quality(docs, StatedOdds(), docs.host, docs.path)
+    found = np.array(rows_of(scored, "doc_id", "site_prior", "quality", "kept"))[:, 1:]
+    np.testing.assert_allclose(found.T, [prior, quality, quality >= 0.5])
+    assert np.count_nonzero((quality >= 0.5) != (good >= 0.5)) > 10
+
+
 def test_held_out_labels_are_met(spark, medium_dir):
     docs = queries.read_corpus(spark, medium_dir)
     labels = queries.read_corpus(spark, medium_dir, "labels")
