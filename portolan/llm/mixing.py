@@ -60,8 +60,8 @@ def plan_mix(
     rows are partitioned.
 
     A null source is a source like any other. A source without a positive weight and a document
-    without words get no copies. An empty table gives an empty plan. A document is never cut, however
-    long it is.
+    without words get no copies. An empty table gives an empty plan. A document is never cut,
+    however long it is.
     """
     # Structs compare null fields as equal, so the null source is joined too.
     sized = sized.withColumn("group", F.struct("source"))
