@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few NumPy helpers that run inside tasks travel with those tasks, so executors need no copy
 # of this package.

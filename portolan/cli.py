@@ -108,6 +108,7 @@ OPTIONS = {
     "--load-id": {"help": "name the load; one that the table has seen is not made again"},
     "--from-version": {"type": int, "help": "refuse to load unless this is the latest version"},
     "--version": {"type": int, "help": "default: the latest"},
+    "--keep": {"type": int, "default": 10, "help": "how many versions stay readable"},
     "version": {"type": int, "help": "a number that `versions` shows"},
     "load_id": {"help": "an id that `versions` shows"},
     "name": {"help": "begins the loads' ids; use it again to finish a stopped job"},
@@ -257,6 +258,13 @@ def restore(spark: SparkSession, args: Arguments) -> None:
     _store(spark, args).flows.restore(args.version)
 
 
+@command("outdated", "--store", "--code-level", "--keep")
+def outdated(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of the fact table that its latest versions do not need."""
+    for path in _store(spark, args).flows.log.outdated_paths(args.keep):
+        print(path)
+
+
 @command("totals", "--store", "--code-level")
 def totals(spark: SparkSession, args: Arguments) -> None:
     """Catch the stored yearly totals up with all newer loads."""

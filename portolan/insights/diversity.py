@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.discovery.panels import MIN_SHIPMENT
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import Periods, PeriodTrade
+from portolan.measures.periods import MIN_SHIPMENT, Periods, PeriodTrade
 
 # 2^14 registers: a standard error below 1 % for 8 to 16 KB per sketch.
 SKETCH_BITS = 14

@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -156,7 +157,8 @@ class StoredTable:
         made_by = {one.load_id: one for one in history}
         if load_id not in made_by or made_by[load_id].action != APPEND:
             raise ValueError(f"no append has the id {load_id!r}; restore a version instead")
-        if (undo_id := f"{UNDO} {load_id}") in made_by:
+        since_restore = takewhile(lambda one: one.action != RESTORE, reversed(history))
+        if (undo_id := f"{UNDO} {load_id}") in {one.load_id for one in since_restore}:
             return
         load, writers = made_by[load_id], {part: one for one in history[::-1] for part in one.parts}
         own = [part for part in load.parts if writers[part] is load]

@@ -74,6 +74,12 @@ class VersionLog:
         """Where some parts lie."""
         return [f"{self.folder.path}/{part}" for part in sorted(parts)]
 
+    def outdated_paths(self, versions_kept: int) -> list[str]:
+        """The parts that only older versions than the latest few list, for a retention rule."""
+        history = self.history()
+        needed = {part for version in history[-max(versions_kept, 1) :] for part in version.parts}
+        return self.paths({part for version in history for part in version.parts} - needed)
+
     def require_latest(self, number: int) -> None:
         """Raise `StaleVersion` unless this is the number of the latest version."""
         if (latest := self._latest()) != number:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.discovery.labels import DiscoveryRule
-from portolan.discovery.panels import MIN_SHIPMENT
 from portolan.download import audit, retry
 from portolan.functions.hashing import FINGERPRINT
 from portolan.functions.stamps import stamp_hour
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import PeriodTrade
+from portolan.measures.periods import MIN_SHIPMENT, PeriodTrade
 from portolan.model.classifier import Classifier
 from portolan.model.training import CASE_KEY
 from portolan.sources.folders import Folder

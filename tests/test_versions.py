@@ -79,6 +79,8 @@ def test_a_reader_keeps_its_version_through_later_writes(spark, stored):
     assert rows_of(stored.at(1).read()) == [(1, 2000, 99), *FIRST[1:], (2, 2001, 21)]
     assert rows_of(stored.read()) == [(1, 2000, 99), FIRST[2], SECOND[1]]
     assert stored.version.parts_of([2002]) == stored.at(0).version.parts_of([2002])
+    outdated = [[path[-4:] for path in stored.log.outdated_paths(kept)] for kept in (1, 2, 3)]
+    assert outdated == [["2000", "2001"] * 2, ["2000", "2001"], []]
     stored.restore(0)
     assert (stored.version.number, rows_of(stored.read())) == (3, FIRST)
     with pytest.raises(ValueError, match="no version 4"):
@@ -134,7 +136,10 @@ def test_undoing_a_load_writes_no_rows_and_leaves_later_loads(spark, stored):
         stored.undo("second")
     assert (stored.version.number, stored.folder.names()) == (3, writes)
     assert rows_of(stored.read()) == [*FIRST, (3, 2000, 30)]
-    assert rows_of(stored.at(2).read("second")) == SECOND
+    stored.restore(2)
+    assert rows_of(stored.read("second")) == SECOND
+    stored.undo("second")
+    assert stored.read("second").isEmpty()
 
 
 def test_undoing_finds_rows_that_a_revision_has_moved(spark, stored):
