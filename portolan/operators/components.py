@@ -12,31 +12,35 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one sortable type. Two steps alternate until only stars are left
     (Kiveris et al., 2014): every node hands first its higher neighbours and then its lower ones
-    over to the lowest. The links never grow in number, and long chains halve in every pass.
+    over to the lowest. The links never grow in number, and long chains halve in every pass. The
+    second step is left out while no node has two lower neighbours, as it would change nothing.
     """
     ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    downward = _stored_links(ends)
+    downward, lower_next = _stored_links(ends), False
     while True:
         upward = downward.selectExpr("other AS node", "node AS other")
-        around = _lowest_neighbours(downward.union(upward))
-        if around.where("lowest < node AND degree > 1").isEmpty():
-            release(downward)
-            return around.selectExpr("node", "lowest AS component")
-        higher = join_groups(upward, around, "node", "degree", ["other"])
-        halfway = _stored_links(higher.selectExpr("other AS node", "lowest AS other"))
-        release(downward, around)
-        below = _lowest_neighbours(halfway)
-        lower = join_groups(halfway, below, "node", "degree", ["other"])
-        downward = _stored_links(
-            lower.selectExpr("explode(array(node, other)) AS node", "lowest AS other")
-        )
-        release(halfway, below)
+        around = _neighbour_figures(downward.union(upward)).persist()
+        state = "any(lowest < node AND degree > 1)", "any(lower_degree > 1)"
+        is_unfinished, has_forks = around.selectExpr(*state).first()
+        if not is_unfinished:
+            return around.unpersist().selectExpr("node", "lowest AS component")
+        lower = lower_next and has_forks
+        held = join_groups(downward if lower else upward, around, "node", "degree", ["other"])
+        handed = "explode(array(node, other))" if lower else "other"
+        moved = _stored_links(held.selectExpr(f"{handed} AS node", "lowest AS other"))
+        around.unpersist()
+        release(downward)
+        downward, lower_next = moved, not lower
 
 
 def _stored_links(links: DataFrame) -> DataFrame:
     return materialize(links.where("node != other").distinct())
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    lowest = F.expr("min(least(node, other)) AS lowest")
-    return materialize(links.groupBy("node").agg(lowest, F.expr("count(*) AS degree")))
+def _neighbour_figures(links: DataFrame) -> DataFrame:
+    figures = (
+        "min(least(node, other)) AS lowest",
+        "count(*) AS degree",
+        "count_if(other < node) AS lower_degree",
+    )
+    return links.groupBy("node").agg(*map(F.expr, figures))
