@@ -4,14 +4,15 @@
 2. Chosen-path trees gather the vertices that may be similar into crowds.
 3. A crowd is confirmed in blocks of bounded size, each together with its most central member.
    Whatever links to that member is settled. Blocks return spanning links only, never all pairs.
-4. Stragglers that fit into one block are compared with every block of their crowd. Where there are
-   more, as among the pages of one template, a prefix filter takes the crowd apart first and what
-   remains of it is confirmed anew. Either way, no link within a crowd is lost.
+4. Stragglers are compared with every block of their crowd, if they fit into one block or the
+   cluster can do it all at once. Where there are more, as among the pages of one template, a prefix
+   filter takes the crowd apart first and its pieces are confirmed anew. Either way, no link within
+   a crowd is lost.
 5. The groups are the connected components of the confirmed links.
 
 The work is linear in the size of a crowd, except for stragglers that outlast the prefix filter:
-texts that have next to nothing of their own, yet fall short of the threshold. These cost their
-number times the size of what remains.
+texts that share even their rarest shingles with many others, yet fall short of the threshold. These
+cost their number times the size of their piece.
 """
 
 from dataclasses import dataclass
@@ -88,7 +89,7 @@ class Similarity:
         least = Fraction(str(self.threshold))
         linked = least.denominator * common >= least.numerator * (sizes + sizes[:, None] - common)
         roots = arrays.lowest_reachable(len(sizes), *np.nonzero(np.tril(linked, -1)))
-        return pa.table({"vertex": tile["vertex"], "root": tile["vertex"].take(roots)})
+        return tile.select(["crowd", "vertex"]).append_column("root", tile["vertex"].take(roots))
 
 
 def find_near_duplicates(
@@ -165,9 +166,9 @@ def _confirm_crowds(
 
     def confirm(rows: DataFrame, *tile: str) -> DataFrame:
         rows = rows.withColumns({"tile": F.struct(*tile), "is_pivot": F.expr("vertex = pivot")})
-        rows = rows.select("tile", "vertex", "is_pivot", "text")
+        rows = rows.select("tile", "crowd", "vertex", "is_pivot", "text")
         by_tile = rows.repartition(task_count(rows), "tile").groupBy("tile")
-        return by_tile.applyInArrow(compare, "vertex bigint, root bigint")
+        return by_tile.applyInArrow(compare, "crowd bigint, vertex bigint, root bigint")
 
     def own(blocks: str) -> Column:
         return F.expr(f"pmod(xxhash64(vertex), {blocks})")
@@ -183,17 +184,19 @@ def _confirm_crowds(
     places = F.when(F.expr("vertex = pivot"), every("blocks")).otherwise(F.array(own("blocks")))
     within = store(confirm(members.withColumn("block", F.explode(places)), "crowd", "block"))
 
-    stragglers = store(members.where("blocks > 1").join(within, "vertex").where("root != pivot"))
+    links, rooted = within.drop("crowd"), members.join(within.distinct(), ["crowd", "vertex"])
+    stragglers = store(rooted.where("blocks > 1 AND root != pivot"))
     if stragglers.isEmpty():
-        return within
+        return links
     unsettled = store(crowds.join(stragglers.groupBy("crowd").agg(blocks.alias("lots")), "crowd"))
-    if not narrowed and not unsettled.where("lots > 1").isEmpty():
+    # Both ways are exact. The filter takes several steps, which one wave of tiles would not repay.
+    tiles = unsettled.where("lots > 1").selectExpr("ifnull(sum(lots * blocks), 0)")
+    if not narrowed and tiles.first()[0] > task_count(texts):
         loose = join_groups(texts, unsettled.where("lots > 1"), "crowd", "size", ["vertex"])
-        rooted = loose.join(within.distinct(), "vertex")
-        loose = store(rooted.select("vertex", "root", "n_shingles", "text"))
+        loose = store(loose.select("vertex", "n_shingles", "text").join(links.distinct(), "vertex"))
         smaller = narrow_crowds(loose, similarity.shingles, similarity.threshold)
         remaining = store(loose.drop("root").join(smaller, "vertex"))
-        within = within.union(_confirm_crowds(remaining, similarity, block_sets, narrowed=True))
+        links = links.union(_confirm_crowds(remaining, similarity, block_sets, narrowed=True))
         unsettled = unsettled.where("lots = 1")
     asking, asked = (
         join_groups(rows.select(texts.columns), unsettled, "crowd", "size", ["vertex"])
@@ -201,7 +204,7 @@ def _confirm_crowds(
     )
     asking = asking.withColumn("lot", own("lots")).withColumn("block", F.explode(every("blocks")))
     asked = asked.withColumn("block", own("blocks")).withColumn("lot", F.explode(every("lots")))
-    return within.unionByName(confirm(asking.unionByName(asked), "crowd", "block", "lot"))
+    return links.union(confirm(asking.unionByName(asked), "crowd", "block", "lot").drop("crowd"))
 
 
 def _overlaps(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:

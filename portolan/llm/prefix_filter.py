@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from portolan.llm.arrays import owners
 from portolan.llm.corpus import store
 from portolan.llm.texts import map_texts
-from portolan.operators.components import connected_components
 from portolan.operators.skew import join_groups
 
 
@@ -27,10 +26,11 @@ def narrow_crowds(
     shingles_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
     threshold: float,
 ) -> DataFrame:
-    """Each ``vertex`` that may still have a partner, with a new ``crowd`` and its ``centrality``.
+    """Each ``vertex`` with every new ``crowd`` that may hold a partner, and its ``centrality``.
 
     ``members`` is a stored table with their ``text``, and a ``root`` that those have in common
-    which are known to be linked. Any two similar sets with different roots share a crowd.
+    which are known to be linked. Any two similar sets with different roots share a crowd. That is
+    named after the lowest set at a shingle, so sets that meet at many shingles share few crowds.
     """
 
     def listed(texts: list[bytes], rows: pa.RecordBatch) -> dict:
@@ -52,7 +52,7 @@ def narrow_crowds(
         "count(*) AS holders",
         "min(size) AS least_size",
         "max(reach) AS most_reach",
-        "max_by(vertex, (reach, vertex)) AS hub",
+        "min(vertex) AS crowd",
         "min(root) != max(root) AS is_open",
     )
     meetings = prefixes.groupBy("shingle").agg(*map(F.expr, figures))
@@ -60,7 +60,4 @@ def narrow_crowds(
     fitting = join_groups(prefixes, meetings, "shingle", "holders", ["vertex"]).where(
         "size <= most_reach AND reach >= least_size"
     )
-    links = store(fitting.select("vertex", "hub").distinct())
-    central = links.groupBy(F.expr("hub AS vertex")).agg(F.expr("count(*) AS centrality"))
-    crowds = connected_components(links).toDF("vertex", "crowd")
-    return crowds.join(central, "vertex", "left").fillna(0)
+    return fitting.groupBy("vertex", "crowd").agg(F.expr("min(reach / size) AS centrality"))
