@@ -1,6 +1,7 @@
 """Planning, landing, retrying and auditing a download. The addresses are made up."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -163,6 +164,20 @@ def test_missing_runs_end_at_codes_that_are_not_expected(spark):
     ]
 
 
+def test_the_runs_of_one_huge_file_are_found_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    codes = spark.range(100_000, 1_000_000)
+    landed = codes.where("id % 1001 > 2 AND id NOT BETWEEN 300303 AND 700699")
+    reports = landed.selectExpr("'huge_6dg.tsv' AS file_name", "string(id) AS cmd_code")
+    found = audit.missing_runs(reports, codes.selectExpr("string(id) AS id", "6 AS code_level"))
+    short = [(n, n + 2) for n in range(100_100, 999_999, 1001) if not 300_300 <= n <= 700_700]
+    expected = sorted([*short, (300_300, 700_702), (999_999, 999_999)])
+    assert rows_of(found, "first_code", "last_code") == expected
+    by_task = Counter(rows_of(found.selectExpr("spark_partition_id()")))
+    assert max(by_task.values()) < len(expected) / 3
+
+
 def test_a_value_in_another_field_or_file_is_no_copy(spark):
     contents = [{"cst_code": "x"}, {"cst_desc": "x"}, {"cst_code": ""}]
     contents += [{}, {}, {"file_name": "b"}, {}]

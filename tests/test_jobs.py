@@ -108,6 +108,7 @@ def test_tuned_settings_reach_the_forecast_and_its_explanations(spark, store, tm
     explained = rows_of(run("explain", "--tuned").where("feature = 'rca'"), "cmd", "proba_pred")
     assert explained == [pytest.approx(row) for row in scores]
     assert len(store.forecast.log.history()) == 1
+    assert run("curve", "--tuned").where("test_auc_mean > 0.6").count() == 10
     assert set(rows_of(run("drift"), "yr")) == {(2003,), (2004,), (2005,)}
 
 
@@ -121,11 +122,21 @@ def test_versions_are_listed_read_undone_and_restored(spark, store, capsys):
     shown("undo", "bad")
     assert "undo bad" in shown("versions")
     assert "2222" not in shown("flows") and "2222" in shown("flows", "--version", "1")
+    assert shown("outdated", "--keep", "1").endswith("/yr=2014\n") and not shown("outdated")
     shown("restore", "1")
     shown("totals")
     assert rows_of(store.totals.read().where("grain = 'exports_by_product'"), "flows") == [(2,)]
 
 
+def test_the_labels_of_a_store_are_audited_from_its_totals(spark, rough_dir, store, tmp_path):
+    paths = ["--data", rough_dir, "--store", store.folder.path]
+    cli.main(["adopt", *paths], spark)
+    cli.main(["load-periods", "late", *paths, "--first-yr", "2011"], spark)
+    cli.main(["undo", "late 2011-2015", *paths[2:]], spark)
+    cli.main(["audit-labels", *paths, "--output", f"{tmp_path}/audit"], spark)
+    assert_same(spark.read.parquet(f"{tmp_path}/audit"), defined("audit_discoveries", rough_dir))
+
+
 def test_list_names_every_query(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

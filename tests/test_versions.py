@@ -80,7 +80,7 @@ def test_a_reader_keeps_its_version_through_later_writes(spark, stored):
     assert rows_of(stored.read()) == [(1, 2000, 99), FIRST[2], SECOND[1]]
     assert stored.version.parts_of([2002]) == stored.at(0).version.parts_of([2002])
     outdated = [[path[-4:] for path in stored.log.outdated_paths(kept)] for kept in (1, 2, 3)]
-    assert outdated == [["2000", "2001"] * 2, ["2000", "2001"], []]
+    assert outdated == [["2000", "2001", "2001"], ["2000", "2001"], []]
     stored.restore(0)
     assert (stored.version.number, rows_of(stored.read())) == (3, FIRST)
     with pytest.raises(ValueError, match="no version 4"):
