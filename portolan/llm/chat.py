@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.corpus import let
+from portolan.operators.sizing import task_count
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+TASK_TURNS = 256
 
 _MARKER_REST = r"(?=\\*+\|im_(?:start|end)\|>)"
 
@@ -34,6 +36,7 @@ def expand_replies(
     reply_role: str = "assistant",
     train_end_marker: bool = False,
     keep_unanswered: bool = False,
+    task_turns: int = TASK_TURNS,
 ) -> DataFrame:
     """One example per reply, holding all turns up to it, with only that reply under the loss mask.
 
@@ -46,6 +49,9 @@ def expand_replies(
     text; a repeated row is a further turn. Rows without a ``conv_id`` form one conversation. The
     turns are shuffled once, before they are multiplied. A task holds one conversation at a time,
     which is no larger than its longest example. No text is cut, and an empty table stays empty.
+
+    A conversation's examples grow with the square of its length, so those of one with more than
+    ``task_turns`` turns are shared out among several tasks.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     header = F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"))
@@ -71,6 +77,8 @@ def expand_replies(
         F.transform("turns", render).alias("rendered"),
         F.transform("turns", target).alias("targets"),
     )
+    if not turns.groupBy("conv_id").count().where(F.col("count") > task_turns).isEmpty():
+        rendered = _share_out(rendered, task_turns)
     is_whole = F.col("n_turns") == F.size("rendered")
     examples = (
         rendered.select("conv_id", "rendered", F.inline("targets"))
@@ -133,3 +141,20 @@ def audit_examples(examples: DataFrame) -> DataFrame:
             "n_examples",
         )
     )
+
+
+def _share_out(conversations: DataFrame, task_turns: int) -> DataFrame:
+    """Copy each long conversation to several tasks, and deal its ``targets`` out among them."""
+    tasks, is_long = task_count(conversations), F.size("targets") > task_turns
+    shares = F.least(F.ceil(F.size("targets") / task_turns).cast("int"), F.lit(tasks))
+
+    def is_own(target: Column) -> Column:
+        return F.pmod(F.xxhash64(target["n_turns"]), shares) == F.col("share")
+
+    copies = (
+        conversations.where(is_long)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .repartitionById(tasks, F.pmod(F.hash("conv_id"), tasks) + F.col("share"))
+        .withColumn("targets", F.filter("targets", is_own))
+    )
+    return conversations.where(~is_long).unionByName(copies.drop("share"))

@@ -2,11 +2,14 @@
 
 import hashlib
 import random
+import re
+from collections import Counter
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from portolan.llm import chat, queries
+from portolan.operators.sizing import task_count
 from tests.helpers import rows_of, table
 from tests.llm.helpers import ODD_TEXTS, stored_rows, with_clashes
 
@@ -74,6 +77,24 @@ def test_one_shuffle_and_no_python(spark, capsys):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_long_conversation_is_shared_out_and_gives_the_same_examples(spark, capsys):
+    roles = ("user", "assistant")
+    sizes = {1: 401, 2: 4, None: 60}
+    rows = [(conv, no, roles[no % 2], f"{no}é") for conv, n in sizes.items() for no in range(n)]
+    whole, shared = (
+        chat.expand_replies(table(spark, TURNS, rows), keep_unanswered=True, task_turns=limit)
+        for limit in (1000, 20)
+    )
+    assert rows_of(shared) == rows_of(whole)
+    assert rows_of(chat.audit_examples(shared)) == rows_of(chat.audit_examples(whole))
+    placed = shared.select("conv_id", F.spark_partition_id()).collect()
+    loads = Counter(task for conv_id, task in placed if conv_id == 1)
+    assert loads.total() == 201 and len(loads) == task_count(shared)
+    assert max(loads.values()) < 1.5 * loads.total() / len(loads)
+    shared.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
 def test_an_empty_table(spark):
     assert chat.audit_examples(chat.expand_replies(table(spark, TURNS, []))).isEmpty()
 
