@@ -57,6 +57,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def move_child(self, name: str, target: "Folder") -> None:
         """Move a child into another folder."""
         target.create()
@@ -123,41 +127,6 @@ def complete_batches(folder: Folder) -> list[Folder]:
     return [batch for batch in batches if (batch / _COMPLETE).exists()]
 
 
-class VersionedParts:
-    """A table whose parts are written anew many times a run, a few of them at a time.
-
-    Each write is a batch of whole parts, and a part's current version is in the latest complete
-    batch that has it. A writer removes the outdated versions that it wrote itself, and only those.
-    It does so one write late, so that readers who are under way can finish.
-    """
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self._own: list[tuple[OwnFolder, set[str]]] = []
-
-    def current(self) -> dict[str, str]:
-        """The path of each part's current version."""
-        batches = complete_batches(self.folder)
-        return {name: f"{batch.path}/{name}" for batch in batches for name in batch.names()}
-
-    @contextmanager
-    def rewriting(self) -> Iterator[Folder]:
-        """A fresh folder whose children become current together after the ``with`` block."""
-        self._remove_own_outdated()
-        with new_batch(self.folder) as batch:
-            yield batch
-        self._own.append((batch, set(batch.names())))
-
-    def _remove_own_outdated(self) -> None:
-        newer: set[str] = set()
-        for batch, names in reversed(self._own):
-            for outdated in [None] if names <= newer else names & newer:
-                batch.remove(outdated)
-            names -= newer
-            newer |= names
-        self._own = [(batch, names) for batch, names in self._own if names]
-
-
 @contextmanager
 def replacing(folder: Folder, names: Sequence[str]) -> Iterator[Folder]:
     """A staging folder whose children take the place of ``folder``'s after the ``with`` block.

@@ -1,17 +1,19 @@
 """Stored tables that follow a stream and survive restarts without counting a row twice."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from portolan.operators.sizing import axis_values, task_count
+from portolan.operators.sizing import AXIS_VALUES, collect_small, task_count
 from portolan.session import SHUFFLE_PARTITIONS, changed_settings, is_local
-from portolan.sources.folders import Folder, VersionedParts
+from portolan.sources.folders import Folder
+from portolan.sources.layers import SMALL_ROWS, Layer, LayeredParts, next_layer
 from portolan.sources.stored import read_current
 from portolan.sources.tables import no_rows
 
@@ -69,17 +71,19 @@ class UpdatedTable(LiveTable):
     """The current row per ``key`` of a streaming aggregation, seen through ``view``.
 
     Spark's checkpointed state does the counting. A batch brings whole new values of the rows that
-    it changed, so a repeated batch does no harm. They are merged into the parts of the table that
-    they fall in, and all other parts stay untouched. ``part`` is an SQL expression of the key with
-    a modest number of whole-number values.
+    it changed, so a repeated batch does no harm. They go into the parts of the table that they
+    fall in, and all other parts stay untouched. A part that is far larger than its changes, and
+    has more than ``small_rows``, is not rewritten either: it gets them as a layer on top.
+    ``part`` is an SQL expression of the key with a modest number of whole-number values.
     """
 
     key: Sequence[str]
     part: str
     view: Callable[[DataFrame], DataFrame] | None = None
+    small_rows: int = SMALL_ROWS
 
     def read(self) -> DataFrame:
-        current = self._read(self._parts.current().values())
+        current = self._flatten(self._parts.current().values())
         return self.view(current) if self.view else current
 
     def merge(self, changes: DataFrame, _batch_no: int) -> None:
@@ -87,12 +91,14 @@ class UpdatedTable(LiveTable):
         part = F.expr(self.part).alias("part")
         changes.persist()
         try:
-            names = {f"part={value}" for value in axis_values(changes.select(part), "part")}
-            current = self._parts.current()
-            stored = self._read([current[name] for name in names & current.keys()])
-            same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
-            merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
-            with self._parts.rewriting() as batch:
+            stacks, layers, taken_in = self._parts.current(), {}, []
+            for own in collect_small(changes.groupBy(part).count(), AXIS_VALUES).to_pylist():
+                name = f"part={own['part']}"
+                stack = stacks.get(name, [])
+                layers[name] = next_layer(stack, own["count"], self.small_rows)
+                taken_in.append(stack[layers[name].level :])
+            merged = self._not_in(self._flatten(taken_in), changes).unionByName(changes)
+            with self._parts.adding(layers) as batch:
                 by_part = merged.select("*", part).hint("rebalance", "part")
                 by_part.write.partitionBy("part").parquet(batch.path)
         finally:
@@ -102,9 +108,25 @@ class UpdatedTable(LiveTable):
         return self.stream.writeStream.outputMode("update").foreachBatch(self.merge)
 
     @cached_property
-    def _parts(self) -> VersionedParts:
-        return VersionedParts(self.folder / "rows")
-
-    def _read(self, paths: Collection[str]) -> DataFrame:
+    def _parts(self) -> LayeredParts:
+        return LayeredParts(self.folder / "rows")
+
+    def _flatten(self, stacks: Collection[Sequence[Layer]]) -> DataFrame:
+        """Each key's topmost row. Stacks of one layer are merely scanned."""
+        flat = self._read(stack[0] for stack in stacks if len(stack) == 1)
+        levels = zip_longest(*(stack for stack in stacks if len(stack) > 1))
+        rows = [self._read(filter(None, level)) for level in levels]
+        showing = (
+            self._not_in(lower, reduce(DataFrame.union, rows[level + 1 :]))
+            for level, lower in enumerate(rows[:-1])
+        )
+        return reduce(DataFrame.union, [*showing, *rows[-1:]], flat)
+
+    def _not_in(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        same_key = [rows[name].eqNullSafe(newer[name]) for name in self.key]
+        return rows.join(newer, same_key, "left_anti")
+
+    def _read(self, layers: Iterable[Layer]) -> DataFrame:
         spark, schema = self.folder.spark, self.stream.schema.toNullable().toDDL()
+        paths = [layer.path for layer in layers]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
