@@ -28,7 +28,7 @@ from portolan.plans.intake import RawFiles, import_raw_files
 from portolan.plans.repair import repair_and_load
 from portolan.plans.replay import replay_forecast
 from portolan.plans.store import Store
-from portolan.plans.totals import current_totals, update_totals
+from portolan.plans.totals import compact_flows, current_totals, update_totals
 from portolan.session import build_session
 from portolan.sources.folders import Folder
 from portolan.streaming import live
@@ -258,6 +258,12 @@ def restore(spark: SparkSession, args: Arguments) -> None:
     _store(spark, args).flows.restore(args.version)
 
 
+@command("compact", "--store", "--code-level")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small folders that loads have left in the fact table; its rows stay the same."""
+    compact_flows(_store(spark, args))
+
+
 @command("outdated", "--store", "--code-level", "--keep")
 def outdated(spark: SparkSession, args: Arguments) -> None:
     """Print the folders of the fact table that its latest versions do not need."""

@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import takewhile
+from itertools import accumulate, takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,10 @@ from portolan.sources.tables import conform, no_rows
 from portolan.sources.versions import StaleVersion, Version, VersionLog, part_value
 
 APPEND, UPSERT, REPLACE, UNDO, RESTORE = "append", "upsert", "replace", "undo", "restore"
+COMPACT = "compact"
+
+# Compaction leaves a part alone that is this many times larger than all smaller ones together.
+COMPACTION_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -165,7 +169,8 @@ class StoredTable:
         mixed = [
             part
             for part in version.parts_of(set(map(part_value, own)))
-            if writers[part].number > load.number and writers[part].action in (UPSERT, UNDO)
+            if writers[part].number > load.number
+            and writers[part].action in (UPSERT, UNDO, COMPACT)
         ]
         kept = self.read_with_load_id(mixed).where(F.col("load_id") != load_id)
         draft = version.followed_by(UNDO, undo_id, [*own, *mixed])
@@ -176,6 +181,22 @@ class StoredTable:
         draft = self.version.followed_by(RESTORE, unique_name(), restored=number)
         self.log.commit(replace(draft, parts=self.log.version(number).parts))
 
+    def compact(self, ratio: float = COMPACTION_RATIO) -> list[int]:
+        """Merge the small parts that loads have left, and return the partitions concerned.
+
+        A part more than ``ratio`` times the size of all smaller ones in its partition is not
+        rewritten for their sake. The new version has the same rows under the same load ids, so a
+        load can still be read and undone. Without anything to merge, no version is made.
+        """
+        version, merged = self.version, []
+        for value in set(map(part_value, version.parts)):
+            sizes = {part: (self.folder / part).size() for part in version.parts_of([value])}
+            merged += _small_parts(sizes, ratio)
+        if merged:
+            draft = version.followed_by(COMPACT, unique_name(), merged)
+            self.log.commit(draft, partial(self._write, self.read_with_load_id(merged)))
+        return sorted(set(map(part_value, merged)))
+
     @property
     def _part(self) -> str:
         return self.partition or "0"
@@ -230,3 +251,11 @@ def _batches(sizes: Mapping[int, int]) -> Iterator[list[int]]:
         batch.append(value)
     if batch:
         yield batch
+
+
+def _small_parts(sizes: Mapping[str, int], ratio: float) -> list[str]:
+    """The smallest parts, up to the last that is at most ``ratio`` times those before it."""
+    parts = sorted(sizes, key=sizes.get)
+    totals = list(accumulate(map(sizes.get, parts)))
+    ends = (at + 1 for at in range(1, len(parts)) if sizes[parts[at]] <= ratio * totals[at - 1])
+    return parts[: max(ends, default=0)]

@@ -124,6 +124,8 @@ def test_versions_are_listed_read_undone_and_restored(spark, store, capsys):
     assert "2222" not in shown("flows") and "2222" in shown("flows", "--version", "1")
     assert shown("outdated", "--keep", "1").endswith("/yr=2014\n") and not shown("outdated")
     shown("restore", "1")
+    shown("compact")
+    assert "compact" in shown("versions") and len(store.flows.version.parts) == 1
     shown("totals")
     assert rows_of(store.totals.read().where("grain = 'exports_by_product'"), "flows") == [(2,)]
 

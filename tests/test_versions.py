@@ -154,6 +154,39 @@ def test_undoing_finds_rows_that_a_revision_has_moved(spark, stored):
             stored.undo(load_id)
 
 
+def test_compaction_keeps_the_rows_their_loads_and_the_old_versions(spark, stored):
+    stored.append(table(spark, SCHEMA, SECOND), "second")
+    stored.append(table(spark, SCHEMA, [(3, 2000, 30), (3, 2003, None)]), "third")
+    before = rows_of(stored.read_with_load_id())
+    assert stored.compact() == [2000, 2003] and stored.compact() == []
+    assert (stored.version.number, len(stored.version.parts)) == (3, 5)
+    assert rows_of(stored.read_with_load_id()) == before
+    assert rows_of(stored.at(2).read_with_load_id()) == before
+    stored.undo("second")
+    assert rows_of(stored.read()) == [*FIRST, (3, 2000, 30), (3, 2003, None)]
+
+
+def test_compaction_does_not_rewrite_a_large_part_for_small_ones(spark, folder):
+    stored = StoredTable(folder / "table", SCHEMA, ["k", "yr"], "yr")
+    stored.append(spark.range(50_000).selectExpr("int(id) AS k", "2000 AS yr", "hash(id) AS v"))
+    (large_part,) = stored.version.parts
+    stored.append(table(spark, SCHEMA, [(-1, 2000, 1)]))
+    assert stored.compact() == []
+    stored.append(table(spark, SCHEMA, [(-2, 2000, 2)]))
+    assert stored.compact() == [2000]
+    assert large_part in stored.version.parts and len(stored.version.parts) == 2
+    assert stored.read().count() == 50_002
+
+
+def test_a_compaction_that_is_overtaken_loses_no_load(spark, stored):
+    stored.append(table(spark, SCHEMA, SECOND))
+    overtaken = stored.at()
+    stored.append(table(spark, SCHEMA, [(3, 2000, 30)]))
+    with pytest.raises(StaleVersion):
+        overtaken.compact()
+    assert rows_of(stored.read()) == [*FIRST, *SECOND, (3, 2000, 30)]
+
+
 def test_data_without_versions_is_not_taken_for_an_empty_table(spark, folder):
     table(spark, SCHEMA, FIRST).write.partitionBy("yr").parquet(f"{folder.path}/plain")
     with pytest.raises(ValueError, match="without versions"):
