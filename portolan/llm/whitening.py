@@ -14,13 +14,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.bidiagonal import Bidiagonal
 from portolan.operators.batches import as_lists, flat_values
 from portolan.operators.shared import Shared
-from portolan.operators.sizing import task_count
+from portolan.operators.sizing import collect_small, task_count
 
 MAX_DIMENSIONS = 4096
 FAN_IN = 32
@@ -99,6 +99,30 @@ class Whitening:
         triangle = _triangle(whitened.selectExpr("whitened AS vector"), np.zeros(size))
         return float(np.abs(triangle.T @ triangle / self.rows - np.eye(size)).max())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table, so that later embeddings can be whitened into the same space.
+
+        It has a row for each ``component`` from 1, and the mean as component 0.
+        """
+        count = len(self.variances) + 1
+        saved = {
+            "component": np.arange(count),
+            "rows": np.full(count, self.rows),
+            "vector": pa.array([self.mean, *self.directions], pa.list_(pa.float64())),
+            "variance": pa.array([None, *self.variances], pa.float64()),
+            "explained": pa.array([None, *self.explained], pa.float64()),
+        }
+        spark.createDataFrame(pa.table(saved)).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a whitening that `save` wrote."""
+        saved = collect_small(spark.read.parquet(path), MAX_DIMENSIONS + 1).sort_by("component")
+        cells = flat_values(saved["vector"].combine_chunks())
+        vectors = cells.reshape(len(saved), len(cells) // len(saved))
+        figures = (saved[name][1:].to_numpy() for name in ("variance", "explained"))
+        return cls(saved["rows"][0].as_py(), vectors[0], vectors[1:], *figures)
+
 
 def _fits(column: str, dimensions: int) -> Column:
     return is_usable(column) & (F.size(column) == dimensions)

@@ -122,3 +122,18 @@ def test_the_query_matches_the_eigenvectors_of_the_distinct_points(spark, medium
     gaps = (len(fitted) * points - fitted.sum(axis=0)).astype(np.int64)
     assert list(found.deviation[::4]) == list((gaps**2).sum(axis=1))
     assert set(found.n) == {len(fitted)} and found.identity_error.max() < 1e-12
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_whitening_treats_later_vectors_alike(spark, tmp_path, count):
+    vectors = np.random.default_rng(5).normal(size=(count + 3, 6)).tolist()
+    fitted, later = (
+        table(spark, "vec_id bigint, embedding array<double>", enumerate(own))
+        for own in (vectors[:count], [*vectors[count:], None, []])
+    )
+    model = Whitening.fit(fitted, components=4)
+    model.save(spark, str(tmp_path / "whitening"))
+    loaded = Whitening.load(spark, str(tmp_path / "whitening"))
+    for name, value in vars(model).items():
+        np.testing.assert_array_equal(getattr(loaded, name), value, strict=True)
+    assert rows_of(loaded.transform(later)) == rows_of(model.transform(later))
