@@ -1,5 +1,6 @@
 """Starting a Spark session, and asking about or adjusting a running one."""
 
+import os
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,13 @@ AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, every Python task waits some 60 ms, which adds up in a job of many short passes. This
+# is for local masters alone: a cluster's temporary paths can be too long for a Unix socket.
+UNIX_SOCKETS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
+
 # Settings that give way to those of the cluster or of spark-submit.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,8 +38,10 @@ DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("portolan")
-    spark = builder.config(map={**AT_START, **(settings or {})}).getOrCreate()
+    builder, settings = SparkSession.builder.appName("portolan"), settings or {}
+    if os.name == "posix" and _is_local_master(settings.get("spark.master", "")):
+        builder = builder.config(map=UNIX_SOCKETS)
+    spark = builder.config(map={**AT_START, **settings}).getOrCreate()
     for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -40,7 +50,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks on this one machine."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+    return _is_local_master(spark.sparkContext.master)
 
 
 @contextmanager
@@ -57,3 +67,7 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _is_local_master(master: str) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", master))
