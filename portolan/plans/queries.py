@@ -23,7 +23,7 @@ from portolan.plans.history import flows_by_version
 from portolan.plans.repair import repair_and_load
 from portolan.plans.replay import replay_forecast
 from portolan.plans.store import Store
-from portolan.plans.totals import changed_totals, current_totals, update_totals
+from portolan.plans.totals import changed_totals, compact_flows, current_totals, update_totals
 from portolan.sources.lines import write_landing_folder
 from portolan.sources.scratch import materialize, scratch_folder
 from portolan.warehouse.mirror import FLOW_COLUMNS, FLOW_KEY, LoadScope, deciding_reports
@@ -55,6 +55,21 @@ def versioned_flow_loads(
     return flows_by_version(store.flows)
 
 
+def compact_flow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load holds by origin and year, after compaction has merged their folders.
+
+    The importers' reports are loaded first, and then the flows that only exporters report.
+    """
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    refresh.adopt_flows(store, data, "adopted")
+    scopes = {"importers": LoadScope(importer_only=True), "exporters": LoadScope()}
+    for name, scope in scopes.items():
+        load.load_flows(store, data.reports, data.countries, data.products, scope, load_id=name)
+    compact_flows(store)
+    figures = F.expr("count(*) AS flows"), F.expr("sum(trade_value) AS trade_value")
+    return store.flows.read_with_load_id().groupBy("load_id", "origin", "yr").agg(*figures)
+
+
 def maintain_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly totals that change as the flows are stored, then added to, and then revised."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
