@@ -47,7 +47,7 @@ def expand_replies(
 
     Null roles and texts are empty. Turns are ordered by number, null last, and then by role and
     text; a repeated row is a further turn. Rows without a ``conv_id`` form one conversation. The
-    turns are shuffled once, before they are multiplied. A task holds one conversation at a time,
+    turns are shuffled before they are multiplied. A task holds one conversation at a time,
     which is no larger than its longest example. No text is cut, and an empty table stays empty.
 
     A conversation's examples grow with the square of its length, so those of one with more than
