@@ -126,7 +126,8 @@ def pending_requests(
         done = calls.where("row_count > 0").select(
             "file_name", F.explode(requested_codes("api_string")).alias("id")
         )
-        wanted = wanted.join(done.distinct(), ["file_name", "id"], "left_anti")
+        # Spark sizes `done` by the compressed log, and would broadcast every code of every call.
+        wanted = wanted.join(done.hint("merge"), ["file_name", "id"], "left_anti")
     cuts = cut_points(codes, ["code_level"], "id")
     return (
         with_position(wanted, ["file_name"], "id", "place", cuts)
