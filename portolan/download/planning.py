@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portolan.functions.codes import check_code_level
 from portolan.functions.requests import LIST_SEPARATOR, parameter, requested_codes
 from portolan.operators.ordering import cut_points, with_position
-from portolan.operators.sizing import repeat_along
+from portolan.operators.sizing import broadcast_if_small, repeat_along
 from portolan.warehouse.countries import exists_throughout
 
 YEARS_PER_FILE = 5
@@ -140,7 +140,8 @@ def with_addresses(requests: DataFrame, files: DataFrame, endpoint: str = "") ->
     """Spell out `pending_requests` as ``hs_codes`` and ``api_string``, as in the call log."""
     codes = F.array_join("codes", LIST_SEPARATOR)
     query = F.format_string(QUERY_FORMAT, "freq", "times", "partners", "side", codes)
-    return requests.join(files, "file_name").select(
+    # The files are few, but Spark can take the requests for the smaller side.
+    return requests.join(broadcast_if_small(files), "file_name").select(
         "file_name",
         "request_no",
         F.expr("concat(codes[0], ' to ', element_at(codes, -1)) AS hs_codes"),
