@@ -81,3 +81,12 @@ def test_a_selection_by_name_or_by_code(spark):
     assert rows_of(dashboard.selection(forecasts, 1, ctry_name="Ré ")) == OLD[:2]
     assert rows_of(dashboard.selection(forecasts, 2, origin="010"), "ctry_name") == [("B",)]
     assert rows_of(dashboard.selection(forecasts, 1, cmd_name="c")) == []
+
+
+def test_outcomes_broadcast_neither_cases_nor_forecasts(spark, capsys):
+    published = [(1, "840", 7, 0.5), (1, "840", 7, 0.75), (2, "840", 8, 0.25), (2, "004", 8, 1.0)]
+    cases = release.outcomes(table(spark, "published_forecasts", published), training_rows(spark))
+    assert rows_of(cases, "target_no", "cmd", "score") == [(1, 7, 0.75), (2, 8, 0.25)]
+    cases.explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert not [line for line in plan if "BroadcastHashJoin" in line and "cmd" in line]
