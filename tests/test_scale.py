@@ -87,3 +87,8 @@ def test_empty_tables_give_empty_results(spark, rough_dir, tmp_path, name):
         schema = pq.read_schema(f"{rough_dir}/{table}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     assert QUERIES[name](spark, str(tmp_path)).isEmpty()
+
+
+def test_threshold_points_broadcast_no_table_of_products(spark, rough_dir, capsys):
+    plan = plan_of(QUERIES["published_threshold_points"](spark, rough_dir), capsys)
+    assert not re.search(r"\) BroadcastExchange\nInput \[\d+\]: \[.*cmd#", plan)
