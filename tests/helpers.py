@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -113,3 +115,22 @@ def training_rows(spark: SparkSession) -> DataFrame:
         key = {"target_no": target_no, "origin": 842, "cmd": cmd, "yr": yr}
         rows.append(key | features | {"new_export": label if yr < 2005 else None})
     return materialize(table(spark, "training_rows", rows))
+
+
+def traffic(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """What the jobs of an action shuffle and write."""
+    context, group, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.setJobGroup(group, "")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+        totals["shuffled_rows"] += stage.shuffleWriteRecords()
+        totals["written_rows"] += stage.outputRecords()
+    return totals
