@@ -6,17 +6,24 @@ one ubiquity, common holders are a country-by-country matrix; so what one holder
 product's proximities depends only on that holder and on the product's ubiquity.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.operators.batches import as_lists, dense_block, flat_values, keyed_batch
+from portolan.operators.cogroup import cogroup_blocks
 from portolan.operators.matrices import gram_parts, sum_matrices
-from portolan.operators.sizing import broadcast_if_small, task_count
-from portolan.operators.skew import join_groups
+from portolan.operators.sizing import AXIS_VALUES, broadcast_if_small, collect_small, task_count
 from portolan.sources.scratch import materialize
 
+# About the most numbers that a task holds to look contributions up in.
+BAND_CELLS = 4_000_000
+
 
 def densities(advantage: DataFrame) -> DataFrame:
     """Per period, exporting origin and traded product: whether it is ``held``, and its ``density``.
@@ -33,23 +40,11 @@ def densities(advantage: DataFrame) -> DataFrame:
         .selectExpr("*", "size(members) AS ubiquity")
     )
 
-    role = F.struct("end_yr", "ubiquity", "holder").alias("role")
-    holdings = products.withColumn("holder", F.explode("members")).select(role, "cmd")
-    contributions = _contributions(products, axes).select("*", role)
-    add_up = "array_repeat(0D, size(first(parts))), (a, b) -> zip_with(a, b, (x, y) -> x + y)"
-    sums = (
-        join_groups(holdings, materialize(contributions), "role", "products", ["cmd"])
-        .groupBy("cmd", "role.end_yr")
-        .agg(
-            F.expr(f"reduce(collect_list(parts), {add_up}) AS parts"),
-            F.expr("CASE WHEN any(others) THEN sum(whole) END AS whole"),
-        )
-    )
+    sums = _proximity_sums(products.where("ubiquity > 0"), _contributions(products, axes))
     # The sums include a product's proximity of 1 to itself.
     density = "least(greatest((parts[place] - int(held)) / (whole - 1), 0), 1)"
     return (
-        products.join(sums, ["cmd", "end_yr"], "left")
-        .repartition(task_count(products), "cmd")
+        sums.unionByName(products.where("ubiquity = 0"), allowMissingColumns=True)
         .join(axes, "end_yr")
         .selectExpr("*", "posexplode(origins) AS (place, origin)")
         .selectExpr(
@@ -59,6 +54,42 @@ def densities(advantage: DataFrame) -> DataFrame:
     )
 
 
+def _proximity_sums(products: DataFrame, contributions: DataFrame) -> DataFrame:
+    """Per held product, the ``parts`` and the ``whole`` of its holders' `_contributions`, added up.
+
+    The products go to the contributions of their period, which do not grow with their number.
+    With very many countries, a period's ubiquities are split into bands that fit a task.
+    """
+    contributions = materialize(contributions)
+    sizes = contributions.groupBy("end_yr").agg(F.expr("sum(size(parts)) AS cells"))
+    periods, cells = collect_small(sizes, AXIS_VALUES).to_pydict().values()
+    bands = math.ceil(max(cells, default=1) / BAND_CELLS)
+    band = F.expr(f"bigint(end_yr) * {bands} + ubiquity % {bands}")
+    key = "band", [end_yr * bands + no for end_yr in periods for no in range(bands)]
+
+    def by_role(side: pa.Table) -> tuple[pd.MultiIndex, np.ndarray]:
+        parts = flat_values(side["parts"].combine_chunks()).reshape(len(side), -1)
+        roles = pd.MultiIndex.from_frame(side.select(["ubiquity", "holder"]).to_pandas())
+        return roles, np.column_stack([parts, side["whole"].to_numpy(), side["others"].to_numpy()])
+
+    def add_up(side: tuple, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        (roles, terms), ubiquity = side, rows["ubiquity"].to_numpy()
+        holdings = [ubiquity.repeat(ubiquity), flat_values(rows["members"])]
+        found = roles.get_indexer(pd.MultiIndex.from_arrays(holdings))
+        firsts, sums = ubiquity.cumsum() - ubiquity, np.zeros((len(rows), terms.shape[1]))
+        for place in range(ubiquity.max()):
+            own = np.flatnonzero(ubiquity > place)
+            sums[own] += terms[found[firsts[own] + place]]
+        kept = {name: rows[name] for name in ("end_yr", "cmd", "members")}
+        whole = pa.array(sums[:, -2].copy(), mask=sums[:, -1] == 0)
+        yield pa.RecordBatch.from_pydict(kept | {"parts": as_lists(sums[:, :-2]), "whole": whole})
+
+    own_columns = products.select("end_yr", "cmd", "members").schema.toNullable().toDDL()
+    schema = f"{own_columns}, parts array<double>, whole double"
+    sides = (side.withColumn("band", band) for side in (products, contributions))
+    return cogroup_blocks(*sides, key, "cmd", by_role, add_up, schema)
+
+
 def _contributions(products: DataFrame, axes: DataFrame) -> DataFrame:
     """What a ``holder`` adds to the proximities of any product of one ``ubiquity`` that it holds.
 
