@@ -18,7 +18,6 @@ from portolan.model.classifier import Classifier, Model, mean_probability
 from portolan.model.trees import NO_SPLIT, Trees, level_nodes
 from portolan.sources.tables import local_rows
 
-_LEAVES_AT_ONCE = 256
 _SET_SIZES = range(len(FEATURES) + 1)
 _INTERLEAVINGS = np.array([[math.comb(a + b, a) for b in _SET_SIZES] for a in _SET_SIZES])
 
@@ -53,20 +52,42 @@ def explain(classifier: Classifier, rows: DataFrame) -> DataFrame:
 
 
 def contributions(model: Model, bins: np.ndarray) -> np.ndarray:
-    """By feature and row, the Shapley values of binned rows."""
-    slopes = np.array(model.sigmoids)[:, :1]
-    values = (model.trees.values * slopes / model.trees.members).ravel()
-    (lows, highs), typical = _boxes(model.trees), _typical_bins(model)
-    reachable, total = np.flatnonzero((lows <= highs).all(axis=1)), np.zeros(bins.shape)
-    for leaves in np.array_split(reachable, math.ceil(len(reachable) / _LEAVES_AT_ONCE)):
-        low, high = (edges[leaves, :, None].astype(np.uint8) for edges in (lows, highs))
-        must_turn, must_stay = ((one < low) | (one > high) for one in (typical, bins))
-        turning, staying = must_turn.sum(axis=1), must_stay.sum(axis=1)
-        shares = values[leaves, None] / _INTERLEAVINGS[turning, staying]
-        shares[(must_turn & must_stay).any(axis=1)] = 0
-        total += np.einsum("lf,lr->fr", must_turn[..., 0], shares / np.maximum(turning, 1))
-        total -= np.einsum("lfr,lr->fr", must_stay, shares / np.maximum(staying, 1))
-    return total
+    """By feature and row, the Shapley values of binned rows.
+
+    Rows on the same side of all splits of a tree get the same from it, so one stands for them all.
+    """
+    trees, typical = model.trees, _typical_bins(model)
+    values = trees.values * np.array(model.sigmoids)[:, :1] / trees.members
+    lows, highs = (edges.reshape(*values.shape, -1) for edges in _boxes(trees))
+    reachable, total = (lows <= highs).all(axis=3), np.zeros(bins.shape[::-1])
+    for tree in np.ndindex(values.shape[:2]):
+        sides = _sides(trees.features[tree], trees.limits[tree], bins)
+        _, firsts, kinds = np.unique(sides, return_index=True, return_inverse=True)
+        leaves = (part[tree][reachable[tree]] for part in (lows, highs, values))
+        total += _shares(*leaves, typical, bins.take(firsts, axis=1)).take(kinds, axis=0)
+    return total.T
+
+
+def _sides(features: np.ndarray, limits: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """For each row, one value that has a bit for its side of every split of a tree."""
+    words = np.zeros((math.ceil(len(features) / 16), bins.shape[1]), np.uint16)
+    for node, turns in enumerate(bins[features] > limits[:, None]):
+        words[node // 16] += turns * np.uint16(1 << node % 16)
+    return words[0] if len(words) == 1 else words.T.copy().view(f"V{2 * len(words)}").ravel()
+
+
+def _shares(
+    lows: np.ndarray, highs: np.ndarray, values: np.ndarray, typical: np.ndarray, bins: np.ndarray
+) -> np.ndarray:
+    """By row and feature, what some leaves contribute."""
+    low, high = (edges[..., None].astype(np.uint8) for edges in (lows, highs))
+    must_turn, must_stay = ((one < low) | (one > high) for one in (typical, bins))
+    turning, staying = must_turn.sum(axis=1), must_stay.sum(axis=1, dtype=np.uint8)
+    shares = values[:, None] / _INTERLEAVINGS[turning, staying]
+    shares[(must_turn & must_stay).any(axis=1)] = 0
+    gained = np.einsum("lf,lr->fr", must_turn[..., 0], shares / np.maximum(turning, 1))
+    lost = np.einsum("lfr,lr->fr", must_stay, shares / np.maximum(staying, 1))
+    return (gained - lost).T.copy()
 
 
 def _contributions_and_log_odds(model: Model, bins: np.ndarray) -> np.ndarray:
