@@ -9,6 +9,8 @@ widest gap so far are sorted, each by itself. The bins spare work and never chan
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -93,16 +95,26 @@ def _gaps_by_bin(compared: DataFrame) -> DataFrame:
 
 
 def _gaps_within(binned: DataFrame, bins: DataFrame) -> DataFrame:
-    """The ``gap`` at every value of some bins."""
-    so_far = f"OVER (PARTITION BY {', '.join(_COMPARISON)}, bin ORDER BY value)"
-    gap = _gap(*(f"{side}_before + sum({side}) {so_far}" for side in _SIDES))
-    return (
-        binned.join(materialize(bins), [*_FEATURE, "bin"])
-        .where(f"{_IS_OWN} OR {_IS_EARLIER}")
-        .groupBy(*bins.drop("gap", "bound", "widest").columns, "value")
-        .agg(*(F.expr(f"count_if({chosen}) AS {side}") for side, chosen in _SIDES.items()))
-        .selectExpr(*_COMPARISON, "own_total", "earlier_total", f"{gap} AS gap")
-    )
+    """The widest ``gap`` within each of some bins. A bin is sorted once for all its years."""
+
+    def widest(values: pa.Table, asked: pa.Table) -> pa.Table:
+        _, places = np.unique(values["value"].fill_null(-np.inf).to_numpy(), return_inverse=True)
+        years, labelled, gaps = values["row_yr"].to_numpy(), values["labelled"].to_numpy(), []
+        for one in asked.to_pylist():
+            sides = {"own": years == one["yr"], "earlier": (years < one["yr"]) & labelled}
+            own, earlier = (
+                (one[f"{side}_before"] + np.bincount(places, rows).cumsum()) / one[f"{side}_total"]
+                for side, rows in sides.items()
+            )
+            gaps.append(np.abs(own - earlier).max(initial=0))
+        return asked.select(kept).append_column("gap", pa.array(gaps, pa.float64()))
+
+    key, kept = [*_FEATURE, "bin"], [*_COMPARISON, "own_total", "earlier_total"]
+    bins = materialize(bins)
+    inside = binned.join(broadcast_if_small(bins.select(key).distinct()), key, "left_semi")
+    values = inside.selectExpr(*key, "row_yr", "labelled", "double(value) AS value")
+    by_bin = values.groupBy("bin", *_FEATURE).cogroup(bins.groupBy("bin", *_FEATURE))
+    return by_bin.applyInArrow(widest, bins.select(*kept, "gap").schema)
 
 
 def _mean_shifts(compared: DataFrame) -> DataFrame:
