@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.measures.advantage import revealed_advantage
-from portolan.measures.periods import MIN_SHIPMENT, PeriodTrade, Years
+from portolan.measures.periods import MIN_SHIPMENT, PeriodTrade, YearlyTotals, Years
 from portolan.operators.sizing import repeat_along
 
 _YEARS_PER_WORD = 63
@@ -25,12 +25,16 @@ def shipments(flows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Presence:
-    """The panels of a fact table, for the ``code`` of every listed country and product."""
+    """The panels of a fact table, for the ``code`` of every listed country and product.
+
+    Advantages are taken from the table's ``yearly`` totals, where those are given.
+    """
 
     flows: DataFrame
     countries: DataFrame
     products: DataFrame
     years: Years
+    yearly: YearlyTotals | None = None
 
     @classmethod
     def of(cls, flows: DataFrame, countries: DataFrame, products: DataFrame) -> Self:
@@ -47,8 +51,8 @@ class Presence:
 
     def advantages(self) -> DataFrame:
         """When each ``origin`` had a revealed comparative advantage in a product."""
-        yearly = revealed_advantage(PeriodTrade(self.flows, self.years.rolling(length=1)))
-        held = yearly.where("has_advantage").withColumnRenamed("end_yr", "yr")
+        trade = PeriodTrade(self.flows, self.years.rolling(length=1), self.yearly)
+        held = revealed_advantage(trade).where("has_advantage").withColumnRenamed("end_yr", "yr")
         return self._panel(held, "origin")
 
     def as_flags(self, panel: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.measures.periods import PeriodTrade
-from portolan.operators.sizing import axis_values
+from portolan.operators.sizing import axis_values, broadcast_if_small
 
 # Floating point decides clear cases; near 1 the two ratios are cross-multiplied in 38 digits.
 _HAS_ADVANTAGE = """
@@ -32,6 +32,9 @@ def revealed_advantage(trade: PeriodTrade, **more: str) -> DataFrame:
     joined in, not from a window over the country. ``more`` is passed to `Periods.totals`.
     """
     totals = origin_totals(trade).selectExpr("*", "double(world_total) / origin_total AS smallness")
+    if trade.yearly:
+        # Stored totals are cheap to read ahead, and the unfolded rows then need no shuffle.
+        totals = broadcast_if_small(totals)
     return (
         trade.periods.unfold(trade.exports(**more))
         .join(totals, ["end_yr", "origin"], "left")

@@ -58,6 +58,17 @@ class Periods:
         )
         return flows.where(" AND ".join(wanted)).groupBy(*key).agg(*folded)
 
+    def pooled(self, column: str, years: Sequence[int]) -> str:
+        """The folded sums, in SQL, of an array that has a positive value or null for each year."""
+        places = (
+            ", ".join(str(at) for at, yr in enumerate(years) if end - self.length < yr <= end)
+            for end in self._ends
+        )
+        periods = f"array({', '.join(f'array({own})' for own in places)})::array<array<int>>"
+        # Spelt out for each period, the sums would be slow to plan and to compile.
+        add = f"(total, place) -> coalesce(total + {column}[place], total, {column}[place])"
+        return f"transform({periods}, own -> aggregate(own, bigint(NULL), {add}))"
+
     def unfold(self, folded: DataFrame, present: str = "trade_value") -> DataFrame:
         """A row for each period in which ``present`` has a value, with each array's element."""
         columns = (
@@ -130,6 +141,8 @@ class PeriodTrade:
 
         A product has at most one row per country here, so its window cannot be hot.
         """
+        if self.yearly and not more:
+            return self.yearly.pooled_exports(self.periods)
         total = self.periods.each("sum(trade_value[{index}]) OVER (PARTITION BY cmd)")
         by_product = self._export_totals(**more).repartition(task_count(self.flows), "cmd")
         return by_product.selectExpr("*", f"{total} AS product_total")
@@ -138,7 +151,8 @@ class PeriodTrade:
     def exporters(self) -> DataFrame:
         """Totals per origin. They are summed from those of `exports`, and share its scan."""
         total = self.periods.each("sum(trade_value[{index}])")
-        return self._export_totals().groupBy("origin").agg(F.expr(f"{total} AS trade_value"))
+        exports = self.exports() if self.yearly else self._export_totals()
+        return exports.groupBy("origin").agg(F.expr(f"{total} AS trade_value"))
 
     @cached_property
     def market_shares(self) -> DataFrame:
@@ -208,3 +222,17 @@ class YearlyTotals:
     def within(self, periods: Periods) -> PeriodTrade:
         """The trade of some periods."""
         return PeriodTrade(self.exports, periods, self)
+
+    def pooled_exports(self, periods: Periods) -> DataFrame:
+        """`PeriodTrade.exports` of any periods. All of them share one shuffle by product."""
+        sums = (
+            f"{periods.pooled(name, self.years.with_flows)} AS {name}"
+            for name in ("trade_value", "product_total")
+        )
+        pooled = self._folded_exports.selectExpr("origin", "cmd", *sums)
+        return pooled.where("array_max(trade_value) IS NOT NULL")
+
+    @cached_property
+    def _folded_exports(self) -> DataFrame:
+        by_product = self.exports.repartition(task_count(self.exports), "cmd")
+        return materialize(PeriodTrade(by_product, self.years.rolling(1)).exports())
